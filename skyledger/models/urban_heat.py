@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.analytics.heat import heat_island_profile
+from skyledger.analytics.climate import hourly_temperatures
 from skyledger.operators.series import STATION
 from skyledger.operators.spatial import join_within, located
 
@@ -31,7 +31,10 @@ def density_heat_effect(
     """
     peers = "OVER (PARTITION BY network_id, hour_of_day)"
     compared = (
-        heat_island_profile(measurements)
+        hourly_temperatures(measurements)
+        .selectExpr("*", "temperature - avg(temperature) OVER (PARTITION BY network_id, hour_start) AS excess")
+        .groupBy(*STATION, F.expr("hour(hour_start) AS hour_of_day"))
+        .agg(F.expr("avg(excess) AS mean_excess"))
         .join(built_share(stations, buildings, radius_km), STATION)
         .selectExpr(
             "network_id",

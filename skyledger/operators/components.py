@@ -50,7 +50,7 @@ def with_components(nodes: DataFrame, edges: DataFrame, edges_held_at_once: int
 def _follow(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """Replace the node in ``column`` by its parent, where it has one."""
     steps = parents.selectExpr(f"component AS {column}", "parent AS next_step")
-    return rows.join(steps, column, "left").withColumn(column, F.coalesce("next_step", column)).drop("next_step")
+    return rows.join(steps, column, "left").withColumn(column, F.coalesce("next_step", column)).select(*rows.columns)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:

@@ -30,8 +30,8 @@ def load(
 ) -> DataFrame:
     """Load the files of some days and folders, and return one row per file with its ``outcome``.
 
-    Files come from the warehouse's landing area and from ``archive``, a table of older files. The outcome is the
-    first that applies:
+    Files come from the warehouse's landing area and from a table of older files: the warehouse's own, or ``archive``.
+    The outcome is the first that applies:
 
     - ``unsupported``: the folder is no feed that is loaded.
     - ``undated``: the name gives no day, so the file is in no range. Without a range, that is a failure.
@@ -42,6 +42,7 @@ def load(
     """
     raw, ledger = warehouse[tables.RAW_DOCUMENTS], warehouse[tables.LOAD_LEDGER]
     run_together(warehouse.spark, raw.create, ledger.create)
+    archive = warehouse[tables.LANDING_ARCHIVE].read() if archive is None else archive
     files = _gather_files(warehouse, archive, days, list(feeds or ()))
     with staged(_inspect(files, ledger.read(days))) as inspected:
         outcomes = checkpoint(_judge(inspected.drop("payload"), raw.read(days), undated_fails=days == ALL_TIME))
@@ -86,17 +87,17 @@ def clear_raw(warehouse: Warehouse) -> None:
     warehouse[tables.RAW_DOCUMENTS].truncate()
 
 
-def _gather_files(warehouse: Warehouse, archive: DataFrame | None, days: DateRange, folders: list[str]) -> DataFrame:
+def _gather_files(warehouse: Warehouse, archive: DataFrame, days: DateRange, folders: list[str]) -> DataFrame:
     """The files to consider, chosen by name before any is opened. A ``landed`` file replaces its archived namesake."""
     chosen = F.col("file_name").endswith(".json") & (file_date().isNull() | days.holds(file_date()))
     if folders:
         chosen &= F.col("folder").isin(folders)
-    archived = None if archive is None else archive.where(chosen).withColumn("landed", F.lit(False))
-    if archived is not None and not warehouse.landing_root.exists():
+    archived = archive.where(chosen).withColumn("landed", F.lit(False))
+    if not warehouse.landing_root.exists():
         return archived
     listing = checkpoint(landing.list_files(warehouse.spark, warehouse.landing_root).where(chosen))
     landed = landing.read_files(listing, warehouse.landing_root).withColumn("landed", F.lit(True))
-    return landed if archived is None else landed.unionByName(archived.join(listing, FILE_KEY, "left_anti"))
+    return landed.unionByName(archived.join(listing, FILE_KEY, "left_anti"))
 
 
 def _inspect(files: DataFrame, ledger: DataFrame) -> DataFrame:

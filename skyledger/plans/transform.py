@@ -152,6 +152,8 @@ def _catch_up_dimensions(warehouse: Warehouse) -> None:
     if mark.exists() and (as_of := mark.read_text()):
         loaded_at = F.col("loaded_at")
         documents = documents.where(loaded_at.isNull() | (loaded_at >= moment(datetime.fromisoformat(as_of))))
+        if documents.isEmpty():
+            return
     merge_dimensions(warehouse, documents)
     mark.write_text(began.isoformat())
 

@@ -149,7 +149,7 @@ def upsert_measurement_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_outlooks_to_database(spark: SparkSession, data_dir: str, table: str = "daily_outlooks") -> DataFrame:
     """Publish the stored outlooks and then those of the raw table to the session's database, and read it back."""
-    spec, database = tables.FOUR_DAY_FORECASTS, Database.from_settings(spark)
+    spec, database = tables.FOUR_DAY_FORECASTS, Database.from_settings(spark, or_embedded=True)
     stored = read_table(spark, data_dir, "daily_outlooks").select(*spec.content_columns)
     _, newer = run_together(
         spark,

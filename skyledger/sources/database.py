@@ -38,18 +38,21 @@ class Database:
     connections: int = 4
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "Database":
+    def from_settings(cls, spark: SparkSession, or_embedded: bool = False) -> "Database":
         """The database that ``spark.skyledger.database.url`` names.
 
-        ``user``, ``password``, ``batchSize`` and ``connections`` are read beside it. Without a URL, a session on one
-        machine gets a new embedded Derby database, which no other process can see.
+        ``user``, ``password``, ``batchSize`` and ``connections`` are read beside it. With ``or_embedded`` and no URL, a
+        session on one machine gets a new Derby database inside its own JVM, which no other process can see.
         """
 
         def setting(name: str, default=None):
             return spark.conf.get(f"{_SETTINGS}.{name}", None) or default
 
+        url = setting("url") or (or_embedded and _embedded_database(spark))
+        if not url:
+            raise RuntimeError(f"Set {_SETTINGS}.url to a database that all executors can reach.")
         return cls(
-            url=setting("url") or _embedded_database(spark),
+            url=url,
             properties={name: setting(name) for name in ("user", "password") if setting(name)},
             batch_size=int(setting("batchSize", cls.batch_size)),
             connections=int(setting("connections", cls.connections)),
@@ -129,10 +132,10 @@ class Database:
             connection.close()
 
 
-def _embedded_database(spark: SparkSession) -> str:
+def _embedded_database(spark: SparkSession) -> str | None:
     folder = new_folder(spark, "database")
-    if not spark.sparkContext.master.startswith("local") or not folder.uri.startswith("file:"):
-        raise RuntimeError(f"Set {_SETTINGS}.url to a database that all executors can reach.")
+    if spark.sparkContext.master.partition("[")[0] != "local" or not folder.uri.startswith("file:"):
+        return None
     log_file = folder / "derby.log"
     log_file.write_text("")
     spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", log_file.uri.removeprefix("file:"))

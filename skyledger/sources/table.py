@@ -71,7 +71,7 @@ class Table:
 
     def read(self, days: Container[date] = ALL_TIME) -> DataFrame:
         """The rows of some days, given as a range or a set. Other days are not even listed."""
-        folders = [f"{self.folder}/day={day}" for day in self.days() if day in days]
+        folders = [f"{self.folder}/day={day}" for day in self.days() if day in days or not self.spec.dated_by]
         return self.spark.read.schema(self.schema).parquet(*folders) if folders else self._empty()
 
     def content(self, days: Container[date] = ALL_TIME) -> DataFrame:

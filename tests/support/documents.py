@@ -1,9 +1,13 @@
 """Documents as the weather service would send them. All names and values are made up for the tests."""
 
 import json
-from datetime import date, datetime, time, timedelta
+import os
+from datetime import date, datetime, time, timedelta, timezone
 from random import Random
 
+from skyledger.sources.warehouse import Warehouse
+from tests.support.tables import local_path
+
 REGIONS = ["west", "east", "central", "south", "north"]
 STATION_FEEDS = ["temperature", "rainfall", "humidity", "wind-speed", "wind-direction"]
 FORECAST_FEEDS = ["two-hour-forecast", "twenty-four-hour-forecast", "four-day-forecast"]
@@ -31,6 +35,16 @@ def station_document(*readings: tuple[str, str, object], unit: str = "deg C", na
     }
 
 
+def land_file(warehouse: Warehouse, folder: str, name: str, content: dict | str, modified_at: datetime | None = None):
+    """Put a file in the landing area of network 1."""
+    file = local_path(warehouse.landing_root) / "1" / folder / name
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_text(content if isinstance(content, str) else json.dumps(content))
+    if modified_at:
+        seconds = modified_at.replace(tzinfo=timezone(timedelta(hours=8))).timestamp()
+        os.utime(file, (seconds, seconds))
+
+
 def random_document(random: Random, feed: str, day: date) -> dict:
     """A valid document. Times and names come from few values, so that keys repeat within and across documents."""
 

@@ -45,6 +45,15 @@ def read_rows(data_dir: str, name: str) -> list[tuple]:
     return rows_of(pq.read_table(f"{data_dir}/{name}.parquet"))
 
 
+def local_path(location: object) -> Path:
+    return Path(str(location).removeprefix("file:"))
+
+
+def data_files(folder: object) -> set[Path]:
+    """The Parquet files under a folder. Every write gives its files new names."""
+    return set(local_path(folder).rglob("*.parquet"))
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
