@@ -39,7 +39,9 @@ def dominant_pollutant(indices: DataFrame) -> DataFrame:
     reports = (
         indices.where(f"parameter IN ({quoted(['psi_24h', *sub_indices])})")
         .groupBy(*STATION, "observed_at")
-        .agg(F.expr(f"{value_of('psi_24h')} AS psi"), F.expr(f"array({', '.join(map(value_of, sub_indices))}) AS parts"))
+        .agg(
+            F.expr(f"{value_of('psi_24h')} AS psi"), F.expr(f"array({', '.join(map(value_of, sub_indices))}) AS parts")
+        )
     )
     days = reports.groupBy(*STATION, day_of("observed_at").alias("observed_on")).agg(
         F.expr("count(*) AS reports"),

@@ -22,7 +22,7 @@ def by_day(measurements: DataFrame, *parameters: str) -> DataFrame:
 
 
 def hourly_temperatures(measurements: DataFrame) -> DataFrame:
-    """Each station's mean ``temperature`` per clock hour. From here on, a fast sensor weighs no more than a slow one."""
+    """Each station's mean ``temperature`` per clock hour. A fast sensor then weighs no more than a slow one."""
     return by_hour(measurements, "temperature").groupBy(*STATION, "hour_start").agg(F.expr("avg(value) AS temperature"))
 
 
@@ -85,5 +85,7 @@ def value_quantiles(measurements: DataFrame, rank_error: float = 0.0005) -> Data
             F.expr("count(*) AS readings"),
             F.expr(f"percentile_approx(value, array({shares}), {int(1 / rank_error)}) AS estimates"),
         )
-        .selectExpr("network_id", "parameter", "readings", *(f"estimates[{i}] AS {n}" for i, n in enumerate(_QUANTILES)))
+        .selectExpr(
+            "network_id", "parameter", "readings", *(f"estimates[{i}] AS {n}" for i, n in enumerate(_QUANTILES))
+        )
     )

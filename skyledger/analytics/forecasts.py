@@ -19,12 +19,22 @@ def _ascii_lower(text: str) -> str:
 def forecast_in_force(forecasts: DataFrame) -> DataFrame:
     """Each area's timeline: a forecast holds from when it takes effect until it expires or a later one takes effect."""
     effective = forecasts.where("valid_from IS NOT NULL").selectExpr(
-        "forecast_id", *_AREA, "issued_at", "greatest(issued_at, valid_from) AS in_force_from", "valid_to", "forecast_text"
+        "forecast_id",
+        *_AREA,
+        "issued_at",
+        "greatest(issued_at, valid_from) AS in_force_from",
+        "valid_to",
+        "forecast_text",
     )
     return (
         least_later(effective.where("in_force_from < valid_to"), _AREA, "issued_at", replaced_at="in_force_from")
         .selectExpr(
-            "forecast_id", *_AREA, "issued_at", "in_force_from", "least(valid_to, replaced_at) AS in_force_to", "forecast_text"
+            "forecast_id",
+            *_AREA,
+            "issued_at",
+            "in_force_from",
+            "least(valid_to, replaced_at) AS in_force_to",
+            "forecast_text",
         )
         .where("in_force_from < in_force_to")
     )
@@ -55,8 +65,10 @@ def forecast_revisions(outlooks: DataFrame) -> DataFrame:
     )
 
 
-def rain_forecast_skill(forecasts: DataFrame, areas: DataFrame, stations: DataFrame, measurements: DataFrame) -> DataFrame:
-    """Each area's two-hour forecasts against its nearest rain gauge: hits, misses, false alarms and the threat score."""
+def rain_forecast_skill(
+    forecasts: DataFrame, areas: DataFrame, stations: DataFrame, measurements: DataFrame
+) -> DataFrame:
+    """Each area's two-hour forecasts against its nearest gauge: hits, misses, false alarms and the threat score."""
     rainfall = measurements.where(usable("rainfall")).select(*STATION, "observed_at", "value")
     gauges = checkpoint(
         rainfall.groupBy(*STATION)
@@ -125,7 +137,9 @@ def check_general_forecasts(forecasts: DataFrame, measurements: DataFrame) -> Da
     """How many of a network's readings fell below or above the range of each 24-hour forecast."""
     series = ["network_id", "parameter"]
     readings = checkpoint(measurements.where(usable("temperature", "humidity")).select(*series, "observed_at", "value"))
-    extents = readings.groupBy(*series).agg(F.expr("min(observed_at) AS first_at"), F.expr("max(observed_at) AS last_at"))
+    extents = readings.groupBy(*series).agg(
+        F.expr("min(observed_at) AS first_at"), F.expr("max(observed_at) AS last_at")
+    )
     ranges = ", ".join(f"'{name}', {name}_low, {name}_high" for name in ("temperature", "humidity"))
     forecast = ["network_id", "issued_at", "period_start", "parameter", "forecast_low", "forecast_high"]
     # Periods are cut to the time that has readings, so that one that runs for centuries costs no more than the data.

@@ -31,7 +31,12 @@ def assign_stations(stations: DataFrame, regions: DataFrame, areas: DataFrame) -
             )
         )
     )
-    return stations.drop("region").withColumn("site", geo.point()).join(closest, ["network_id", "site"], "left").drop("site")
+    return (
+        stations.drop("region")
+        .withColumn("site", geo.point())
+        .join(closest, ["network_id", "site"], "left")
+        .drop("site")
+    )
 
 
 def interpolate_area_temperatures(
@@ -112,7 +117,9 @@ def microclimate_zones(
         .join(located(stations, "station_id"), STATION)
         .selectExpr("*", f"floor(mean_temperature / {0.99 * max_difference}D) AS band")
     )
-    bands = members.groupBy(*node_key).agg(F.expr("min(mean_temperature) AS low"), F.expr("max(mean_temperature) AS high"))
+    bands = members.groupBy(*node_key).agg(
+        F.expr("min(mean_temperature) AS low"), F.expr("max(mean_temperature) AS high")
+    )
     nodes = number_nodes(bands, *node_key)
     others = nodes.selectExpr("network_id", *(f"{name} AS other_{name}" for name in ("node", "site", "low", "high")))
     links = join_within(nodes, others, "site", "other_site", max_km).where(
@@ -124,4 +131,6 @@ def microclimate_zones(
         F.expr("count(*) AS zone_size"),
         F.expr("avg(mean_temperature) AS zone_temperature"),
     )
-    return zoned.join(zones, "component").select(*STATION, "mean_temperature", "zone_id", "zone_size", "zone_temperature")
+    return zoned.join(zones, "component").select(
+        *STATION, "mean_temperature", "zone_id", "zone_size", "zone_temperature"
+    )

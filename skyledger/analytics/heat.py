@@ -18,12 +18,12 @@ def temperature_and_moisture(readings: DataFrame) -> DataFrame:
 
 
 def humid_heat(measurements: DataFrame, within: timedelta = timedelta(minutes=5)) -> DataFrame:
-    """Dew point and humidex for every temperature, from the station's nearest humidity reading; the earlier on a tie."""
-    moisture = "last(IF(parameter = 'humidity', struct(observed_at AS at, value), NULL), true)"
-    in_slice = f"PARTITION BY {', '.join(STATION)}, slice ORDER BY observed_at"
+    """Dew point and humidex for each temperature, from its station's nearest humidity reading, the earlier on a tie."""
+    moisture = "IF(parameter = 'humidity', struct(observed_at AS at, value), NULL)"
+    in_slice = f"IGNORE NULLS OVER (PARTITION BY {', '.join(STATION)}, slice ORDER BY observed_at)"
     flanked = (
         sliced_with_margins(temperature_and_moisture(measurements), "observed_at", within)
-        .selectExpr("*", f"{moisture} OVER ({in_slice}) AS earlier", f"{moisture} OVER ({in_slice} DESC) AS later")
+        .selectExpr("*", f"lag({moisture}) {in_slice} AS earlier", f"lead({moisture}) {in_slice} AS later")
         .where("own AND parameter = 'temperature'")
         .selectExpr(
             *STATION,

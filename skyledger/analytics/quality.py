@@ -29,19 +29,23 @@ def reading_gaps(measurements: DataFrame, longer_than: timedelta = 2 * HOUR) ->
     return (
         join_during(gaps, faulty, SENSOR, "gap_start", "gap_end", "observed_at", closed="neither")
         .groupBy(*SENSOR, "gap_start", "gap_end")
-        .agg(seconds_between("gap_start", "gap_end").alias("gap_seconds"), F.expr("count(observed_at) AS faulty_readings"))
+        .agg(
+            seconds_between("gap_start", "gap_end").alias("gap_seconds"),
+            F.expr("count(observed_at) AS faulty_readings"),
+        )
     )
 
 
 def sensor_days(measurements: DataFrame) -> DataFrame:
     """Per sensor and day, its ``readings``, the ``usable_readings`` and the clock ``hours_covered`` by those."""
+    one_bit_per_hour = "bit_or(IF(usable, shiftleft(1, hour(observed_at)), 0))"
     return (
         measurements.withColumn("usable", in_range())
         .groupBy(*SENSOR, day_of("observed_at").alias("observed_on"))
         .agg(
             F.expr("count(*) AS readings"),
             F.expr("count_if(usable) AS usable_readings"),
-            F.expr("CAST(bit_count(bit_or(IF(usable, shiftleft(1, hour(observed_at)), 0))) AS BIGINT) AS hours_covered"),
+            F.expr(f"CAST(bit_count({one_bit_per_hour}) AS BIGINT) AS hours_covered"),
         )
     )
 
@@ -49,14 +53,20 @@ def sensor_days(measurements: DataFrame) -> DataFrame:
 def daily_completeness(measurements: DataFrame) -> DataFrame:
     """The share of each day that every sensor covered, over all days on which its network was active."""
     active = checkpoint(sensor_days(measurements))
-    calendars = active.groupBy("network_id").agg(F.expr("min(observed_on) AS opened"), F.expr("max(observed_on) AS closed"))
+    calendars = active.groupBy("network_id").agg(
+        F.expr("min(observed_on) AS opened"), F.expr("max(observed_on) AS closed")
+    )
     expected = (
         active.select(*SENSOR)
         .distinct()
         .join(calendars, "network_id")
         .select(*SENSOR, F.explode(days_from(F.col("opened"), F.col("closed"))).alias("observed_on"))
     )
-    return expected.join(active, [*SENSOR, "observed_on"], "left").fillna(0).selectExpr("*", "hours_covered / 24 AS coverage")
+    return (
+        expected.join(active, [*SENSOR, "observed_on"], "left")
+        .fillna(0)
+        .selectExpr("*", "hours_covered / 24 AS coverage")
+    )
 
 
 def temperature_spikes(measurements: DataFrame, jump: float = 5.05, within: timedelta = HOUR) -> DataFrame:
@@ -77,6 +87,6 @@ def temperature_spikes(measurements: DataFrame, jump: float = 5.05, within: time
 def stuck_sensor_runs(measurements: DataFrame, min_readings: int = 8, min_duration: timedelta = 3 * HOUR) -> DataFrame:
     """Long runs of one value. Rain gauges are left out, since they rightly repeat zero for days."""
     readings = measurements.where(usable("temperature", "humidity", "wind-speed", "wind-direction"))
-    long_enough = f"readings >= {min_readings} AND last_at - first_at >= INTERVAL {min_duration.total_seconds()} SECONDS"
-    runs = find_runs(readings, SENSOR, label="value", keep=long_enough)
+    long_enough = f"last_at - first_at >= INTERVAL {min_duration.total_seconds()} SECONDS"
+    runs = find_runs(readings, SENSOR, label="value", min_readings=min_readings, keep=long_enough)
     return runs.selectExpr(*SENSOR, "first_at AS run_start", "last_at AS run_end", "readings", "label AS value")

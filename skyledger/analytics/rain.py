@@ -80,7 +80,9 @@ def peak_rolling_rainfall(measurements: DataFrame, window_hours: Sequence[int] =
     # Decimal totals are exact, so their differences depend neither on the order of addition nor on the history.
     marks = (
         wet_readings(measurements)
-        .selectExpr(*STATION, "observed_at AS window_end", "value", f"explode(concat(array(0), {lengths})) AS hours_back")
+        .selectExpr(
+            *STATION, "observed_at AS window_end", "value", f"explode(concat(array(0), {lengths})) AS hours_back"
+        )
         .selectExpr(
             *STATION,
             "window_end",

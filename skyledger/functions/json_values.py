@@ -7,10 +7,9 @@ Spark as one expression. None of them raises: what does not fit becomes null.
 from skyledger.functions.clock import LOCAL_OFFSET
 
 _NUMBER_PATTERN = r"^ *-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)? *\z"
-_HOUR_MINUTE = r"([01][0-9]|2[0-3]):[0-5][0-9]"
-_TIME_PATTERN = (
-    r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T" + _HOUR_MINUTE + r":[0-5][0-9](\.[0-9]{1,6})?(Z|[+-]" + _HOUR_MINUTE + r")?\z"
-)
+_HOUR_MINUTE = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
+_CLOCK_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T" + _HOUR_MINUTE + r":[0-5][0-9](?:\.[0-9]{1,6})?"
+_TIME_PATTERN = rf"^({_CLOCK_TIME})(?:Z|[+-]{_HOUR_MINUTE})?\z"
 
 # The path of the parsed value inside the result of ``parse``.
 ROOT = "$[0]"
@@ -90,17 +89,16 @@ def as_number(spelling: str) -> str:
 
 
 def as_time(spelling: str) -> str:
-    """The local time of an ISO 8601 string. A string without an offset is local already."""
-    local_minutes = int(LOCAL_OFFSET.total_seconds()) // 60
-    offset = f"(try_cast(substr({spelling}, -5, 2) AS INT) * 60 + try_cast(substr({spelling}, -2) AS INT))"
-    minutes_behind = f"""CASE
-        WHEN endswith({spelling}, 'Z') THEN {local_minutes}
-        WHEN substr({spelling}, -6, 1) = '+' THEN {local_minutes} - {offset}
-        WHEN substr({spelling}, -6, 1) = '-' THEN {local_minutes} + {offset}
-        ELSE 0 END"""
-    clock_time = f"IF(substr({spelling}, -6, 1) IN ('+', '-'), left({spelling}, length({spelling}) - 6), {spelling})"
-    local = f"try_cast({clock_time} AS TIMESTAMP_NTZ) + make_dt_interval(0, 0, {minutes_behind})"
-    return f"IF({spelling} RLIKE r'{_TIME_PATTERN}', {local}, NULL)"
+    """The local time, in the years 1 to 9999, of an ISO 8601 string. A string without an offset is local already."""
+    local_offset = f"INTERVAL {int(LOCAL_OFFSET.total_seconds())} SECONDS"
+    shift = f"""CASE
+        WHEN endswith({spelling}, 'Z') THEN {local_offset}
+        WHEN substr({spelling}, -6, 1) IN ('+', '-')
+            THEN {local_offset} - try_cast(substr({spelling}, -6) AS INTERVAL HOUR TO MINUTE)
+        ELSE INTERVAL 0 SECONDS END"""
+    local = f"try_cast(regexp_extract({spelling}, r'{_TIME_PATTERN}') AS TIMESTAMP_NTZ) + {shift}"
+    inside_calendar = f"substr({spelling}, 1, 4) NOT IN ('0001', '9999') OR year({local}) IN (1, 2, 9998, 9999)"
+    return f"IF({inside_calendar}, {local}, NULL)"
 
 
 def as_compact_date(spelling: str) -> str:

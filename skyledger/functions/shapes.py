@@ -33,8 +33,11 @@ class Text(Shape):
     def fits(self, value):
         return js.is_string(value)
 
+    def rewritten(self, value, rename):
+        return f"try_cast({value} AS STRING)"
+
 
-class OptionalText(Shape):
+class OptionalText(Text):
     def fits(self, value):
         return f"({js.is_missing(value)} OR {js.is_string(value)})"
 
@@ -86,7 +89,9 @@ class Record(Shape):
         return f"filter(array({', '.join(flagged)}), flag -> flag IS NOT NULL)"
 
     def rewritten(self, value, rename):
-        pairs = (f"'{rename(key)}', {shape.rewritten(f'{value}.`{key}`', rename)}" for key, shape in self.fields.items())
+        pairs = (
+            f"'{rename(key)}', {shape.rewritten(f'{value}.`{key}`', rename)}" for key, shape in self.fields.items()
+        )
         return f"named_struct({', '.join(pairs)})"
 
     def unknown_keys(self, variant, path, label):

@@ -1,4 +1,4 @@
-"""Scoring readings against what their sensor would normally show, given its neighbours and its station's other sensors."""
+"""Scoring readings against what their sensor would normally show, given the sensors around it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,7 +54,9 @@ def _with_neighbours(departures: DataFrame, stations: DataFrame, reach_km: float
     network = f"OVER (PARTITION BY {', '.join(moment)})"
     nearby = f"""coalesce(try_divide(total - departure, sensors - 1),
         try_divide(sum(departure) {network} - departure, count(*) {network} - 1), 0D)"""
-    return departures.join(around, [*moment, "station_id"], "left").selectExpr(*departures.columns, f"{nearby} AS nearby")
+    return departures.join(around, [*moment, "station_id"], "left").selectExpr(
+        *departures.columns, f"{nearby} AS nearby"
+    )
 
 
 def expected_levels(measurements: DataFrame, stations: DataFrame, reach_km: float = 10) -> DataFrame:
@@ -76,7 +78,9 @@ def expected_levels(measurements: DataFrame, stations: DataFrame, reach_km: floa
         .selectExpr("*", f"coalesce(CASE parameter {companion} END, 0D) AS companion")
         .selectExpr("*", *(f"sum({product}) OVER ({_OWN}) AS {name}" for name, product in moments.items()))
         .withColumns({"nn": F.expr("nn + 1"), "cc": F.expr("cc + 1")})
-        .selectExpr("*", "((cc * nd - nc * cd) * nearby + (nn * cd - nc * nd) * companion) / (nn * cc - nc * nc) AS fitted")
+        .selectExpr(
+            "*", "((cc * nd - nc * cd) * nearby + (nn * cd - nc * nd) * companion) / (nn * cc - nc * nc) AS fitted"
+        )
         .selectExpr("*", f"departure - fitted - median(departure - fitted) OVER ({_OWN}) AS residual")
         .selectExpr("*", f"greatest({_MAD_TO_SIGMA}D * median(abs(residual)) OVER ({_OWN}), {_LEAST_SPREAD}D) AS sigma")
         .selectExpr(
@@ -99,7 +103,13 @@ def score_readings(
     """
     readings = by_hour(measurements, *COMPANIONS).join(expected_levels(measurements, stations), [*SENSOR, "hour_start"])
     return readings.selectExpr(
-        "measurement_id", *SENSOR, "observed_at", "value", "expected", "(value - expected) / spread AS score", "drift_score"
+        "measurement_id",
+        *SENSOR,
+        "observed_at",
+        "value",
+        "expected",
+        "(value - expected) / spread AS score",
+        "drift_score",
     ).selectExpr(
         "*",
         f"""CASE WHEN abs(drift_score) >= {drift_from} THEN 'drift' WHEN abs(score) >= {outlier_from} THEN 'outlier'

@@ -14,6 +14,7 @@ from skyledger.sources.table import TableSpec
 from skyledger.sources.warehouse import Warehouse
 
 CLUSTER_CENTRES = TableSpec("cluster_centres", "cluster int NOT NULL, centre array<double> NOT NULL", key=("cluster",))
+_MODES = "component int, hour_of_day int, loading double, variance_share double, mean_temperature double, curves bigint"
 
 
 def _whole_curves(hourly: DataFrame, *by: str) -> DataFrame:
@@ -52,5 +53,4 @@ def daily_temperature_modes(measurements: DataFrame, components: int = 3) -> Dat
         for number, (loadings, share) in enumerate(zip(model.pc.toArray().T, model.explainedVariance), start=1):
             signed = loadings * np.sign(loadings[np.abs(loadings).argmax()])
             rows += [(number, hour, float(signed[hour]), float(share), means[hour], count) for hour in range(24)]
-    schema = "component int, hour_of_day int, loading double, variance_share double, mean_temperature double, curves bigint"
-    return measurements.sparkSession.createDataFrame(rows, schema)
+    return measurements.sparkSession.createDataFrame(rows, _MODES)

@@ -51,7 +51,9 @@ def downscale_outlooks(warehouse: Warehouse, outlooks: DataFrame, measurements:
     """Fit and store the lines on the days before ``split``, and forecast every fitted station from it on."""
     past, coming = DateRange(end=split - DAY), DateRange(start=split)
     forecast_highs = checkpoint(next_day_highs(outlooks))
-    warehouse[STATION_LINES].replace_days(fit_station_lines(forecast_highs, measurements.where(past.covers("observed_at"))))
+    warehouse[STATION_LINES].replace_days(
+        fit_station_lines(forecast_highs, measurements.where(past.covers("observed_at")))
+    )
     due = forecast_highs.where(coming.holds(F.col("observed_on")))
     return (
         for_each_day(warehouse[STATION_LINES].read(), due, "observed_on")

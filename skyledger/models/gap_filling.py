@@ -64,7 +64,11 @@ def estimate_temperatures(hourly: DataFrame, offsets: DataFrame) -> DataFrame:
     totals = checkpoint(
         hourly.join(stations, STATION)
         .groupBy(*_NETWORK_HOUR, day_of("hour_start").alias("day"))
-        .agg(F.expr("count(*) AS present"), F.expr("sum(temperature) AS total"), F.expr(f"sum({_OFFSET}) AS total_offset"))
+        .agg(
+            F.expr("count(*) AS present"),
+            F.expr("sum(temperature) AS total"),
+            F.expr(f"sum({_OFFSET}) AS total_offset"),
+        )
     )
     return (
         for_each_day(stations, totals, "day")
@@ -72,13 +76,8 @@ def estimate_temperatures(hourly: DataFrame, offsets: DataFrame) -> DataFrame:
         .join(hourly.withColumnRenamed("temperature", "actual"), [*STATION, "hour_start"], "left")
         .selectExpr("*", "present - nvl2(actual, 1, 0) AS others")
         .selectExpr("*", "try_divide(total - coalesce(actual, 0), others) AS others_mean")
-        .selectExpr(
-            *STATION,
-            "hour_start",
-            "actual",
-            "others_mean",
-            "others_mean + round(own_offset - try_divide(total_offset - nvl2(actual, own_offset, 0), others), 6) AS estimate",
-        )
+        .selectExpr("*", "own_offset - try_divide(total_offset - nvl2(actual, own_offset, 0), others) AS warmer_by")
+        .selectExpr(*STATION, "hour_start", "actual", "others_mean", "others_mean + warmer_by AS estimate")
     )
 
 
@@ -95,6 +94,8 @@ def fill_gaps(warehouse: Warehouse, measurements: DataFrame, split: date) -> Dat
     run_together(
         warehouse.spark,
         lambda: warehouse[FILLED_TEMPERATURES].replace_days(series),
-        lambda: record_score(warehouse, "gap_filling", estimated, "mean_absolute_error", "actual", "estimate", "others_mean"),
+        lambda: record_score(
+            warehouse, "gap_filling", estimated, "mean_absolute_error", "actual", "estimate", "others_mean"
+        ),
     )
     return estimated

@@ -54,17 +54,20 @@ def fit_kmeans(
     return label, centres
 
 
-def _summary(rows: DataFrame, column: str, centre: np.ndarray, variance: float, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _summary(
+    rows: DataFrame, column: str, centre: np.ndarray, variance: float, size: int
+) -> tuple[np.ndarray, np.ndarray]:
     """At most ``size`` distinct arrays, weighted to stand for all: a lightweight coreset drawn by priority sampling.
 
     Arrays far from the overall centre are likelier to be drawn, so that a small, distant cluster is not missed.
     """
+    remoteness = f"try_divide({squared_distance('point', vectors_literal(centre))}, {variance!r}D)"
     drawn = (
         rows.groupBy(F.col(column).alias("point"))
         .agg(F.count("*").alias("copies"))
         .selectExpr(
             "*",
-            f"1 + coalesce(try_divide({squared_distance('point', vectors_literal(centre))}, {variance!r}D), 0) AS importance",
+            f"1 + coalesce({remoteness}, 0) AS importance",
             "(shiftrightunsigned(xxhash64(point), 11) + 1) / pow(2, 53) AS luck",
         )
         .selectExpr("point", "copies", "importance", "copies * importance / luck AS priority")
@@ -73,7 +76,8 @@ def _summary(rows: DataFrame, column: str, centre: np.ndarray, variance: float,
     )
     threshold = drawn.pop().priority if len(drawn) > size else 0.0
     drawn.sort()
-    return np.array([row.point for row in drawn]), np.array([max(row.copies, threshold / row.importance) for row in drawn])
+    weights = [max(row.copies, threshold / row.importance) for row in drawn]
+    return np.array([row.point for row in drawn]), np.array(weights)
 
 
 def _best_of_seedings(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
@@ -89,7 +93,9 @@ def _best_of_seedings(points: np.ndarray, weights: np.ndarray, clusters: int) ->
             appeal = weights * distances(centres).min(axis=1)
         labels = distances(centres).argmin(axis=1)
         for _ in range(_MAX_STEPS):
-            means = np.array([np.average(points[labels == k], axis=0, weights=weights[labels == k]) for k in range(clusters)])
+            means = np.array(
+                [np.average(points[labels == k], axis=0, weights=weights[labels == k]) for k in range(clusters)]
+            )
             relabelled = distances(means).argmin(axis=1)
             if len(np.unique(relabelled)) < clusters or np.array_equal(means, centres):
                 break

@@ -47,7 +47,8 @@ def hourly_weather(measurements: DataFrame) -> DataFrame:
 
 def _hours(first: int, last: int) -> str:
     """A window over the same station's hours from ``first`` to ``last``, counted from the row's own."""
-    return f"OVER (PARTITION BY {', '.join(STATION)} ORDER BY hour_no RANGE BETWEEN {first} FOLLOWING AND {last} FOLLOWING)"
+    frame = f"RANGE BETWEEN {first} FOLLOWING AND {last} FOLLOWING"
+    return f"OVER (PARTITION BY {', '.join(STATION)} ORDER BY hour_no {frame})"
 
 
 def _at(column: str, hours_on: int) -> str:
@@ -79,7 +80,11 @@ _RAIN_FEATURES = {
     "humidity_rise": f"(closing_humidity - {_at('humidity', -1)}) / 10",
     "warmth_above_day": f"closing_temperature - avg(temperature) {_hours(-23, 0)}",
     "warming": f"closing_temperature - {_at('temperature', -1)}",
-    **{f"{wave}_{cycles}": f"{wave}({cycles} * pi() * hour_of_day / 12)" for wave in ("sin", "cos") for cycles in (1, 2)},
+    **{
+        f"{wave}_{cycles}": f"{wave}({cycles} * pi() * hour_of_day / 12)"
+        for wave in ("sin", "cos")
+        for cycles in (1, 2)
+    },
 }
 
 
@@ -110,7 +115,11 @@ def _temperature_cases(hourly: DataFrame, climate: DataFrame) -> DataFrame:
 def train_temperature(warehouse: Warehouse, hourly: DataFrame, until: date) -> None:
     """Store each station's usual temperature by hour of the day, and weights for how departures from it evolve."""
     past = hourly.where(F.col("hour_start") < moment(until))
-    usual = past.where("temperature IS NOT NULL").groupBy(*STATION, "hour_of_day").agg(F.expr("avg(temperature) AS mean"))
+    usual = (
+        past.where("temperature IS NOT NULL")
+        .groupBy(*STATION, "hour_of_day")
+        .agg(F.expr("avg(temperature) AS mean"))
+    )
     warehouse[STATION_CLIMATE].replace_days(
         usual.groupBy(*STATION).agg(F.expr("map_from_entries(collect_list(struct(hour_of_day, mean))) AS usual"))
     )

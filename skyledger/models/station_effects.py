@@ -29,7 +29,10 @@ def adjusted_station_means(measurements: DataFrame, direct_cell_limit: int = DIR
         hourly.groupBy(*STATION)
         .agg(F.expr("min(hour_start) AS first_hour"), F.expr("max(hour_start) AS last_hour"))
         .groupBy("network_id")
-        .agg(F.expr("count(*) AS stations"), F.expr("(max(last_hour) - min(first_hour)) DIV INTERVAL 1 HOUR + 1 AS hours"))
+        .agg(
+            F.expr("count(*) AS stations"),
+            F.expr("(max(last_hour) - min(first_hour)) DIV INTERVAL 1 HOUR + 1 AS hours"),
+        )
         .where(f"stations * greatest(stations, hours) > {direct_cell_limit}")
     )
     if large.isEmpty():
@@ -73,7 +76,8 @@ def _solve_network(hourly: pd.DataFrame) -> pd.DataFrame:
 
 def _solve_across_tasks(hourly: DataFrame) -> DataFrame:
     nodes = number_nodes(
-        hourly.groupBy(*STATION).agg(F.expr("count(*) AS hours_observed"), F.expr("avg(temperature) AS raw_mean")), *STATION
+        hourly.groupBy(*STATION).agg(F.expr("count(*) AS hours_observed"), F.expr("avg(temperature) AS raw_mean")),
+        *STATION,
     )
     cells = checkpoint(hourly.join(nodes, STATION).select("node", "network_id", "hour_start", "temperature"))
     links = cells.selectExpr("node", f"min(node) {_SAME_HOUR} AS companion").distinct()

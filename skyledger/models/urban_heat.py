@@ -29,27 +29,23 @@ def density_heat_effect(
 
     Stations are compared only with those of their own network, which takes regional climate out of the estimate.
     """
-    peers = "OVER (PARTITION BY network_id, hour_of_day)"
-    compared = (
+    fits = (
         hourly_temperatures(measurements)
         .selectExpr("*", "temperature - avg(temperature) OVER (PARTITION BY network_id, hour_start) AS excess")
         .groupBy(*STATION, F.expr("hour(hour_start) AS hour_of_day"))
-        .agg(F.expr("avg(excess) AS mean_excess"))
-        .join(built_share(stations, buildings, radius_km), STATION)
-        .selectExpr(
-            "network_id",
-            "hour_of_day",
-            f"10 * (built_share - avg(built_share) {peers}) AS denser",
-            f"mean_excess - avg(mean_excess) {peers} AS warmer",
+        .agg(F.expr("avg(excess) AS y"))
+        .join(built_share(stations, buildings, radius_km).selectExpr(*STATION, "10 * built_share AS x"), STATION)
+        .groupBy("network_id", "hour_of_day")
+        .agg(F.expr("count(*) AS stations"), *(F.expr(f"regr_s{sums}(y, x) AS {sums}") for sums in ("xx", "xy", "yy")))
+        .groupBy("hour_of_day")
+        .agg(
+            F.expr("count(*) AS networks"),
+            F.expr("sum(stations) AS stations"),
+            F.expr("IF(sum(xx) > 1e-18, sum(xx), NULL) AS xx"),
+            F.expr("sum(xy) AS xy"),
+            F.expr("sum(yy) AS yy"),
         )
     )
-    fits = compared.groupBy("hour_of_day").agg(
-        F.expr("count(DISTINCT network_id) AS networks"),
-        F.expr("count(*) AS stations"),
-        F.expr("IF(sum(denser * denser) > 1e-18, sum(denser * denser), NULL) AS xx"),
-        F.expr("sum(denser * warmer) AS xy"),
-        F.expr("sum(warmer * warmer) AS yy"),
-    )
     return fits.selectExpr(
         "hour_of_day",
         "networks",

@@ -37,7 +37,12 @@ def with_components(nodes: DataFrame, edges: DataFrame, edges_held_at_once: int
         stars = checkpoint(edges.repartitionByRange("low", "high").mapInArrow(collapse, "node bigint, root bigint"))
         parents = stars.groupBy("node").agg(F.min("root").alias("parent"))
         passes.append(parents.withColumnRenamed("node", "component"))
-        edges = stars.join(parents, "node").where("root != parent").selectExpr("parent AS low", "root AS high").distinct()
+        edges = (
+            stars.join(parents, "node")
+            .where("root != parent")
+            .selectExpr("parent AS low", "root AS high")
+            .distinct()
+        )
 
     # The later passes are the small ones, so they are folded into each other before the nodes are touched.
     resolved = None

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import json_values as js
-from skyledger.runtime import spread
+from skyledger.runtime import spread_scan
 
 DOCUMENT = ["network_id", "data_date", "feed", "file_name"]
 # An entry's index in the outer list and in the inner one; -1 where there is no inner list.
@@ -70,7 +70,7 @@ class Walk:
     def over(cls, documents: DataFrame, feeds: Sequence[str]) -> "Walk":
         """Start at the top of the documents of these feeds."""
         columns = (*DOCUMENT, "loaded_at")
-        chosen = spread(documents.where(f"feed IN ({js.quoted(feeds)})"), *DOCUMENT)
+        chosen = spread_scan(documents.where(f"feed IN ({js.quoted(feeds)})"), *DOCUMENT)
         parsed = chosen.selectExpr(*columns, f"{js.parse('payload')} AS node")
         problem = f"IF({js.is_object('node', js.ROOT)}, NULL, 'the payload is no JSON object') AS problem"
         node = f"IF({js.is_object('node', js.ROOT)}, node, NULL) AS node"
@@ -96,7 +96,9 @@ class Walk:
         The member's name is put in the column ``into``. The rows remain parts of one entry.
         """
         path = f"{self.root}.{key}" if key else self.root
-        pairs = ", ".join(f"named_struct('name', '{name}', 'node', {js.get('node', f'{path}.{name}')})" for name in names)
+        pairs = ", ".join(
+            f"named_struct('name', '{name}', 'node', {js.get('node', f'{path}.{name}')})" for name in names
+        )
         fanned = self.rows.selectExpr(*self.columns, "problem", f"inline(array({pairs})) AS ({into}, member)")
         return Walk(fanned.withColumnRenamed("member", "node"), (*self.columns, into))
 

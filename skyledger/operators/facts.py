@@ -1,8 +1,8 @@
 """Flattening documents into the rows of the six fact tables."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,7 +97,9 @@ def _regional_forecasts(documents: DataFrame) -> DataFrame:
 def _outlook(prefix: str = "") -> dict[str, Field]:
     ranges = {"temperature": "temperature", "humidity": "relative_humidity", "wind_speed": "wind.speed"}
     return {
-        **{f"{name}_{end}": number(f"{prefix}{path}.{end}") for name, path in ranges.items() for end in ("low", "high")},
+        **{
+            f"{name}_{end}": number(f"{prefix}{path}.{end}") for name, path in ranges.items() for end in ("low", "high")
+        },
         "wind_direction": text(f"{prefix}wind.direction"),
         "forecast_text": text(f"{prefix}forecast.text"),
         "forecast_code": text(f"{prefix}forecast.code", required=False),
@@ -158,38 +160,41 @@ ALL_TARGETS = (
 )
 
 
-def flatten_documents(documents: DataFrame, targets: Iterable[Target] = ALL_TARGETS) -> DataFrame:
-    """The entries of all targets, good and bad, labelled with ``target`` and ``fact_table``."""
-    labelled = (
-        target.flatten(documents).selectExpr("*", f"'{target.name}' AS target", f"'{target.table.name}' AS fact_table")
-        for target in targets
+def entry_verdicts(entries: Mapping[Target, DataFrame]) -> DataFrame:
+    """Where the entries of several targets stand and what is wrong with them, without their values."""
+    verdicts = (
+        rows.selectExpr(*DOCUMENT, "loaded_at", f"'{target.name}' AS target", *POSITION, "problem")
+        for target, rows in entries.items()
     )
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+    return reduce(DataFrame.union, verdicts)
 
 
-def entry_verdicts(entries: DataFrame) -> DataFrame:
-    """Only where each entry stands and what is wrong with it, without its values."""
-    return entries.select(*DOCUMENT, "loaded_at", "target", *POSITION, "problem")
+def with_repeats_faulty(entries: DataFrame, spec: TableSpec) -> DataFrame:
+    """Find fault also with every entry that states a fact which its document has stated before."""
+    same_fact = ", ".join(dict.fromkeys([*DOCUMENT, *spec.key]))
+    repeats = f"row_number() OVER (PARTITION BY {same_fact} ORDER BY {', '.join(POSITION)}) > 1"
+    return entries.withColumn("problem", F.expr(f"coalesce(problem, IF({repeats}, 'the key is repeated', NULL))"))
 
 
-def natural_key(entries: DataFrame) -> list[str]:
-    """The columns that, with ``fact_table``, identify the fact that an entry states."""
-    present = set(entries.columns)
-    return [name for name in dict.fromkeys(name for spec in tables.FACTS for name in spec.key) if name in present]
-
+def bad_entries(verdicts: DataFrame) -> DataFrame:
+    """One row per faulty entry, however many facts it would give, with ``position`` and ``reason``."""
+    return (
+        verdicts.where("problem IS NOT NULL")
+        .groupBy(*DOCUMENT, "target", position_label().alias("position"))
+        .agg(F.expr("min(problem) AS reason"), F.expr("max(loaded_at) AS loaded_at"))
+    )
 
-def bad_entries(entries: DataFrame, strict: bool = False) -> DataFrame:
-    """One row per faulty entry, with ``position`` and ``reason``.
 
-    With ``strict``, a document that states a fact more than once is at fault too, at its last statement.
-    """
-    entry = [*DOCUMENT, "loaded_at", "target"]
-    faults = entries.where("problem IS NOT NULL").select(*entry, *POSITION, "problem")
-    if strict:
-        statements = entries.where("problem IS NULL").groupBy(*dict.fromkeys([*entry, *natural_key(entries)]))
-        repeated = statements.agg(F.count("*").alias("times"), F.max(F.struct(*POSITION)).alias("place"))
-        faults = faults.union(repeated.where("times > 1").selectExpr(*entry, "place.*", "'the key is repeated'"))
-    return faults.groupBy(*entry, position_label().alias("position")).agg(F.min("problem").alias("reason"))
+def reject_counts(verdicts: DataFrame, rejects: DataFrame) -> DataFrame:
+    """``entry_count`` and ``bad_entries`` for each document and target that has rejects."""
+    group = [*DOCUMENT, "target"]
+    return (
+        verdicts.join(rejects, group, "left_semi")
+        .groupBy(*group, *POSITION)
+        .agg(F.expr("count(problem) > 0 AS bad"))
+        .groupBy(*group)
+        .agg(F.expr("count(*) AS entry_count"), F.expr("count_if(bad) AS bad_entries"))
+    )
 
 
 def fact_rows(entries: DataFrame, spec: TableSpec) -> DataFrame:
@@ -198,27 +203,17 @@ def fact_rows(entries: DataFrame, spec: TableSpec) -> DataFrame:
     The latest document, then the last position in it, supplies the row. Only the units come from the earliest.
     """
     updated = [name for name in spec.content_columns if name not in (*spec.key, *spec.kept)]
-    return resolve_repeats(entries.where(f"fact_table = '{spec.name}'"), spec.key, _SOURCE, updated, spec.kept, POSITION)
+    return resolve_repeats(entries, spec.key, _SOURCE, updated, spec.kept, POSITION)
 
 
 def accepted_facts(documents: DataFrame, target: Target) -> DataFrame:
     """A target's rows straight from documents, leaving out each network's days on which it has a faulty entry."""
-    entries = checkpoint(flatten_documents(documents, [target]))
+    entries = checkpoint(target.flatten(documents))
     faulty_days = entries.where("problem IS NOT NULL").select(*NETWORK_DAY).distinct()
     accepted = fact_rows(entries.join(faulty_days, NETWORK_DAY, "left_anti"), target.table)
     return accepted.select(*target.table.content_columns)
 
 
-def reject_counts(entries: DataFrame) -> DataFrame:
-    """``entry_count`` and ``bad_entries`` for each document and target with a faulty entry."""
-    group = [*DOCUMENT, "target"]
-    faulty = entries.where("problem IS NOT NULL").select(*group).distinct()
-    judged = (
-        entries.join(faulty, group, "left_semi").groupBy(*group, *POSITION).agg(F.expr("count(problem) > 0 AS bad"))
-    )
-    return judged.groupBy(*group).agg(F.expr("count(*) AS entry_count"), F.expr("count_if(bad) AS bad_entries"))
-
-
 def repeated_readings(documents: DataFrame) -> DataFrame:
     """Station readings that raw documents state more than once, with the spread of the values and the winning one."""
     key = tables.WEATHER_MEASUREMENTS.key

@@ -11,10 +11,11 @@ from skyledger.functions import json_values as js
 from skyledger.functions.clock import ALL_TIME, DAY, DateRange, day_literal, days_from
 from skyledger.operators.facts import NETWORK_DAY
 from skyledger.operators.files import file_date, standard_files
+from skyledger.runtime import spread_scan
 
 
 def _parsed_states(states: DataFrame) -> DataFrame:
-    return states.selectExpr("*", f"{js.parse('ledger_json')} AS state")
+    return spread_scan(states, "network_id").selectExpr("*", f"{js.parse('ledger_json')} AS state")
 
 
 def listed_downloads(states: DataFrame) -> DataFrame:
@@ -99,20 +100,28 @@ def raw_date_bounds(raw: DataFrame) -> DataFrame:
 
 
 def plan_transform(
-    raw: DataFrame, ledger: DataFrame, days: DateRange = ALL_TIME, networks: DataFrame | None = None
+    raw: DataFrame,
+    ledger: DataFrame,
+    days: DateRange = ALL_TIME,
+    networks: DataFrame | None = None,
+    reopened: DataFrame | None = None,
 ) -> DataFrame:
     """Every day of the range with its ``feeds`` and the ``reason`` why it needs a transform, null if it is done.
 
-    An open bound is each network's own first or last day. ``networks`` adds networks that have no documents.
+    An open bound is each network's own first or last day. ``networks`` adds networks that have no documents, and the
+    days in ``reopened`` count as never run.
     """
     dated = raw.select(*NETWORK_DAY)
     if networks is not None:
         dated = dated.unionByName(networks.select("network_id"), allowMissingColumns=True)
+    if reopened is not None:
+        ledger = ledger.join(reopened, NETWORK_DAY, "left_anti")
     first = day_literal(days.start) if days.start else F.col("first_date")
     last = day_literal(days.end) if days.end else F.col("last_date")
-    calendar = raw_date_bounds(dated).select("network_id", F.explode(days_from(first, last)).alias("data_date"))
     return (
-        calendar.join(feeds_per_day(raw), NETWORK_DAY, "left")
+        raw_date_bounds(dated)
+        .select("network_id", F.explode(days_from(first, last)).alias("data_date"))
+        .join(feeds_per_day(raw), NETWORK_DAY, "left")
         .join(ledger.select(*NETWORK_DAY, "status", "completed_at"), NETWORK_DAY, "left")
         .selectExpr(
             *NETWORK_DAY,

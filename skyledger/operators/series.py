@@ -19,6 +19,8 @@ SENSOR = [*STATION, "parameter"]
 
 SLICE_SETTING = "spark.skyledger.sliceMinutes"
 _DEFAULT_SLICE_MINUTES = 360
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_SO_FAR = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
 def slice_width(rows: DataFrame) -> timedelta:
@@ -79,7 +81,11 @@ def for_each_day(stations: DataFrame, dated: DataFrame, day: str) -> DataFrame:
     Stations are repeated over their network's days and joined by day, so that a large network is spread over tasks.
     """
     spans = dated.groupBy("network_id").agg(F.expr(f"sequence(min({day}), max({day})) AS {day}"))
-    return stations.join(spans, "network_id").withColumn(day, F.explode(day)).join(dated.hint("merge"), ["network_id", day])
+    return (
+        stations.join(spans, "network_id")
+        .withColumn(day, F.explode(day))
+        .join(dated.hint("merge"), ["network_id", day])
+    )
 
 
 @dataclass(frozen=True)
@@ -104,9 +110,12 @@ LATEST = Fold(
 )
 
 
-def _fold(rows: DataFrame, series: Sequence[str], time: str, folds: Mapping[str, tuple[Fold, str]], order: str, upto: str):
+def _fold(
+    rows: DataFrame, series: Sequence[str], time: str, folds: Mapping[str, tuple[Fold, str]], order: str, frame: str
+) -> DataFrame:
+    """Fold within each slice, and combine that with what is carried over from the totals of the slices before it."""
     sliced = rows.withColumn("slice", floor_time(time, slice_width(rows)))
-    across = f"{_over(series, f'slice {order}')} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    across = f"{_over(series, f'slice {order}')} {_BEFORE}"
     carried = (
         sliced.groupBy(*series, "slice")
         .agg(*(F.expr(f"{fold.over_slice(value, time)} AS {name}") for name, (fold, value) in folds.items()))
@@ -116,39 +125,45 @@ def _fold(rows: DataFrame, series: Sequence[str], time: str, folds: Mapping[str,
             *(f"{fold.over_window(name)} OVER ({across}) AS carried_{name}" for name, (fold, _) in folds.items()),
         )
     )
-    within = f"{_over([*series, 'slice'], f'{time} {order}')} {upto}"
+    within = f"{_over([*series, 'slice'], f'{time} {order}')} {frame}"
     results = (
         f"{fold.combine(f'carried_{name}', f'{fold.over_window(value)} OVER ({within})')} AS {name}"
         for name, (fold, value) in folds.items()
     )
-    return sliced.join(carried, [*series, "slice"]).selectExpr(*rows.columns, *results)
+    return sliced.join(carried.hint("merge"), [*series, "slice"]).selectExpr(*rows.columns, *results)
 
 
 def fold_earlier(rows: DataFrame, series: Sequence[str], time: str, **folds: tuple[Fold, str]) -> DataFrame:
     """Add aggregates over the rows of the series that come before each row. Times are unique within a series."""
-    return _fold(rows, series, time, folds, "ASC", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    return _fold(rows, series, time, folds, "ASC", _BEFORE)
 
 
 def fold_so_far(rows: DataFrame, series: Sequence[str], time: str, **folds: tuple[Fold, str]) -> DataFrame:
     """Add aggregates over the rows of the series up to and including each row's time."""
-    return _fold(rows, series, time, folds, "ASC", "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
+    return _fold(rows, series, time, folds, "ASC", _SO_FAR)
 
 
 def least_later(rows: DataFrame, series: Sequence[str], time: str, **values: str) -> DataFrame:
     """Add the least of some values over the rows of the series that come after each row."""
     folds = {name: (LEAST, value) for name, value in values.items()}
-    return _fold(rows, series, time, folds, "DESC", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    return _fold(rows, series, time, folds, "DESC", _BEFORE)
 
 
 def find_runs(
-    readings: DataFrame, series: Sequence[str], label: str = "true", max_gap: timedelta | None = None, keep: str = "true"
+    readings: DataFrame,
+    series: Sequence[str],
+    label: str = "true",
+    max_gap: timedelta | None = None,
+    min_readings: int = 1,
+    keep: str = "true",
 ) -> DataFrame:
     """Maximal runs of consecutive readings with one ``label`` and, if given, at most ``max_gap`` between them.
 
     Each run has its ``label``, ``first_at``, ``last_at``, the number of ``readings``, their ``total``, and the
-    ``peak`` value with the earliest time ``peak_at``. ``keep`` is a condition on these. It is also applied as soon as
-    a run is known to be whole, so that unwanted runs are not shuffled again.
+    ``peak`` value with the earliest time ``peak_at``. ``keep`` is a condition on these. It and ``min_readings`` are
+    also applied as soon as a run is known to be whole, so that unwanted runs are not carried any further.
     """
+    wanted = f"readings >= {min_readings} AND ({keep})"
 
     def starts_run(window: str, first: str, last: str) -> str:
         same = f"label <=> lag(label) OVER ({window})"
@@ -164,7 +179,9 @@ def find_runs(
             "*",
             f"{starts_run(in_slice, 'observed_at', 'observed_at')} AS starts",
             f"lead(observed_at) OVER ({in_slice}) IS NULL AS ends_slice",
+            f"label != lag(label) OVER ({in_slice}) AND label != lead(label) OVER ({in_slice}) AS alone",
         )
+        .where("alone IS NOT TRUE" if min_readings > 1 else "true")
         .selectExpr("*", f"count_if(starts) OVER ({in_slice}) AS piece_no")
         .groupBy(*series, "slice", "piece_no", "label")
         .agg(
@@ -177,12 +194,12 @@ def find_runs(
     in_lane = _over([*series, "lane"], "first_at")
     return (
         pieces.selectExpr("*", "IF(piece_no = 1 OR ends_slice, NULL, slice) AS lane")
-        .where(f"lane IS NULL OR ({keep})")
+        .where(f"lane IS NULL OR ({wanted})")
         .selectExpr("*", f"piece_no > 1 OR {starts_run(in_lane, 'first_at', 'last_at')} AS starts")
         .selectExpr("*", f"count_if(starts) OVER ({in_lane}) AS run_no")
         .groupBy(*series, "lane", "run_no", "label")
         .agg(*_run_measures("first_at", "last_at", "readings", "total", "peak", "peak_at"))
-        .where(keep)
+        .where(wanted)
         .drop("lane", "run_no")
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.analytics.quality import temperature_spikes
 from skyledger.functions.weather import in_range
 from skyledger.plans.updates import READING_KEY
-from skyledger.runtime import checkpoint, run_together
+from skyledger.runtime import run_together, scratch
 from skyledger.sources.table import TableSpec
 from skyledger.sources.warehouse import Warehouse
 
@@ -20,18 +20,12 @@ QUARANTINED_MEASUREMENTS = TableSpec(
 
 def clean_measurements(warehouse: Warehouse, measurements: DataFrame) -> None:
     """Put every reading in exactly one table: the quarantine if it is out of range or a spike, else the clean one."""
-    spikes = checkpoint(temperature_spikes(measurements))
-    removed = spikes.withColumn("reason", F.lit("spike")).unionByName(
-        measurements.where(~in_range()).withColumn("reason", F.lit("out_of_range"))
-    )
     believable = measurements.where(in_range())
-    remaining = (
-        believable.where("parameter = 'temperature'")
-        .join(spikes, "measurement_id", "left_anti")
-        .unionByName(believable.where("parameter != 'temperature'"))
-    )
-    run_together(
-        warehouse.spark,
-        lambda: warehouse[CLEAN_MEASUREMENTS].replace_days(remaining),
-        lambda: warehouse[QUARANTINED_MEASUREMENTS].replace_days(removed),
-    )
+    impossible = measurements.where(~in_range()).withColumn("reason", F.lit("out_of_range"))
+    with scratch(warehouse.spark) as stage:
+        spikes = stage(temperature_spikes(measurements).withColumn("reason", F.lit("spike")))
+        run_together(
+            warehouse.spark,
+            lambda: warehouse[CLEAN_MEASUREMENTS].replace_days(believable.join(spikes, "measurement_id", "left_anti")),
+            lambda: warehouse[QUARANTINED_MEASUREMENTS].replace_days(impossible.unionByName(spikes)),
+        )

@@ -11,7 +11,7 @@ class _Stopped(Exception):
 
 
 class _BlockedTable(Table):
-    def _claim(self) -> None:
+    def begin_write(self) -> None:
         raise _Stopped(self.spec.name)
 
 
@@ -24,7 +24,9 @@ class _StoppingWarehouse(Warehouse):
         return _BlockedTable(self.spark, self.root, spec) if spec in self._blocked else super().__getitem__(spec)
 
 
-def stop_before_writing(warehouse: Warehouse, blocked: Collection[TableSpec], job: Callable[[Warehouse], object]) -> bool:
+def stop_before_writing(
+    warehouse: Warehouse, blocked: Collection[TableSpec], job: Callable[[Warehouse], object]
+) -> bool:
     """Run ``job`` until it tries to write one of the ``blocked`` tables, and tell whether it did.
 
     Nothing of the attempt remains but the files and tables that it had stored by then.

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import tables
@@ -11,7 +11,7 @@ from skyledger.feeds import DEFAULT_FEEDS, raw_spelling
 from skyledger.functions.clock import ALL_TIME, DateRange, local_now, moment
 from skyledger.operators.files import RAW_KEY, describe_files, file_date, file_path
 from skyledger.operators.validation import validate_documents
-from skyledger.runtime import checkpoint, run_together, spread, staged
+from skyledger.runtime import Stage, checkpoint, run_together, scratch, spread
 from skyledger.sources import landing
 from skyledger.sources.landing import FILE_KEY
 from skyledger.sources.warehouse import Warehouse
@@ -19,7 +19,6 @@ from skyledger.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 WRITTEN = "outcome IN ('inserted', 'replaced')"
-UNDATED = "the file name gives no date"
 
 
 def load(
@@ -43,16 +42,20 @@ def load(
     raw, ledger = warehouse[tables.RAW_DOCUMENTS], warehouse[tables.LOAD_LEDGER]
     run_together(warehouse.spark, raw.create, ledger.create)
     archive = warehouse[tables.LANDING_ARCHIVE].read() if archive is None else archive
-    files = _gather_files(warehouse, archive, days, list(feeds or ()))
-    with staged(_inspect(files, ledger.read(days))) as inspected:
+    with scratch(warehouse.spark) as stage:
+        files = _gather_files(warehouse, archive, days, list(feeds or ()), stage)
+        inspected = stage(_inspect(files, ledger.read(days)))
         outcomes = checkpoint(_judge(inspected.drop("payload"), raw.read(days), undated_fails=days == ALL_TIME))
         totals = dict(outcomes.groupBy("outcome").count().collect())
-        steps = []
-        if "failed" in totals:
-            steps.append(lambda: quarantine(warehouse, outcomes.where("outcome = 'failed'")))
-        if totals.keys() & {"inserted", "replaced"}:
-            steps.append(lambda: store_files(warehouse, inspected.join(outcomes.where(WRITTEN), FILE_KEY, "left_semi")))
-        run_together(warehouse.spark, *steps)
+
+        def store_winners() -> None:
+            if totals.keys() & {"inserted", "replaced"}:
+                winners = stage(outcomes.where(WRITTEN).select(*FILE_KEY))
+                store_files(warehouse, inspected.join(winners, FILE_KEY, "left_semi"))
+
+        run_together(
+            warehouse.spark, store_winners, lambda: quarantine(warehouse, outcomes.where("outcome = 'failed'"))
+        )
     if "undated" in totals:
         log.warning("Left out %d files whose names give no date.", totals["undated"])
     log.info("Files by outcome: %s", totals)
@@ -74,6 +77,11 @@ def store_files(warehouse: Warehouse, files: DataFrame) -> None:
     )
 
 
+def file_error() -> Column:
+    """Why a validated file cannot be loaded; null if it can."""
+    return F.expr("IF(data_date IS NULL, 'the file name gives no date', message)")
+
+
 def quarantine(warehouse: Warehouse, files: DataFrame) -> None:
     """Record files with their ``error``, each version of a file once."""
     warehouse[tables.QUARANTINED_FILES].insert_new(
@@ -87,7 +95,9 @@ def clear_raw(warehouse: Warehouse) -> None:
     warehouse[tables.RAW_DOCUMENTS].truncate()
 
 
-def _gather_files(warehouse: Warehouse, archive: DataFrame, days: DateRange, folders: list[str]) -> DataFrame:
+def _gather_files(
+    warehouse: Warehouse, archive: DataFrame, days: DateRange, folders: list[str], stage: Stage
+) -> DataFrame:
     """The files to consider, chosen by name before any is opened. A ``landed`` file replaces its archived namesake."""
     chosen = F.col("file_name").endswith(".json") & (file_date().isNull() | days.holds(file_date()))
     if folders:
@@ -95,7 +105,7 @@ def _gather_files(warehouse: Warehouse, archive: DataFrame, days: DateRange, fol
     archived = archive.where(chosen).withColumn("landed", F.lit(False))
     if not warehouse.landing_root.exists():
         return archived
-    listing = checkpoint(landing.list_files(warehouse.spark, warehouse.landing_root).where(chosen))
+    listing = stage(landing.list_files(warehouse.spark, warehouse.landing_root).where(chosen))
     landed = landing.read_files(listing, warehouse.landing_root).withColumn("landed", F.lit(True))
     return landed.unionByName(archived.join(listing, FILE_KEY, "left_anti"))
 
@@ -105,7 +115,9 @@ def _inspect(files: DataFrame, ledger: DataFrame) -> DataFrame:
     version = [*RAW_KEY, "file_hash"]
     loaded = ledger.withColumnRenamed("parameter", "folder").selectExpr(*version, "true AS in_ledger")
     compared = spread(describe_files(files), *version).join(loaded, version, "left")
-    return validate_documents(compared, "folder", "content", DEFAULT_FEEDS, raw_spelling, rewrite_if="in_ledger IS NULL")
+    return validate_documents(
+        compared, "folder", "content", DEFAULT_FEEDS, raw_spelling, rewrite_if="in_ledger IS NULL"
+    )
 
 
 def _judge(files: DataFrame, raw: DataFrame, undated_fails: bool) -> DataFrame:
@@ -126,13 +138,6 @@ def _judge(files: DataFrame, raw: DataFrame, undated_fails: bool) -> DataFrame:
     return (
         files.join(newest, RAW_KEY, "left")
         .join(stored, RAW_KEY, "left")
-        .selectExpr(
-            *FILE_KEY,
-            "data_date",
-            "data_type",
-            "file_hash",
-            f"{outcome} AS outcome",
-            "modified_at",
-            f"IF(data_date IS NULL, '{UNDATED}', message) AS error",
-        )
+        .withColumns({"outcome": F.expr(outcome), "error": file_error()})
+        .select(*FILE_KEY, "data_date", "data_type", "file_hash", "outcome", "modified_at", "error")
     )

@@ -46,8 +46,12 @@ def day_totals(statuses: DataFrame) -> DataFrame:
 
 def fact_totals(warehouse: Warehouse, days: DateRange = ALL_TIME) -> DataFrame:
     """Each network's stored rows per fact table, for the events of some days."""
-    rows = _stack(warehouse[spec].read(days).selectExpr("network_id", f"'{spec.name}' AS name") for spec in tables.FACTS)
-    return rows.groupBy("network_id").agg(*_counts("name", **{f"{spec.name}_count": [spec.name] for spec in tables.FACTS}))
+    rows = _stack(
+        warehouse[spec].read(days).selectExpr("network_id", f"'{spec.name}' AS name") for spec in tables.FACTS
+    )
+    return rows.groupBy("network_id").agg(
+        *_counts("name", **{f"{spec.name}_count": [spec.name] for spec in tables.FACTS})
+    )
 
 
 def record_metrics(warehouse: Warehouse, job: str, *totals: DataFrame) -> DataFrame:
@@ -75,7 +79,9 @@ def table_extents(warehouse: Warehouse, specs: Sequence[TableSpec], networks: Da
     rows = _stack(
         warehouse[spec]
         .read()
-        .selectExpr("network_id", f"'{spec.name}' AS table_name", f"CAST({spec.dated_by or 'NULL'} AS TIMESTAMP_NTZ) AS at")
+        .selectExpr(
+            "network_id", f"'{spec.name}' AS table_name", f"CAST({spec.dated_by or 'NULL'} AS TIMESTAMP_NTZ) AS at"
+        )
         for spec in specs
     )
     names = [spec.name for spec in specs]
@@ -110,7 +116,9 @@ def count_by_event_time(
         .agg(F.expr("map_from_entries(collect_list(entry)) AS by_table"))
         .selectExpr("*", f"explode(array({js.quoted(facts)})) AS table_name")
         .selectExpr(
-            "network_id", "table_name", *(f"coalesce(try_element_at(by_table, table_name).{n}, 0) AS {n}" for n in counts)
+            "network_id",
+            "table_name",
+            *(f"coalesce(try_element_at(by_table, table_name).{n}, 0) AS {n}" for n in counts),
         )
     )
 

@@ -37,7 +37,9 @@ def import_download_states(warehouse: Warehouse, states: DataFrame) -> None:
         if unreadable := kept.read().where("NOT readable").count():
             log.warning("%d download states cannot be read and list nothing; see %s.", unreadable, kept.folder)
 
-    run_together(warehouse.spark, lambda: warehouse[tables.DOWNLOAD_LEDGER].upsert(listed_downloads(states)), keep_states)
+    run_together(
+        warehouse.spark, lambda: warehouse[tables.DOWNLOAD_LEDGER].upsert(listed_downloads(states)), keep_states
+    )
 
 
 def restore(warehouse: Warehouse, data_dir: str, *names: str) -> Warehouse:

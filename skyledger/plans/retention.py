@@ -63,4 +63,6 @@ def retained_history(warehouse: Warehouse, cutoff: date) -> DataFrame:
         )
     )
     recent = warehouse[tables.WEATHER_MEASUREMENTS].read(DateRange(start=cutoff))
-    return days.union(recent.select(*SENSOR, "observed_at", F.lit("reading"), F.lit(1), in_range().cast("bigint"), "value"))
+    return days.union(
+        recent.select(*SENSOR, "observed_at", F.lit("reading"), F.lit(1), in_range().cast("bigint"), "value")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import ALL_TIME, HOUR, DateRange, day_of, floor_time, on_days
 from skyledger.functions.weather import in_range
 from skyledger.plans.updates import COMPLETE, READING_KEY, UPDATE_ORDER
-from skyledger.runtime import checkpoint
+from skyledger.runtime import scratch
 from skyledger.sources.table import TableSpec
 from skyledger.sources.warehouse import Warehouse
 
@@ -41,6 +41,10 @@ def _statistics(readings: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def _daily_statistics(readings: DataFrame, refreshed: bool) -> DataFrame:
+    return _statistics(readings, DAILY_ROLLUP).drop("sum_value").withColumn("refreshed", F.lit(refreshed))
+
+
 def _dated(readings: DataFrame) -> DataFrame:
     return readings.withColumn("observed_on", day_of("observed_at"))
 
@@ -53,7 +57,7 @@ def build_hourly_rollup(warehouse: Warehouse, measurements: DataFrame, days: Dat
 
 def build_daily_rollup(warehouse: Warehouse, measurements: DataFrame) -> None:
     """Store statistics per network, parameter and day, from scratch."""
-    warehouse[DAILY_ROLLUP].replace_days(_statistics(_dated(measurements), DAILY_ROLLUP).selectExpr("*", "false AS refreshed"))
+    warehouse[DAILY_ROLLUP].replace_days(_daily_statistics(_dated(measurements), refreshed=False))
 
 
 def refresh_daily_rollup(warehouse: Warehouse, measurements: DataFrame, updates: DataFrame) -> None:
@@ -63,15 +67,20 @@ def refresh_daily_rollup(warehouse: Warehouse, measurements: DataFrame, updates:
     recomputed rather than adjusted, because a correction can take away the reading that was the maximum.
     """
     rollup, group = warehouse[DAILY_ROLLUP], list(DAILY_ROLLUP.key)
-    complete = updates.where(COMPLETE)
-    touched = checkpoint(_dated(complete).select(*group).distinct())
-    days = rollup.days_of(touched)
-    corrected = complete.groupBy(*READING_KEY).agg(F.max_by("value", F.struct(*UPDATE_ORDER)).alias("value"))
-    standing = (
-        _dated(measurements.where(on_days("observed_at", days)))
-        .join(touched, group, "left_semi")
-        .join(corrected, READING_KEY, "left_anti")
+    latest = (
+        updates.where(COMPLETE)
+        .groupBy(*READING_KEY)
+        .agg(F.max_by("value", F.struct(*UPDATE_ORDER)).alias("value"))
     )
-    current = _dated(standing.select(*corrected.columns).union(corrected))
-    fresh = _statistics(current, DAILY_ROLLUP).drop("sum_value").selectExpr("*", "true AS refreshed")
-    rollup.replace_days(rollup.read(days).join(touched, group, "left_anti").unionByName(fresh), days)
+    with scratch(warehouse.spark) as stage:
+        corrected = stage(_dated(latest))
+        touched = stage(corrected.select(*group).distinct())
+        days = rollup.days_of(touched)
+        standing = (
+            _dated(measurements.where(on_days("observed_at", days)))
+            .join(touched, group, "left_semi")
+            .join(corrected.hint("merge"), READING_KEY, "left_anti")
+            .select(*corrected.columns)
+        )
+        fresh = _daily_statistics(standing.union(corrected), refreshed=True)
+        rollup.replace_days(rollup.read(days).join(touched, group, "left_anti").unionByName(fresh), days)

@@ -1,89 +1,22 @@
 """Transform: turn raw documents into three dimensions and six fact tables."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
-from datetime import datetime
-from functools import partial
+from collections.abc import Container
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import tables
-from skyledger.functions import json_values as js
 from skyledger.functions.clock import ALL_TIME, DateRange, local_now, moment
-from skyledger.operators.dimensions import LATEST_PLACES
 from skyledger.operators.entries import raw_as_documents
-from skyledger.operators.facts import (
-    ALL_TARGETS,
-    NETWORK_DAY,
-    Target,
-    bad_entries,
-    fact_rows,
-    flatten_documents,
-    natural_key,
-)
+from skyledger.operators.facts import NETWORK_DAY
 from skyledger.operators.ledgers import plan_transform
-from skyledger.runtime import checkpoint, run_together, staged
-from skyledger.sources.table import TableSpec
+from skyledger.plans.merges import FactBatch, merge_dimensions
+from skyledger.runtime import checkpoint, run_together, scratch
 from skyledger.sources.warehouse import Warehouse
 
-
-@dataclass(frozen=True)
-class FactBatch:
-    """Flattened documents, split into the ``accepted`` entries and the faulty ``rejects``."""
-
-    accepted: DataFrame
-    rejects: DataFrame
-    fact_tables: tuple[TableSpec, ...]
-
-    def write(self, warehouse: Warehouse) -> None:
-        """Upsert every fact table and the rejects table."""
-
-        def upsert(spec: TableSpec) -> None:
-            warehouse[spec].upsert(fact_rows(self.accepted, spec))
-
-        run_together(
-            warehouse.spark,
-            *(partial(upsert, spec) for spec in self.fact_tables),
-            lambda: warehouse[tables.REJECTED_ENTRIES].upsert(self.rejects),
-        )
-
-    def rows_per_day(self) -> DataFrame:
-        """How many distinct measurements and forecasts the accepted documents of each network's day state."""
-        measured = f"fact_table IN ({js.quoted(spec.name for spec in tables.MEASUREMENT_FACTS)})"
-        facts = self.accepted.select("data_date", "fact_table", *natural_key(self.accepted)).distinct()
-        return facts.groupBy(*NETWORK_DAY).agg(
-            F.expr(f"count_if({measured}) AS measurement_rows"), F.expr(f"count_if(NOT {measured}) AS forecast_rows")
-        )
-
-
-@contextmanager
-def fact_batch(
-    documents: DataFrame, fault_scope: Sequence[str], targets: Sequence[Target] = ALL_TARGETS, strict: bool = False
-) -> Iterator[FactBatch]:
-    """Flatten documents once. A faulty entry rejects all entries that agree with it in the ``fault_scope`` columns."""
-    with staged(flatten_documents(documents, targets)) as entries:
-        rejects = checkpoint(bad_entries(entries, strict))
-        accepted = entries.join(rejects.select(*fault_scope).distinct(), list(fault_scope), "left_anti")
-        yield FactBatch(accepted, rejects, tuple(dict.fromkeys(target.table for target in targets)))
-
-
-def merge_facts(warehouse: Warehouse, raw: DataFrame, targets: Sequence[Target]) -> None:
-    """Upsert some kinds of facts from raw documents, outside the ledger. A fault rejects its day for that kind only."""
-    with fact_batch(raw_as_documents(raw), [*NETWORK_DAY, "target"], targets) as batch:
-        batch.write(warehouse)
-
-
-def merge_dimensions(
-    warehouse: Warehouse, documents: DataFrame, dimensions: Sequence[TableSpec] = tables.DIMENSIONS
-) -> None:
-    """Upsert the places that the documents list."""
-
-    def upsert(spec: TableSpec) -> None:
-        warehouse[spec].upsert(LATEST_PLACES[spec](documents))
-
-    run_together(warehouse.spark, *(partial(upsert, spec) for spec in dimensions))
+# Holds the time up to which the dimensions reflect the warehouse's raw table.
+_DIMENSIONS_NOTE = "_tables/dimensions_as_of.txt"
 
 
 def transform(
@@ -91,6 +24,7 @@ def transform(
     days: DateRange = ALL_TIME,
     *,
     strict: bool = False,
+    count_rows: bool = False,
     raw: DataFrame | None = None,
     networks: DataFrame | None = None,
     reopened: DataFrame | None = None,
@@ -98,17 +32,17 @@ def transform(
     """Bring the dimensions up to date, and the facts of every pending day of the range, all days in one pass.
 
     A day is pending unless the ledger has it as completed since its documents were loaded; ``reopened`` names further
-    days to redo. A day with a faulty entry, or with ``strict`` a repeated key, fails: it writes no facts and its
-    entries go to the rejects table. Days are marked started before any fact is written and completed after the last,
-    so a run that stops is taken up again by the next.
+    days to redo. A day with a faulty entry, or with ``strict`` a repeated key, fails: it writes no facts and the entry
+    goes to the rejects table. Days are marked started before any fact is written and completed after the last, so a
+    run that stops is taken up again by the next.
 
     ``raw`` replaces the warehouse's raw table as the input, and ``networks`` adds networks without documents. Returns
-    each network's days with ``status``, ``feeds``, ``measurement_rows`` and ``forecast_rows``.
+    each network's days with ``status`` and ``feeds``, and with ``count_rows`` how many facts each day stated.
     """
-    ledger = warehouse[tables.TRANSFORM_LEDGER]
-    read_raw: Callable[..., DataFrame] = warehouse[tables.RAW_DOCUMENTS].read if raw is None else lambda _: raw
-    plan = checkpoint(_with_reopened(plan_transform(read_raw(days), ledger.read(days), days, networks), reopened))
-    pending = plan.where("reason IS NOT NULL")
+    spark, ledger, started_at = warehouse.spark, warehouse[tables.TRANSFORM_LEDGER], local_now()
+
+    def read_raw(wanted: Container[date]) -> DataFrame:
+        return warehouse[tables.RAW_DOCUMENTS].read(wanted) if raw is None else raw
 
     def update_dimensions() -> None:
         if raw is None:
@@ -117,68 +51,57 @@ def transform(
             merge_dimensions(warehouse, raw_as_documents(raw))
 
     def update_facts() -> DataFrame:
-        documents = raw_as_documents(read_raw(ledger.days_of(pending))).join(pending, NETWORK_DAY, "left_semi")
-        started_at = local_now()
-        ledger.upsert(_ledger_rows(pending.withColumn("status", F.lit("started")), started_at))
-        with fact_batch(documents, NETWORK_DAY, strict=strict) as batch:
+        with scratch(spark) as stage:
+            plan = stage(plan_transform(read_raw(days), ledger.read(days), days, networks, reopened))
+            pending = plan.where("reason IS NOT NULL")
+            documents = raw_as_documents(read_raw(ledger.days_of(pending))).join(pending, NETWORK_DAY, "left_semi")
+            batch, _ = run_together(
+                spark,
+                lambda: FactBatch.of(documents, stage, NETWORK_DAY, strict=strict),
+                lambda: ledger.upsert(_ledger_rows(pending.withColumn("status", F.lit("started")), started_at)),
+            )
             statuses, _ = run_together(
-                warehouse.spark, lambda: checkpoint(_day_statuses(plan, batch)), lambda: batch.write(warehouse)
+                spark, lambda: checkpoint(_day_statuses(plan, batch, count_rows)), lambda: batch.write(warehouse)
             )
         ledger.upsert(_ledger_rows(statuses.where("status != 'skipped'"), started_at))
         return statuses.withColumn("feeds", F.array_join("feeds", ",")).drop("last_loaded_at")
 
-    return run_together(warehouse.spark, update_facts, update_dimensions)[0]
+    return run_together(spark, update_facts, update_dimensions)[0]
 
 
 def rebuild(
     warehouse: Warehouse, days: DateRange = ALL_TIME, *, strict: bool = False, raw: DataFrame | None = None
 ) -> DataFrame:
-    """Empty all transformed tables and transform anew. The ledger goes first, so that a stop leaves every day pending."""
-    _dimensions_mark(warehouse).write_text("")
+    """Empty all transformed tables and transform anew. The ledger goes first, so a stop leaves every day pending."""
+    (warehouse.root / _DIMENSIONS_NOTE).write_text("")
     warehouse[tables.TRANSFORM_LEDGER].truncate()
     emptied = (*tables.DIMENSIONS, *tables.FACTS, tables.REJECTED_ENTRIES)
     run_together(warehouse.spark, *(warehouse[spec].truncate for spec in emptied))
     return transform(warehouse, days, strict=strict, raw=raw)
 
 
-def _dimensions_mark(warehouse: Warehouse):
-    return warehouse.root / "_tables/dimensions_as_of.txt"
-
-
 def _catch_up_dimensions(warehouse: Warehouse) -> None:
     """Let the dimensions reflect all raw documents, parsing only those loaded since they last did."""
-    mark, began = _dimensions_mark(warehouse), local_now()
+    note, began = warehouse.root / _DIMENSIONS_NOTE, local_now()
     documents = raw_as_documents(warehouse[tables.RAW_DOCUMENTS].read())
-    if mark.exists() and (as_of := mark.read_text()):
+    if as_of := note.read_text():
         loaded_at = F.col("loaded_at")
         documents = documents.where(loaded_at.isNull() | (loaded_at >= moment(datetime.fromisoformat(as_of))))
         if documents.isEmpty():
             return
     merge_dimensions(warehouse, documents)
-    mark.write_text(began.isoformat())
-
+    note.write_text(began.isoformat())
 
-def _with_reopened(plan: DataFrame, reopened: DataFrame | None) -> DataFrame:
-    if reopened is None:
-        return plan
-    again = reopened.select(*NETWORK_DAY).distinct().withColumn("again", F.lit("reloaded"))
-    return plan.join(again, NETWORK_DAY, "left").withColumn("reason", F.coalesce("reason", "again")).drop("again")
 
-
-def _day_statuses(plan: DataFrame, batch: FactBatch) -> DataFrame:
+def _day_statuses(plan: DataFrame, batch: FactBatch, count_rows: bool) -> DataFrame:
     faulty = batch.rejects.select(*NETWORK_DAY).distinct().withColumn("faulty", F.lit(True))
-    return (
-        plan.join(faulty, NETWORK_DAY, "left")
-        .join(batch.rows_per_day(), NETWORK_DAY, "left")
-        .selectExpr(
-            *NETWORK_DAY,
-            "CASE WHEN reason IS NULL THEN 'skipped' WHEN faulty THEN 'failed' ELSE 'completed' END AS status",
-            "feeds",
-            "coalesce(measurement_rows, 0) AS measurement_rows",
-            "coalesce(forecast_rows, 0) AS forecast_rows",
-            "last_loaded_at",
-        )
+    statuses = plan.join(faulty, NETWORK_DAY, "left").selectExpr(
+        *NETWORK_DAY,
+        "CASE WHEN reason IS NULL THEN 'skipped' WHEN faulty THEN 'failed' ELSE 'completed' END AS status",
+        "feeds",
+        "last_loaded_at",
     )
+    return statuses.join(batch.rows_per_day(), NETWORK_DAY, "left").fillna(0) if count_rows else statuses
 
 
 def _ledger_rows(days: DataFrame, started_at: datetime) -> DataFrame:

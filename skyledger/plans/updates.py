@@ -19,7 +19,8 @@ STATES_READING = "observed_at IS NOT NULL AND station_id IS NOT NULL AND value I
 REJECTED_UPDATES = TableSpec(
     "rejected_updates",
     """update_id bigint NOT NULL, network_id bigint NOT NULL, observed_at timestamp_ntz, station_id string,
-    parameter string NOT NULL, value double, units string, received_at timestamp_ntz NOT NULL, reason string NOT NULL""",
+    parameter string NOT NULL, value double, units string, received_at timestamp_ntz NOT NULL,
+    reason string NOT NULL""",
     key=("update_id",),
     dated_by="received_at",
 )

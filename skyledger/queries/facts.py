@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import tables
 from skyledger.operators import dimensions, facts
+from skyledger.plans.merges import FactBatch, merge_dimensions, merge_facts
 from skyledger.plans.metrics import count_by_event_time
 from skyledger.plans.restore import restore
-from skyledger.plans.transform import merge_dimensions, merge_facts
 from skyledger.plans.updates import READING_KEY, apply_updates
-from skyledger.runtime import checkpoint, run_together, staged
+from skyledger.runtime import checkpoint, run_together, scratch
 from skyledger.sources.database import Database
 from skyledger.sources.snapshot import read_documents, read_table
 from skyledger.sources.table import TableSpec
@@ -20,7 +20,7 @@ from skyledger.sources.warehouse import Warehouse
 def _stored_facts(spark: SparkSession, data_dir: str, target: facts.Target) -> DataFrame:
     """Upsert one kind of fact into an empty table, reporting the rejected days, and read the table back."""
     warehouse = Warehouse.fresh(spark)
-    merge_facts(warehouse, read_table(spark, data_dir, "raw_documents"), [target])
+    merge_facts(warehouse, read_documents(spark, data_dir), [target])
     return warehouse[target.table].content()
 
 
@@ -92,10 +92,13 @@ def station_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constraint_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that would fail their day's transform. Their faulty entries go to the rejects table."""
-    rejects = Warehouse.fresh(spark)[tables.REJECTED_ENTRIES]
-    with staged(facts.entry_verdicts(facts.flatten_documents(read_documents(spark, data_dir)))) as entries:
+    warehouse = Warehouse.fresh(spark)
+    with scratch(spark) as stage:
+        batch = FactBatch.of(read_documents(spark, data_dir), stage, facts.NETWORK_DAY)
         counts, _ = run_together(
-            spark, lambda: checkpoint(facts.reject_counts(entries)), lambda: rejects.upsert(facts.bad_entries(entries))
+            spark,
+            lambda: checkpoint(facts.reject_counts(facts.entry_verdicts(batch.entries), batch.rejects)),
+            lambda: warehouse[tables.REJECTED_ENTRIES].upsert(batch.rejects),
         )
     return counts.drop("file_name").withColumnRenamed("feed", "parameter")
 
@@ -112,10 +115,12 @@ def _merged_facts(spark: SparkSession, data_dir: str, stored: str, *targets: fac
     """
     warehouse, spec = restore(Warehouse.fresh(spark), data_dir, stored), targets[0].table
     existed = f"{spec.serial} <= {warehouse[spec].highest_id()}"
-    merge_facts(warehouse, read_table(spark, data_dir, "raw_documents"), targets)
-    action = f"CASE WHEN NOT {existed} THEN 'inserted' WHEN latest_source.data_date IS NULL THEN 'kept' ELSE 'updated' END"
+    merge_facts(warehouse, read_documents(spark, data_dir), targets)
+    action = f"IF({existed}, IF(latest_source.data_date IS NULL, 'kept', 'updated'), 'inserted')"
     merged = warehouse[spec].read()
-    return merged.selectExpr(*spec.content_columns, f"{action} AS action", f"IF({existed}, {spec.serial}, NULL) AS stored_id")
+    return merged.selectExpr(
+        *spec.content_columns, f"{action} AS action", f"IF({existed}, {spec.serial}, NULL) AS stored_id"
+    )
 
 
 def merge_weather_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,4 +170,6 @@ def fact_table_counts(
 ) -> DataFrame:
     """Each network's stored facts counted with both date bounds, either one and none."""
     times = {"measurements": "observed_at", "area_forecasts": "issued_at", "daily_outlooks": "issued_at"}
-    return count_by_event_time({name: (read_table(spark, data_dir, name), time) for name, time in times.items()}, start, end)
+    return count_by_event_time(
+        {name: (read_table(spark, data_dir, name), time) for name, time in times.items()}, start, end
+    )

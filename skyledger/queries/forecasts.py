@@ -19,7 +19,9 @@ def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def two_hour_forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's rain forecasts, verified against its nearest gauge."""
-    return forecasts.rain_forecast_skill(*read_tables(spark, data_dir, "area_forecasts", "areas", "stations", "measurements"))
+    return forecasts.rain_forecast_skill(
+        *read_tables(spark, data_dir, "area_forecasts", "areas", "stations", "measurements")
+    )
 
 
 def four_day_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from skyledger import tables
 from skyledger.feeds import DEFAULT_FEEDS, FEED_DAY, KNOWN_FEEDS, raw_spelling
-from skyledger.functions import json_values as js
 from skyledger.operators import files, ledgers, pages
 from skyledger.operators.validation import validate_documents
 from skyledger.plans.elt import BACKFILL_LOOKBACK_DAYS, recent_days
 from skyledger.plans.load import quarantine
 from skyledger.plans.restore import restore
-from skyledger.runtime import checkpoint, spread
+from skyledger.runtime import checkpoint, spread_scan
 from skyledger.sources.landing import FILE_KEY
 from skyledger.sources.snapshot import read_networks, read_table
 from skyledger.sources.warehouse import Warehouse
@@ -41,7 +40,7 @@ def validate_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict for every JSON file of a known feed. Those that fail are quarantined."""
     landed = read_table(spark, data_dir, "landing_files")
     candidates = landed.where(F.col("folder").isin(*KNOWN_FEEDS) & F.col("file_name").endswith(".json"))
-    verdicts = checkpoint(validate_documents(spread(candidates, *FILE_KEY), "folder", "content"))
+    verdicts = checkpoint(validate_documents(spread_scan(candidates, *FILE_KEY), "folder", "content"))
     quarantine(Warehouse.fresh(spark), verdicts.where("verdict != 'valid'").withColumnRenamed("message", "error"))
     return verdicts.select(*FILE_KEY, "verdict", "bad_keys", "message")
 
@@ -49,20 +48,21 @@ def validate_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loadable file as the raw table would hold it, with a few facts read back from the result."""
     landed = read_table(spark, data_dir, "landing_files")
-    loadable = spread(landed.where(F.col("folder").isin(*DEFAULT_FEEDS) & files.file_date().isNotNull()), *FILE_KEY)
+    loadable = spread_scan(
+        landed.where(F.col("folder").isin(*DEFAULT_FEEDS) & files.file_date().isNotNull()), *FILE_KEY
+    )
     latitudes = (
-        js.get("stored", f"$.{places}[0].location.latitude", "double")
+        f"get_json_object(payload, '$.{places}[0].location.latitude')"
         for places in ("stations", "region_metadata", "area_metadata")
     )
     return (
         validate_documents(loadable, "folder", "content", DEFAULT_FEEDS, raw_spelling)
         .where("verdict = 'valid'")
-        .selectExpr("*", "parse_json(payload) AS stored")
         .selectExpr(
             *FILE_KEY,
-            f"array_join(sort_array({js.keys('stored')}), ',') AS top_keys",
+            "array_join(sort_array(json_object_keys(payload)), ',') AS top_keys",
             "main_list_length AS list_length",
-            f"coalesce({', '.join(latitudes)}) AS first_latitude",
+            f"CAST(coalesce({', '.join(latitudes)}) AS DOUBLE) AS first_latitude",
             "payload AS validated_data",
         )
     )
@@ -89,9 +89,22 @@ def pending_downloads(spark: SparkSession, data_dir: str, today: date = RUN_DATE
     )
 
 
+def raw_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each network's first and last day in the raw table: the range of a transform that is given no dates."""
+    return ledgers.raw_date_bounds(read_table(spark, data_dir, "raw_documents"))
+
+
+def feeds_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which feeds the raw table has for each network's day, and when the last of them was loaded."""
+    days = ledgers.feeds_per_day(read_table(spark, data_dir, "raw_documents"))
+    return days.withColumn("feeds", F.array_join("feeds", ","))
+
+
 def pending_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that still need a transform, why, and which feeds they lack."""
-    return ledgers.pending_dates(read_table(spark, data_dir, "raw_documents"), read_table(spark, data_dir, "transform_ledger"))
+    return ledgers.pending_dates(
+        read_table(spark, data_dir, "raw_documents"), read_table(spark, data_dir, "transform_ledger")
+    )
 
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import tempfile
 import threading
-import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources.filesystem import SharedPath
 
+Stage = Callable[[DataFrame], DataFrame]
+
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _CONCURRENT_STEPS = 16
 _folder_lock = threading.Lock()
 
 
-def shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> SharedPath:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
     Without the setting, a session on one machine gets a temporary folder and a session on a cluster is refused.
@@ -31,12 +32,12 @@ def shared_folder(spark: SparkSession) -> str:
             folder = tempfile.mkdtemp(prefix="skyledger-")
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
-    return folder
+    return SharedPath(spark, folder)
 
 
 def new_folder(spark: SparkSession, label: str) -> SharedPath:
     """A path under the shared folder that nothing else uses."""
-    return SharedPath(spark, shared_folder(spark)) / f"{label}-{uuid.uuid4().hex}"
+    return shared_folder(spark).unused_child(label)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -46,17 +47,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
-    """Hold a large intermediate result as a scratch Parquet table, which is removed on leaving the block.
+def scratch(spark: SparkSession) -> Iterator[Stage]:
+    """Yield a function that holds rows as a Parquet table in shared storage until the block is left.
 
-    Unlike a checkpoint, the table lets each reader skip the columns and partitions it does not need.
+    Unlike a checkpoint, such a table lets each reader skip the columns that it does not need. Its true size is known
+    too, so Spark broadcasts it if it is small, and only otherwise shuffles what it is joined to.
     """
-    folder = new_folder(rows.sparkSession, "staged")
-    try:
-        rows.write.partitionBy(*partition_by).parquet(folder.uri)
-        yield rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
-    finally:
-        folder.remove()
+    with shared_folder(spark).temporary_child("scratch") as folder:
+
+        def stage(rows: DataFrame) -> DataFrame:
+            table = folder.unused_child("table").uri
+            rows.write.parquet(table)
+            return spark.read.schema(rows.schema).parquet(table)
+
+        yield stage
 
 
 def task_count(spark: SparkSession) -> int:
@@ -73,6 +77,12 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *key)
 
 
+def spread_scan(rows: DataFrame, *key: str) -> DataFrame:
+    """Like ``spread``, but without the shuffle where the rows come from enough files to keep every core busy."""
+    files = len(rows._jdf.inputFiles())
+    return rows if files >= rows.sparkSession.sparkContext.defaultParallelism else spread(rows, *key)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps at once and return their results. A failure is raised after all have ended."""
     with ThreadPoolExecutor(max_workers=_CONCURRENT_STEPS) as pool:

@@ -6,8 +6,8 @@ statements are standard SQL, as Derby and PostgreSQL from version 15 on understa
 
 import math
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack, closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from skyledger.functions.weather import finite
 from skyledger.runtime import checkpoint, new_folder
 
 _SETTINGS = "spark.skyledger.database"
+_BATCH, _COPY = '"batch_no"', '"copy_no"'
 _SQL_TYPES = {
     "bigint": "BIGINT",
     "int": "INTEGER",
@@ -67,24 +68,24 @@ class Database:
         doubles = [column.name for column in rows.schema if isinstance(column.dataType, DoubleType)]
         rows = checkpoint(rows.withColumns({name: finite(name) for name in doubles}))
         batches = math.ceil(rows.count() / self.batch_size)
-        columns = ", ".join(self._definition(column, key) for column in rows.schema)
-        staging = f"staging_{uuid.uuid4().hex}"
-        with self._connect(rows.sparkSession) as (execute, has_table):
-            if not has_table(table):
-                execute(f"CREATE TABLE {_name(table)} ({columns}, UNIQUE ({_names(key)}))")
+        definitions = ", ".join(self._definition(column, key) for column in rows.schema)
+        with _Connection(rows.sparkSession, self) as database:
+            if not database.has_table(table):
+                database.execute(f"CREATE TABLE {_name(table)} ({definitions}, UNIQUE ({_names(key)}))")
             if not batches:
                 return
-            execute(f'CREATE TABLE "{staging}" ("copy_no" BIGINT GENERATED ALWAYS AS IDENTITY, "batch_no" BIGINT, {columns})')
-            try:
-                numbered = rows.withColumn("batch_no", F.pmod(F.xxhash64(*key), F.lit(batches)))
-                writer = numbered.write.options(batchsize=self.batch_size, numPartitions=self.connections)
-                writer.jdbc(self.url, _name(staging), "append", dict(self.properties))
-                execute(f'CREATE INDEX "{staging}_key" ON "{staging}" ({_names(["batch_no", *key, "copy_no"])})')
-                for batch_no in range(batches):
-                    execute(_drop_copies(staging, key, batch_no))
-                    execute(_merge(table, staging, rows.columns, key, batch_no))
-            finally:
-                execute(f'DROP TABLE "{staging}"')
+            staging = database.work_table(
+                f"{definitions}, {_BATCH} BIGINT, {_COPY} BIGINT GENERATED ALWAYS AS IDENTITY"
+            )
+            numbered = rows.withColumn("batch_no", F.pmod(F.xxhash64(*key), F.lit(batches)))
+            writer = numbered.write.options(batchsize=self.batch_size, numPartitions=self.connections)
+            writer.jdbc(self.url, staging, "append", dict(self.properties))
+            database.execute(f"CREATE INDEX {_unused_name()} ON {staging} ({_BATCH}, {_names(key)}, {_COPY})")
+            current = database.work_table(definitions)
+            for batch_no in range(batches):
+                database.execute(f"INSERT INTO {current} {_one_batch(staging, rows.columns, key, batch_no)}")
+                database.execute(_merge(_name(table), current, rows.columns, key))
+                database.execute(f"TRUNCATE TABLE {current}")
 
     def read(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:
         """A whole table, read over several connections by ranges of an integer or time column."""
@@ -108,28 +109,33 @@ class Database:
             sql_type = "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
         return f"{_name(column.name)} {sql_type}{' NOT NULL' if column.name in key else ''}"
 
-    @contextmanager
-    def _connect(self, spark: SparkSession) -> Iterator[tuple[Callable[[str], object], Callable[[str], bool]]]:
-        """A connection for statements, each its own transaction. No rows pass through it."""
+
+class _Connection(ExitStack):
+    """A connection for statements, each its own transaction. No rows pass through it."""
+
+    def __init__(self, spark: SparkSession, database: Database):
+        super().__init__()
         properties = spark._jvm.java.util.Properties()
-        for name, value in self.properties.items():
+        for name, value in database.properties.items():
             properties.setProperty(name, value)
-        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        self._jdbc = spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)
+        self.callback(self._jdbc.close)
 
-        def has_table(table: str) -> bool:
-            matches = connection.getMetaData().getTables(None, connection.getSchema(), table, None)
-            try:
-                while matches.next():
-                    if matches.getString("TABLE_NAME") == table:
-                        return True
-                return False
-            finally:
-                matches.close()
+    def execute(self, sql: str) -> None:
+        with closing(self._jdbc.createStatement()) as statement:
+            statement.executeUpdate(sql)
 
-        try:
-            yield connection.createStatement().executeUpdate, has_table
-        finally:
-            connection.close()
+    def has_table(self, table: str) -> bool:
+        catalogue = self._jdbc.getMetaData()
+        with closing(catalogue.getTables(None, self._jdbc.getSchema(), table, None)) as matches:
+            return any(matches.getString("TABLE_NAME") == table for _ in iter(matches.next, False))
+
+    def work_table(self, definitions: str) -> str:
+        """Create a table that is dropped when the connection closes, and return its quoted name."""
+        name = _unused_name()
+        self.execute(f"CREATE TABLE {name} ({definitions})")
+        self.callback(self.execute, f"DROP TABLE {name}")
+        return name
 
 
 def _embedded_database(spark: SparkSession) -> str | None:
@@ -138,7 +144,9 @@ def _embedded_database(spark: SparkSession) -> str | None:
         return None
     log_file = folder / "derby.log"
     log_file.write_text("")
-    spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", log_file.uri.removeprefix("file:"))
+    spark._jvm.java.lang.System.getProperties().putIfAbsent(
+        "derby.stream.error.file", log_file.uri.removeprefix("file:")
+    )
     return f"jdbc:derby:{folder.uri.removeprefix('file:')}/data;create=true"
 
 
@@ -154,16 +162,19 @@ def _equal(identifiers: Sequence[str], left: str, right: str) -> str:
     return " AND ".join(f"{left}.{_name(identifier)} = {right}.{_name(identifier)}" for identifier in identifiers)
 
 
-def _drop_copies(staging: str, key: Sequence[str], batch_no: int) -> str:
-    """A task that is repeated after its commit stages its rows twice, which MERGE would refuse."""
-    same_key = _equal(["batch_no", *key], "earlier", _name(staging))
-    return f"""DELETE FROM "{staging}" WHERE "batch_no" = {batch_no} AND EXISTS (
-        SELECT 1 FROM "{staging}" earlier WHERE {same_key} AND earlier."copy_no" < "{staging}"."copy_no")"""
+def _unused_name() -> str:
+    return _name(f"staging_{uuid.uuid4().hex}")
+
+
+def _one_batch(staging: str, columns: Sequence[str], key: Sequence[str], batch_no: int) -> str:
+    """A batch's rows, each once. A task that is repeated after its commit has staged its rows twice."""
+    same_row = _equal(["batch_no", *key], "earlier", "staged")
+    return f"""SELECT {_names(columns)} FROM {staging} staged WHERE {_BATCH} = {batch_no} AND NOT EXISTS (
+        SELECT 1 FROM {staging} earlier WHERE {same_row} AND earlier.{_COPY} < staged.{_COPY})"""
 
 
-def _merge(table: str, staging: str, columns: Sequence[str], key: Sequence[str], batch_no: int) -> str:
+def _merge(target: str, source: str, columns: Sequence[str], key: Sequence[str]) -> str:
     assignments = ", ".join(f"{_name(column)} = staged.{_name(column)}" for column in columns if column not in key)
-    in_batch = f'staged."batch_no" = {batch_no}'
-    return f"""MERGE INTO {_name(table)} stored USING "{staging}" staged ON {_equal(key, "stored", "staged")}
-        WHEN MATCHED AND {in_batch} THEN UPDATE SET {assignments}
-        WHEN NOT MATCHED AND {in_batch} THEN INSERT ({_names(columns)}) VALUES ({_names(columns, "staged.")})"""
+    return f"""MERGE INTO {target} stored USING {source} staged ON {_equal(key, "stored", "staged")}
+        WHEN MATCHED THEN UPDATE SET {assignments}
+        WHEN NOT MATCHED THEN INSERT ({_names(columns)}) VALUES ({_names(columns, "staged.")})"""

@@ -1,5 +1,9 @@
 """Folder listings and small marker files on whatever file system the session is configured for."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +31,9 @@ class SharedPath:
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
 
     def read_text(self) -> str:
+        """The file's content; empty if it is absent."""
+        if not self.exists():
+            return ""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -40,6 +47,15 @@ class SharedPath:
         finally:
             stream.close()
 
-    def remove(self) -> None:
-        """Delete this folder. Only for scratch folders that the running job has made itself."""
-        self._files.delete(self._path, True)
+    def unused_child(self, label: str) -> "SharedPath":
+        return self / f"{label}-{uuid.uuid4().hex}"
+
+    @contextmanager
+    def temporary_child(self, label: str) -> Iterator["SharedPath"]:
+        """Make a new folder in this one, and remove it again when the block is left."""
+        made = self.unused_child(label)
+        self._files.mkdirs(made._path)
+        try:
+            yield made
+        finally:
+            self._files.delete(made._path, True)

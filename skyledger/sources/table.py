@@ -5,6 +5,7 @@ so lost executors and failed jobs leave a table as it was. A table expects one w
 """
 
 import json
+import math
 from collections.abc import Container, Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -21,6 +22,7 @@ from skyledger.sources.filesystem import SharedPath
 
 # Tables without a time column keep all their rows under this day, to be replaced as safely as any other day.
 _TIMELESS = date(1970, 1, 1)
+_USUAL_PARTS, _MOST_PARTS = 2, 16
 
 
 @dataclass(frozen=True)
@@ -65,8 +67,6 @@ class Table:
 
     def days_of(self, rows: DataFrame) -> set[date]:
         """The days on which these rows would be stored. The calendar bounds their number, not the data."""
-        if not self.spec.dated_by:
-            return {_TIMELESS}
         return {row.day for row in rows.selectExpr(self._day).distinct().collect()}
 
     def read(self, days: Container[date] = ALL_TIME) -> DataFrame:
@@ -85,7 +85,7 @@ class Table:
 
     def truncate(self) -> None:
         """Replace the table by an empty one, which any Parquet reader can still open with its schema."""
-        self._claim()
+        self.begin_write()
         self._empty().write.mode("overwrite").parquet(self.folder.uri)
 
     def append(self, rows: DataFrame) -> None:
@@ -105,7 +105,7 @@ class Table:
         """Insert or update rows with unique keys, by the rules of ``merge_rows``."""
         if not self.days():
             self.overwrite(rows)
-        elif days := self.days_of(rows):
+        elif days := self.days_of(rows) if self.spec.dated_by else {_TIMELESS}:
             merged = merge_rows(self.read(days), rows, self.spec.key, self.spec.kept)
             self._write(merged, "overwrite", days)
 
@@ -128,7 +128,7 @@ class Table:
         def clear(day: date) -> None:
             self._empty().write.mode("overwrite").parquet(f"{self.folder}/day={day}")
 
-        self._claim()
+        self.begin_write()
         run_together(self.spark, *(partial(clear, day) for day in days))
 
     def highest_id(self) -> int:
@@ -136,13 +136,20 @@ class Table:
 
         The note holds the answer from before the last write and the days of that write, so only those are read.
         """
-        note = json.loads((self._note.read_text() if self._note.exists() else "") or "{}")
+        note = json.loads(self._note.read_text() or "{}")
         highest, written = note.get("highest_id", 0), note.get("days_written_since")
         if not self.days():
             return highest
         unchecked = ALL_TIME if written is None else set(map(date.fromisoformat, written))
         return max(highest, self.read(unchecked).agg(F.max(self.spec.serial)).first()[0] or 0)
 
+    def begin_write(self) -> None:
+        """The first step of every change: mark the folder as this table's, unless it holds somebody else's files."""
+        if not self._note.exists():
+            if self.folder.names():
+                raise FileExistsError(f"{self.folder} is not empty and is no table of this warehouse.")
+            self._note.write_text("{}")
+
     @property
     def _day(self) -> str:
         return f"CAST({self.spec.dated_by} AS DATE) AS day" if self.spec.dated_by else f"DATE'{_TIMELESS}' AS day"
@@ -150,13 +157,6 @@ class Table:
     def _empty(self) -> DataFrame:
         return self.spark.sql(f"SELECT {', '.join(f'{_null(field)} AS {field.name}' for field in self.schema)} LIMIT 0")
 
-    def _claim(self) -> None:
-        """Refuse to write into a folder that holds somebody else's files."""
-        if not self._note.exists():
-            if self.folder.names():
-                raise FileExistsError(f"{self.folder} is not empty and is no table of this warehouse.")
-            self._note.write_text("{}")
-
     def _reserve_ids(self, days: set[date] | None) -> int:
         """The first free surrogate id, after noting which days are about to receive ids, where that is known."""
         highest = self.highest_id()
@@ -165,8 +165,11 @@ class Table:
         return highest + 1
 
     def _write(self, rows: DataFrame, mode: str, days: set[date] | None = None) -> None:
-        """Write few, sorted files per day. Rebalancing merges small days into one task and splits large ones."""
-        self._claim()
+        """Write few files per day; a day that is written whole is sorted by key.
+
+        Rebalancing gives many small days to one task and splits a large day among as many as it needs.
+        """
+        self.begin_write()
         supplied = set(rows.columns)
 
         def stored(field: StructField) -> str:
@@ -178,13 +181,19 @@ class Table:
                 value = f"coalesce({value}, raise_error('{self.spec.name}.{field.name} must not be null'))"
             return f"{value} AS {field.name}"
 
+        # With fewer days than cores, each day is written in parts, so that no core waits for the rest.
+        cores = self.spark.sparkContext.defaultParallelism
+        parts = min(math.ceil(cores / len(days)), _MOST_PARTS) if days else _USUAL_PARTS
+        part = F.expr(f"pmod(xxhash64({', '.join(self.spec.key)}), {parts})")
         arranged = (
             rows.selectExpr(*(name for name in self.schema.names if name in supplied), self._day)
-            .hint("rebalance", *(["day"] if self.spec.dated_by else self.spec.key))
-            .sortWithinPartitions("day", *self.spec.key)
+            .withColumn("part", part)
+            .hint("rebalance", "day", "part")
+            .sortWithinPartitions("day", *(self.spec.key if mode == "overwrite" else ()))
             .selectExpr(*map(stored, self.schema), "day")
         )
-        arranged.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(self.folder.uri)
+        writer = arranged.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("day").parquet(self.folder.uri)
 
 
 def _null(field: StructField) -> str:

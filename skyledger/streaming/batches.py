@@ -19,7 +19,9 @@ from skyledger.sources.warehouse import Warehouse
 StreamJob = Callable[[Warehouse, DataFrame], DataStreamWriter]
 
 
-def for_each_batch(warehouse: Warehouse, name: str, stream: DataFrame, handle: Callable[[DataFrame], None]) -> DataStreamWriter:
+def for_each_batch(
+    warehouse: Warehouse, name: str, stream: DataFrame, handle: Callable[[DataFrame], None]
+) -> DataStreamWriter:
     """A writer that keeps its progress under ``name`` in the warehouse, and so resumes where it stopped."""
     progress = warehouse.root / f"_streams/{name}"
     return stream.writeStream.option("checkpointLocation", progress.uri).foreachBatch(lambda batch, _: handle(batch))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DateRange
-from skyledger.runtime import checkpoint
+from skyledger.runtime import scratch
 from skyledger.sources.table import Table
 
 
@@ -22,11 +22,11 @@ def revise_episodes(
     *series, start = episodes.spec.key
     earliest = arrived.groupBy(*series).agg(F.expr("min(observed_at) AS since"))
     reopened = episodes.read().join(earliest, series).where(open_until.isNull() | (open_until >= F.col("since")))
-    restarts = checkpoint(earliest.union(reopened.select(*series, start)).groupBy(*series).agg(F.expr("min(since) AS since")))
-    first_day = restarts.selectExpr("CAST(min(since) AS DATE)").first()[0]
-    if first_day is None:
-        return
-    days = DateRange(start=first_day)
-    found = find(readings.read(days).join(restarts, series).where("observed_at >= since").drop("since"))
-    settled = episodes.read(days).join(restarts, series, "left").where(f"since IS NULL OR {start} < since").drop("since")
-    episodes.replace_days(settled.unionByName(found), days)
+    candidates = earliest.union(reopened.select(*series, start))
+    with scratch(episodes.spark) as stage:
+        restarts = stage(candidates.groupBy(*series).agg(F.expr("min(since) AS since")))
+        if first_day := restarts.selectExpr("CAST(min(since) AS DATE)").first()[0]:
+            days = DateRange(start=first_day)
+            found = find(readings.read(days).join(restarts, series).where("observed_at >= since").drop("since"))
+            settled = episodes.read(days).join(restarts, series, "left").where(f"since IS NULL OR {start} < since")
+            episodes.replace_days(settled.drop("since").unionByName(found), days)

@@ -96,7 +96,10 @@ def _matches(updates: DataFrame, max_delay: timedelta) -> DataFrame:
     slot, delay = F.col("slot"), span(max_delay)
     return (
         side("temperature")
-        .join(side("humidity").withColumn("slot", F.explode(F.array(slot - delay, slot, slot + delay))), [*_MOMENT, "slot"])
+        .join(
+            side("humidity").withColumn("slot", F.explode(F.array(slot - delay, slot, slot + delay))),
+            [*_MOMENT, "slot"],
+        )
         .where(F.expr("abs(temperature_at - humidity_at)") <= delay)
         .withColumn("dew_point", dew_point("temperature", "humidity"))
     )

@@ -11,9 +11,9 @@ from skyledger.feeds import DEFAULT_FEEDS, raw_spelling
 from skyledger.operators.entries import DOCUMENT
 from skyledger.operators.files import RAW_KEY, describe_files
 from skyledger.operators.validation import validate_documents
-from skyledger.plans.load import UNDATED, quarantine, store_files
-from skyledger.plans.transform import fact_batch, merge_dimensions
-from skyledger.runtime import checkpoint, run_together, spread, staged
+from skyledger.plans.load import file_error, quarantine, store_files
+from skyledger.plans.merges import FactBatch, merge_dimensions
+from skyledger.runtime import Stage, run_together, scratch, spread
 from skyledger.sources.landing import FILE_KEY
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.batches import for_each_batch
@@ -30,27 +30,32 @@ def files_to_tables(warehouse: Warehouse, files: DataFrame) -> DataStreamWriter:
 
 def load_and_transform(warehouse: Warehouse, files: DataFrame) -> None:
     """Take one batch of files all the way to the fact tables."""
-    candidates = describe_files(spread(files, *FILE_KEY)).where("data_type IS NOT NULL AND endswith(file_name, '.json')")
-    with staged(validate_documents(candidates, "folder", "content", DEFAULT_FEEDS, raw_spelling)) as inspected:
-        acceptable = F.expr("verdict = 'valid' AND data_date IS NOT NULL")
-        accepted = inspected.where(acceptable)
-        refused = inspected.where(~acceptable).selectExpr(*FILE_KEY, "modified_at", f"coalesce(message, '{UNDATED}') AS error")
+    described = describe_files(spread(files, *FILE_KEY))
+    candidates = described.where("data_type IS NOT NULL AND endswith(file_name, '.json')")
+    with scratch(warehouse.spark) as stage:
+        inspected = stage(validate_documents(candidates, "folder", "content", DEFAULT_FEEDS, raw_spelling))
+        judged = inspected.withColumn("error", file_error())
+        accepted = judged.where("error IS NULL")
         documents = accepted.withColumnsRenamed({"folder": "feed", "modified_at": "loaded_at"})
         run_together(
             warehouse.spark,
-            lambda: _merge_facts(warehouse, documents, refused),
+            lambda: _write_facts(
+                warehouse, FactBatch.of(documents, stage, DOCUMENT), judged.where("error IS NOT NULL")
+            ),
             lambda: merge_dimensions(warehouse, documents),
-            lambda: _store_newest(warehouse, accepted),
+            lambda: _store_newest(warehouse, accepted, stage),
         )
 
 
-def _merge_facts(warehouse: Warehouse, documents: DataFrame, refused: DataFrame) -> None:
-    with fact_batch(documents, DOCUMENT) as batch:
-        faulty = batch.rejects.groupBy("network_id", "feed", "file_name", "loaded_at").agg(F.min("reason"))
-        run_together(warehouse.spark, lambda: batch.write(warehouse), lambda: quarantine(warehouse, refused.union(faulty)))
+def _write_facts(warehouse: Warehouse, batch: FactBatch, refused: DataFrame) -> None:
+    """Write the batch, and quarantine the files of its rejects along with those that were refused unflattened."""
+    version = [*FILE_KEY, "modified_at"]
+    rejects = batch.rejects.withColumnsRenamed({"feed": "folder", "loaded_at": "modified_at"})
+    failed = refused.select(*version, "error").union(rejects.groupBy(*version).agg(F.min("reason")))
+    run_together(warehouse.spark, lambda: batch.write(warehouse), lambda: quarantine(warehouse, failed))
 
 
-def _store_newest(warehouse: Warehouse, files: DataFrame) -> None:
+def _store_newest(warehouse: Warehouse, files: DataFrame, stage: Stage) -> None:
     """Store each feed-day's newest file, unless an earlier batch has stored it or a newer one."""
     ledger = warehouse[tables.LOAD_LEDGER]
     loaded = ledger.read(ledger.days_of(files)).selectExpr(
@@ -59,12 +64,11 @@ def _store_newest(warehouse: Warehouse, files: DataFrame) -> None:
         "parameter AS folder",
         "struct(modified_at, substr(file_path, length(parameter) + 2) AS file_name) AS loaded",
     )
-    newest = checkpoint(
+    newest = stage(
         files.groupBy(*RAW_KEY)
         .agg(F.expr("max(struct(modified_at, file_name)) AS newest"))
         .join(loaded, RAW_KEY, "left")
         .where("loaded IS NULL OR newest > loaded")
         .select("network_id", "folder", "newest.*")
     )
-    version = [*FILE_KEY, "modified_at"]
-    store_files(warehouse, files.join(newest, version, "left_semi").dropDuplicates(RAW_KEY))
+    store_files(warehouse, files.join(newest, newest.columns, "left_semi"))

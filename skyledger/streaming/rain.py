@@ -1,6 +1,6 @@
 """Rainfall totals and rain sessions, kept right as readings arrive late or are corrected."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +18,14 @@ from skyledger.streaming.batches import for_each_batch
 from skyledger.streaming.episodes import revise_episodes
 from skyledger.streaming.readings import UPDATE_SOURCE
 
-_READING = "network_id bigint NOT NULL, station_id string NOT NULL, observed_at timestamp_ntz NOT NULL, value double NOT NULL"
+_READING = """network_id bigint NOT NULL, station_id string NOT NULL, observed_at timestamp_ntz NOT NULL,
+    value double NOT NULL"""
 
 CURRENT_RAINFALL = TableSpec(
-    "current_rainfall", f"{_READING}, latest_source {UPDATE_SOURCE}", key=(*STATION, "observed_at"), dated_by="observed_at"
+    "current_rainfall",
+    f"{_READING}, latest_source {UPDATE_SOURCE}",
+    key=(*STATION, "observed_at"),
+    dated_by="observed_at",
 )
 ROLLING_RAINFALL = TableSpec(
     "rolling_rainfall",
@@ -30,7 +34,9 @@ ROLLING_RAINFALL = TableSpec(
     key=(*STATION, "window_start"),
     dated_by="window_start",
 )
-WET_REPORTS = TableSpec("wet_reports", f"update_id bigint NOT NULL, {_READING}", key=("update_id",), dated_by="observed_at")
+WET_REPORTS = TableSpec(
+    "wet_reports", f"update_id bigint NOT NULL, {_READING}", key=("update_id",), dated_by="observed_at"
+)
 RAIN_SESSIONS = TableSpec(
     "rain_sessions",
     """network_id bigint NOT NULL, first_wet_at timestamp_ntz NOT NULL, last_wet_at timestamp_ntz NOT NULL,
@@ -49,9 +55,9 @@ def track_rolling_rainfall(warehouse: Warehouse, updates: DataFrame) -> DataStre
         changed = readings.days_of(batch)
         readings.upsert(resolve_repeats(batch, CURRENT_RAINFALL.key, UPDATE_ORDER, ["value"]))
         # Windows reach over midnight, so a changed day alters windows of the day before, which need the day after.
-        starting = changed | {day - DAY for day in changed}
+        starting = changed | {day - DAY for day in changed - {date.min}}
         totals = (
-            readings.read(starting | {day + DAY for day in starting})
+            readings.read(starting | {day + DAY for day in starting - {date.max}})
             .where(believable("value", "rainfall"))
             .groupBy(*STATION, F.window("observed_at", "3 hours", "1 hour"))
             .agg(F.expr("count(*) AS readings"), F.expr("sum(value) AS total_mm"), F.expr("max(value) AS peak_mm"))

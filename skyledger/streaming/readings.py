@@ -42,7 +42,8 @@ DELIVERY_LAG = TableSpec(
 )
 STATION_BOARD = TableSpec(
     "station_board",
-    "network_id bigint NOT NULL, station_id string NOT NULL, name string, last_observed_at timestamp_ntz, status string NOT NULL",
+    """network_id bigint NOT NULL, station_id string NOT NULL, name string, last_observed_at timestamp_ntz,
+    status string NOT NULL""",
     key=tuple(STATION),
 )
 
@@ -53,7 +54,9 @@ def upsert_measurements(warehouse: Warehouse, updates: DataFrame) -> DataStreamW
     def handle(batch: DataFrame) -> None:
         resolved = resolve_repeats(batch.where(COMPLETE), READING_KEY, UPDATE_ORDER, ["value"], ["units"])
         run_together(
-            warehouse.spark, lambda: warehouse[CURRENT_MEASUREMENTS].upsert(resolved), lambda: record_rejects(warehouse, batch)
+            warehouse.spark,
+            lambda: warehouse[CURRENT_MEASUREMENTS].upsert(resolved),
+            lambda: record_rejects(warehouse, batch),
         )
 
     return for_each_batch(warehouse, "upsert_measurements", updates, handle)
@@ -86,7 +89,9 @@ def monitor_delivery(warehouse: Warehouse, updates: DataFrame, late_after_second
     return for_each_batch(warehouse, "monitor_delivery", deliveries, handle)
 
 
-def track_stations(warehouse: Warehouse, updates: DataFrame, stations: DataFrame, silent_after_hours: int = 3) -> DataStreamWriter:
+def track_stations(
+    warehouse: Warehouse, updates: DataFrame, stations: DataFrame, silent_after_hours: int = 3
+) -> DataStreamWriter:
     """Keep a board of when each station last reported: ``live``, ``silent``, ``unregistered`` or ``never_seen``.
 
     Silence is measured against the network's newest report. With one row per station, this state fits Spark's store.

@@ -107,7 +107,9 @@ REGIONAL_24H_FORECASTS = _forecast_table(
     "period_start",
 )
 GENERAL_24H_FORECASTS = _forecast_table(
-    "general_24h_forecasts", f"period_start timestamp_ntz NOT NULL, period_end timestamp_ntz, {_OUTLOOK}", "period_start"
+    "general_24h_forecasts",
+    f"period_start timestamp_ntz NOT NULL, period_end timestamp_ntz, {_OUTLOOK}",
+    "period_start",
 )
 FOUR_DAY_FORECASTS = _forecast_table(
     "four_day_forecasts", f"forecast_date timestamp_ntz NOT NULL, day_of_week string, {_OUTLOOK}", "forecast_date"

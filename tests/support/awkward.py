@@ -71,7 +71,16 @@ def _api_pages(random: Random) -> list[tuple]:
                 code, message = random.choice([0, 0, 17, 1.0, "0", 2**63, None]), random.choice([None, "", "slow", 3])
                 body = _text(random, {"code": code, "errorMsg": message, "data": data}, 0.04)
                 status = random.choice([*[200] * 40, 299, 300, 199, 500, None])
-                row = (len(rows), network, feed, day, page_no, status, random.choice([*[body] * 50, None]), datetime(2024, 3, 11))
+                row = (
+                    len(rows),
+                    network,
+                    feed,
+                    day,
+                    page_no,
+                    status,
+                    random.choice([*[body] * 50, None]),
+                    datetime(2024, 3, 11),
+                )
                 rows += [row] * random.choice([1, 1, 1, 2])
     random.shuffle(rows)
     return rows
@@ -81,8 +90,17 @@ def _landing_files(random: Random) -> list[tuple]:
     files = {}
     for network, folder, day in product([*NETWORKS, 4], [*KNOWN_FEEDS, "Psi"], _march(1, 2, 3, 4, 7)):
         stem = f"{day:%Y%m%d}"
-        odd_names = [f"{stem}.json", f"{stem}_b_c.json", f"{stem}_é.json", f"{stem}_x.json.tmp", f"{stem}0.json", "20240230_x.json"]
-        names = [f"{stem}_{folder}.json"] * (random.random() < 0.8) + random.sample(odd_names, random.choice([0, 0, 1, 2]))
+        odd_names = [
+            f"{stem}.json",
+            f"{stem}_b_c.json",
+            f"{stem}_é.json",
+            f"{stem}_x.json.tmp",
+            f"{stem}0.json",
+            "20240230_x.json",
+        ]
+        names = [f"{stem}_{folder}.json"] * (random.random() < 0.8) + random.sample(
+            odd_names, random.choice([0, 0, 1, 2])
+        )
         for name in names:
             modified_at = datetime.combine(day, time(random.choice([1, 1, 2]))) + random.choice([DAY, DAY, 4 * DAY])
             files[network, folder, name] = (_text(random, _document(random, folder, day, 0.35), 0.06), modified_at)
@@ -96,7 +114,9 @@ def _raw_documents(random: Random) -> list[tuple]:
             document = plain_json.normalized(feed, random_document(random, feed, day))
             document = damaged(random, document) if random.random() < damage else document
             loaded_at = random.choice([None, *[datetime.combine(day, time(1))] * 12, datetime.combine(day, time(3))])
-            rows.append((network, day, plain_json.data_type(feed), feed, _text(random, document, damage / 10), loaded_at))
+            rows.append(
+                (network, day, plain_json.data_type(feed), feed, _text(random, document, damage / 10), loaded_at)
+            )
     return [*rows, (1, date(2024, 3, 7), "reading", "visibility", "[]", None)]
 
 
@@ -105,7 +125,9 @@ def _download_states(random: Random) -> list[tuple]:
     stamps = ["2024-03-10T02:30:00.123456", "2024-03-01T16:00:00Z", None, "yesterday", 5, {"a": 1}]
 
     def state() -> str:
-        feeds = {feed: {key: random.choice(stamps) for key in random.sample(keys, 5)} for feed in [*KNOWN_FEEDS[1:], "PSI"]}
+        feeds = {
+            feed: {key: random.choice(stamps) for key in random.sample(keys, 5)} for feed in [*KNOWN_FEEDS[1:], "PSI"]
+        }
         return json.dumps({**feeds, "rainfall": ["20240304"]})
 
     return [(1, state()), (-2, state() + "}"), (4, state()), (7, "[]")]
@@ -116,7 +138,15 @@ def _load_ledger(random: Random, files: list[tuple]) -> list[tuple]:
     for network, folder, name, content, modified_at in files:
         if (day := plain_json.file_date(name)) and plain_json.data_type(folder) and random.random() < 0.5:
             digest = hashlib.sha256((content + random.choice(["", "", " "])).encode()).hexdigest()
-            rows[network, day, folder] = (network, day, plain_json.data_type(folder), folder, f"{folder}/{name}", digest, modified_at)
+            rows[network, day, folder] = (
+                network,
+                day,
+                plain_json.data_type(folder),
+                folder,
+                f"{folder}/{name}",
+                digest,
+                modified_at,
+            )
     return list(rows.values())
 
 
@@ -175,7 +205,9 @@ def _measurements(random: Random) -> list[tuple]:
     ]
     burst = datetime(2024, 2, 20, 5, 30, 0, 5)
     rows += [(1, burst + tick * MINUTE / 100, "S0", "temperature", 25.0 + tick // 9 % 2, "a") for tick in range(7000)]
-    rows += [(9, datetime(2024, 3, 10, hour, 30), "S0", name, 34.0, "a") for hour in range(5) for name in DEFAULT_FEEDS[:6]]
+    rows += [
+        (9, datetime(2024, 3, 10, hour, 30), "S0", name, 34.0, "a") for hour in range(5) for name in DEFAULT_FEEDS[:6]
+    ]
     random.shuffle(rows)
     return [(number, *row) for number, row in enumerate(rows, start=-3)]
 
@@ -201,13 +233,18 @@ def _area_forecasts(random: Random) -> list[tuple]:
     for network, area, hour in product([*NETWORKS, 10], ["A0", "A1", "a1 ", "A2", "A5"], range(90)):
         issued_at = datetime(2024, 2, 18) + hour * HOUR + random.choice([0, 0, 20]) * MINUTE
         start = issued_at + random.choice([0, 0, 0, -1, 1, 9]) * HOUR
-        start, end = (random.choice([*[bound] * 30, None, far]) for bound, far in ((start, datetime(1900, 1, 1)), (start + 2 * HOUR, datetime(9999, 12, 31))))
+        start, end = (
+            random.choice([*[bound] * 30, None, far])
+            for bound, far in ((start, datetime(1900, 1, 1)), (start + 2 * HOUR, datetime(9999, 12, 31)))
+        )
         start, end = (end, start) if random.random() < 0.03 else (start, end)
         text = random.choice(["Fair", "Light RAIN", " showers", "Raİn", "ſhower"])
         if random.random() < 0.8:
             rows.append((len(rows), network, issued_at, start, end, area, text, None))
     stated = [(1, datetime(2024, 3, day, hour, 30)) for day, hour in product(range(1, 5), (2, 23))]
-    return rows + [(-number, *issue, issue[1], None, "Harbour", "Old", "X") for number, issue in enumerate(stated, start=1)]
+    return rows + [
+        (-number, *issue, issue[1], None, "Harbour", "Old", "X") for number, issue in enumerate(stated, start=1)
+    ]
 
 
 def _daily_outlooks(random: Random) -> list[tuple]:
@@ -218,7 +255,23 @@ def _daily_outlooks(random: Random) -> list[tuple]:
         usual = 33.0 if network == -2 else float(random.randint(31, 35))
         low, high = (random.choice([*[value] * 12, None, *_FAULTY[:4]]) for value in (24.1, usual))
         text = random.choice(["Fair", " fair  ", "FAIR\t", "É😀", "é😀", "", "long " * random.choice([1, 1, 1, 8000])])
-        rows.append((network, issued_at, target, random.choice([None, "Monday "]), low, high, 1e-300, None, "N", 0.1, 9.0, text, None))
+        rows.append(
+            (
+                network,
+                issued_at,
+                target,
+                random.choice([None, "Monday "]),
+                low,
+                high,
+                1e-300,
+                None,
+                "N",
+                0.1,
+                9.0,
+                text,
+                None,
+            )
+        )
     for day, hour in product((1, 2, 3, 4, 10), (2, 23)):
         issued_at = datetime(2024, 3, day, hour, 30)
         rows.append((1, issued_at, issued_at + DAY, "Old", *[1.0] * 4, "S", 1.0, 1.0, "Old", "X"))

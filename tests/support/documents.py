@@ -29,7 +29,9 @@ def station_document(*readings: tuple[str, str, object], unit: str = "deg C", na
     """A station feed's document with readings given as time, station and value."""
     return {
         "stations": [{"id": "S1", "deviceId": "D1", "name": name, "location": {"latitude": 1.35, "longitude": 103.8}}],
-        "readings": [{"timestamp": at, "data": [{"stationId": station, "value": value}]} for at, station, value in readings],
+        "readings": [
+            {"timestamp": at, "data": [{"stationId": station, "value": value}]} for at, station, value in readings
+        ],
         "readingType": "dry bulb",
         "readingUnit": unit,
     }
@@ -67,10 +69,15 @@ def random_document(random: Random, feed: str, day: date) -> dict:
         return {"start": stamp(), "end": stamp(random.choice([0, 1, 1, 900_000])), "text": "day"}
 
     def sky():
-        return {"text": random.choice(["Fair", "Showers ", "Brûme"]), **random.choice([{}, {"code": None}, {"code": "SH"}])}
+        return {
+            "text": random.choice(["Fair", "Showers ", "Brûme"]),
+            **random.choice([{}, {"code": None}, {"code": "SH"}]),
+        }
 
     def outlook():
-        ranges = {key: {"low": number(20, 22), "high": number(23), "unit": "u"} for key in ("temperature", "relativeHumidity")}
+        ranges = {
+            key: {"low": number(20, 22), "high": number(23), "unit": "u"} for key in ("temperature", "relativeHumidity")
+        }
         return {**ranges, "wind": {"speed": {"low": number(), "high": number()}, "direction": "NE"}, "forecast": sky()}
 
     def issued():
@@ -86,7 +93,11 @@ def random_document(random: Random, feed: str, day: date) -> dict:
         return {"stationId": random.choice(["S1", "S2", "s1", 7, "7"]), "value": number(), "note": {"checked": None}}
 
     def two_hour_item():
-        item = {"timestamp": stamp(), "valid_period": period(), "forecasts": some(lambda: {"area": area(), "forecast": area()})}
+        item = {
+            "timestamp": stamp(),
+            "valid_period": period(),
+            "forecasts": some(lambda: {"area": area(), "forecast": area()}),
+        }
         return {key: value for key, value in item.items() if key == "timestamp" or random.random() < 0.85}
 
     def day_record():
@@ -107,7 +118,10 @@ def random_document(random: Random, feed: str, day: date) -> dict:
             "items": some(lambda: {**issued(), "readings": {m: {r: number(25) for r in REGIONS} for m in metrics}}),
         }
     if feed == "two-hour-forecast":
-        return {"area_metadata": some(lambda: {"name": area(), "label_location": point()}), "items": some(two_hour_item)}
+        return {
+            "area_metadata": some(lambda: {"name": area(), "label_location": point()}),
+            "items": some(two_hour_item),
+        }
     record = {
         "uv-index": lambda: {"index": [{"hour": stamp(), "value": number()}, {"hour": None}]},
         "twenty-four-hour-forecast": day_record,
@@ -131,7 +145,9 @@ def damaged(random: Random, document: dict) -> dict:
     copy = node = json.loads(json.dumps(document))
     while True:
         key = random.choice(list(node) if isinstance(node, dict) else range(len(node)))
-        containers = [k for k in (node if isinstance(node, dict) else [key]) if isinstance(node[k], dict | list) and node[k]]
+        containers = [
+            k for k in (node if isinstance(node, dict) else [key]) if isinstance(node[k], dict | list) and node[k]
+        ]
         if not containers or random.random() < 0.25:
             break
         node = node[random.choice(containers)]
@@ -147,5 +163,15 @@ def damaged(random: Random, document: dict) -> dict:
 
 def corrupted(random: Random, text: str) -> str:
     """JSON text deliberately spoiled, so that it is no longer one strict JSON object."""
-    spoiled = [text[: len(text) // 2], "", f"[{text}]", f"{text} x", f"{text}]", text * 2, f"{text},0", "null", "<html>"]
+    spoiled = [
+        text[: len(text) // 2],
+        "",
+        f"[{text}]",
+        f"{text} x",
+        f"{text}]",
+        text * 2,
+        f"{text},0",
+        "null",
+        "<html>",
+    ]
     return random.choice([*spoiled, '{"a":1,"a":2,' + text[1:], '{"a":NaN,' + text[1:], "\ufeff" + text])

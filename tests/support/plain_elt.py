@@ -90,7 +90,9 @@ class Installation:
             for network, folder, name, content, modified in self.rows("landing_files")
         }
         self.hashes = {(network, day, feed): digest for network, day, _, feed, _, digest, _ in self.rows("load_ledger")}
-        stored = {(network, day, feed): (kind, text, at) for network, day, kind, feed, text, at in self.rows("raw_documents")}
+        stored = {
+            (network, day, feed): (kind, text, at) for network, day, kind, feed, text, at in self.rows("raw_documents")
+        }
         self.raw = {key: pj.parse_object(text) for key, (_, text, _) in stored.items()}
         self.kinds = {key: kind for key, (kind, _, _) in stored.items()}
         ends = {(row[0], row[1]): row[4] for row in self.rows("transform_ledger") if row[5] == "completed"}
@@ -141,7 +143,9 @@ class Installation:
         return outcomes
 
     def faulty_days(self, *targets: str) -> set[tuple]:
-        return {key[:2] for key, doc in self.raw.items() for target in targets if None in pj.flatten(target, key[2], doc)}
+        return {
+            key[:2] for key, doc in self.raw.items() for target in targets if None in pj.flatten(target, key[2], doc)
+        }
 
     def facts(self, targets, days=None) -> list[tuple]:
         """The rows of some network-days; by default of those on which the target has no bad entry."""
@@ -153,7 +157,9 @@ class Installation:
 
     def statuses(self, network_days) -> dict[tuple, str]:
         faulty = self.faulty_days(*pj.TARGETS)
-        return {day: "skipped" if day in self.done else "failed" if day in faulty else "completed" for day in network_days}
+        return {
+            day: "skipped" if day in self.done else "failed" if day in faulty else "completed" for day in network_days
+        }
 
     def listings(self, dimension: str) -> list[tuple]:
         """Network, day, text fields and coordinates of every readable listing of a place, oldest first."""

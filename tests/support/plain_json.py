@@ -30,7 +30,10 @@ def shape_of(feed: str) -> dict:
         }
     elif feed in ("pm25", "psi"):
         readings = dict.fromkeys(PSI_METRICS if feed == "psi" else ["pm25_one_hourly"], dict.fromkeys(REGIONS, "num"))
-        shape = {"regionMetadata": [{"name": "str", "labelLocation": _POINT}], "items": [{**_ISSUED, "readings": readings}]}
+        shape = {
+            "regionMetadata": [{"name": "str", "labelLocation": _POINT}],
+            "items": [{**_ISSUED, "readings": readings}],
+        }
     elif feed == "two-hour-forecast":
         shape = {"area_metadata": [{"name": "str", "label_location": _POINT}], "items": ["open"]}
     elif feed == "twenty-four-hour-forecast":
@@ -126,7 +129,9 @@ def file_date(name: str) -> date | None:
 
 
 def main_list(document: dict) -> list | None:
-    return next((document[key] for key in ("items", "records", "readings") if isinstance(document.get(key), list)), None)
+    return next(
+        (document[key] for key in ("items", "records", "readings") if isinstance(document.get(key), list)), None
+    )
 
 
 def dig(value, *keys):
@@ -196,7 +201,9 @@ def _bounds(node) -> list:
 
 
 def _station(feed, document, reading, entry):
-    fields = as_text(dig(entry, "stationId")), feed, as_number(dig(entry, "value")), as_text(document.get("reading_unit"))
+    fields = as_text(dig(entry, "stationId")), feed, as_number(dig(entry, "value")), as_text(
+        document.get("reading_unit")
+    )
     return [(_stamp(reading), *map(_need, fields))]
 
 

@@ -14,7 +14,10 @@ from tests.support.tables import assert_same_rows, write_snapshot
 
 def test_a_run_and_the_commands_that_follow_it(spark, tmp_path, capsys):
     body = envelope(station_document(("2024-12-01T00:01:00+08:00", "S1", 26.5)))
-    pages = [(n, 1, feed, date(2024, 12, 1), 1, 200, body, datetime(2025, 1, 1)) for n, feed in enumerate(["temperature", "humidity"])]
+    pages = [
+        (n, 1, feed, date(2024, 12, 1), 1, 200, body, datetime(2025, 1, 1))
+        for n, feed in enumerate(["temperature", "humidity"])
+    ]
     snapshot, root = str(write_snapshot(tmp_path, api_pages=pages)), str(tmp_path / "my warehouse")
     warehouse = Warehouse(spark, root)
 

@@ -49,12 +49,16 @@ def test_station_change_history(spark, snapshot, state):
         daily[network, station][day] = (name, latitude, longitude, device)
     for station, listings in daily.items():
         starts = [next(days) for _, days in groupby(listings, key=listings.get)]
-        expected += [(*station, n, *span, *listings[span[0]]) for n, span in enumerate(zip_longest(starts, starts[1:]), 1)]
+        expected += [
+            (*station, n, *span, *listings[span[0]]) for n, span in enumerate(zip_longest(starts, starts[1:]), 1)
+        ]
     assert_same_rows(facts.station_change_history(spark, snapshot), expected)
 
 
 def test_constraint_rejects(spark, snapshot, state):
-    judged = {(*key, target): pj.flatten(target, key[2], doc) for key, doc in state.raw.items() for target in pj.TARGETS}
+    judged = {
+        (*key, target): pj.flatten(target, key[2], doc) for key, doc in state.raw.items() for target in pj.TARGETS
+    }
     expected = [(*key, len(entries), entries.count(None)) for key, entries in judged.items() if None in entries]
     assert_same_rows(facts.constraint_rejects(spark, snapshot), expected)
 
@@ -67,7 +71,9 @@ def test_repeated_key_conflicts(spark, snapshot, state):
     for key, statements in stated.items():
         days, values = zip(*statements)
         if len(days) > 1:
-            expected.append((*key, len(days), len(set(days)), len(set(days)) < len(days), min(values), max(values), values[-1]))
+            expected.append(
+                (*key, len(days), len(set(days)), len(set(days)) < len(days), min(values), max(values), values[-1])
+            )
     assert_same_rows(facts.repeated_key_conflicts(spark, snapshot), expected)
 
 
@@ -81,7 +87,10 @@ def test_merge_weather_measurements(spark, snapshot, state):
 
 def test_merge_area_forecasts(spark, snapshot, state):
     stored = state.rows("area_forecasts")
-    table = {(n, at, area): (start, end, text, code, "kept", serial) for serial, n, at, start, end, area, text, code in stored}
+    table = {
+        (n, at, area): (start, end, text, code, "kept", serial)
+        for serial, n, at, start, end, area, text, code in stored
+    }
     for row in state.facts(["two_hour_forecasts"]):
         table[row[:3]] = (*row[3:], *(("updated", table[row[:3]][-1]) if row[:3] in table else ("inserted", None)))
     assert_same_rows(facts.merge_area_forecasts(spark, snapshot), keyed(table))
@@ -100,7 +109,9 @@ def test_dominant_pollutant(spark, snapshot, state):
     for key, reports in days.items():
         _, peak_at = min((-report["psi_24h"], at) for at, report in reports.items())
         parts = {name: reports[peak_at][f"{name}_subindex"] for name in ("co", "o3", "pm10", "pm25", "so2")}
-        expected.append((*key, len(reports), reports[peak_at]["psi_24h"], peak_at, max(parts, key=parts.get), max(parts.values())))
+        expected.append(
+            (*key, len(reports), reports[peak_at]["psi_24h"], peak_at, max(parts, key=parts.get), max(parts.values()))
+        )
     assert_same_rows(weather.dominant_pollutant(spark, snapshot), expected)
 
 

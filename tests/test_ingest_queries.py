@@ -22,7 +22,9 @@ def test_unwrap_envelopes(spark, snapshot):
             result = "malformed" if envelope is None else "no_data" if data is None else "ok"
         code, message = pj.dig(envelope, "code"), pj.dig(envelope, "errorMsg")
         code = code if type(code) is int and -(2**63) <= code < 2**63 else None
-        expected.append((*identity, result, code, message if isinstance(message, str) else None, token_of(data or {}), data))
+        expected.append(
+            (*identity, result, code, message if isinstance(message, str) else None, token_of(data or {}), data)
+        )
     assert_same_rows(with_last_parsed(ingest.unwrap_envelopes(spark, snapshot)), expected)
 
 

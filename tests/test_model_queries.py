@@ -22,7 +22,9 @@ UPPER_BOUNDS = {"temperature": 50, "rainfall": 200, "humidity": 100, "wind-speed
 
 def usable_readings(data_dir: str) -> pd.DataFrame:
     rows = pd.read_parquet(f"{data_dir}/measurements.parquet")
-    rows = rows[rows.value.between(-10 * (rows.parameter == "temperature"), rows.parameter.map(UPPER_BOUNDS).fillna(1000))]
+    rows = rows[
+        rows.value.between(-10 * (rows.parameter == "temperature"), rows.parameter.map(UPPER_BOUNDS).fillna(1000))
+    ]
     return rows.assign(hour=rows.observed_at.dt.floor("h"), day=rows.observed_at.dt.date)
 
 
@@ -63,7 +65,9 @@ def test_quantiles_are_within_their_rank_error(spark, snapshot):
 def test_reporting_coverage_is_close_to_the_true_counts(spark, snapshot):
     days = dict(list(usable_readings(snapshot).groupby(["parameter", "day"])))
     stations = {key: set(zip(rows.network_id, rows.station_id)) for key, rows in days.items()}
-    exact = [(*key, len(rows), len(stations[key]), rows.groupby([*STATION, "hour"]).ngroups) for key, rows in days.items()]
+    exact = [
+        (*key, len(rows), len(stations[key]), rows.groupby([*STATION, "hour"]).ngroups) for key, rows in days.items()
+    ]
     result = rows_of(upkeep.approx_reporting_coverage(spark, snapshot))
     assert_same_rows([row[:-1] for row in result], exact)
     for parameter, day, *_, estimate in result:
@@ -75,7 +79,9 @@ def test_microclimate_zones(spark, snapshot):
     near = stations_within(snapshot, 10)
     means = usable_readings(snapshot).query("parameter == 'temperature'").groupby(STATION).value.mean().to_dict()
     nodes = means.keys() & near.keys()
-    links = [(a, (a[0], b)) for a in nodes for b in near[a] if abs(means[a] - means.get((a[0], b), math.inf)) <= 1.000001]
+    links = [
+        (a, (a[0], b)) for a in nodes for b in near[a] if abs(means[a] - means.get((a[0], b), math.inf)) <= 1.000001
+    ]
     expected = [
         (*node, means[node], zone[0][1], len(zone), sum(map(means.get, zone)) / len(zone))
         for zone in connected_groups(nodes, links)
@@ -94,7 +100,9 @@ def test_storm_systems(spark, snapshot):
     ]
     for storm in connected_groups(cells, links):
         depths = [cells[cell] for cell in storm]
-        expected.append((*storm[0], storm[-1][1], len(storm), len({cell[2] for cell in storm}), sum(depths), max(depths)))
+        expected.append(
+            (*storm[0], storm[-1][1], len(storm), len({cell[2] for cell in storm}), sum(depths), max(depths))
+        )
     assert_same_rows(weather.storm_systems(spark, snapshot), expected)
 
 
@@ -106,10 +114,14 @@ def test_microclimate_clusters_are_near_the_best_division(spark, snapshot):
     profiles, result = whole_curves(snapshot, per_day=False), rows_of(models.microclimate_clusters(spark, snapshot))
     labels = {row[:2]: row[4] for row in result}
     centres = {k: np.mean([profiles[key] for key in labels if labels[key] == k], axis=0) for k in set(labels.values())}
-    expected = [(*key, p.mean(), np.ptp(p), labels[key], math.dist(p, centres[labels[key]])) for key, p in profiles.items()]
+    expected = [
+        (*key, p.mean(), np.ptp(p), labels[key], math.dist(p, centres[labels[key]])) for key, p in profiles.items()
+    ]
     assert_same_rows(result, expected)
     assert sorted(centres) == list(range(min(4, len(profiles))))
-    assert sum(row[5] ** 2 for row in result) <= 1.05 * least_squared_distances(np.array([*profiles.values()]), 4) + 1e-9
+    assert sum(row[5] ** 2 for row in result) <= 1.05 * least_squared_distances(
+        np.array([*profiles.values()]), 4
+    ) + 1e-9
 
 
 def test_daily_temperature_modes(spark, snapshot):

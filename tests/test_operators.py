@@ -25,7 +25,10 @@ START, HOUR = datetime(2024, 2, 1), timedelta(hours=1)
 
 
 def hourly_measurements(spark, temperatures: dict[tuple, float]):
-    rows = [(i, n, at, station, "temperature", value, "C") for i, ((n, station, at), value) in enumerate(temperatures.items())]
+    rows = [
+        (i, n, at, station, "temperature", value, "C")
+        for i, ((n, station, at), value) in enumerate(temperatures.items())
+    ]
     return frame(spark, "measurements", rows)
 
 
@@ -66,21 +69,36 @@ def test_distance_joins_on_the_whole_globe(spark):
 
     seekers = [place(f"s{number}") for number in range(300)] + [(3, "far", 0.0, 0.0), (4, "alone", 0.0, 0.0)]
     places = [place(f"p{number}") for number in range(60)] + [(3, "opposite", 0.0, 180.0)]
-    left, right = located(frame(spark, "areas", seekers), "name AS seeker"), located(frame(spark, "areas", places), "name")
+    left, right = located(frame(spark, "areas", seekers), "name AS seeker"), located(
+        frame(spark, "areas", places), "name"
+    )
 
     closest = left.join(nearest(left, right, "name", tie_km=1e-6), ["network_id", "site"], "left")
     expected = [(name, *nearest_of(places, network, site)) for network, name, *site in seekers]
     assert_same_rows(closest.select("seeker", "name", "km"), expected, tolerance=1e-7)
     within = join_within(left, right.withColumnRenamed("site", "place"), "site", "place", 25).select("seeker", "name")
-    assert_same_rows(within, [(a[1], b[1]) for a in seekers for b in places if a[0] == b[0] and distance_km(a[2:], b[2:]) <= 25])
+    assert_same_rows(
+        within, [(a[1], b[1]) for a in seekers for b in places if a[0] == b[0] and distance_km(a[2:], b[2:]) <= 25]
+    )
 
 
 def test_large_networks_get_the_same_adjusted_means_from_conjugate_gradients(spark):
     random = Random(0)
-    spans = {(1, "A"): (0, 30), (1, "B"): (28, 40), (1, "C"): (39, 60), (1, "D"): (70, 80), (1, "E"): (75, 90), (2, "A"): (0, 5)}
+    spans = {
+        (1, "A"): (0, 30),
+        (1, "B"): (28, 40),
+        (1, "C"): (39, 60),
+        (1, "D"): (70, 80),
+        (1, "E"): (75, 90),
+        (2, "A"): (0, 5),
+    }
     spans[1, "alone"] = (100, 103)
-    hourly = {(*station, START + h * HOUR): random.uniform(20, 35) for station, span in spans.items() for h in range(*span)}
-    assert_same_rows(adjusted_station_means(hourly_measurements(spark, hourly), direct_cell_limit=50), adjusted_means(hourly))
+    hourly = {
+        (*station, START + h * HOUR): random.uniform(20, 35) for station, span in spans.items() for h in range(*span)
+    }
+    assert_same_rows(
+        adjusted_station_means(hourly_measurements(spark, hourly), direct_cell_limit=50), adjusted_means(hourly)
+    )
 
 
 def test_kmeans_finds_a_tiny_distant_cluster_from_a_small_summary_however_rows_are_partitioned(spark):
@@ -89,7 +107,8 @@ def test_kmeans_finds_a_tiny_distant_cluster_from_a_small_summary_however_rows_a
     points = np.vstack([random.normal(centre, 1, (size, 2)) for centre, size in sizes.items()])
     rows = frame(spark, "x double, y double", points.tolist()).selectExpr("x", "array(x, y) AS point")
     divisions = [
-        rows_of(rows.select("x", fit_kmeans(rows.repartition(parts), "point", 2, 4, summary_size=100)[0])) for parts in (1, 7)
+        rows_of(rows.select("x", fit_kmeans(rows.repartition(parts), "point", 2, 4, summary_size=100)[0]))
+        for parts in (1, 7)
     ]
     assert sorted(Counter(label for _, label in divisions[0]).values()) == sorted(sizes.values())
     assert_same_rows(*divisions)
@@ -98,7 +117,11 @@ def test_kmeans_finds_a_tiny_distant_cluster_from_a_small_summary_however_rows_a
 def test_anomaly_scores_single_out_a_drifting_sensor_and_a_subtle_spike(spark):
     random = Random(0)
     weather = [28 + 3 * np.sin(hour / 3.82) + random.gauss(0, 1.5) for hour in range(24 * 28)]
-    hourly = {(1, f"S{s}", START + h * HOUR): level + s / 2 + random.gauss(0, 0.1) for s in range(8) for h, level in enumerate(weather)}
+    hourly = {
+        (1, f"S{s}", START + h * HOUR): level + s / 2 + random.gauss(0, 0.1)
+        for s in range(8)
+        for h, level in enumerate(weather)
+    }
     # Faults made up for the test, both well inside the weather's own variation.
     spike, drifting = (1, "S1", START + 100 * HOUR), [(1, "S7", START + hour * HOUR) for hour in range(600, 672)]
     hourly[spike] += 1.2
@@ -115,10 +138,16 @@ def test_anomaly_scores_single_out_a_drifting_sensor_and_a_subtle_spike(spark):
 
 def test_the_density_effect_is_recovered_despite_regional_climate(spark):
     shares = {(network, f"S{s}"): s / 20 + network / 10 for network in (1, 2) for s in range(40)}
-    hourly = {(*key, START + h * HOUR): 30 - 9 * key[0] + (3 if h == 2 else 0) * share for key, share in shares.items() for h in (2, 14)}
+    hourly = {
+        (*key, START + h * HOUR): 30 - 9 * key[0] + (3 if h == 2 else 0) * share
+        for key, share in shares.items()
+        for h in (2, 14)
+    }
     sites = {key: (int(key[1][1:]) / 10, 100.0) for key in shares}
     stations = frame(spark, "stations", [(*key, "name", *site, None, None) for key, site in sites.items()])
     blocks = [(key[0], *sites[key], share * np.pi) for key, share in shares.items()]
     buildings = frame(spark, "network_id bigint, latitude double, longitude double, footprint_km2 double", blocks)
     effects = density_heat_effect(hourly_measurements(spark, hourly), stations, buildings)
-    assert_same_rows(effects.select("hour_of_day", "stations", "degrees_per_tenth_built"), [(2, 80, 0.3), (14, 80, 0.0)])
+    assert_same_rows(
+        effects.select("hour_of_day", "stations", "degrees_per_tenth_built"), [(2, 80, 0.3), (14, 80, 0.0)]
+    )

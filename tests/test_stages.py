@@ -26,7 +26,10 @@ def temperatures(day: int, value: object, **details) -> dict:
 
 
 def service(spark, *first_pages: dict) -> RecordedService:
-    rows = [(day.day, 1, "temperature", day, 1, 200, envelope(data), datetime(2025, 1, 1)) for day, data in zip(DAYS, first_pages)]
+    rows = [
+        (day.day, 1, "temperature", day, 1, 200, envelope(data), datetime(2025, 1, 1))
+        for day, data in zip(DAYS, first_pages)
+    ]
     return RecordedService(frame(spark, "api_pages", rows))
 
 
@@ -48,7 +51,10 @@ def test_extract_lands_valid_documents_and_ledgers_only_complete_ones(spark, war
 
     folder = local_path(warehouse.landing_root) / "1/temperature"
     assert sorted(file.name for file in folder.iterdir()) == ["20241201_temperature.json", "20241202_temperature.json"]
-    assert json.loads((folder / "20241201_temperature.json").read_text()) == {**temperatures(1, "27"), "paginationToken": None}
+    assert json.loads((folder / "20241201_temperature.json").read_text()) == {
+        **temperatures(1, "27"),
+        "paginationToken": None,
+    }
     assert_same_rows(
         warehouse[tables.DOWNLOAD_FAILURES].read().select("data_date", "cause"),
         [(THIRD, "absent or of the wrong shape: readingType,readingUnit,stations"), (FOURTH, "no_pages")],

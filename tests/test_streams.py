@@ -63,7 +63,9 @@ def test_a_correction_withdraws_a_reading_from_the_rolling_totals(warehouse):
 def test_a_batch_that_fails_halfway_is_replayed_and_emits_each_dew_point_once(warehouse):
     pair = update("temperature", 0, 25.0), update("humidity", 0, 100.0)
     with pytest.raises(StreamingQueryException):
-        stop_before_writing(warehouse, [heat.DEW_POINTS], lambda stopping: deliver(stopping, heat.emit_dew_points, *pair))
+        stop_before_writing(
+            warehouse, [heat.DEW_POINTS], lambda stopping: deliver(stopping, heat.emit_dew_points, *pair)
+        )
     deliver(warehouse, heat.emit_dew_points, *pair)
     assert_same_rows(warehouse[heat.DEW_POINTS].read().select("dew_point"), [(25.0,)])
 

@@ -6,12 +6,13 @@ import pytest
 
 from skyledger import tables
 from skyledger.functions.clock import DateRange
-from skyledger.runtime import shared_folder, staged
+from skyledger.runtime import scratch, shared_folder
+from skyledger.sources.snapshot import SCHEMAS
 from skyledger.sources.table import TableSpec
 from skyledger.sources.warehouse import Warehouse
 from tests.support.tables import assert_same_rows, data_files, frame, local_path, rows_of
 
-READING = "network_id bigint, observed_at timestamp_ntz, station_id string, parameter string, value double, units string"
+READING = SCHEMAS["measurements"].removeprefix("measurement_id bigint,")
 NOTES = TableSpec("notes", "due date NOT NULL, id int NOT NULL, text string, latest_source int", ("due", "id"), "due")
 FIRST, SECOND, THIRD = (date(2024, 3, day) for day in (1, 2, 3))
 
@@ -94,7 +95,8 @@ def test_a_folder_that_holds_other_files_is_never_written(spark, tmp_path):
 
 
 def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
-    with staged(spark.range(3)) as rows:
-        folder = local_path(rows.inputFiles()[0]).parent
+    with scratch(spark) as stage:
+        rows = stage(spark.range(3))
+        folder = local_path(rows.inputFiles()[0]).parent.parent
         assert folder.parent == local_path(shared_folder(spark)) and rows.count() == 3
     assert not folder.exists()

@@ -13,7 +13,10 @@ CUTOFF = date(2024, 2, 3)
 
 def temperatures(spark, *readings: tuple[int, int, float]):
     """Measurements from day of February, hour and value."""
-    rows = [(day * 100 + hour, 1, datetime(2024, 2, day, hour), "S1", "temperature", value, "C") for day, hour, value in readings]
+    rows = [
+        (day * 100 + hour, 1, datetime(2024, 2, day, hour), "S1", "temperature", value, "C")
+        for day, hour, value in readings
+    ]
     return frame(spark, "measurements", rows)
 
 
@@ -23,10 +26,14 @@ def corrections(spark, *readings: tuple[int, int, float | None]):
 
 
 def test_a_refresh_can_lower_a_maximum_or_remove_a_day_and_rewrites_no_other(spark, warehouse):
-    measurements, rollup = temperatures(spark, (1, 0, 20.0), (2, 0, 20.0), (2, 1, 30.0), (3, 0, 20.0)), warehouse[rollups.DAILY_ROLLUP]
+    measurements, rollup = temperatures(
+        spark, (1, 0, 20.0), (2, 0, 20.0), (2, 1, 30.0), (3, 0, 20.0)
+    ), warehouse[rollups.DAILY_ROLLUP]
     rollups.build_daily_rollup(warehouse, measurements)
     untouched = data_files(rollup.folder / "day=2024-02-01")
-    rollups.refresh_daily_rollup(warehouse, measurements, corrections(spark, (2, 1, 22.0), (3, 0, math.nan), (1, 0, None)))
+    rollups.refresh_daily_rollup(
+        warehouse, measurements, corrections(spark, (2, 1, 22.0), (3, 0, math.nan), (1, 0, None))
+    )
     assert_same_rows(rollup.read().select("readings", "max_value", "refreshed"), [(1, 20.0, False), (2, 22.0, True)])
     assert data_files(rollup.folder / "day=2024-02-01") == untouched
 
