@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, day_of
-from skyledger.functions.json_values import quoted
+from skyledger.functions.sql import quoted
 from skyledger.functions.weather import usable
 from skyledger.operators.series import STATION, find_runs, join_during
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, day_of, floor_time, seconds_between
+from skyledger.functions.sql import over
 from skyledger.functions.weather import in_range, usable
 from skyledger.operators.series import SENSOR, STATION, time_of_peak
 from skyledger.runtime import checkpoint
@@ -61,12 +62,12 @@ def latest_conditions(measurements: DataFrame) -> DataFrame:
 
     Spark applies the limit of two rows per sensor in every scanning task, so no sensor's history is shuffled.
     """
-    newest_first = f"PARTITION BY {', '.join(SENSOR)} ORDER BY observed_at DESC"
+    newest_first = over(*SENSOR, order="observed_at DESC")
     latest = checkpoint(
         measurements.where(in_range())
-        .selectExpr(*SENSOR, "observed_at", "value", "units", f"row_number() OVER ({newest_first}) AS recency")
+        .selectExpr(*SENSOR, "observed_at", "value", "units", f"row_number() {newest_first} AS recency")
         .where("recency <= 2")
-        .selectExpr("*", f"lead(value) OVER ({newest_first}) AS previous_value")
+        .selectExpr("*", f"lead(value) {newest_first} AS previous_value")
         .where("recency = 1")
         .drop("recency")
     )

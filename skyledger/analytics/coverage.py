@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analytics.quality import sensor_days
+from skyledger.functions.sql import over
 from skyledger.sources.table import TableSpec
 
 # 2^14 registers take 8 KB and give a standard error of 0.8 percent.
@@ -34,6 +35,6 @@ def summarise_coverage(measurements: DataFrame) -> DataFrame:
 
 def reporting_coverage(summaries: DataFrame) -> DataFrame:
     """Each summary's counts, with the estimated distinct stations of the week that ends on its day."""
-    week = "PARTITION BY parameter ORDER BY unix_date(observed_on) RANGE BETWEEN 6 PRECEDING AND CURRENT ROW"
-    weekly = F.expr(f"hll_sketch_estimate(hll_union_agg(station_sketch) OVER ({week}))")
+    week = over("parameter", order="unix_date(observed_on)", frame="RANGE BETWEEN 6 PRECEDING AND CURRENT ROW")
+    weekly = F.expr(f"hll_sketch_estimate(hll_union_agg(station_sketch) {week})")
     return summaries.withColumn("stations_week", weekly).drop("station_sketch")

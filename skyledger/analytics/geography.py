@@ -46,9 +46,9 @@ def interpolate_area_temperatures(
 
     A station closer than ``min_km`` weighs as if it were that far away.
     """
-    serving = join_within(
-        located(areas, "name AS area", into="centre"), located(stations, "station_id"), "centre", "site", max_km
-    ).selectExpr(*STATION, "area", "km", f"1 / pow(greatest(km, {min_km}D), 2) AS weight")
+    centres = located(areas, "name AS area", into="centre")
+    in_reach = join_within(centres, located(stations, "station_id"), "centre", "site", max_km)
+    serving = in_reach.selectExpr(*STATION, "area", "km", f"1 / pow(greatest(km, {min_km}D), 2) AS weight")
     return (
         hourly_temperatures(measurements)
         .join(serving, STATION)

@@ -7,8 +7,17 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics.climate import by_day, daily_extremes, hourly_temperatures
 from skyledger.functions.clock import span
+from skyledger.functions.sql import over
 from skyledger.functions.weather import dew_point, humidex, usable, zero_if_tiny
-from skyledger.operators.series import LATEST, STATION, fold_earlier, fold_so_far, sliced_with_margins, time_of_peak
+from skyledger.operators.series import (
+    LATEST,
+    NETWORK_HOUR,
+    STATION,
+    fold_earlier,
+    fold_so_far,
+    sliced_with_margins,
+    time_of_peak,
+)
 from skyledger.runtime import checkpoint
 
 
@@ -20,7 +29,7 @@ def temperature_and_moisture(readings: DataFrame) -> DataFrame:
 def humid_heat(measurements: DataFrame, within: timedelta = timedelta(minutes=5)) -> DataFrame:
     """Dew point and humidex for each temperature, from its station's nearest humidity reading, the earlier on a tie."""
     moisture = "IF(parameter = 'humidity', struct(observed_at AS at, value), NULL)"
-    in_slice = f"IGNORE NULLS OVER (PARTITION BY {', '.join(STATION)}, slice ORDER BY observed_at)"
+    in_slice = "IGNORE NULLS " + over(*STATION, "slice", order="observed_at")
     flanked = (
         sliced_with_margins(temperature_and_moisture(measurements), "observed_at", within)
         .selectExpr("*", f"lag({moisture}) {in_slice} AS earlier", f"lead({moisture}) {in_slice} AS later")
@@ -42,7 +51,7 @@ def humid_heat(measurements: DataFrame, within: timedelta = timedelta(minutes=5)
 
 def hot_spells(measurements: DataFrame, hot_from: float = 33, min_days: int = 3) -> DataFrame:
     """Runs of consecutive days whose high reaches ``hot_from``, with the peak and the warmest night."""
-    hot_days_so_far = f"row_number() OVER (PARTITION BY {', '.join(STATION)} ORDER BY observed_on)"
+    hot_days_so_far = f"row_number() {over(*STATION, order='observed_on')}"
     return (
         daily_extremes(measurements)
         .where(f"high >= {hot_from}")
@@ -62,12 +71,12 @@ def hot_spells(measurements: DataFrame, hot_from: float = 33, min_days: int = 3)
 
 def hottest_stations(measurements: DataFrame, stations: DataFrame, places: int = 3) -> DataFrame:
     """The hottest stations of each network and day. Of two equal highs, the one reached first ranks higher."""
-    ranking = "PARTITION BY network_id, observed_on ORDER BY temperature_max DESC, reached_at, station_id"
+    ranking = over("network_id", "observed_on", order="temperature_max DESC, reached_at, station_id")
     return (
         by_day(measurements, "temperature")
         .groupBy(*STATION, "observed_on")
         .agg(F.expr("max(value) AS temperature_max"), time_of_peak("value", "observed_at").alias("reached_at"))
-        .selectExpr("*", f"row_number() OVER ({ranking}) AS place")
+        .selectExpr("*", f"row_number() {ranking} AS place")
         .where(f"place <= {places}")
         .join(stations.select(*STATION, "name"), STATION, "left")
         .select("network_id", "observed_on", "place", "station_id", "name", "temperature_max", "reached_at")
@@ -76,7 +85,7 @@ def hottest_stations(measurements: DataFrame, stations: DataFrame, places: int =
 
 def heat_island_profile(measurements: DataFrame) -> DataFrame:
     """By hour of the day, how much warmer each station is than the mean of the other stations of its network."""
-    same_hour = "OVER (PARTITION BY network_id, hour_start)"
+    same_hour = over(*NETWORK_HOUR)
     others = f"try_divide(sum(temperature) {same_hour} - temperature, count(*) {same_hour} - 1)"
     return (
         hourly_temperatures(measurements)

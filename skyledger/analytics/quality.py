@@ -5,7 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import HOUR, day_of, days_from, floor_time, seconds_between, span
+from skyledger.functions.clock import HOUR, day_of, days_from, floor_time, seconds_between
+from skyledger.functions.sql import interval, over
 from skyledger.functions.weather import in_range, usable
 from skyledger.operators.series import SENSOR, STATION, find_runs, join_during, sliced_with_margins
 from skyledger.runtime import checkpoint
@@ -22,9 +23,8 @@ def reading_gaps(measurements: DataFrame, longer_than: timedelta = 2 * HOUR) ->
         .groupBy(*SENSOR, "slot")
         .agg(F.expr("min(observed_at) AS gap_end"), F.expr("max(observed_at) AS last_at"))
     )
-    gaps = slots.selectExpr(
-        *SENSOR, f"lag(last_at) OVER (PARTITION BY {', '.join(SENSOR)} ORDER BY slot) AS gap_start", "gap_end"
-    ).where(F.expr("gap_end - gap_start") > span(longer_than))
+    pauses = slots.selectExpr(*SENSOR, f"lag(last_at) {over(*SENSOR, order='slot')} AS gap_start", "gap_end")
+    gaps = pauses.where(f"gap_end - gap_start > {interval(longer_than)}")
     faulty = measurements.where(~in_range()).select(*SENSOR, "observed_at")
     return (
         join_during(gaps, faulty, SENSOR, "gap_start", "gap_end", "observed_at", closed="neither")
@@ -71,22 +71,22 @@ def daily_completeness(measurements: DataFrame) -> DataFrame:
 
 def temperature_spikes(measurements: DataFrame, jump: float = 5.05, within: timedelta = HOUR) -> DataFrame:
     """Readings that lie more than ``jump`` above both neighbours, or below both, each ``within`` that time."""
-    in_slice = f"PARTITION BY {', '.join(STATION)}, slice ORDER BY observed_at"
+    in_slice = over(*STATION, "slice", order="observed_at")
     compared = sliced_with_margins(measurements.where(usable("temperature")), "observed_at", within).selectExpr(
         "*",
-        f"value - lag(value) OVER ({in_slice}) AS above_previous",
-        f"value - lead(value) OVER ({in_slice}) AS above_next",
-        f"observed_at - lag(observed_at) OVER ({in_slice}) AS since_previous",
-        f"lead(observed_at) OVER ({in_slice}) - observed_at AS until_next",
+        f"value - lag(value) {in_slice} AS above_previous",
+        f"value - lead(value) {in_slice} AS above_next",
+        f"observed_at - lag(observed_at) {in_slice} AS since_previous",
+        f"lead(observed_at) {in_slice} - observed_at AS until_next",
     )
-    flanked = (F.col("since_previous") <= span(within)) & (F.col("until_next") <= span(within))
+    flanked = f"since_previous <= {interval(within)} AND until_next <= {interval(within)}"
     stands_out = f"least(above_previous, above_next) > {jump}D OR greatest(above_previous, above_next) < -{jump}D"
-    return compared.where(flanked & F.expr(f"own AND ({stands_out})")).select(*measurements.columns)
+    return compared.where(f"own AND {flanked} AND ({stands_out})").select(*measurements.columns)
 
 
 def stuck_sensor_runs(measurements: DataFrame, min_readings: int = 8, min_duration: timedelta = 3 * HOUR) -> DataFrame:
     """Long runs of one value. Rain gauges are left out, since they rightly repeat zero for days."""
     readings = measurements.where(usable("temperature", "humidity", "wind-speed", "wind-direction"))
-    long_enough = f"last_at - first_at >= INTERVAL {min_duration.total_seconds()} SECONDS"
+    long_enough = f"last_at - first_at >= {interval(min_duration)}"
     runs = find_runs(readings, SENSOR, label="value", min_readings=min_readings, keep=long_enough)
     return runs.selectExpr(*SENSOR, "first_at AS run_start", "last_at AS run_end", "readings", "label AS value")

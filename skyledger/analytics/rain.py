@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, floor_time
+from skyledger.functions.sql import interval, over
 from skyledger.functions.weather import usable
 from skyledger.operators.components import number_nodes, with_components
 from skyledger.operators.series import STATION, TOTAL, find_runs, fold_so_far
@@ -48,8 +49,8 @@ def rain_sessions(wet: DataFrame, max_pause: timedelta = timedelta(minutes=45))
             F.expr("max(value) AS peak_mm"),
         )
     )
-    in_order = "OVER (PARTITION BY network_id ORDER BY slot)"
-    paused = f"first_wet_at - lag(last_wet_at) {in_order} > INTERVAL {max_pause.total_seconds()} SECONDS"
+    in_order = over("network_id", order="slot")
+    paused = f"first_wet_at - lag(last_wet_at) {in_order} > {interval(max_pause)}"
     sessions = (
         gauge_slots.groupBy(*slot)
         .agg(*measures)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import day_of
+from skyledger.functions.sql import over
 from skyledger.functions.weather import usable
 from skyledger.operators.series import STATION
 
@@ -35,7 +36,7 @@ def wind_rose(measurements: DataFrame, calm_below: float = 1) -> DataFrame:
             *STATION,
             "sector",
             "pairs",
-            f"pairs / sum(pairs) OVER (PARTITION BY {', '.join(STATION)}) AS share",
+            f"pairs / sum(pairs) {over(*STATION)} AS share",
             "mean_speed",
             "max_speed",
         )

@@ -11,6 +11,8 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.functions.sql import interval
+
 LOCAL_OFFSET = timedelta(hours=8)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -31,7 +33,7 @@ def day_literal(value: date) -> Column:
 
 def span(length: timedelta) -> Column:
     """A literal interval."""
-    return F.expr(f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS")
+    return F.expr(interval(length))
 
 
 def day_of(time: str) -> Column:

@@ -5,6 +5,7 @@ Spark as one expression. None of them raises: what does not fit becomes null.
 """
 
 from skyledger.functions.clock import LOCAL_OFFSET
+from skyledger.functions.sql import interval, quoted
 
 _NUMBER_PATTERN = r"^ *-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)? *\z"
 _HOUR_MINUTE = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
@@ -15,11 +16,6 @@ _TIME_PATTERN = rf"^({_CLOCK_TIME})(?:Z|[+-]{_HOUR_MINUTE})?\z"
 ROOT = "$[0]"
 
 
-def quoted(values) -> str:
-    """Names that the library itself declares, as a list of SQL string literals."""
-    return ", ".join(f"'{value}'" for value in values)
-
-
 def parse(text: str) -> str:
     """A generator of one row: a variant that holds the JSON value at ``ROOT``, or null unless the text is one value.
 
@@ -90,7 +86,7 @@ def as_number(spelling: str) -> str:
 
 def as_time(spelling: str) -> str:
     """The local time, in the years 1 to 9999, of an ISO 8601 string. A string without an offset is local already."""
-    local_offset = f"INTERVAL {int(LOCAL_OFFSET.total_seconds())} SECONDS"
+    local_offset = interval(LOCAL_OFFSET)
     shift = f"""CASE
         WHEN endswith({spelling}, 'Z') THEN {local_offset}
         WHEN substr({spelling}, -6, 1) IN ('+', '-')

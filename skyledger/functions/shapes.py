@@ -9,6 +9,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
 from skyledger.functions import json_values as js
+from skyledger.functions.sql import quoted
 
 Rename = Callable[[str], str]
 
@@ -116,11 +117,11 @@ class EachOf(Shape):
         self.sql_type = f"map<string,{value.sql_type}>"
 
     def fits(self, value):
-        members = f"transform(array({js.quoted(self.keys)}), name -> try_element_at({value}, name))"
+        members = f"transform(array({quoted(self.keys)}), name -> try_element_at({value}, name))"
         return f"forall({members}, member -> {self.value.fits('member')})"
 
     def rewritten(self, value, rename):
-        declared = f"map_filter({value}, (name, member) -> name IN ({js.quoted(self.keys)}))"
+        declared = f"map_filter({value}, (name, member) -> name IN ({quoted(self.keys)}))"
         return f"transform_values({declared}, (name, member) -> {self.value.rewritten('member', rename)})"
 
     def unknown_keys(self, variant, path, label):
@@ -153,7 +154,7 @@ class TextsOrLists(Shape):
 
 
 def _undeclared(variant: str, path: str, label: str, declared) -> str:
-    names = f"array_except({js.keys(variant, path)}, array({js.quoted(declared)}))"
+    names = f"array_except({js.keys(variant, path)}, array({quoted(declared)}))"
     return f"transform({names}, name -> concat_ws('.', {label}, name))"
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics.climate import by_hour
 from skyledger.functions import geo
+from skyledger.functions.sql import over
 from skyledger.operators.series import SENSOR, STATION
 from skyledger.operators.spatial import located
 from skyledger.runtime import checkpoint
@@ -15,7 +16,8 @@ COMPANIONS = {"temperature": "humidity", "humidity": "temperature", "wind-speed"
 _LEAST_SPREAD = 0.05
 # The standard deviation of a normal distribution in units of its median absolute deviation.
 _MAD_TO_SIGMA = 1.4826
-_OWN = f"PARTITION BY {', '.join(SENSOR)}"
+# All hours of one sensor, whose number the calendar bounds.
+_OWN = over(*SENSOR)
 
 
 def _departures(measurements: DataFrame) -> DataFrame:
@@ -24,7 +26,7 @@ def _departures(measurements: DataFrame) -> DataFrame:
         by_hour(measurements, *COMPANIONS)
         .groupBy(*SENSOR, "hour_start")
         .agg(F.expr("avg(value) AS level"), F.expr("var_pop(value) AS variance_in_hour"))
-        .selectExpr("*", f"avg(level) OVER ({_OWN}, hour(hour_start)) AS usual")
+        .selectExpr("*", f"avg(level) {over(*SENSOR, 'hour(hour_start)')} AS usual")
         .selectExpr("* EXCEPT (level)", "level - usual AS departure")
     )
 
@@ -51,44 +53,57 @@ def _with_neighbours(departures: DataFrame, stations: DataFrame, reach_km: float
         .groupBy(*moment, "station_id")
         .agg(F.expr("sum(total) AS total"), F.expr("sum(sensors) AS sensors"))
     )
-    network = f"OVER (PARTITION BY {', '.join(moment)})"
+    network = over(*moment)
     nearby = f"""coalesce(try_divide(total - departure, sensors - 1),
         try_divide(sum(departure) {network} - departure, count(*) {network} - 1), 0D)"""
-    return departures.join(around, [*moment, "station_id"], "left").selectExpr(
-        *departures.columns, f"{nearby} AS nearby"
+    joined = departures.join(around, [*moment, "station_id"], "left")
+    return joined.selectExpr(*departures.columns, f"{nearby} AS nearby")
+
+
+def _with_companion(departures: DataFrame) -> DataFrame:
+    """Add ``companion``: how far the station's companion sensor departs from its own neighbours in that hour."""
+    branches = " ".join(
+        f"WHEN '{name}' THEN max(IF(parameter = '{other}', departure - nearby, NULL)) {over(*STATION, 'hour_start')}"
+        for name, other in COMPANIONS.items()
+    )
+    return departures.selectExpr("*", f"coalesce(CASE parameter {branches} END, 0D) AS companion")
+
+
+def _with_residual(departures: DataFrame) -> DataFrame:
+    """Add what is left of each departure after the sensor's own ridge regression on ``nearby`` and ``companion``."""
+    sums = [
+        f"sum(nearby * nearby) {_OWN} + 1 AS nn",
+        f"sum(companion * companion) {_OWN} + 1 AS cc",
+        f"sum(nearby * companion) {_OWN} AS nc",
+        f"sum(nearby * departure) {_OWN} AS nd",
+        f"sum(companion * departure) {_OWN} AS cd",
+    ]
+    # The two normal equations, solved by Cramer's rule.
+    fitted = "((cc * nd - nc * cd) * nearby + (nn * cd - nc * nd) * companion) / (nn * cc - nc * nc)"
+    return (
+        departures.selectExpr("*", *sums)
+        .selectExpr(*departures.columns, f"departure - {fitted} AS unexplained")
+        .selectExpr(*departures.columns, f"unexplained - median(unexplained) {_OWN} AS residual")
     )
 
 
 def expected_levels(measurements: DataFrame, stations: DataFrame, reach_km: float = 10) -> DataFrame:
     """Per sensor and hour: the ``expected`` level, the normal ``spread`` of readings about it, and a ``drift_score``.
 
-    Each sensor's departures are regressed on those of its neighbours and of its companion. The spread comes from
-    medians, so that faults do not widen it. The drift is the mean residual of the last 24 hours, in normal residuals.
+    The spread comes from medians, so that faults do not widen it. The drift is the mean residual of the last 24 hours,
+    measured in normal residuals.
     """
-    companion = " ".join(
-        f"WHEN '{name}' THEN max(IF(parameter = '{other}', departure - nearby, NULL)) OVER same_hour"
-        for name, other in COMPANIONS.items()
-    ).replace("same_hour", f"(PARTITION BY {', '.join(STATION)}, hour_start)")
-    moments = {"nn": "nearby * nearby", "nc": "nearby * companion", "cc": "companion * companion"}
-    moments |= {"nd": "nearby * departure", "cd": "companion * departure"}
-    last_day = f"{_OWN} ORDER BY hour_start RANGE BETWEEN INTERVAL 23 HOURS PRECEDING AND CURRENT ROW"
+    departures = _with_neighbours(checkpoint(_departures(measurements)), stations, reach_km)
+    last_day = over(*SENSOR, order="hour_start", frame="RANGE BETWEEN INTERVAL 23 HOURS PRECEDING AND CURRENT ROW")
     return (
-        _with_neighbours(checkpoint(_departures(measurements)), stations, reach_km)
-        .repartition(*STATION)
-        .selectExpr("*", f"coalesce(CASE parameter {companion} END, 0D) AS companion")
-        .selectExpr("*", *(f"sum({product}) OVER ({_OWN}) AS {name}" for name, product in moments.items()))
-        .withColumns({"nn": F.expr("nn + 1"), "cc": F.expr("cc + 1")})
-        .selectExpr(
-            "*", "((cc * nd - nc * cd) * nearby + (nn * cd - nc * nd) * companion) / (nn * cc - nc * nc) AS fitted"
-        )
-        .selectExpr("*", f"departure - fitted - median(departure - fitted) OVER ({_OWN}) AS residual")
-        .selectExpr("*", f"greatest({_MAD_TO_SIGMA}D * median(abs(residual)) OVER ({_OWN}), {_LEAST_SPREAD}D) AS sigma")
+        _with_residual(_with_companion(departures.repartition(*STATION)))
+        .selectExpr("*", f"greatest({_MAD_TO_SIGMA}D * median(abs(residual)) {_OWN}, {_LEAST_SPREAD}D) AS sigma")
         .selectExpr(
             *SENSOR,
             "hour_start",
             "usual + departure - residual AS expected",
-            f"sqrt(sigma * sigma + median(variance_in_hour) OVER ({_OWN})) AS spread",
-            f"avg(residual) OVER ({last_day}) / sigma AS drift_score",
+            f"sqrt(sigma * sigma + median(variance_in_hour) {_OWN}) AS spread",
+            f"avg(residual) {last_day} / sigma AS drift_score",
         )
     )
 
@@ -101,17 +116,11 @@ def score_readings(
     That is ``drift`` if the sensor has been off to one side for a day, ``outlier`` if this reading alone is far from
     what was expected, and ``normal`` otherwise.
     """
-    readings = by_hour(measurements, *COMPANIONS).join(expected_levels(measurements, stations), [*SENSOR, "hour_start"])
-    return readings.selectExpr(
-        "measurement_id",
-        *SENSOR,
-        "observed_at",
-        "value",
-        "expected",
-        "(value - expected) / spread AS score",
-        "drift_score",
-    ).selectExpr(
-        "*",
-        f"""CASE WHEN abs(drift_score) >= {drift_from} THEN 'drift' WHEN abs(score) >= {outlier_from} THEN 'outlier'
-            ELSE 'normal' END AS finding""",
+    finding = f"""CASE WHEN abs(drift_score) >= {drift_from} THEN 'drift'
+        WHEN abs(score) >= {outlier_from} THEN 'outlier' ELSE 'normal' END AS finding"""
+    return (
+        by_hour(measurements, *COMPANIONS)
+        .join(expected_levels(measurements, stations), [*SENSOR, "hour_start"])
+        .selectExpr("*", "(value - expected) / spread AS score")
+        .selectExpr("measurement_id", *SENSOR, "observed_at", "value", "expected", "score", "drift_score", finding)
     )

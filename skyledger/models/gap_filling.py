@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics.climate import hourly_temperatures
 from skyledger.functions.clock import day_of, moment
+from skyledger.functions.sql import over
 from skyledger.models.linear import record_score
-from skyledger.operators.series import STATION, for_each_day
+from skyledger.operators.series import NETWORK_HOUR, STATION, for_each_day
 from skyledger.runtime import checkpoint, run_together
 from skyledger.sources.table import TableSpec
 from skyledger.sources.warehouse import Warehouse
 
-_NETWORK_HOUR = ["network_id", "hour_start"]
 # An offset for one hour of the day is drawn towards the station's overall offset, as if by this many more days.
 _PRIOR_DAYS = 2
 
@@ -28,7 +28,7 @@ _OFFSET = "coalesce(by_hour[hour(hour_start)], overall, 0D)"
 
 
 def _offsets_from(departures: DataFrame) -> DataFrame:
-    own = f"OVER (PARTITION BY {', '.join(STATION)})"
+    own = over(*STATION)
     return (
         departures.groupBy(*STATION, F.expr("hour(hour_start) AS hour_of_day"))
         .agg(F.expr("sum(departure) AS total"), F.expr("count(*) AS days"))
@@ -46,7 +46,7 @@ def learn_offsets(hourly: DataFrame) -> DataFrame:
     """
 
     def departures(rows: DataFrame, levelled: str) -> DataFrame:
-        same_hour = f"OVER (PARTITION BY {', '.join(_NETWORK_HOUR)})"
+        same_hour = over(*NETWORK_HOUR)
         departure = f"IF(count(*) {same_hour} > 1, temperature - avg(levelled) {same_hour}, NULL) AS departure"
         narrow = rows.selectExpr(*STATION, "hour_start", "temperature", f"{levelled} AS levelled")
         return narrow.selectExpr(*STATION, "hour_start", departure).dropna()
@@ -63,7 +63,7 @@ def estimate_temperatures(hourly: DataFrame, offsets: DataFrame) -> DataFrame:
     stations = checkpoint(hourly.select(*STATION).distinct().join(offsets, STATION, "left"))
     totals = checkpoint(
         hourly.join(stations, STATION)
-        .groupBy(*_NETWORK_HOUR, day_of("hour_start").alias("day"))
+        .groupBy(*NETWORK_HOUR, day_of("hour_start").alias("day"))
         .agg(
             F.expr("count(*) AS present"),
             F.expr("sum(temperature) AS total"),

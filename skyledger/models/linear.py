@@ -37,9 +37,8 @@ def fit_weights(cases: DataFrame, features: Sequence[str], label: str, logistic:
         if low == high:
             level = low or 0.0
             return {_INTERCEPT: math.log((level * count + 1) / ((1 - level) * count + 1)) if logistic else level}
-        model = GeneralizedLinearRegression(
-            family="binomial" if logistic else "gaussian", regParam=_RIDGE
-        ).fit(training)
+        family = "binomial" if logistic else "gaussian"
+        model = GeneralizedLinearRegression(family=family, regParam=_RIDGE).fit(training)
         return {_INTERCEPT: model.intercept, **dict(zip(features, model.coefficients.toArray().tolist()))}
     finally:
         training.unpersist()

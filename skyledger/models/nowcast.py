@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics.climate import by_hour
 from skyledger.functions.clock import moment
+from skyledger.functions.sql import over
 from skyledger.models.linear import fit_weights, record_score, store_weights, stored_score
-from skyledger.operators.series import STATION
+from skyledger.operators.series import NETWORK_HOUR, STATION
 from skyledger.runtime import checkpoint
 from skyledger.sources.table import TableSpec
 from skyledger.sources.warehouse import Warehouse
 
 TEMPERATURE_MODEL, RAIN_MODEL = "temperature_in_three_hours", "rain_in_next_hour"
 _LEAD_HOURS = 3
-_NETWORK_HOUR = "OVER (PARTITION BY network_id, hour_start)"
 
 STATION_CLIMATE = TableSpec(
     "station_climate",
@@ -47,8 +47,7 @@ def hourly_weather(measurements: DataFrame) -> DataFrame:
 
 def _hours(first: int, last: int) -> str:
     """A window over the same station's hours from ``first`` to ``last``, counted from the row's own."""
-    frame = f"RANGE BETWEEN {first} FOLLOWING AND {last} FOLLOWING"
-    return f"OVER (PARTITION BY {', '.join(STATION)} ORDER BY hour_no {frame})"
+    return over(*STATION, order="hour_no", frame=f"RANGE BETWEEN {first} FOLLOWING AND {last} FOLLOWING")
 
 
 def _at(column: str, hours_on: int) -> str:
@@ -101,7 +100,7 @@ def _temperature_cases(hourly: DataFrame, climate: DataFrame) -> DataFrame:
             "temperature - usual[hour_of_day] AS anomaly",
             f"coalesce(usual[{target}] - usual[hour_of_day], array({general_change})[hour_of_day]) AS usual_change",
         )
-        .selectExpr("*", f"avg(anomaly) {_NETWORK_HOUR} AS network_anomaly")
+        .selectExpr("*", f"avg(anomaly) {over(*NETWORK_HOUR)} AS network_anomaly")
         .selectExpr(
             *STATION,
             f"hour_start + INTERVAL {_LEAD_HOURS} HOURS AS target_hour",
@@ -147,7 +146,7 @@ def backtest_temperature(warehouse: Warehouse, measurements: DataFrame, split: d
 def rain_cases(hourly: DataFrame) -> DataFrame:
     """Features of every station-hour with all three sensors, and whether it ``rained`` in the next, if known."""
     return (
-        hourly.selectExpr("*", f"avg(CAST(closing_rainfall > 0 AS INT)) {_NETWORK_HOUR} AS network_raining")
+        hourly.selectExpr("*", f"avg(CAST(closing_rainfall > 0 AS INT)) {over(*NETWORK_HOUR)} AS network_raining")
         .selectExpr(
             *STATION,
             "hour_start + INTERVAL 1 HOUR AS target_hour",

@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analytics.climate import hourly_temperatures
+from skyledger.functions.sql import over
 from skyledger.operators.components import number_nodes, with_components
-from skyledger.operators.series import STATION
+from skyledger.operators.series import NETWORK_HOUR, STATION
 from skyledger.runtime import checkpoint, spread
 
 # The most cells of a stations-by-hours or stations-by-stations matrix that one task is given: 32 MB.
 DIRECT_CELL_LIMIT = 4_000_000
 _MAX_STEPS = 2_000
 _RESULT = "network_id bigint, station_id string, hours_observed bigint, raw_mean double, adjusted_mean double"
-_SAME_HOUR = "OVER (PARTITION BY network_id, hour_start)"
+_SAME_HOUR = over(*NETWORK_HOUR)
 
 
 def adjusted_station_means(measurements: DataFrame, direct_cell_limit: int = DIRECT_CELL_LIMIT) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analytics.climate import hourly_temperatures
-from skyledger.operators.series import STATION
+from skyledger.functions.sql import over
+from skyledger.operators.series import NETWORK_HOUR, STATION
 from skyledger.operators.spatial import join_within, located
 
 
@@ -31,7 +32,7 @@ def density_heat_effect(
     """
     fits = (
         hourly_temperatures(measurements)
-        .selectExpr("*", "temperature - avg(temperature) OVER (PARTITION BY network_id, hour_start) AS excess")
+        .selectExpr("*", f"temperature - avg(temperature) {over(*NETWORK_HOUR)} AS excess")
         .groupBy(*STATION, F.expr("hour(hour_start) AS hour_of_day"))
         .agg(F.expr("avg(excess) AS y"))
         .join(built_share(stations, buildings, radius_km).selectExpr(*STATION, "10 * built_share AS x"), STATION)

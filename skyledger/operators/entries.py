@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import json_values as js
+from skyledger.functions.sql import quoted
 from skyledger.runtime import spread_scan
 
 DOCUMENT = ["network_id", "data_date", "feed", "file_name"]
@@ -70,7 +71,7 @@ class Walk:
     def over(cls, documents: DataFrame, feeds: Sequence[str]) -> "Walk":
         """Start at the top of the documents of these feeds."""
         columns = (*DOCUMENT, "loaded_at")
-        chosen = spread_scan(documents.where(f"feed IN ({js.quoted(feeds)})"), *DOCUMENT)
+        chosen = spread_scan(documents.where(f"feed IN ({quoted(feeds)})"), *DOCUMENT)
         parsed = chosen.selectExpr(*columns, f"{js.parse('payload')} AS node")
         problem = f"IF({js.is_object('node', js.ROOT)}, NULL, 'the payload is no JSON object') AS problem"
         node = f"IF({js.is_object('node', js.ROOT)}, node, NULL) AS node"

@@ -2,15 +2,15 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import tables
 from skyledger.feeds import PSI_PARAMETERS, REGIONS, STATION_FEEDS
+from skyledger.functions.sql import over
 from skyledger.operators.entries import DOCUMENT, POSITION, Field, Walk, number, position_label, text, time
-from skyledger.operators.merge import resolve_repeats
+from skyledger.operators.merge import resolve_repeats, union_all
 from skyledger.runtime import checkpoint
 from skyledger.sources.table import TableSpec
 
@@ -166,13 +166,12 @@ def entry_verdicts(entries: Mapping[Target, DataFrame]) -> DataFrame:
         rows.selectExpr(*DOCUMENT, "loaded_at", f"'{target.name}' AS target", *POSITION, "problem")
         for target, rows in entries.items()
     )
-    return reduce(DataFrame.union, verdicts)
+    return union_all(verdicts)
 
 
 def with_repeats_faulty(entries: DataFrame, spec: TableSpec) -> DataFrame:
     """Find fault also with every entry that states a fact which its document has stated before."""
-    same_fact = ", ".join(dict.fromkeys([*DOCUMENT, *spec.key]))
-    repeats = f"row_number() OVER (PARTITION BY {same_fact} ORDER BY {', '.join(POSITION)}) > 1"
+    repeats = f"row_number() {over(*dict.fromkeys([*DOCUMENT, *spec.key]), order=', '.join(POSITION))} > 1"
     return entries.withColumn("problem", F.expr(f"coalesce(problem, IF({repeats}, 'the key is repeated', NULL))"))
 
 

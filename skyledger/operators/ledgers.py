@@ -1,7 +1,6 @@
 """Reading the three ledgers: what is done, what is pending, and where they disagree."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,8 +8,10 @@ from pyspark.sql import functions as F
 from skyledger.feeds import DEFAULT_FEEDS, FEED_DAY
 from skyledger.functions import json_values as js
 from skyledger.functions.clock import ALL_TIME, DAY, DateRange, day_literal, days_from
+from skyledger.functions.sql import quoted
 from skyledger.operators.facts import NETWORK_DAY
 from skyledger.operators.files import file_date, standard_files
+from skyledger.operators.merge import union_all
 from skyledger.runtime import spread_scan
 
 
@@ -44,7 +45,7 @@ def check_states(states: DataFrame) -> DataFrame:
 
 
 def each_feed(networks: DataFrame, feeds: Sequence[str]) -> DataFrame:
-    return networks.selectExpr("network_id", f"explode(CAST(array({js.quoted(feeds)}) AS ARRAY<STRING>)) AS feed")
+    return networks.selectExpr("network_id", f"explode(CAST(array({quoted(feeds)}) AS ARRAY<STRING>)) AS feed")
 
 
 def plan_downloads(networks: DataFrame, ledger: DataFrame, days: DateRange, feeds: Sequence[str]) -> DataFrame:
@@ -136,7 +137,7 @@ def plan_transform(
 
 def pending_dates(raw: DataFrame, ledger: DataFrame, days: DateRange = ALL_TIME) -> DataFrame:
     """The days that a transform would take on, why, and which of the default feeds they lack."""
-    lacking = f"array_except(array({js.quoted(sorted(DEFAULT_FEEDS))}), feeds)"
+    lacking = f"array_except(array({quoted(sorted(DEFAULT_FEEDS))}), feeds)"
     return (
         plan_transform(raw, ledger, days)
         .where("reason IS NOT NULL")
@@ -157,9 +158,7 @@ def reconcile(downloads: DataFrame, files: DataFrame, load_ledger: DataFrame, ra
         "ledgered": load_ledger.withColumnRenamed("parameter", "feed"),
         "stored": raw.withColumnRenamed("parameter", "feed"),
     }
-    sightings = reduce(
-        DataFrame.union, (rows.selectExpr(*FEED_DAY, f"'{stage}' AS stage") for stage, rows in stages.items())
-    )
+    sightings = union_all(rows.selectExpr(*FEED_DAY, f"'{stage}' AS stage") for stage, rows in stages.items())
     finding = """CASE
         WHEN ledgered AND NOT stored THEN 'ledger_without_data'
         WHEN stored AND NOT ledgered THEN 'data_without_ledger'
@@ -168,7 +167,7 @@ def reconcile(downloads: DataFrame, files: DataFrame, load_ledger: DataFrame, ra
         WHEN NOT landed THEN 'file_gone'
         WHEN NOT downloaded THEN 'download_unrecorded' END"""
     return (
-        sightings.where(f"data_date IS NOT NULL AND feed IN ({js.quoted(DEFAULT_FEEDS)})")
+        sightings.where(f"data_date IS NOT NULL AND feed IN ({quoted(DEFAULT_FEEDS)})")
         .groupBy(*FEED_DAY)
         .agg(*(F.expr(f"bool_or(stage = '{stage}') AS {stage}") for stage in stages))
         .selectExpr("*", f"{finding} AS finding")

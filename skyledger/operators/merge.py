@@ -5,7 +5,8 @@ replace and ``earliest_source`` behind those that the first writer keeps. With t
 whatever order, and however often, batches are merged. Without them the incoming row counts as the later one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,11 @@ from pyspark.sql import functions as F
 LATEST, EARLIEST = "latest_source", "earliest_source"
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, by column name. A column that a frame lacks is null in its rows."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
 def resolve_repeats(
     rows: DataFrame,
     key: Sequence[str],

@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, floor_time, span
+from skyledger.functions.sql import interval, over
 
 STATION = ["network_id", "station_id"]
 SENSOR = [*STATION, "parameter"]
+NETWORK_HOUR = ["network_id", "hour_start"]
 
 SLICE_SETTING = "spark.skyledger.sliceMinutes"
 _DEFAULT_SLICE_MINUTES = 360
@@ -28,10 +30,6 @@ def slice_width(rows: DataFrame) -> timedelta:
     return timedelta(minutes=int(rows.sparkSession.conf.get(SLICE_SETTING, str(_DEFAULT_SLICE_MINUTES))))
 
 
-def _over(partition: Sequence[str], order: str) -> str:
-    return f"PARTITION BY {', '.join(partition)} ORDER BY {order}"
-
-
 def _in_each_slot(rows: DataFrame, first: Column, last: Column, width: timedelta, name: str) -> DataFrame:
     """Repeat each row for every slot of time that its span touches, with the slot's start in the column ``name``."""
     return (
@@ -115,19 +113,19 @@ def _fold(
 ) -> DataFrame:
     """Fold within each slice, and combine that with what is carried over from the totals of the slices before it."""
     sliced = rows.withColumn("slice", floor_time(time, slice_width(rows)))
-    across = f"{_over(series, f'slice {order}')} {_BEFORE}"
+    across = over(*series, order=f"slice {order}", frame=_BEFORE)
     carried = (
         sliced.groupBy(*series, "slice")
         .agg(*(F.expr(f"{fold.over_slice(value, time)} AS {name}") for name, (fold, value) in folds.items()))
         .selectExpr(
             *series,
             "slice",
-            *(f"{fold.over_window(name)} OVER ({across}) AS carried_{name}" for name, (fold, _) in folds.items()),
+            *(f"{fold.over_window(name)} {across} AS carried_{name}" for name, (fold, _) in folds.items()),
         )
     )
-    within = f"{_over([*series, 'slice'], f'{time} {order}')} {frame}"
+    within = over(*series, "slice", order=f"{time} {order}", frame=frame)
     results = (
-        f"{fold.combine(f'carried_{name}', f'{fold.over_window(value)} OVER ({within})')} AS {name}"
+        f"{fold.combine(f'carried_{name}', f'{fold.over_window(value)} {within}')} AS {name}"
         for name, (fold, value) in folds.items()
     )
     return sliced.join(carried.hint("merge"), [*series, "slice"]).selectExpr(*rows.columns, *results)
@@ -166,23 +164,23 @@ def find_runs(
     wanted = f"readings >= {min_readings} AND ({keep})"
 
     def starts_run(window: str, first: str, last: str) -> str:
-        same = f"label <=> lag(label) OVER ({window})"
+        same = f"label <=> lag(label) {window}"
         if max_gap is not None:
-            same += f" AND {first} - lag({last}) OVER ({window}) <= INTERVAL {max_gap.total_seconds()} SECONDS"
+            same += f" AND {first} - lag({last}) {window} <= {interval(max_gap)}"
         return f"NOT coalesce({same}, false)"
 
-    in_slice = _over([*series, "slice"], "observed_at")
+    in_slice = over(*series, "slice", order="observed_at")
     pieces = (
         readings.selectExpr(*series, "observed_at", "value", f"{label} AS label")
         .withColumn("slice", floor_time("observed_at", slice_width(readings)))
         .selectExpr(
             "*",
             f"{starts_run(in_slice, 'observed_at', 'observed_at')} AS starts",
-            f"lead(observed_at) OVER ({in_slice}) IS NULL AS ends_slice",
-            f"label != lag(label) OVER ({in_slice}) AND label != lead(label) OVER ({in_slice}) AS alone",
+            f"lead(observed_at) {in_slice} IS NULL AS ends_slice",
+            f"label != lag(label) {in_slice} AND label != lead(label) {in_slice} AS alone",
         )
         .where("alone IS NOT TRUE" if min_readings > 1 else "true")
-        .selectExpr("*", f"count_if(starts) OVER ({in_slice}) AS piece_no")
+        .selectExpr("*", f"count_if(starts) {in_slice} AS piece_no")
         .groupBy(*series, "slice", "piece_no", "label")
         .agg(
             F.expr("bool_or(ends_slice) AS ends_slice"),
@@ -191,12 +189,12 @@ def find_runs(
     )
     # Only a slice's first and last piece can be part of a longer run. These meet in one lane per series, at most two
     # per slice; the pieces between them stay in a lane of their own slice.
-    in_lane = _over([*series, "lane"], "first_at")
+    in_lane = over(*series, "lane", order="first_at")
     return (
         pieces.selectExpr("*", "IF(piece_no = 1 OR ends_slice, NULL, slice) AS lane")
         .where(f"lane IS NULL OR ({wanted})")
         .selectExpr("*", f"piece_no > 1 OR {starts_run(in_lane, 'first_at', 'last_at')} AS starts")
-        .selectExpr("*", f"count_if(starts) OVER ({in_lane}) AS run_no")
+        .selectExpr("*", f"count_if(starts) {in_lane} AS run_no")
         .groupBy(*series, "lane", "run_no", "label")
         .agg(*_run_measures("first_at", "last_at", "readings", "total", "peak", "peak_at"))
         .where(wanted)

@@ -11,7 +11,7 @@ from skyledger.feeds import DEFAULT_FEEDS, raw_spelling
 from skyledger.functions.clock import ALL_TIME, DateRange, local_now, moment
 from skyledger.operators.files import RAW_KEY, describe_files, file_date, file_path
 from skyledger.operators.validation import validate_documents
-from skyledger.runtime import Stage, checkpoint, run_together, scratch, spread
+from skyledger.runtime import Stage, checkpoint, run_together, scratch, spread_scan
 from skyledger.sources import landing
 from skyledger.sources.landing import FILE_KEY
 from skyledger.sources.warehouse import Warehouse
@@ -102,7 +102,7 @@ def _gather_files(
     chosen = F.col("file_name").endswith(".json") & (file_date().isNull() | days.holds(file_date()))
     if folders:
         chosen &= F.col("folder").isin(folders)
-    archived = archive.where(chosen).withColumn("landed", F.lit(False))
+    archived = spread_scan(archive.where(chosen), *FILE_KEY).withColumn("landed", F.lit(False))
     if not warehouse.landing_root.exists():
         return archived
     listing = stage(landing.list_files(warehouse.spark, warehouse.landing_root).where(chosen))
@@ -111,12 +111,21 @@ def _gather_files(
 
 
 def _inspect(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Hash and validate every file, and rewrite those that the ledger does not know."""
+    """Hash and validate the files, and rewrite those that the ledger does not know.
+
+    A file that this job has loaded before is not parsed again. Imported ledger rows, which have no time of
+    modification, do not vouch for a file in that way.
+    """
     version = [*RAW_KEY, "file_hash"]
-    loaded = ledger.withColumnRenamed("parameter", "folder").selectExpr(*version, "true AS in_ledger")
-    compared = spread(describe_files(files), *version).join(loaded, version, "left")
-    return validate_documents(
-        compared, "folder", "content", DEFAULT_FEEDS, raw_spelling, rewrite_if="in_ledger IS NULL"
+    loaded = ledger.withColumnRenamed("parameter", "folder").selectExpr(*version, "modified_at IS NOT NULL AS vouched")
+    compared = (
+        describe_files(files)
+        .join(loaded, version, "left")
+        .withColumns({"content": F.expr("IF(vouched, NULL, content)"), "in_ledger": F.expr("vouched IS NOT NULL")})
+    )
+    validated = validate_documents(compared, "folder", "content", DEFAULT_FEEDS, raw_spelling, "NOT in_ledger")
+    return validated.withColumns(
+        {"verdict": F.expr("IF(vouched, 'valid', verdict)"), "message": F.expr("IF(vouched, NULL, message)")}
     )
 
 

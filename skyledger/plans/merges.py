@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from skyledger import tables
 from skyledger.operators import facts
 from skyledger.operators.dimensions import LATEST_PLACES
 from skyledger.operators.facts import ALL_TARGETS, NETWORK_DAY, Target
+from skyledger.operators.merge import union_all
 from skyledger.runtime import Stage, run_together, scratch
 from skyledger.sources.table import TableSpec
 from skyledger.sources.warehouse import Warehouse
@@ -52,7 +53,7 @@ class FactBatch:
             for target, rows in self.entries.items()
             if target.table in specs
         )
-        entries = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+        entries = union_all(labelled)
         return entries.join(self.rejects, self.fault_scope, "left_anti")
 
     def write(self, warehouse: Warehouse) -> None:

@@ -1,24 +1,22 @@
 """Counting what runs did and what tables hold."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import tables
-from skyledger.functions import json_values as js
-from skyledger.functions.clock import ALL_TIME, DAY, DateRange, local_now, moment
+from skyledger.functions.clock import ALL_TIME, DateRange, local_now, moment
+from skyledger.functions.sql import quoted
+from skyledger.operators.merge import union_all
 from skyledger.runtime import checkpoint
 from skyledger.sources.table import TableSpec
 from skyledger.sources.warehouse import Warehouse
 
-_stack = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
-
 
 def _counts(column: str, **metrics: Sequence[str]) -> list[Column]:
-    return [F.expr(f"count_if({column} IN ({js.quoted(values)})) AS {name}") for name, values in metrics.items()]
+    return [F.expr(f"count_if({column} IN ({quoted(values)})) AS {name}") for name, values in metrics.items()]
 
 
 def download_totals(outcomes: DataFrame, by: Sequence[str] = ("network_id",)) -> DataFrame:
@@ -44,48 +42,48 @@ def day_totals(statuses: DataFrame) -> DataFrame:
     )
 
 
+def _events(named: Mapping[str, tuple[DataFrame, str | None]]) -> DataFrame:
+    """``network_id``, ``table_name`` and time ``at`` of every row, from each table's rows and time column, if any."""
+    return union_all(
+        rows.selectExpr("network_id", f"'{name}' AS table_name", f"CAST({time or 'NULL'} AS TIMESTAMP_NTZ) AS at")
+        for name, (rows, time) in named.items()
+    )
+
+
+def _stored_events(warehouse: Warehouse, specs: Sequence[TableSpec], days: DateRange = ALL_TIME) -> DataFrame:
+    return _events({spec.name: (warehouse[spec].read(days), spec.dated_by) for spec in specs})
+
+
 def fact_totals(warehouse: Warehouse, days: DateRange = ALL_TIME) -> DataFrame:
     """Each network's stored rows per fact table, for the events of some days."""
-    rows = _stack(
-        warehouse[spec].read(days).selectExpr("network_id", f"'{spec.name}' AS name") for spec in tables.FACTS
-    )
-    return rows.groupBy("network_id").agg(
-        *_counts("name", **{f"{spec.name}_count": [spec.name] for spec in tables.FACTS})
-    )
+    counts = _counts("table_name", **{f"{spec.name}_count": [spec.name] for spec in tables.FACTS})
+    return _stored_events(warehouse, tables.FACTS, days).groupBy("network_id").agg(*counts)
 
 
 def record_metrics(warehouse: Warehouse, job: str, *totals: DataFrame) -> DataFrame:
     """Put per-network totals side by side, append them to the metrics table with the time, and return them."""
-    stacked = _stack(totals)
+    stacked = union_all(totals)
     names = [name for name in stacked.columns if name != "network_id"]
-    metrics = checkpoint(stacked.groupBy("network_id").agg(*(F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in names)))
-    warehouse[tables.RUN_METRICS].append(
-        metrics.unpivot("network_id", names, "metric", "value").withColumns(
-            {"run_at": moment(local_now()), "job": F.lit(job)}
-        )
-    )
+    metrics = checkpoint(stacked.groupBy("network_id").agg(*(F.sum(name).alias(name) for name in names)).fillna(0))
+    run = {"run_at": moment(local_now()), "job": F.lit(job)}
+    warehouse[tables.RUN_METRICS].append(metrics.unpivot("network_id", names, "metric", "value").withColumns(run))
     return metrics
 
 
-def _per_network_and_table(rows: DataFrame, names: Sequence[str], networks: DataFrame, **measures: str) -> DataFrame:
-    """Aggregate rows by network and ``table_name``, with a row for every combination. Counts are never null."""
-    measured = rows.groupBy("network_id", "table_name").agg(*(F.expr(f"{sql} AS {n}") for n, sql in measures.items()))
-    grid = networks.selectExpr("network_id", f"explode(array({js.quoted(names)})) AS table_name")
+def _for_every_table(measured: DataFrame, networks: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Give each network a row for each table, with counts of zero where nothing was measured."""
+    grid = networks.selectExpr("network_id", f"explode(array({quoted(names)})) AS table_name")
     return grid.join(measured, ["network_id", "table_name"], "left").fillna(0)
 
 
 def table_extents(warehouse: Warehouse, specs: Sequence[TableSpec], networks: DataFrame) -> DataFrame:
     """Each network's ``row_count`` in each table, with the first and last event time where the table has one."""
-    rows = _stack(
-        warehouse[spec]
-        .read()
-        .selectExpr(
-            "network_id", f"'{spec.name}' AS table_name", f"CAST({spec.dated_by or 'NULL'} AS TIMESTAMP_NTZ) AS at"
-        )
-        for spec in specs
+    extents = (
+        _stored_events(warehouse, specs)
+        .groupBy("network_id", "table_name")
+        .agg(F.expr("count(*) AS row_count"), F.expr("min(at) AS first_at"), F.expr("max(at) AS last_at"))
     )
-    names = [spec.name for spec in specs]
-    return _per_network_and_table(rows, names, networks, row_count="count(*)", first_at="min(at)", last_at="max(at)")
+    return _for_every_table(extents, networks, [spec.name for spec in specs])
 
 
 def count_by_event_time(
@@ -96,33 +94,23 @@ def count_by_event_time(
     ``facts`` maps a table's name to its rows and its time column. Without ``whole_end_day``, the end is the midnight
     at which that day begins.
     """
-    at = F.col("at")
-    from_start = at >= moment(start)
-    to_end = at < moment(end + DAY) if whole_end_day else at <= moment(end)
-    counts = {
-        "rows_between": F.count_if(from_start & to_end),
-        "rows_from_start": F.count_if(from_start),
-        "rows_to_end": F.count_if(to_end),
-        "rows_total": F.count("*"),
-    }
-    counted = _stack(
-        rows.selectExpr("network_id", f"{time} AS at")
-        .groupBy("network_id")
-        .agg(F.struct(F.lit(name), F.struct(*(count.alias(n) for n, count in counts.items()))).alias("entry"))
-        for name, (rows, time) in facts.items()
-    )
-    return (
-        counted.groupBy("network_id")
-        .agg(F.expr("map_from_entries(collect_list(entry)) AS by_table"))
-        .selectExpr("*", f"explode(array({js.quoted(facts)})) AS table_name")
-        .selectExpr(
-            "network_id",
-            "table_name",
-            *(f"coalesce(try_element_at(by_table, table_name).{n}, 0) AS {n}" for n in counts),
+    from_start = DateRange(start=start).covers("at")
+    to_end = DateRange(end=end).covers("at") if whole_end_day else F.col("at") <= moment(end)
+    counts = checkpoint(
+        _events(facts)
+        .groupBy("network_id", "table_name")
+        .agg(
+            F.count_if(from_start & to_end).alias("rows_between"),
+            F.count_if(from_start).alias("rows_from_start"),
+            F.count_if(to_end).alias("rows_to_end"),
+            F.count("*").alias("rows_total"),
         )
     )
+    return _for_every_table(counts, counts.select("network_id").distinct(), facts)
 
 
 def count_rows(named: Mapping[str, DataFrame], column: str) -> DataFrame:
     """One row per ``table_name`` with its number of rows in ``column``."""
-    return _stack(rows.selectExpr(f"'{name}' AS table_name", f"count(*) AS {column}") for name, rows in named.items())
+    return union_all(
+        rows.selectExpr(f"'{name}' AS table_name", f"count(*) AS {column}") for name, rows in named.items()
+    )

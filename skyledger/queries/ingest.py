@@ -28,7 +28,7 @@ def unwrap_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed-day's pages joined into one document, as far as the chain of tokens holds."""
-    return pages.assemble_pages(read_table(spark, data_dir, "api_pages")).drop("cause")
+    return pages.assemble_pages(pages.last_attempts(read_table(spark, data_dir, "api_pages"))).drop("cause")
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark describes the whole plan anew after every stage, and the short form is far cheaper to build.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

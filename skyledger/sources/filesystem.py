@@ -26,9 +26,12 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The names directly inside this folder; none if it is absent."""
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names directly inside this folder that match a glob pattern; none if the folder is absent."""
+        if not self.exists():
+            return []
+        matching = getattr(self._spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path, matching)]
 
     def read_text(self) -> str:
         """The file's content; empty if it is absent."""
@@ -47,6 +50,10 @@ class SharedPath:
         finally:
             stream.close()
 
+    def move_to(self, target: "SharedPath") -> None:
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"Cannot move {self} to {target}.")
+
     def unused_child(self, label: str) -> "SharedPath":
         return self / f"{label}-{uuid.uuid4().hex}"
 

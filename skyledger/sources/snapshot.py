@@ -1,10 +1,9 @@
 """Snapshots: read-only folders that hold the state of an installation as ``<table>.parquet`` tables."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.entries import raw_as_documents
+from skyledger.operators.merge import union_all
 
 SCHEMAS = {
     "api_pages": """response_id bigint, network_id bigint, feed string, data_date date, page_no int, http_status int,
@@ -49,5 +48,4 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_networks(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     """The ``network_id`` values that occur in any of the named tables."""
-    columns = [table.select("network_id") for table in read_tables(spark, data_dir, *names)]
-    return reduce(DataFrame.union, columns).distinct()
+    return union_all(table.select("network_id") for table in read_tables(spark, data_dir, *names)).distinct()

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -31,7 +31,8 @@ class TableSpec:
 
     ``columns`` is Spark DDL, and its NOT NULL marks are enforced on every write. ``dated_by`` names the time or date
     that places a row; it must follow from the ``key``, so that equal keys meet in one day. ``kept`` columns survive an
-    update. ``serial`` is a surrogate id that new rows receive.
+    update. ``serial`` is a surrogate id that new rows receive. A large day gets separate files for each value of
+    ``clustered_by``, so that readers of one value skip the others.
     """
 
     name: str
@@ -40,6 +41,7 @@ class TableSpec:
     dated_by: str | None = None
     kept: tuple[str, ...] = ()
     serial: str | None = None
+    clustered_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -63,7 +65,7 @@ class Table:
 
     def days(self) -> list[date]:
         """The days that have a partition."""
-        return sorted(date.fromisoformat(name[4:]) for name in self.folder.names() if name.startswith("day="))
+        return sorted(date.fromisoformat(name.removeprefix("day=")) for name in self.folder.names("day=*"))
 
     def days_of(self, rows: DataFrame) -> set[date]:
         """The days on which these rows would be stored. The calendar bounds their number, not the data."""
@@ -94,6 +96,7 @@ class Table:
 
     def insert_new(self, rows: DataFrame) -> set[date]:
         """Add one row for each key that is not stored yet, and return the days of all the given rows."""
+        self._recover_days()
         days = self.days_of(rows)
         if days:
             key = list(self.spec.key)
@@ -103,6 +106,7 @@ class Table:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or update rows with unique keys, by the rules of ``merge_rows``."""
+        self._recover_days()
         if not self.days():
             self.overwrite(rows)
         elif days := self.days_of(rows) if self.spec.dated_by else {_TIMELESS}:
@@ -149,6 +153,23 @@ class Table:
             if self.folder.names():
                 raise FileExistsError(f"{self.folder} is not empty and is no table of this warehouse.")
             self._note.write_text("{}")
+        if self._recover_days():
+            raise RuntimeError(
+                f"{self.folder} was read while it lacked days of a stopped run. They are back; run again."
+            )
+
+    def _recover_days(self) -> bool:
+        """Put in place the days that a stopped run had written in full but left absent, and tell if there were any.
+
+        Spark swaps a day by removing its folder and then moving the new one in, and a run can die in between.
+        """
+        recovered = False
+        for staging in (self.folder / name for name in self.folder.names(".spark-staging-*")):
+            for name in staging.names("day=*") if (staging / "_SUCCESS").exists() else ():
+                if not (self.folder / name).exists():
+                    (staging / name).move_to(self.folder / name)
+                    recovered = True
+        return recovered
 
     @property
     def _day(self) -> str:
@@ -164,6 +185,14 @@ class Table:
         self._note.write_text(json.dumps({"highest_id": highest, "days_written_since": written}))
         return highest + 1
 
+    def _part(self, days: set[date] | None) -> Column:
+        """What divides a day among writing tasks. With fewer days than cores there are more parts, to use them all."""
+        if self.spec.clustered_by:
+            return F.col(self.spec.clustered_by)
+        cores = self.spark.sparkContext.defaultParallelism
+        parts = min(math.ceil(cores / len(days)), _MOST_PARTS) if days else _USUAL_PARTS
+        return F.expr(f"pmod(xxhash64({', '.join(self.spec.key)}), {parts})")
+
     def _write(self, rows: DataFrame, mode: str, days: set[date] | None = None) -> None:
         """Write few files per day; a day that is written whole is sorted by key.
 
@@ -171,23 +200,20 @@ class Table:
         """
         self.begin_write()
         supplied = set(rows.columns)
+        first_free_id = self._reserve_ids(days) if self.spec.serial else None
 
         def stored(field: StructField) -> str:
             value = f"CAST({field.name} AS {field.dataType.simpleString()})" if field.name in supplied else _null(field)
             if field.name == self.spec.serial:
                 # Drawn in the writing task itself, whose output counts whole or not at all, so retries cannot clash.
-                value = f"coalesce({value}, {self._reserve_ids(days)}L + monotonically_increasing_id())"
+                value = f"coalesce({value}, {first_free_id}L + monotonically_increasing_id())"
             elif not field.nullable:
                 value = f"coalesce({value}, raise_error('{self.spec.name}.{field.name} must not be null'))"
             return f"{value} AS {field.name}"
 
-        # With fewer days than cores, each day is written in parts, so that no core waits for the rest.
-        cores = self.spark.sparkContext.defaultParallelism
-        parts = min(math.ceil(cores / len(days)), _MOST_PARTS) if days else _USUAL_PARTS
-        part = F.expr(f"pmod(xxhash64({', '.join(self.spec.key)}), {parts})")
         arranged = (
             rows.selectExpr(*(name for name in self.schema.names if name in supplied), self._day)
-            .withColumn("part", part)
+            .withColumn("part", self._part(days))
             .hint("rebalance", "day", "part")
             .sortWithinPartitions("day", *(self.spec.key if mode == "overwrite" else ()))
             .selectExpr(*map(stored, self.schema), "day")

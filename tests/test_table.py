@@ -55,6 +55,18 @@ def test_a_write_that_breaks_a_required_column_leaves_the_table_as_it_was(spark,
     assert_same_rows(table.content(), [reading(1)])
 
 
+def test_a_day_left_out_by_a_run_that_died_while_swapping_it_is_recovered(spark, warehouse):
+    table = warehouse[NOTES]
+    table.upsert(notes(spark, (FIRST, 1, "a", 0)))
+    # The state after Spark has removed the day's old folder and before it has moved the new one in.
+    staging = local_path(table.folder) / ".spark-staging-died"
+    staging.mkdir()
+    (staging / "_SUCCESS").touch()
+    (local_path(table.folder) / f"day={FIRST}").rename(staging / f"day={FIRST}")
+    table.upsert(notes(spark, (FIRST, 2, "b", 0)))
+    assert_same_rows(table.content(), [(FIRST, 1, "a"), (FIRST, 2, "b")])
+
+
 def test_insert_new_adds_each_key_once(spark, warehouse):
     table = warehouse[NOTES]
     table.insert_new(notes(spark, *[(FIRST, 1, "a", 0)] * 3))
