@@ -57,13 +57,13 @@ def daily_station_summary(measurements: DataFrame, stations: DataFrame) -> DataF
     )
 
 
-def latest_conditions(measurements: DataFrame) -> DataFrame:
-    """Each sensor's newest usable reading, the value before it, and its age against the network's newest reading.
+def newest_readings(measurements: DataFrame) -> DataFrame:
+    """Each sensor's newest usable reading, with the ``previous_value``.
 
     Spark applies the limit of two rows per sensor in every scanning task, so no sensor's history is shuffled.
     """
     newest_first = over(*SENSOR, order="observed_at DESC")
-    latest = checkpoint(
+    return (
         measurements.where(in_range())
         .selectExpr(*SENSOR, "observed_at", "value", "units", f"row_number() {newest_first} AS recency")
         .where("recency <= 2")
@@ -71,6 +71,11 @@ def latest_conditions(measurements: DataFrame) -> DataFrame:
         .where("recency = 1")
         .drop("recency")
     )
+
+
+def latest_conditions(measurements: DataFrame) -> DataFrame:
+    """The newest readings, each with its age against the newest reading of its whole network."""
+    latest = checkpoint(newest_readings(measurements))
     network_time = latest.groupBy("network_id").agg(F.expr("max(observed_at) AS network_time"))
     aged = latest.join(network_time, "network_id")
     return aged.withColumn("age_seconds", seconds_between("observed_at", "network_time")).drop("network_time")

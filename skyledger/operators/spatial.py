@@ -1,4 +1,8 @@
-"""Joins by distance within a network. Places meet through grid cells, never as all pairs of a network."""
+"""Joins by distance within a network. Places meet through grid cells, never as all pairs of a network.
+
+The joins are pinned to sort-merge, because Spark's size estimates ignore the repetition of rows over cells and could
+talk it into broadcasting far more than its limit.
+"""
 
 from collections.abc import Sequence
 
@@ -20,8 +24,9 @@ def join_within(left: DataFrame, right: DataFrame, left_site: str, right_site: s
     """Pairs of rows of one network whose points are at most ``max_km`` apart, with that distance as ``km``."""
     radius = f"{float(max_km)}D"
     near = left.withColumn("cell", F.explode(geo.grid_cells_near(left_site, radius)))
+    gridded = right.withColumn("cell", geo.grid_cell(right_site, radius))
     return (
-        near.join(right.withColumn("cell", geo.grid_cell(right_site, radius)), ["network_id", "cell"])
+        near.join(gridded.hint("merge"), ["network_id", "cell"])
         .withColumn("km", geo.distance_km(left_site, right_site))
         .where(f"km <= {radius}")
         .drop("cell")
@@ -55,7 +60,7 @@ def nearest(seekers: DataFrame, places: DataFrame, name: str, tie_km: float = 0.
 
     def meet(searches: DataFrame, candidates: DataFrame) -> DataFrame:
         near = searches.withColumn("cell", F.explode(geo.grid_cells_near("site", "radius")))
-        return near.join(candidates, cell).withColumn("km", geo.distance_km("site", "place"))
+        return near.join(candidates.hint("merge"), cell).withColumn("km", geo.distance_km("site", "place"))
 
     offers = gridded.groupBy(*cell).agg(F.min("place").alias("place"))
     everywhere = seekers.select(*seeker).distinct().selectExpr("*", f"explode({radii}) AS radius")

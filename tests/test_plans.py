@@ -6,9 +6,10 @@ from datetime import date, datetime
 import pytest
 
 from skyledger import tables
+from skyledger.analytics.climate import newest_readings
 from skyledger.operators.facts import ALL_TARGETS
 from skyledger.queries.catalog import all_queries
-from skyledger.sources.snapshot import read_documents
+from skyledger.sources.snapshot import read_documents, read_table
 from tests.support.tables import frame
 
 SLOW_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|EvalPython|InPandas|InArrow"
@@ -52,6 +53,11 @@ def test_readings_are_filtered_in_the_scan_and_shuffled_by_slice_of_time(spark,
     assert not re.search(SLOW_OPERATORS, plan)
 
 
+def test_the_newest_readings_are_picked_before_the_shuffle(spark, small, plan_of):
+    plan = plan_of(newest_readings(read_table(spark, small, "measurements")))
+    assert plan.index("row_number(), 2, Partial") < plan.index("hashpartitioning")
+
+
 def test_reading_some_days_of_a_table_touches_only_their_files(spark, warehouse):
     table = warehouse[tables.WEATHER_MEASUREMENTS]
     table.append(frame(spark, "measurements", [(d, 1, datetime(2024, 3, d), "S1", "pm25", 1.0, "u") for d in (1, 2)]))
