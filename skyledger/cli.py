@@ -1,4 +1,4 @@
-"""The command line: ``python -m skyledger COMMAND``, or the same module under ``spark-submit``."""
+"""The command line: ``python -m skyledger COMMAND``, or ``skyledger COMMAND`` once the package is installed."""
 
 import argparse
 import logging

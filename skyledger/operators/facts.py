@@ -19,11 +19,9 @@ NETWORK_DAY = ["network_id", "data_date"]
 _SOURCE = ["data_date", "loaded_at", "file_name"]
 
 
-def _station_readings(documents: DataFrame) -> DataFrame:
+def _readings_below(top: Walk) -> DataFrame:
     return (
-        Walk.over(documents, STATION_FEEDS)
-        .read(units=text("reading_unit"))
-        .each("readings")
+        top.each("readings")
         .read(observed_at=time("timestamp"))
         .each("data")
         .read(station_id=text("stationId"), value=number("value"))
@@ -31,6 +29,10 @@ def _station_readings(documents: DataFrame) -> DataFrame:
     )
 
 
+def _station_readings(documents: DataFrame) -> DataFrame:
+    return _readings_below(Walk.over(documents, STATION_FEEDS).read(units=text("reading_unit")))
+
+
 def _fine_particles(documents: DataFrame) -> DataFrame:
     return (
         Walk.over(documents, ["pm25"])
@@ -114,8 +116,8 @@ def _general_forecasts(documents: DataFrame) -> DataFrame:
             issued_at=time("timestamp"),
             period_start=time("general.valid_period.start"),
             period_end=time("general.valid_period.end"),
-            **_outlook("general."),
         )
+        .read(**_outlook("general."))
         .entries()
     )
 
@@ -216,7 +218,7 @@ def accepted_facts(documents: DataFrame, target: Target) -> DataFrame:
 def repeated_readings(documents: DataFrame) -> DataFrame:
     """Station readings that raw documents state more than once, with the spread of the values and the winning one."""
     key = tables.WEATHER_MEASUREMENTS.key
-    readings = _station_readings(documents).where("problem IS NULL")
+    readings = _readings_below(Walk.over(documents, STATION_FEEDS)).where("problem IS NULL")
     per_day = readings.groupBy(*key, "data_date").agg(
         F.expr("count(*) AS times"),
         F.expr("min(value) AS low"),

@@ -45,7 +45,7 @@ def load(
     with scratch(warehouse.spark) as stage:
         files = _gather_files(warehouse, archive, days, list(feeds or ()), stage)
         inspected = stage(_inspect(files, ledger.read(days)))
-        outcomes = checkpoint(_judge(inspected.drop("payload"), raw.read(days), undated_fails=days == ALL_TIME))
+        outcomes = checkpoint(_outcomes(inspected.drop("payload"), raw.read(days), undated_fails=days == ALL_TIME))
         totals = dict(outcomes.groupBy("outcome").count().collect())
 
         def store_winners() -> None:
@@ -129,7 +129,7 @@ def _inspect(files: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def _judge(files: DataFrame, raw: DataFrame, undated_fails: bool) -> DataFrame:
+def _outcomes(files: DataFrame, raw: DataFrame, undated_fails: bool) -> DataFrame:
     newest = (
         files.where("verdict = 'valid'")
         .groupBy(*RAW_KEY)

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT *, value BETWEEN CASE parameter WHEN 'temperature' THEN -10 ELSE 0 END
         AND CASE parameter WHEN 'temperature' THEN 50 WHEN 'rainfall' THEN 200 WHEN 'humidity' THEN 100
             WHEN 'wind-speed' THEN 150 WHEN 'wind-direction' THEN 360 ELSE 1000 END AS in_range
@@ -12,6 +12,6 @@ SELECT network_id, station_id, observed_at::DATE AS observed_on, name,
     avg(value) FILTER (parameter = 'humidity') AS humidity_mean,
     sum(value) FILTER (parameter = 'rainfall') AS rainfall_total,
     max(value) FILTER (parameter = 'wind-speed') AS wind_speed_max
-FROM judged LEFT JOIN stations USING (network_id, station_id)
+FROM checked LEFT JOIN stations USING (network_id, station_id)
 WHERE in_range AND parameter IN ('temperature', 'humidity', 'rainfall', 'wind-speed')
 GROUP BY ALL

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT *, value BETWEEN CASE parameter WHEN 'temperature' THEN -10 ELSE 0 END
         AND CASE parameter WHEN 'temperature' THEN 50 WHEN 'rainfall' THEN 200 WHEN 'humidity' THEN 100
             WHEN 'wind-speed' THEN 150 WHEN 'wind-direction' THEN 360 ELSE 1000 END AS in_range
@@ -6,7 +6,7 @@ WITH judged AS (
 ), marked AS (
     SELECT *, value IS DISTINCT FROM
         lag(value) OVER (PARTITION BY network_id, station_id, parameter ORDER BY observed_at) AS starts
-    FROM judged
+    FROM checked
     WHERE in_range AND parameter IN ('temperature', 'humidity', 'wind-speed', 'wind-direction')
 ), numbered AS (
     SELECT *, sum(starts::INT) OVER (PARTITION BY network_id, station_id, parameter ORDER BY observed_at) AS run

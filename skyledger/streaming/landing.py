@@ -34,13 +34,13 @@ def load_and_transform(warehouse: Warehouse, files: DataFrame) -> None:
     candidates = described.where("data_type IS NOT NULL AND endswith(file_name, '.json')")
     with scratch(warehouse.spark) as stage:
         inspected = stage(validate_documents(candidates, "folder", "content", DEFAULT_FEEDS, raw_spelling))
-        judged = inspected.withColumn("error", file_error())
-        accepted = judged.where("error IS NULL")
+        checked = inspected.withColumn("error", file_error())
+        accepted = checked.where("error IS NULL")
         documents = accepted.withColumnsRenamed({"folder": "feed", "modified_at": "loaded_at"})
         run_together(
             warehouse.spark,
             lambda: _write_facts(
-                warehouse, FactBatch.of(documents, stage, DOCUMENT), judged.where("error IS NOT NULL")
+                warehouse, FactBatch.of(documents, stage, DOCUMENT), checked.where("error IS NOT NULL")
             ),
             lambda: merge_dimensions(warehouse, documents),
             lambda: _store_newest(warehouse, accepted, stage),

@@ -21,6 +21,7 @@ RAW_DOCUMENTS = TableSpec(
     validated_data string NOT NULL, ingestion_timestamp timestamp_ntz""",
     key=("parameter", "network_id", "data_date"),
     dated_by="data_date",
+    kept=("data_type",),
     clustered_by="parameter",
 )
 

@@ -23,9 +23,12 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone that is far from the networks' and skips an hour on 2024-03-10. No result may notice."""
+    """A session in a zone that is far from the networks' and skips an hour on 2024-03-10. No result may notice.
+
+    As on a cluster, a failed task gets another attempt.
+    """
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

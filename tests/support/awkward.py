@@ -117,7 +117,9 @@ def _raw_documents(random: Random) -> list[tuple]:
             rows.append(
                 (network, day, plain_json.data_type(feed), feed, _text(random, document, damage / 10), loaded_at)
             )
-    return [*rows, (1, date(2024, 3, 7), "reading", "visibility", "[]", None)]
+    twice = {"readings": [{"timestamp": "2024-03-07T00:00:00", "data": [{"stationId": "S1", "value": 1}] * 2}]}
+    without_units = [(4, date(2024, 3, 7), "legacy", feed, json.dumps(twice), None) for feed in DEFAULT_FEEDS]
+    return [*rows, *without_units, (1, date(2024, 3, 7), "reading", "visibility", "[]", None)]
 
 
 def _download_states(random: Random) -> list[tuple]:

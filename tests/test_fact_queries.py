@@ -56,17 +56,18 @@ def test_station_change_history(spark, snapshot, state):
 
 
 def test_constraint_rejects(spark, snapshot, state):
-    judged = {
+    checked = {
         (*key, target): pj.flatten(target, key[2], doc) for key, doc in state.raw.items() for target in pj.TARGETS
     }
-    expected = [(*key, len(entries), entries.count(None)) for key, entries in judged.items() if None in entries]
+    expected = [(*key, len(entries), entries.count(None)) for key, entries in checked.items() if None in entries]
     assert_same_rows(facts.constraint_rejects(spark, snapshot), expected)
 
 
 def test_repeated_key_conflicts(spark, snapshot, state):
     stated, expected = defaultdict(list), []
     for (network, day, feed), document in sorted(state.raw.items()):
-        for (row,) in filter(None, pj.flatten("station_measurements", feed, document)):
+        whatever_the_units = document and {**document, "reading_unit": "any"}
+        for (row,) in filter(None, pj.flatten("station_measurements", feed, whatever_the_units)):
             stated[network, *row[:3]].append((day, row[3]))
     for key, statements in stated.items():
         days, values = zip(*statements)
