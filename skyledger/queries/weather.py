@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import tables
-from skyledger.analytics import air_quality, climate, geography, heat, rain, wind
+from skyledger.analytics import air_quality, climate, correlation, geography, heat, rain, wind
 from skyledger.operators.dimensions import latest_regions
 from skyledger.operators.facts import PSI_MEASUREMENTS, accepted_facts
 from skyledger.runtime import checkpoint
@@ -97,7 +97,7 @@ def area_temperature_interpolation(spark: SparkSession, data_dir: str) -> DataFr
 
 def station_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the temperatures of two stations move together, against their distance."""
-    return geography.station_pair_correlation(*read_tables(spark, data_dir, "measurements", "stations"))
+    return correlation.station_pair_correlation(*read_tables(spark, data_dir, "measurements", "stations"))
 
 
 def microclimate_zones(spark: SparkSession, data_dir: str) -> DataFrame:

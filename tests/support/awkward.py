@@ -210,6 +210,8 @@ def _measurements(random: Random) -> list[tuple]:
     rows += [
         (9, datetime(2024, 3, 10, hour, 30), "S0", name, 34.0, "a") for hour in range(5) for name in DEFAULT_FEEDS[:6]
     ]
+    rows += [(9, datetime(2024, 3, 11), "S0", name, 34.0, "a") for name in ("temperature", "humidity")]
+    rows += [(1, datetime(2024, 2, 15) + hour * HOUR, "steady é", "temperature", 27.3, "a") for hour in range(80)]
     random.shuffle(rows)
     return [(number, *row) for number, row in enumerate(rows, start=-3)]
 

@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from skyledger.analytics.correlation import station_pair_correlation
 from skyledger.models.anomalies import score_readings
 from skyledger.models.kmeans import fit_kmeans
 from skyledger.models.station_effects import adjusted_station_means
@@ -17,6 +18,7 @@ from skyledger.operators.series import SLICE_SETTING
 from skyledger.operators.spatial import join_within, located, nearest
 from skyledger.queries.catalog import all_queries
 from skyledger.queries.statements import all_statements
+from skyledger.sources.snapshot import read_tables
 from tests.support.plain_geometry import connected_groups, distance_km, nearest_of
 from tests.support.plain_statistics import adjusted_means
 from tests.support.tables import assert_same_rows, frame, rows_of, run_sql
@@ -32,17 +34,28 @@ def hourly_measurements(spark, temperatures: dict[tuple, float]):
     return frame(spark, "measurements", rows)
 
 
-@pytest.fixture
-def narrow_slices(spark):
-    spark.conf.set(SLICE_SETTING, "7")
-    yield
-    spark.conf.unset(SLICE_SETTING)
+@pytest.mark.parametrize(
+    "name, minutes",
+    [
+        ("stuck_sensor_runs", 7),
+        ("haze_episodes", 7),
+        ("humid_heat", 7),
+        ("peak_rolling_rainfall", 7),
+        ("humid_heat", 1440),
+    ],
+)
+def test_the_width_of_the_slices_does_not_change_results(spark, snapshot, name, minutes):
+    spark.conf.set(SLICE_SETTING, minutes)
+    try:
+        assert_same_rows(all_queries()[name](spark, snapshot), run_sql(snapshot, all_statements()[name]))
+    finally:
+        spark.conf.unset(SLICE_SETTING)
 
 
-@pytest.mark.usefixtures("narrow_slices")
-@pytest.mark.parametrize("name", ["stuck_sensor_runs", "haze_episodes", "humid_heat", "peak_rolling_rainfall"])
-def test_the_width_of_the_slices_does_not_change_results(spark, snapshot, name):
-    assert_same_rows(all_queries()[name](spark, snapshot), run_sql(snapshot, all_statements()[name]))
+def test_correlations_from_many_small_tiles(spark, snapshot):
+    tables = read_tables(spark, snapshot, "measurements", "stations")
+    tiled = station_pair_correlation(*tables, block_stations=2, period=72 * HOUR)
+    assert_same_rows(tiled, run_sql(snapshot, all_statements()["station_pair_correlation"]))
 
 
 def test_components_that_span_many_tasks(spark):
