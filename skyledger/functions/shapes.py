@@ -54,8 +54,10 @@ class Number(Shape):
 class AnyObject(Shape):
     """An object whose content is neither checked nor changed."""
 
+    sql_type = "map<string,variant>"
+
     def fits(self, value):
-        return js.is_object(value)
+        return f"({value} IS NOT NULL)"
 
 
 class ListOf(Shape):

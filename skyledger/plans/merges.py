@@ -53,8 +53,7 @@ class FactBatch:
             for target, rows in self.entries.items()
             if target.table in specs
         )
-        entries = union_all(labelled)
-        return entries.join(self.rejects, self.fault_scope, "left_anti")
+        return union_all(labelled).join(self.rejects, self.fault_scope, "left_anti")
 
     def write(self, warehouse: Warehouse) -> None:
         """Upsert the fact tables and the rejects table."""
@@ -72,9 +71,7 @@ class FactBatch:
         """How many distinct measurements and forecasts the accepted documents of each network's day state."""
         key = dict.fromkeys(name for target in self.entries for name in target.table.key)
         stated = self.accepted(*tables.FACTS).select("data_date", "target", *key).distinct()
-        forecast = F.col("target").isin(
-            [target.name for target in ALL_TARGETS if target.table in tables.FORECAST_FACTS]
-        )
+        forecast = F.col("target").isin([t.name for t in self.entries if t.table in tables.FORECAST_FACTS])
         return stated.groupBy(*NETWORK_DAY).agg(
             F.count_if(~forecast).alias("measurement_rows"), F.count_if(forecast).alias("forecast_rows")
         )

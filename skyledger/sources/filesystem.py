@@ -1,7 +1,7 @@
 """Folder listings and small marker files on whatever file system the session is configured for."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -28,10 +28,14 @@ class SharedPath:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The names directly inside this folder that match a glob pattern; none if the folder is absent."""
-        if not self.exists():
-            return []
+        return [entry.getPath().getName() for entry in self._entries(pattern)]
+
+    def any_child(self, pattern: str) -> "SharedPath | None":
+        return next((self / entry.getPath().getName() for entry in self._entries(pattern)), None)
+
+    def _entries(self, pattern: str) -> Iterable:
         matching = getattr(self._spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path, matching)]
+        return self._files.listStatus(self._path, matching) if self.exists() else ()
 
     def read_text(self) -> str:
         """The file's content; empty if it is absent."""

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructField, StructType
 
 from skyledger.functions.clock import ALL_TIME
 from skyledger.operators.merge import EARLIEST, LATEST, merge_rows
-from skyledger.runtime import checkpoint, run_together
+from skyledger.runtime import run_together
 from skyledger.sources.filesystem import SharedPath
 
 # Tables without a time column keep all their rows under this day, to be replaced as safely as any other day.
@@ -118,13 +118,13 @@ class Table:
         self._write(rows, "overwrite")
 
     def replace_days(self, rows: DataFrame, days: Container[date] = ALL_TIME) -> None:
-        """Make ``rows`` the whole content of ``days``, emptying those for which there is no row."""
-        emptied = {day for day in self.days() if day in days}
-        if emptied:
-            rows = checkpoint(rows)
-            emptied -= self.days_of(rows)
+        """Make ``rows`` the whole content of ``days``, emptying those for which there is no row.
+
+        Those days are told by an old file that outlives the write, which spares computing the rows twice.
+        """
+        old_files = {day: (self.folder / f"day={day}").any_child("*.parquet") for day in self.days() if day in days}
         self.overwrite(rows)
-        self.clear_days(emptied)
+        self.clear_days([day for day, file in old_files.items() if file and file.exists()])
 
     def clear_days(self, days: Iterable[date]) -> None:
         """Replace the partitions of these days by empty ones."""

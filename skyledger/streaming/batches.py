@@ -36,7 +36,8 @@ def replay(warehouse: Warehouse, log: DataFrame, arrival: str, job: StreamJob, d
     """Deliver all rows of a stored log to a job in order of ``arrival``, restarting the job for each delivery."""
     inbox = (warehouse.root / "_inbox").uri
     shares = [number / deliveries for number in range(1, deliveries + 1)]
-    cuts = sorted(set((log.select(F.percentile_approx(arrival, shares, 100)).first()[0] or [])[:-1]))
+    ends = log.select(F.percentile_approx(arrival, shares, accuracy=100)).first()[0] or []
+    cuts = sorted(set(ends[:-1]))
     for after, until in pairwise([None, *cuts, None]):
         delivery = log if after is None else log.where(F.col(arrival) > moment(after))
         delivery = delivery if until is None else delivery.where(F.col(arrival) <= moment(until))

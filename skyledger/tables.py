@@ -9,6 +9,7 @@ _SKY = "forecast_text string NOT NULL, forecast_code string"
 _OUTLOOK = f"""temperature_low double, temperature_high double, humidity_low double, humidity_high double,
     wind_direction string, wind_speed_low double, wind_speed_high double, {_SKY}"""
 
+# Landing files that were taken over as a table. A file in the landing area replaces its namesake here.
 LANDING_ARCHIVE = TableSpec(
     "landing_archive",
     """network_id bigint NOT NULL, folder string NOT NULL, file_name string NOT NULL, content string NOT NULL,
@@ -120,6 +121,7 @@ MEASUREMENT_FACTS = (WEATHER_MEASUREMENTS, NATIONAL_MEASUREMENTS)
 FORECAST_FACTS = (TWO_HOUR_FORECASTS, REGIONAL_24H_FORECASTS, GENERAL_24H_FORECASTS, FOUR_DAY_FORECASTS)
 FACTS = MEASUREMENT_FACTS + FORECAST_FACTS
 
+# The report tables are histories: a row stays after its cause is put right, and its time tells which run it is from.
 DOWNLOAD_FAILURES = TableSpec(
     "download_failures",
     """reported_at timestamp_ntz NOT NULL, network_id bigint NOT NULL, feed string NOT NULL, data_date date NOT NULL,
