@@ -12,7 +12,7 @@ from skyledger.functions.sql import quoted
 from skyledger.operators.facts import NETWORK_DAY
 from skyledger.operators.files import file_date, standard_files
 from skyledger.operators.merge import union_all
-from skyledger.runtime import spread_scan
+from skyledger.runtime import spread, spread_scan
 
 
 def _parsed_states(states: DataFrame) -> DataFrame:
@@ -49,8 +49,11 @@ def each_feed(networks: DataFrame, feeds: Sequence[str]) -> DataFrame:
 
 
 def plan_downloads(networks: DataFrame, ledger: DataFrame, days: DateRange, feeds: Sequence[str]) -> DataFrame:
-    """Every feed-day of the range for every network, and whether the ledger has it ``listed``."""
-    wanted = each_feed(networks, feeds).withColumn("data_date", F.explode(days.days()))
+    """Every feed-day of the range for every network, and whether the ledger has it ``listed``.
+
+    A network can become thousands of rows, so the few bytes of their ids are dealt out over all cores first.
+    """
+    wanted = each_feed(spread(networks, "network_id"), feeds).withColumn("data_date", F.explode(days.days()))
     listed = ledger.selectExpr(*FEED_DAY, "true AS listed")
     return wanted.join(listed, FEED_DAY, "left").fillna({"listed": False})
 
