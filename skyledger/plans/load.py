@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterable
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from skyledger import tables
 from skyledger.feeds import DEFAULT_FEEDS, raw_spelling
 from skyledger.functions.clock import ALL_TIME, DateRange, local_now, moment
+from skyledger.operators.facts import NETWORK_DAY
 from skyledger.operators.files import RAW_KEY, describe_files, file_date, file_path
 from skyledger.operators.validation import validate_documents
 from skyledger.runtime import Stage, checkpoint, run_together, scratch, spread_scan
@@ -67,16 +69,32 @@ def store_files(warehouse: Warehouse, files: DataFrame) -> None:
 
     In that order, a stop in between only makes the next load repeat the work.
     """
-    now = moment(local_now())
+    loaded_at = local_now()
+    now = moment(loaded_at)
     identity = ["network_id", "data_date", "data_type", F.col("folder").alias("parameter")]
-    warehouse[tables.RAW_DOCUMENTS].upsert(
-        files.select(*identity, F.col("payload").alias("validated_data"), now.alias("ingestion_timestamp"))
+    documents = files.select(*identity, F.col("payload").alias("validated_data"), now.alias("ingestion_timestamp"))
+    run_together(
+        warehouse.spark,
+        lambda: warehouse[tables.RAW_DOCUMENTS].upsert(documents),
+        lambda: _date_completed_days(warehouse, files, loaded_at),
     )
     warehouse[tables.LOAD_LEDGER].upsert(
         files.select(*identity, file_path().alias("file_path"), "file_hash", "modified_at", now.alias("load_timestamp"))
     )
 
 
+def _date_completed_days(warehouse: Warehouse, files: DataFrame, loaded_at: datetime) -> None:
+    """Make sure that the files' days count as transformed before this load, which is what reopens them.
+
+    Only ledger rows whose time of completion is unknown or in the future need changing.
+    """
+    ledger, just_before = warehouse[tables.TRANSFORM_LEDGER], moment(loaded_at - timedelta(microseconds=1))
+    if ledger.days():
+        completed = ledger.read(ledger.days_of(files)).where("status = 'completed'")
+        misdated = completed.where(F.col("completed_at").isNull() | (F.col("completed_at") > just_before))
+        ledger.upsert(misdated.join(files, NETWORK_DAY, "left_semi").withColumn("completed_at", just_before))
+
+
 def file_error() -> Column:
     """Why a validated file cannot be loaded; null if it can."""
     return F.expr("IF(data_date IS NULL, 'the file name gives no date', message)")

@@ -27,14 +27,12 @@ def transform(
     count_rows: bool = False,
     raw: DataFrame | None = None,
     networks: DataFrame | None = None,
-    reopened: DataFrame | None = None,
 ) -> DataFrame:
     """Bring the dimensions up to date, and the facts of every pending day of the range, all days in one pass.
 
-    A day is pending unless the ledger has it as completed since its documents were loaded; ``reopened`` names further
-    days to redo. A day with a faulty entry, or with ``strict`` a repeated key, fails: it writes no facts and the entry
-    goes to the rejects table. Days are marked started before any fact is written and completed after the last, so a
-    run that stops is taken up again by the next.
+    A day is pending unless the ledger has it as completed since its documents were loaded. A day with a faulty entry,
+    or with ``strict`` a repeated key, fails: it writes no facts and the entry goes to the rejects table. Days are
+    marked started before any fact is written and completed after the last, so the next run takes up one that stopped.
 
     ``raw`` replaces the warehouse's raw table as the input, and ``networks`` adds networks without documents. Returns
     each network's days with ``status`` and ``feeds``, and with ``count_rows`` how many facts each day stated.
@@ -52,7 +50,7 @@ def transform(
 
     def update_facts() -> DataFrame:
         with scratch(spark) as stage:
-            plan = stage(plan_transform(read_raw(days), ledger.read(days), days, networks, reopened))
+            plan = stage(plan_transform(read_raw(days), ledger.read(days), days, networks))
             pending = plan.where("reason IS NOT NULL")
             documents = raw_as_documents(read_raw(ledger.days_of(pending))).join(pending, NETWORK_DAY, "left_semi")
             batch, _ = run_together(

@@ -8,6 +8,7 @@ import pytest
 
 from skyledger import tables
 from skyledger.functions.clock import DateRange
+from skyledger.operators.ledgers import pending_dates
 from skyledger.plans.drill import stop_before_writing
 from skyledger.plans.elt import recent_days
 from skyledger.plans.extract import extract
@@ -117,6 +118,17 @@ def test_the_load_ledger_never_lists_a_document_that_is_not_stored(warehouse):
     assert stop_before_writing(warehouse, [tables.RAW_DOCUMENTS], clear_raw) and counts() == [1, 0]
 
 
+def test_a_load_reopens_its_days_even_if_their_completion_is_undated_or_in_the_future(spark, warehouse):
+    ledger, ends = warehouse[tables.TRANSFORM_LEDGER], [None, datetime(2999, 1, 1), None]
+    imported = [(1, day, "[]", datetime(2024, 12, 5), end, "completed") for day, end in zip(DAYS, ends)]
+    ledger.append(frame(spark, "transform_ledger", imported))
+    for day in (1, 2):
+        land_file(warehouse, "temperature", f"2024120{day}_temperature.json", temperatures(day, 26.5))
+    load(warehouse)
+    pending = pending_dates(warehouse[tables.RAW_DOCUMENTS].read(), ledger.read(), DateRange(FIRST, THIRD))
+    assert_same_rows(pending.select("data_date", "reason"), [(FIRST, "reloaded"), (SECOND, "reloaded")])
+
+
 def test_transform_redoes_only_stopped_failed_and_reloaded_days(warehouse):
     def statuses() -> list[str]:
         return [row.status for row in transform(warehouse).orderBy("data_date").collect()]
