@@ -29,7 +29,7 @@ def with_components(nodes: DataFrame, edges: DataFrame, edges_held_at_once: int
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ends in _chunks(batches, edges_held_at_once):
-            yield pa.record_batch(list(_least_connected(ends)), names=["node", "root"])
+            yield pa.record_batch(list(least_connected(ends)), names=["node", "root"])
 
     passes = []
     edges = edges.toDF("a", "b").where("a != b").selectExpr("least(a, b) AS low", "greatest(a, b) AS high")
@@ -71,7 +71,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndarray
         yield np.hstack(held)
 
 
-def _least_connected(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def least_connected(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nodes of some edges, and for each the least node that those edges connect it to."""
     nodes, index = np.unique(ends, return_inverse=True)
     a, b = index.reshape(ends.shape)
