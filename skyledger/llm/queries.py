@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import mixing, pii, quality, sharding
+from skyledger.llm import language_model, minhash, mixing, packing, pii, pivot_index, quality, sharding
 from skyledger.llm.columns import or_empty, word_count
 from skyledger.runtime import checkpoint
 
@@ -47,6 +47,29 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.9 or more, and the group that they put it in."""
+    return pivot_index.near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of four fifths of the corpus, and by its words alone."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    scores = language_model.score_documents(read_corpus_table(spark, data_dir), held_out)
+    base_score = F.col("unigram_score").alias("base_score")
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", base_score, "score")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 1024 tokens."""
+    return packing.packing_manifest(read_corpus_table(spark, data_dir))
+
+
+def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 0.85 or more."""
+    return minhash.near_duplicates(read_corpus_table(spark, data_dir), threshold=0.85).drop("text_hash")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main measures, whether it is too short or repetitive, and whether it passes all rules."""
     docs = read_corpus_table(spark, data_dir)
