@@ -50,8 +50,9 @@ def near_duplicates(
         raise ValueError("The threshold must be above 0 and at most 1.")
     texts = docs.select(_identity(F.xxhash64("text")), "text")
     signed = checkpoint(_sign(texts, shingle_words, MinMaxBands.for_threshold(threshold, miss_rate, band_rows, seed)))
-    nodes = signed.where("n_shingles > 0").groupBy("digest").agg(F.min(F.struct("identity", "buckets")).alias("first"))
-    nodes = checkpoint(nodes.select(F.monotonically_increasing_id().alias("node"), "digest", "first.*"))
+    summary = F.min(F.struct("identity", "buckets")).alias("first"), F.count("*").alias("copies")
+    nodes = signed.where("n_shingles > 0").groupBy("digest").agg(*summary)
+    nodes = checkpoint(nodes.select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "first.*"))
 
     candidates = _in_shared_buckets(nodes)
     named = checkpoint(nodes.drop("buckets").join(candidates.select("node"), "node"))
@@ -60,7 +61,9 @@ def near_duplicates(
 
     labelled = checkpoint(named.join(components, "node"))
     keepers = checkpoint(labelled.groupBy("component").agg(F.min("identity").alias("keeper")))
-    keeper_of_set = labelled.join(keepers, "component").select("digest", "keeper")
+    near = labelled.join(keepers, "component").select("digest", "keeper")
+    equal = nodes.where("copies > 1").select("digest", "identity")
+    keeper_of_set = checkpoint(near.union(equal).groupBy("digest").agg(F.min("keeper").alias("keeper")))
     keeper = F.coalesce("keeper", "identity")
     return signed.join(keeper_of_set, "digest", "left").select(
         "identity.doc_id",
