@@ -16,7 +16,7 @@ from skyledger.runtime import checkpoint
 UNRECOGNISED = "NOASSERTION"
 
 # In lower case: words of which every notice has one, the names of licence files, and a word or a version number.
-_CUES = ("licen", "copyright", "rights reserved", "redistribut", "permission", "public domain", "creative commons")
+_CUES = ("licen", "copyright", "reserved", "redistribut", "permission", "unencumbered", "dedication", "commons")
 _LICENSE_FILE = r"^((un)?licen[cs]e|copying|copyright)([-_][a-z0-9_.-]+)?(\.(txt|md|rst|html|lesser))?$"
 _WORD = r"[a-z0-9]+(?:\.[0-9]+)?"
 # The weight of a term that tells no licences apart, because all of them have it or none does.
