@@ -1,33 +1,43 @@
 """How jobs use the cluster: shared scratch space, lineage cuts, task counts and concurrent steps."""
 
+import math
 import tempfile
 import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.sources.filesystem import SharedPath
 
 Stage = Callable[[DataFrame], DataFrame]
 
+# The most rows of a few short columns that are broadcast: some tens of megabytes.
+MOST_BROADCAST_ROWS = 500_000
+
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _CONCURRENT_STEPS = 16
 _folder_lock = threading.Lock()
 
 
+def in_one_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> SharedPath:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Without the setting, a session on one machine gets a temporary folder and a session on a cluster is refused.
+    Without the setting, only a session that runs in a single process gets a temporary folder; any other is refused.
     """
     context = spark.sparkContext
     with _folder_lock:
         folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if not context.master.startswith("local"):
+            if not in_one_process(spark):
                 raise RuntimeError(f"Set {_CHECKPOINT_SETTING} to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="skyledger-")
         if context.getCheckpointDir() is None:
@@ -46,6 +56,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """A checkpoint and, from the same pass, how many of its rows there are or meet the condition."""
+    seen = Observation()
+    stored = checkpoint(rows.observe(seen, F.count_if(F.lit(True) if condition is None else condition).alias("rows")))
+    return stored, seen.get["rows"]
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Have narrow rows of a known number broadcast in a join if they are few, and shuffled otherwise."""
+    return rows.hint("broadcast" if count <= MOST_BROADCAST_ROWS else "merge")
+
+
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Stage]:
     """Yield a function that holds rows as a Parquet table in shared storage until the block is left.
@@ -65,8 +87,9 @@ def scratch(spark: SparkSession) -> Iterator[Stage]:
 
 def task_count(spark: SparkSession) -> int:
     """One task per core, or the session's shuffle partitions where these were set higher."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(spark.sparkContext.defaultParallelism, int(configured or 0))
+    return max(spark.sparkContext.defaultParallelism, int(configured or 0), int(initial or 0))
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
@@ -78,9 +101,13 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def spread_scan(rows: DataFrame, *key: str) -> DataFrame:
-    """Like ``spread``, but without the shuffle where the rows come from enough files to keep every core busy."""
-    files = len(rows._jdf.inputFiles())
-    return rows if files >= rows.sparkSession.sparkContext.defaultParallelism else spread(rows, *key)
+    """Like ``spread``, but without the shuffle where the scan has enough partitions to keep every core busy."""
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
+    cores, partitions = spark.sparkContext.defaultParallelism, len(files)
+    if partitions < cores:
+        split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        partitions = sum(math.ceil(SharedPath(spark, unquote(file)).size() / split_bytes) for file in files)
+    return rows if partitions >= cores else spread(rows, *key)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -26,6 +26,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The file's length in bytes."""
+        return self._files.getFileStatus(self._path).getLen()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The names directly inside this folder that match a glob pattern; none if the folder is absent."""
         return [entry.getPath().getName() for entry in self._entries(pattern)]
