@@ -5,12 +5,14 @@ replace and ``earliest_source`` behind those that the first writer keeps. With t
 whatever order, and however often, batches are merged. Without them the incoming row counts as the later one.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.sql import over
+
 LATEST, EARLIEST = "latest_source", "earliest_source"
 
 
@@ -40,28 +42,29 @@ def resolve_repeats(
     return rows.groupBy(*key).agg(*ends).selectExpr(*key, *columns)
 
 
-def merge_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:
+def stack_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Both sides as one table with the stored columns, in which ``incoming`` marks the new side."""
+    supplied = [field for field in stored.schema if field.name in incoming.columns]
+    typed = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in supplied)
+    return union_all([stored.selectExpr("*", "false AS incoming"), incoming.selectExpr(*typed, "true AS incoming")])
+
+
+def merge_rows(stacked: DataFrame, key: Sequence[str], supplied: Collection[str], kept: Sequence[str] = ()) -> DataFrame:
     """Insert new keys and update existing ones, even to null; delete nothing. Both sides have unique keys.
 
-    Columns that ``incoming`` lacks stay as stored, and are null in new rows.
+    Columns that the incoming side has not ``supplied`` stay as stored, and are null in new rows. If the stacked rows are
+    partitioned by any part of the key there is no shuffle, and they come out sorted by it.
     """
-    supplied = set(incoming.columns)
-    outdated = f"incoming.{LATEST} < stored.{LATEST}" if LATEST in supplied else "false"
-    predates = f"incoming.{EARLIEST} < stored.{EARLIEST}" if EARLIEST in supplied else "false"
-    updates = f"incoming.present AND NOT coalesce({outdated}, false)"
-    founds = f"stored.present IS NULL OR {predates}"
+    values = [name for name in stacked.columns if name not in (*key, "incoming")]
+    outdated = f"{LATEST} < stored.{LATEST}" if LATEST in supplied else "false"
+    predates = f"{EARLIEST} < stored.{EARLIEST}" if EARLIEST in supplied else "false"
 
     def merged(name: str) -> str:
-        if name in key:
-            return name
-        if name not in supplied:
-            return f"stored.{name}"
-        wins = founds if name in (*kept, EARLIEST) else updates
-        return f"IF({wins}, incoming.{name}, stored.{name}) AS {name}"
-
-    both = (
-        stored.selectExpr("*", "true AS present")
-        .alias("stored")
-        .join(incoming.selectExpr("*", "true AS present").alias("incoming"), list(key), "full")
+        wins = predates if name in (*kept, EARLIEST) else f"({outdated}) IS NOT TRUE"
+        return f"IF(stored IS NULL OR {name in supplied} AND {wins}, {name}, stored.{name}) AS {name}"
+
+    same_key = over(*key, order="incoming")
+    paired = stacked.selectExpr(
+        "*", f"lag(struct({', '.join(values)})) {same_key} AS stored", f"lead(incoming) {same_key} AS replaced"
     )
-    return both.selectExpr(*map(merged, stored.columns))
+    return paired.where("replaced IS NULL").selectExpr(*key, *map(merged, values))

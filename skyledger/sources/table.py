@@ -1,7 +1,7 @@
-"""Keyed Parquet tables, divided by day, so that a change reads and rewrites only the days that it touches.
+"""Keyed Parquet tables, divided by day and bucket, so that a change reads and rewrites only the parts it touches.
 
-All writing is done by Spark's own writer. A day's old files stay in place until the job that replaces them commits,
-so lost executors and failed jobs leave a table as it was. A table expects one writer at a time.
+All writing is done by Spark's own writer. A partition's old files stay in place until the job that replaces them
+commits, so lost executors and failed jobs leave a table as it was. A table expects one writer at a time.
 """
 
 import json
@@ -13,16 +13,23 @@ from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from skyledger.functions.clock import ALL_TIME
-from skyledger.operators.merge import EARLIEST, LATEST, merge_rows
-from skyledger.runtime import run_together
+from skyledger.functions.sql import quoted
+from skyledger.operators.merge import EARLIEST, LATEST, merge_rows, stack_rows
+from skyledger.runtime import run_together, task_count
 from skyledger.sources.filesystem import SharedPath
 
+BUCKETS_SETTING = "spark.skyledger.buckets"
+
 # Tables without a time column keep all their rows under this day, to be replaced as safely as any other day.
 _TIMELESS = date(1970, 1, 1)
+_LEAST_BUCKETS = 4
+_USUAL_CODEC = "snappy"
 _USUAL_PARTS, _MOST_PARTS = 2, 16
+# More tasks than any write has whose large partitions Spark splits as it sees fit.
+_MOST_TASKS = 2**22
 
 
 @dataclass(frozen=True)
@@ -32,7 +39,8 @@ class TableSpec:
     ``columns`` is Spark DDL, and its NOT NULL marks are enforced on every write. ``dated_by`` names the time or date
     that places a row; it must follow from the ``key``, so that equal keys meet in one day. ``kept`` columns survive an
     update. ``serial`` is a surrogate id that new rows receive. A large day gets separate files for each value of
-    ``clustered_by``, so that readers of one value skip the others.
+    ``clustered_by``, so that readers of one value skip the others. The days of a ``bucketed`` table are divided by a hash
+    of the key, so that a late row rewrites a small share of its day.
     """
 
     name: str
@@ -42,6 +50,7 @@ class TableSpec:
     kept: tuple[str, ...] = ()
     serial: str | None = None
     clustered_by: str | None = None
+    bucketed: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -62,19 +71,29 @@ class Table:
         self.schema = spec.schema
         self.folder = root / spec.name
         self._note = root / f"_tables/{spec.name}.json"
+        self._bucket_note = root / f"_tables/{spec.name}.buckets"
 
     def days(self) -> list[date]:
         """The days that have a partition."""
-        return sorted(date.fromisoformat(name.removeprefix("day=")) for name in self.folder.names("day=*"))
+        return sorted({day for day, _ in self._folders()})
 
     def days_of(self, rows: DataFrame) -> set[date]:
         """The days on which these rows would be stored. The calendar bounds their number, not the data."""
-        return {row.day for row in rows.selectExpr(self._day).distinct().collect()}
+        return {day for (day,) in rows.selectExpr(self._day).distinct().collect()}
 
     def read(self, days: Container[date] = ALL_TIME) -> DataFrame:
         """The rows of some days, given as a range or a set. Other days are not even listed."""
-        folders = [f"{self.folder}/day={day}" for day in self.days() if day in days or not self.spec.dated_by]
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self._empty()
+        if folders := [folder for day, folder in self._folders() if day in days or not self.spec.dated_by]:
+            return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        return self._empty()
+
+    def files(self, days: Container[date] = ALL_TIME) -> DataFrame:
+        """The ``day``, ``file_path`` and ``file_size`` of every data file that holds rows. No column is read."""
+        rows = self.read(days)
+        if not any(day in days for day in self.days()):
+            rows = rows.selectExpr("struct('' AS file_path, 0L AS file_size) AS _metadata")
+        files = rows.select("_metadata.file_path", "_metadata.file_size").distinct()
+        return files.withColumn("day", F.regexp_extract("file_path", ".*/day=([^/]+)/", 1).cast("date"))
 
     def content(self, days: Container[date] = ALL_TIME) -> DataFrame:
         """The same rows without the bookkeeping columns."""
@@ -90,13 +109,13 @@ class Table:
         self.begin_write()
         self._empty().write.mode("overwrite").parquet(self.folder.uri)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, codec: str = _USUAL_CODEC) -> None:
         """Add rows without looking at those stored. Columns that they lack are null."""
-        self._write(rows, "append")
+        self._write(rows, "append", codec=codec)
 
     def insert_new(self, rows: DataFrame) -> set[date]:
         """Add one row for each key that is not stored yet, and return the days of all the given rows."""
-        self._recover_days()
+        self._recover()
         days = self.days_of(rows)
         if days:
             key = list(self.spec.key)
@@ -106,34 +125,34 @@ class Table:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or update rows with unique keys, by the rules of ``merge_rows``."""
-        self._recover_days()
+        self._recover()
         if not self.days():
             self.overwrite(rows)
-        elif days := self.days_of(rows) if self.spec.dated_by else {_TIMELESS}:
-            merged = merge_rows(self.read(days), rows, self.spec.key, self.spec.kept)
-            self._write(merged, "overwrite", days)
+        elif touched := self._partitions_of(rows):
+            self._merge(rows, touched)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the days that they fall on."""
+        """Make ``rows`` the whole content of the partitions that they fall in."""
         self._write(rows, "overwrite")
 
+    def rewrite(self, days: set[date], codec: str) -> None:
+        """Store the same rows of some days again, sorted and in few files."""
+        self._recover()
+        self._write(self.read(days), "overwrite", days, codec)
+
     def replace_days(self, rows: DataFrame, days: Container[date] = ALL_TIME) -> None:
-        """Make ``rows`` the whole content of ``days``, emptying those for which there is no row.
+        """Make ``rows`` the whole content of ``days``, emptying the partitions for which there is no row.
 
-        Those days are told by an old file that outlives the write, which spares computing the rows twice.
+        Those are told by an old file that outlives the write, which spares computing the rows twice.
         """
-        old_files = {day: (self.folder / f"day={day}").any_child("*.parquet") for day in self.days() if day in days}
+        folders = [self.folder / name for name in self._partitions_in(self.folder) if _day_in(name) in days]
+        old_files = {folder: folder.any_child("*.parquet") for folder in folders}
         self.overwrite(rows)
-        self.clear_days([day for day, file in old_files.items() if file and file.exists()])
+        self._clear([folder for folder, file in old_files.items() if file and file.exists()])
 
     def clear_days(self, days: Iterable[date]) -> None:
         """Replace the partitions of these days by empty ones."""
-
-        def clear(day: date) -> None:
-            self._empty().write.mode("overwrite").parquet(f"{self.folder}/day={day}")
-
-        self.begin_write()
-        run_together(self.spark, *(partial(clear, day) for day in days))
+        self._clear([self.folder / f"day={day}" for day in days], *list(self._layout)[1:])
 
     def highest_id(self) -> int:
         """The greatest surrogate id in use.
@@ -153,27 +172,65 @@ class Table:
             if self.folder.names():
                 raise FileExistsError(f"{self.folder} is not empty and is no table of this warehouse.")
             self._note.write_text("{}")
-        if self._recover_days():
-            raise RuntimeError(
-                f"{self.folder} was read while it lacked days of a stopped run. They are back; run again."
-            )
+        if self.spec.bucketed and not self._bucket_note.read_text():
+            self._bucket_note.write_text(str(self._buckets))
+        if self._recover():
+            raise RuntimeError(f"Partitions that a stopped run left out of {self.folder} are back in place; run again.")
+
+    def _folders(self) -> list[tuple[date, str]]:
+        """The folders that hold the table's rows, each with its day."""
+        in_place = {name: f"{self.folder}/{name}" for name in self.folder.names("day=*")}
+        return [(_day_in(name), str(folder)) for name, folder in (in_place | self._stranded()).items()]
+
+    def _partitions_in(self, folder: SharedPath) -> list[str]:
+        days = folder.names("day=*")
+        if self._buckets == 1:
+            return days
+        return [f"{day}/{bucket}" for day in days for bucket in (folder / day).names("bucket=*")]
+
+    def _unfinished_swaps(self) -> list[SharedPath]:
+        stagings = (self.folder / name for name in self.folder.names(".spark-staging-*"))
+        return [path for path in stagings if (path / "_SUCCESS").exists() and not (path / "_RECOVERED").exists()]
+
+    def _stranded(self) -> dict[str, SharedPath]:
+        """Partitions that a stopped run had written in full but left absent, and where they lie.
+
+        Spark swaps a partition by removing its folder and then moving the new one in, and a run can die in between.
+        """
+        written = {name: path / name for path in self._unfinished_swaps() for name in self._partitions_in(path)}
+        return {name: folder for name, folder in written.items() if not (self.folder / name).exists()}
+
+    def _recover(self) -> bool:
+        """Put stranded partitions in place, and tell if there were any."""
+        stranded = self._stranded()
+        for name, folder in stranded.items():
+            folder.move_to(self.folder / name)
+        for staging in self._unfinished_swaps():
+            (staging / "_RECOVERED").write_text("")
+        return bool(stranded)
 
-    def _recover_days(self) -> bool:
-        """Put in place the days that a stopped run had written in full but left absent, and tell if there were any.
+    @cached_property
+    def _buckets(self) -> int:
+        """Fixed by the first write: the session's setting, or else half its cores."""
+        if not self.spec.bucketed:
+            return 1
+        usual = max(_LEAST_BUCKETS, self.spark.sparkContext.defaultParallelism // 2)
+        unnoted = 1 if self.folder.names("day=*") else self.spark.conf.get(BUCKETS_SETTING, str(usual))
+        return int(self._bucket_note.read_text() or unnoted)
 
-        Spark swaps a day by removing its folder and then moving the new one in, and a run can die in between.
-        """
-        recovered = False
-        for staging in (self.folder / name for name in self.folder.names(".spark-staging-*")):
-            for name in staging.names("day=*") if (staging / "_SUCCESS").exists() else ():
-                if not (self.folder / name).exists():
-                    (staging / name).move_to(self.folder / name)
-                    recovered = True
-        return recovered
+    @property
+    def _layout(self) -> dict[str, Column]:
+        """The partition columns."""
+        bucket = {"bucket": F.pmod(F.hash(*self.spec.key), F.lit(self._buckets))} if self._buckets > 1 else {}
+        return {"day": F.expr(self._day), **bucket}
+
+    @property
+    def _partition_name(self) -> str:
+        return f"concat_ws('/', {', '.join(f"concat('{name}=', {name})" for name in self._layout)})"
 
     @property
     def _day(self) -> str:
-        return f"CAST({self.spec.dated_by} AS DATE) AS day" if self.spec.dated_by else f"DATE'{_TIMELESS}' AS day"
+        return f"CAST({self.spec.dated_by} AS DATE)" if self.spec.dated_by else f"DATE'{_TIMELESS}'"
 
     def _empty(self) -> DataFrame:
         return self.spark.sql(f"SELECT {', '.join(f'{_null(field)} AS {field.name}' for field in self.schema)} LIMIT 0")
@@ -185,41 +242,82 @@ class Table:
         self._note.write_text(json.dumps({"highest_id": highest, "days_written_since": written}))
         return highest + 1
 
-    def _part(self, days: set[date] | None) -> Column:
-        """What divides a day among writing tasks. With fewer days than cores there are more parts, to use them all."""
-        if self.spec.clustered_by:
-            return F.col(self.spec.clustered_by)
-        cores = self.spark.sparkContext.defaultParallelism
-        parts = min(math.ceil(cores / len(days)), _MOST_PARTS) if days else _USUAL_PARTS
+    def _part(self, parts: int) -> Column:
         return F.expr(f"pmod(xxhash64({', '.join(self.spec.key)}), {parts})")
 
-    def _write(self, rows: DataFrame, mode: str, days: set[date] | None = None) -> None:
-        """Write few files per day; a day that is written whole is sorted by key.
-
-        Rebalancing gives many small days to one task and splits a large day among as many as it needs.
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        """The calendar and the number of buckets bound these, not the data."""
+        if not self.spec.dated_by and self._buckets == 1:
+            return [f"day={_TIMELESS}"]
+        placed = rows.withColumns(self._layout).selectExpr(self._partition_name)
+        return [name for (name,) in placed.distinct().collect()]
+
+    def _merge(self, rows: DataFrame, touched: list[str]) -> None:
+        """Rewrite the touched partitions. One shuffle and one sort both pair the rows and feed the writer."""
+        days, layout, stored = set(map(_day_in, touched)), self._layout, self._empty()
+        if folders := [folder for day, folder in self._folders() if day in days]:
+            schema = StructType([*self.schema, *(StructField(name, StringType()) for name in layout)])
+            stored = self.spark.read.schema(schema).option("basePath", self.folder.uri).parquet(*folders)
+            stored = stored.where(f"{self._partition_name} IN ({quoted(touched)})").drop(*layout)
+
+        tasks = task_count(self.spark)
+        placed = stack_rows(stored, rows).withColumns({**layout, "part": self._part(math.ceil(tasks / len(touched)))})
+        group = [*layout, *filter(None, [self.spec.clustered_by]), "part"]
+        key = list(dict.fromkeys([*group, *self.spec.key]))
+        merged = merge_rows(placed.repartition(*group), key, rows.columns, self.spec.kept)
+        self._save(merged, "overwrite", days, max(tasks, int(self.spark.conf.get("spark.sql.shuffle.partitions"))))
+
+    def _write(self, rows: DataFrame, mode: str, days: set[date] | None = None, codec: str = _USUAL_CODEC) -> None:
+        """Write few files per partition; one that is written whole is sorted by key.
+
+        Rebalancing gives many small partitions to one task and splits a large one among as many as it needs. With fewer
+        partitions than cores each is cut into parts, to use them all.
         """
+        cores, layout = self.spark.sparkContext.defaultParallelism, self._layout
+        per_day = min(math.ceil(cores / len(days)), _MOST_PARTS) if days else _USUAL_PARTS
+        part = F.col(self.spec.clustered_by) if self.spec.clustered_by else self._part(math.ceil(per_day / self._buckets))
+        arranged = (
+            rows.select(*(name for name in self.schema.names if name in rows.columns))
+            .withColumns({**layout, "part": part})
+            .hint("rebalance", *layout, "part")
+            .sortWithinPartitions(*layout, *(self.spec.key if mode == "overwrite" else ()))
+        )
+        self._save(arranged, mode, days, _MOST_TASKS, codec)
+
+    def _save(
+        self, rows: DataFrame, mode: str, days: set[date] | None, most_tasks: int, codec: str = _USUAL_CODEC
+    ) -> None:
+        """Store rows that have their partition columns and lie in at most ``most_tasks`` tasks."""
         self.begin_write()
-        supplied = set(rows.columns)
+        supplied, layout = set(rows.columns), list(self._layout)
         first_free_id = self._reserve_ids(days) if self.spec.serial else None
 
         def stored(field: StructField) -> str:
             value = f"CAST({field.name} AS {field.dataType.simpleString()})" if field.name in supplied else _null(field)
             if field.name == self.spec.serial:
                 # Drawn in the writing task itself, whose output counts whole or not at all, so retries cannot clash.
-                value = f"coalesce({value}, {first_free_id}L + monotonically_increasing_id())"
+                # The tasks take ids in turn, so a write uses up hardly more than it has new rows.
+                drawn_before = "monotonically_increasing_id() - shiftleft(CAST(spark_partition_id() AS BIGINT), 33)"
+                value = f"coalesce({value}, {first_free_id}L + ({drawn_before}) * {most_tasks} + spark_partition_id())"
             elif not field.nullable:
                 value = f"coalesce({value}, raise_error('{self.spec.name}.{field.name} must not be null'))"
             return f"{value} AS {field.name}"
 
-        arranged = (
-            rows.selectExpr(*(name for name in self.schema.names if name in supplied), self._day)
-            .withColumn("part", self._part(days))
-            .hint("rebalance", "day", "part")
-            .sortWithinPartitions("day", *(self.spec.key if mode == "overwrite" else ()))
-            .selectExpr(*map(stored, self.schema), "day")
-        )
-        writer = arranged.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("day").parquet(self.folder.uri)
+        writer = rows.selectExpr(*map(stored, self.schema), *layout).write.option("partitionOverwriteMode", "dynamic")
+        writer.mode(mode).partitionBy(*layout).parquet(self.folder.uri, compression=codec)
+
+    def _clear(self, folders: list[SharedPath], *divided_by: str) -> None:
+        def clear(folder: SharedPath) -> None:
+            empty = self._empty().withColumns({name: F.lit(0) for name in divided_by})
+            writer = empty.write.option("partitionOverwriteMode", "static")
+            writer.mode("overwrite").partitionBy(*divided_by).parquet(folder.uri)
+
+        self.begin_write()
+        run_together(self.spark, *(partial(clear, folder) for folder in folders))
+
+
+def _day_in(partition: str) -> date:
+    return date.fromisoformat(partition.removeprefix("day=").partition("/")[0])
 
 
 def _null(field: StructField) -> str:

@@ -24,6 +24,7 @@ CURRENT_MEASUREMENTS = TableSpec(
     key=tuple(READING_KEY),
     dated_by="observed_at",
     kept=("units",),
+    bucketed=True,
 )
 DELIVERIES = TableSpec(
     "deliveries",

@@ -76,6 +76,7 @@ WEATHER_MEASUREMENTS = TableSpec(
     dated_by="observed_at",
     kept=("units",),
     serial="measurement_id",
+    bucketed=True,
 )
 NATIONAL_MEASUREMENTS = TableSpec(
     "national_measurements",

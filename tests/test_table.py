@@ -63,10 +63,21 @@ def test_a_day_left_out_by_a_run_that_died_while_swapping_it_is_recovered(spark,
     staging.mkdir()
     (staging / "_SUCCESS").touch()
     (local_path(table.folder) / f"day={FIRST}").rename(staging / f"day={FIRST}")
+    assert_same_rows(table.content(), [(FIRST, 1, "a")])
     table.upsert(notes(spark, (FIRST, 2, "b", 0)))
     assert_same_rows(table.content(), [(FIRST, 1, "a"), (FIRST, 2, "b")])
 
 
+def test_a_late_row_leaves_most_files_of_its_day_alone_and_uses_up_few_ids(spark, warehouse):
+    table, stored = warehouse[tables.WEATHER_MEASUREMENTS], [reading(1, f"S{number}") for number in range(200)]
+    table.append(frame(spark, "measurements", [(number, *row) for number, row in enumerate(stored)]))
+    before = data_files(table.folder)
+    table.upsert(frame(spark, READING, [reading(1, "late")]))
+    assert len(before & data_files(table.folder)) >= 0.75 * len(before)
+    assert_same_rows(table.content(), [*stored, reading(1, "late")])
+    assert 200 <= table.highest_id() < 300
+
+
 def test_insert_new_adds_each_key_once(spark, warehouse):
     table = warehouse[NOTES]
     table.insert_new(notes(spark, *[(FIRST, 1, "a", 0)] * 3))
