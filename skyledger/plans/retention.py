@@ -9,37 +9,52 @@ from skyledger import tables
 from skyledger.functions.clock import DAY, DateRange, day_of
 from skyledger.functions.weather import in_range
 from skyledger.operators.series import SENSOR
-from skyledger.runtime import checkpoint
 from skyledger.sources.table import TableSpec
 from skyledger.sources.warehouse import Warehouse
 
 DAILY_SUMMARIES = TableSpec(
     "daily_summaries",
     """network_id bigint NOT NULL, station_id string NOT NULL, parameter string NOT NULL, observed_on date NOT NULL,
-    source_file string NOT NULL, source_rows bigint NOT NULL, usable_rows bigint NOT NULL, usable_sum double""",
-    key=(*SENSOR, "observed_on", "source_file"),
+    source_rows bigint NOT NULL, usable_rows bigint NOT NULL, usable_sum double, seconds array<int> NOT NULL""",
+    key=(*SENSOR, "observed_on"),
     dated_by="observed_on",
 )
+_TOTALS = ("source_rows", "usable_rows", "usable_sum")
 
 
 def apply_retention(warehouse: Warehouse, cutoff: date) -> None:
     """Summarise the measurements of the days before ``cutoff``, and only then empty those days.
 
-    A summary names the data file that it stands for. So a run that stops anywhere, even with a day half removed, counts
-    nothing twice when repeated, and readings that arrive late for an expired day are added to it by the next run.
+    A summary lists the ``seconds`` of the day whose readings it has counted, and never counts those again. So nothing
+    is doubled by a run that stops anywhere, even with a day half removed, nor by a transform that states an expired
+    day's facts once more. Late readings of any other second are added by the next run.
     """
-    readings = warehouse[tables.WEATHER_MEASUREMENTS]
-    if expired := {day for day in readings.days() if day < cutoff}:
-        summaries = (
+    readings, summaries = warehouse[tables.WEATHER_MEASUREMENTS], warehouse[DAILY_SUMMARIES]
+    key = list(DAILY_SUMMARIES.key)
+    if expired := readings.days_of(readings.read({day for day in readings.days() if day < cutoff})):
+        second = F.expr("hour(observed_at) * 3600 + minute(observed_at) * 60 + second(observed_at)")
+        stored = summaries.read(expired)
+        additions = (
             readings.read(expired)
-            .groupBy(*SENSOR, day_of("observed_at").alias("observed_on"), F.expr("_metadata.file_name AS source_file"))
+            .withColumns({"observed_on": day_of("observed_at"), "second": second})
+            .join(stored.select(*key, F.explode("seconds").alias("second")).hint("merge"), [*key, "second"], "left_anti")
+            .groupBy(*key)
             .agg(
                 F.count("*").alias("source_rows"),
                 F.count_if(in_range()).alias("usable_rows"),
                 F.sum(F.when(in_range(), F.col("value"))).alias("usable_sum"),
+                F.collect_set("second").alias("seconds"),
             )
         )
-        readings.clear_days(warehouse[DAILY_SUMMARIES].insert_new(checkpoint(summaries)))
+        seconds = F.sort_array(F.flatten(F.collect_list("seconds"))).alias("seconds")
+        combined = additions.unionByName(stored).groupBy(*key).agg(*(F.sum(n).alias(n) for n in _TOTALS), seconds)
+        summaries.overwrite(combined)
+        readings.clear_days(expired)
+
+
+def expired_days(warehouse: Warehouse) -> set[date]:
+    """The days whose readings have given way to summaries."""
+    return set(warehouse[DAILY_SUMMARIES].days())
 
 
 def retained_history(warehouse: Warehouse, cutoff: date) -> DataFrame:
@@ -50,8 +65,6 @@ def retained_history(warehouse: Warehouse, cutoff: date) -> DataFrame:
     days = (
         warehouse[DAILY_SUMMARIES]
         .read(DateRange(end=cutoff - DAY))
-        .groupBy(*SENSOR, "observed_on")
-        .agg(*(F.sum(name).alias(name) for name in ("source_rows", "usable_rows", "usable_sum")))
         .selectExpr(
             *SENSOR,
             "CAST(observed_on AS TIMESTAMP_NTZ) AS period_start",

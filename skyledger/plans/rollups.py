@@ -1,10 +1,14 @@
-"""Stored hourly and daily statistics of the measurements. Wind direction is left out, having no plain mean."""
+"""Stored hourly and daily statistics of the measurements. Wind direction is left out, having no plain mean.
+
+The statistics of days that retention has emptied are final: the readings to recompute them from are gone.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import ALL_TIME, HOUR, DateRange, day_of, floor_time, on_days
 from skyledger.functions.weather import in_range
+from skyledger.plans.retention import expired_days
 from skyledger.plans.updates import COMPLETE, READING_KEY, UPDATE_ORDER
 from skyledger.runtime import scratch
 from skyledger.sources.table import TableSpec
@@ -49,15 +53,20 @@ def _dated(readings: DataFrame) -> DataFrame:
     return readings.withColumn("observed_on", day_of("observed_at"))
 
 
+def _replace_unexpired(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, days: DateRange = ALL_TIME) -> None:
+    rollup, expired = warehouse[spec], expired_days(warehouse)
+    rollup.replace_days(rows.where(~on_days(spec.dated_by, expired)), {d for d in rollup.days() if d in days} - expired)
+
+
 def build_hourly_rollup(warehouse: Warehouse, measurements: DataFrame, days: DateRange = ALL_TIME) -> None:
     """Store statistics per station, parameter and clock hour, replacing those of ``days``."""
     hourly = measurements.where(days.covers("observed_at")).withColumn("hour_start", floor_time("observed_at", HOUR))
-    warehouse[HOURLY_ROLLUP].replace_days(_statistics(hourly, HOURLY_ROLLUP), days)
+    _replace_unexpired(warehouse, HOURLY_ROLLUP, _statistics(hourly, HOURLY_ROLLUP), days)
 
 
 def build_daily_rollup(warehouse: Warehouse, measurements: DataFrame) -> None:
     """Store statistics per network, parameter and day, from scratch."""
-    warehouse[DAILY_ROLLUP].replace_days(_daily_statistics(_dated(measurements), refreshed=False))
+    _replace_unexpired(warehouse, DAILY_ROLLUP, _daily_statistics(_dated(measurements), refreshed=False))
 
 
 def refresh_daily_rollup(warehouse: Warehouse, measurements: DataFrame, updates: DataFrame) -> None:
@@ -69,6 +78,7 @@ def refresh_daily_rollup(warehouse: Warehouse, measurements: DataFrame, updates:
     rollup, group = warehouse[DAILY_ROLLUP], list(DAILY_ROLLUP.key)
     latest = (
         updates.where(COMPLETE)
+        .where(~on_days("observed_at", expired_days(warehouse)))
         .groupBy(*READING_KEY)
         .agg(F.max_by("value", F.struct(*UPDATE_ORDER)).alias("value"))
     )
