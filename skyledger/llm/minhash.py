@@ -21,7 +21,7 @@ from skyledger.llm.hashed_words import regroup
 from skyledger.llm.set_similarity import confirmed, pairs_across_components
 from skyledger.llm.shingles import MinMaxBands, shingle_sets
 from skyledger.operators.components import with_components
-from skyledger.runtime import checkpoint
+from skyledger.runtime import broadcast_if_few, checkpoint, checkpoint_and_count
 
 # Small enough that a batch's shingles stay in the processor's cache through all permutations.
 _BATCH_BYTES = 1 << 19
@@ -76,9 +76,15 @@ def near_duplicates(
 
 def keep_one_per_group(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicates`` kept, with their columns unchanged. A repeated row stays once."""
-    keepers = verdicts.where("kept").select(_identity(F.col("text_hash")))
+    identity = _identity(F.col("text_hash"))
+    outcomes = verdicts.groupBy(identity, "kept").count().where("NOT kept OR count > 1")
+    exceptions, n_exceptions = checkpoint_and_count(outcomes)
     rows = docs.select(_identity(F.xxhash64("text")), whole_row())
-    return unfold_row(rows.dropDuplicates(["identity"]).join(keepers.distinct(), "identity"))
+    kept = rows.join(broadcast_if_few(exceptions, n_exceptions), "identity", "left_anti")
+    if n_repeated := (repeated := exceptions.where("kept")).count():
+        repeats = rows.join(broadcast_if_few(repeated, n_repeated), "identity", "left_semi")
+        kept = kept.union(repeats.dropDuplicates(["identity"]))
+    return unfold_row(kept)
 
 
 def _identity(text_hash: Column) -> Column:
