@@ -15,8 +15,8 @@ from skyledger.operators.series import (
     STATION,
     fold_earlier,
     fold_so_far,
-    sliced_with_margins,
     time_of_peak,
+    with_neighbours,
 )
 from skyledger.runtime import checkpoint
 
@@ -28,12 +28,9 @@ def temperature_and_moisture(readings: DataFrame) -> DataFrame:
 
 def humid_heat(measurements: DataFrame, within: timedelta = timedelta(minutes=5)) -> DataFrame:
     """Dew point and humidex for each temperature, from its station's nearest humidity reading, the earlier on a tie."""
-    moisture = "IF(parameter = 'humidity', struct(observed_at AS at, value), NULL)"
-    in_slice = "IGNORE NULLS " + over(*STATION, "slice", order="observed_at")
     flanked = (
-        sliced_with_margins(temperature_and_moisture(measurements), "observed_at", within)
-        .selectExpr("*", f"lag({moisture}) {in_slice} AS earlier", f"lead({moisture}) {in_slice} AS later")
-        .where("own AND parameter = 'temperature'")
+        with_neighbours(temperature_and_moisture(measurements), STATION, among="parameter = 'humidity'")
+        .where("parameter = 'temperature'")
         .selectExpr(
             *STATION,
             "observed_at",

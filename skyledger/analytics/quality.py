@@ -8,30 +8,43 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import HOUR, day_of, days_from, floor_time, seconds_between
 from skyledger.functions.sql import interval, over
 from skyledger.functions.weather import in_range, usable
-from skyledger.operators.series import SENSOR, STATION, find_runs, join_during, sliced_with_margins
+from skyledger.operators.series import SENSOR, STATION, find_runs, with_neighbours
 from skyledger.runtime import checkpoint
 
 
 def reading_gaps(measurements: DataFrame, longer_than: timedelta = 2 * HOUR) -> DataFrame:
     """Stretches between two usable readings of a sensor, with the number of faulty readings inside each.
 
-    No gap fits in a slot of the gap's own length, so each slot is first reduced to its first and last reading.
+    No gap fits in a slot of the gap's own length, so each slot is reduced to its first and last usable reading and
+    its counts of faulty ones. A gap's count is a difference of running totals, so its length costs nothing.
     """
+    slot = [*SENSOR, "slot"]
+    slotted = measurements.withColumn("slot", floor_time("observed_at", longer_than))
+    ends = F.expr("min(observed_at) AS first_at"), F.expr("max(observed_at) AS last_at")
     slots = (
-        measurements.where(in_range())
-        .withColumn("slot", floor_time("observed_at", longer_than))
-        .groupBy(*SENSOR, "slot")
-        .agg(F.expr("min(observed_at) AS gap_end"), F.expr("max(observed_at) AS last_at"))
+        slotted.where(in_range())
+        .groupBy(*slot)
+        .agg(*ends)
+        .join(slotted.where(~in_range()).select(*slot, "observed_at"), slot, "full")
+        .groupBy(*slot, "first_at", "last_at")
+        .agg(
+            F.expr("count(observed_at) AS faulty"),
+            F.expr("count_if(observed_at > first_at) AS after_first"),
+            F.expr("count_if(observed_at > last_at) AS after_last"),
+        )
     )
-    pauses = slots.selectExpr(*SENSOR, f"lag(last_at) {over(*SENSOR, order='slot')} AS gap_start", "gap_end")
-    gaps = pauses.where(f"gap_end - gap_start > {interval(longer_than)}")
-    faulty = measurements.where(~in_range()).select(*SENSOR, "observed_at")
+    in_order = over(*SENSOR, order="slot")
+    closing = "IF(last_at IS NULL, NULL, struct(last_at, so_far - after_last AS faulty))"
     return (
-        join_during(gaps, faulty, SENSOR, "gap_start", "gap_end", "observed_at", closed="neither")
-        .groupBy(*SENSOR, "gap_start", "gap_end")
-        .agg(
-            seconds_between("gap_start", "gap_end").alias("gap_seconds"),
-            F.expr("count(observed_at) AS faulty_readings"),
+        slots.selectExpr("*", f"sum(faulty) {in_order} AS so_far")
+        .selectExpr("*", f"lag({closing}) IGNORE NULLS {in_order} AS before")
+        .where(f"first_at - before.last_at > {interval(longer_than)}")
+        .select(
+            *SENSOR,
+            F.expr("before.last_at AS gap_start"),
+            F.expr("first_at AS gap_end"),
+            seconds_between("before.last_at", "first_at").alias("gap_seconds"),
+            F.expr("so_far - after_first - before.faulty AS faulty_readings"),
         )
     )
 
@@ -71,17 +84,12 @@ def daily_completeness(measurements: DataFrame) -> DataFrame:
 
 def temperature_spikes(measurements: DataFrame, jump: float = 5.05, within: timedelta = HOUR) -> DataFrame:
     """Readings that lie more than ``jump`` above both neighbours, or below both, each ``within`` that time."""
-    in_slice = over(*STATION, "slice", order="observed_at")
-    compared = sliced_with_margins(measurements.where(usable("temperature")), "observed_at", within).selectExpr(
-        "*",
-        f"value - lag(value) {in_slice} AS above_previous",
-        f"value - lead(value) {in_slice} AS above_next",
-        f"observed_at - lag(observed_at) {in_slice} AS since_previous",
-        f"lead(observed_at) {in_slice} - observed_at AS until_next",
+    compared = with_neighbours(measurements.where(usable("temperature")), STATION).selectExpr(
+        "*", "value - earlier.value AS above_previous", "value - later.value AS above_next"
     )
-    flanked = f"since_previous <= {interval(within)} AND until_next <= {interval(within)}"
+    flanked = f"observed_at - earlier.at <= {interval(within)} AND later.at - observed_at <= {interval(within)}"
     stands_out = f"least(above_previous, above_next) > {jump}D OR greatest(above_previous, above_next) < -{jump}D"
-    return compared.where(f"own AND {flanked} AND ({stands_out})").select(*measurements.columns)
+    return compared.where(f"{flanked} AND ({stands_out})").select(*measurements.columns)
 
 
 def stuck_sensor_runs(measurements: DataFrame, min_readings: int = 8, min_duration: timedelta = 3 * HOUR) -> DataFrame:

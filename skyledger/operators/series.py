@@ -2,7 +2,7 @@
 
 One sensor may hold a large share of all rows, so a window partitioned by sensor alone would not scale. These
 operators cut every series into slices of time, work inside each slice, and settle what crosses a cut from a few rows
-per slice. The width of the slices changes the balance of the work and never the result.
+per slice. Slices get narrower where a series is dense. That changes the balance of the work and never the result.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,20 +14,36 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, floor_time, span
 from skyledger.functions.sql import interval, over
+from skyledger.runtime import broadcast_if_few, checkpoint_and_count
 
 STATION = ["network_id", "station_id"]
 SENSOR = [*STATION, "parameter"]
 NETWORK_HOUR = ["network_id", "hour_start"]
 
-SLICE_SETTING = "spark.skyledger.sliceMinutes"
-_DEFAULT_SLICE_MINUTES = 360
+SLICE_SETTING = "spark.skyledger.crowdedRows"
+_DEFAULT_CROWDED_ROWS = 1000
+_WIDEST_SLICE = 6 * HOUR
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SO_FAR = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
-def slice_width(rows: DataFrame) -> timedelta:
-    """The session's slice width. Lower it if one sensor's readings of that long are too many for a task."""
-    return timedelta(minutes=int(rows.sparkSession.conf.get(SLICE_SETTING, str(_DEFAULT_SLICE_MINUTES))))
+def with_slices(rows: DataFrame, series: Sequence[str], time: str) -> DataFrame:
+    """Add ``slice``, the start of a stretch of time that holds few of the series' rows. No row is copied.
+
+    Six hours are one slice unless they are crowded. Then both the number of slices and the rows in each grow with the
+    square root of the count, so that neither a slice nor a series' list of slices outgrows a task.
+    """
+    crowded_rows = int(rows.sparkSession.conf.get(SLICE_SETTING, str(_DEFAULT_CROWDED_ROWS)))
+    slotted = rows.withColumn("slot", floor_time(time, _WIDEST_SLICE))
+    width = f"(max({time}) - min({time})) / ceil(sqrt(10 * count(*) / {crowded_rows})) + INTERVAL 1 MICROSECOND"
+    crowded = (
+        slotted.groupBy(*series, "slot")
+        .agg(F.expr("count(*) AS crowd"), F.expr(f"min({time}) AS opening"), F.expr(f"{width} AS width"))
+        .where(f"crowd > {crowded_rows}")
+    )
+    return slotted.join(broadcast_if_few(*checkpoint_and_count(crowded)), [*series, "slot"], "left").selectExpr(
+        *rows.columns, f"coalesce(opening + (({time} - opening) DIV width) * width, slot) AS slice"
+    )
 
 
 def _in_each_slot(rows: DataFrame, first: Column, last: Column, width: timedelta, name: str) -> DataFrame:
@@ -39,14 +55,29 @@ def _in_each_slot(rows: DataFrame, first: Column, last: Column, width: timedelta
     )
 
 
-def sliced_with_margins(rows: DataFrame, time: str, reach: timedelta) -> DataFrame:
-    """Put each row in its ``own`` ``slice``, and a copy in every other slice within ``reach`` of it.
+def with_neighbours(readings: DataFrame, series: Sequence[str], among: str = "true") -> DataFrame:
+    """Add the ``earlier`` and ``later`` reading, as ``(at, value)``, that is nearest among those that meet a condition.
 
-    A window over one slice then shows each of its own rows all the neighbours that are at most ``reach`` away.
+    One of the very same time is either of the two.
     """
-    width, at = slice_width(rows), F.col(time)
-    sliced = _in_each_slot(rows, at - span(reach), at + span(reach), width, "slice")
-    return sliced.withColumn("own", (at >= F.col("slice")) & (at < F.col("slice") + span(width)))
+    sliced, at = with_slices(readings, series, "observed_at"), f"IF({among}, observed_at, NULL)"
+
+    def edge(end: str) -> Column:
+        return F.expr(f"IF({end}({at}) IS NULL, NULL, struct({end}({at}) AS at, {end}_by(value, {at}) AS value))")
+
+    across = "IGNORE NULLS " + over(*series, order="slice")
+    carried = (
+        sliced.groupBy(*series, "slice")
+        .agg(edge("min").alias("opening"), edge("max").alias("closing"))
+        .selectExpr(*series, "slice", f"lag(closing) {across} AS behind", f"lead(opening) {across} AS ahead")
+    )
+    own = f"IF({among}, struct(observed_at AS at, value), NULL)"
+    within = "IGNORE NULLS " + over(*series, "slice", order="observed_at")
+    return sliced.join(carried.hint("shuffle_hash"), [*series, "slice"]).selectExpr(
+        *readings.columns,
+        f"coalesce(lag({own}) {within}, behind) AS earlier",
+        f"coalesce(lead({own}) {within}, ahead) AS later",
+    )
 
 
 def join_during(
@@ -112,7 +143,7 @@ def _fold(
     rows: DataFrame, series: Sequence[str], time: str, folds: Mapping[str, tuple[Fold, str]], order: str, frame: str
 ) -> DataFrame:
     """Fold within each slice, and combine that with what is carried over from the totals of the slices before it."""
-    sliced = rows.withColumn("slice", floor_time(time, slice_width(rows)))
+    sliced = with_slices(rows, series, time)
     across = over(*series, order=f"slice {order}", frame=_BEFORE)
     carried = (
         sliced.groupBy(*series, "slice")
@@ -171,8 +202,7 @@ def find_runs(
 
     in_slice = over(*series, "slice", order="observed_at")
     pieces = (
-        readings.selectExpr(*series, "observed_at", "value", f"{label} AS label")
-        .withColumn("slice", floor_time("observed_at", slice_width(readings)))
+        with_slices(readings.selectExpr(*series, "observed_at", "value", f"{label} AS label"), series, "observed_at")
         .selectExpr(
             "*",
             f"{starts_run(in_slice, 'observed_at', 'observed_at')} AS starts",
