@@ -1,4 +1,4 @@
-"""Patterns in how the temperature runs through a day: clusters of stations, and principal components of days."""
+"""Patterns in how the temperature runs through a day: its cycle, clusters of stations and modes of days."""
 
 import numpy as np
 from pyspark.ml.feature import PCA
@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analytics.climate import hourly_temperatures
+from skyledger.functions.sql import over
+from skyledger.functions.weather import zero_if_tiny
 from skyledger.models.kmeans import fit_kmeans, squared_distance, vectors_literal
 from skyledger.operators.series import STATION
 from skyledger.runtime import checkpoint
@@ -17,6 +19,31 @@ CLUSTER_CENTRES = TableSpec("cluster_centres", "cluster int NOT NULL, centre arr
 _MODES = "component int, hour_of_day int, loading double, variance_share double, mean_temperature double, curves bigint"
 
 
+def decompose_temperatures(measurements: DataFrame, min_hours: int = 20) -> DataFrame:
+    """Split each station's hourly means into a slow ``trend``, a ``daily_cycle`` that sums to zero and a ``remainder``.
+
+    The trend is the mean over the 24 hours centred on each, which takes half of the two hours at its ends, and needs
+    ``min_hours`` of those 25. All windows share one shuffle, of a number of rows per station that the calendar bounds.
+    """
+
+    def around(aggregate: str, hours: int) -> str:
+        frame = f"RANGE BETWEEN INTERVAL {hours} HOURS PRECEDING AND INTERVAL {hours} HOURS FOLLOWING"
+        return f"{aggregate}(temperature) {over(*STATION, order='hour_start', frame=frame)}"
+
+    mean = f"({around('sum', 12)} + {around('sum', 11)}) / ({around('count', 12)} + {around('count', 11)})"
+    same_hour, all_hours = over(*STATION, "hour(hour_start)"), over(*STATION)
+    parts = {name: name for name in ("temperature", "trend", "daily_cycle")}
+    parts["remainder"] = "temperature - trend - daily_cycle"
+    return (
+        hourly_temperatures(measurements)
+        .selectExpr("*", f"IF({around('count', 12)} >= {min_hours}, {mean}, NULL) AS trend")
+        .selectExpr("*", f"avg(temperature - trend) {same_hour} AS effect", f"count(*) {same_hour} AS days")
+        .selectExpr("*", "IF(effect IS NULL, NULL, 1 / days) AS share")
+        .selectExpr("*", f"effect - sum(effect * share) {all_hours} / sum(share) {all_hours} AS daily_cycle")
+        .select(*STATION, "hour_start", *(zero_if_tiny(value).alias(name) for name, value in parts.items()))
+    )
+
+
 def _whole_curves(hourly: DataFrame, *by: str) -> DataFrame:
     """The 24 mean temperatures by hour of the day as ``curve``, for the groups that have them all.
 
@@ -31,14 +58,15 @@ def microclimate_clusters(warehouse: Warehouse, measurements: DataFrame, cluster
     """Divide the stations of all networks by their mean daily curve, and store the centres."""
     profiles = checkpoint(_whole_curves(hourly_temperatures(measurements), *STATION))
     label, centres = fit_kmeans(profiles, "curve", 24, clusters)
-    stored = f"CAST({vectors_literal(centres)} AS ARRAY<ARRAY<DOUBLE>>)"
+    stored = vectors_literal(centres)
     warehouse[CLUSTER_CENTRES].replace_days(warehouse.spark.sql(f"SELECT posexplode({stored}) AS (cluster, centre)"))
-    return profiles.withColumn("cluster", label).selectExpr(
+    labelled = profiles.withColumn("cluster", label).selectExpr("*", f"get({stored}, cluster) AS centre")
+    return labelled.selectExpr(
         *STATION,
         "aggregate(curve, 0D, (total, hour) -> total + hour) / 24 AS profile_mean",
         "array_max(curve) - array_min(curve) AS profile_range",
         "cluster",
-        f"sqrt({squared_distance('curve', f'get({stored}, cluster)')}) AS centre_distance",
+        f"sqrt({squared_distance('curve', 'centre', 24)}) AS centre_distance",
     )
 
 

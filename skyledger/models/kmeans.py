@@ -1,105 +1,100 @@
 """K-means that gives the same division for the same rows, however they are partitioned.
 
-MLlib's seeding depends on the partitioning and is tried once. Here many seedings compete on a weighted summary of
-bounded size, chosen by hash, and the best is then refined on all rows.
+MLlib's seeding depends on the partitioning and is tried once. Here many seedings compete, with their chance drawn from
+hashes of the rows. All of them share each pass over all rows, and only centres ever reach the application.
 """
 
+from dataclasses import dataclass
+from itertools import groupby
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SUMMARY_SIZE = 2_000
+from skyledger.runtime import checkpoint
+
 _SEEDINGS = 25
-_MAX_STEPS = 30
-# Refinement ends once a step lowers the sum of squared distances by less than this share.
+# A seeding has converged once a step lowers its sum of squared distances by less than this share.
 _MIN_GAIN = 1e-3
 
 
+@dataclass(frozen=True)
+class _Division:
+    """The clusters that ``centres`` make: their ``means``, and ``cost``, the sum of squared distances from those."""
+
+    centres: np.ndarray
+    means: np.ndarray
+    cost: float
+
+
 def vectors_literal(vectors: np.ndarray) -> str:
-    if vectors.ndim == 1:
-        return f"array({', '.join(f'{number!r}D' for number in vectors.tolist())})"
-    return f"array({', '.join(map(vectors_literal, vectors))})"
+    kind = "array<" * vectors.ndim + "double" + ">" * vectors.ndim
+    return f"from_json('{vectors.tolist()}', '{kind}')"
 
 
-def squared_distance(a: str, b: str) -> str:
-    return f"aggregate(zip_with({a}, {b}, (x, y) -> (x - y) * (x - y)), 0D, (total, square) -> total + square)"
+def squared_distance(a: str, b: str, dimensions: int) -> str:
+    """Spelt out term by term, because Spark compiles arithmetic but interprets array functions."""
+    return f"({' + '.join(f'pow({a}[{index}] - {b}[{index}], 2)' for index in range(dimensions))})"
 
 
-def fit_kmeans(
-    rows: DataFrame, column: str, dimensions: int, clusters: int, summary_size: int = SUMMARY_SIZE
-) -> tuple[Column, np.ndarray]:
+def fit_kmeans(rows: DataFrame, column: str, dimensions: int, clusters: int) -> tuple[Column, np.ndarray]:
     """A column that labels each row's array with its cluster, and the means of those clusters.
 
     No cluster is empty. There are fewer than asked for only if there are fewer distinct arrays.
     """
-    mean = f"array({', '.join(f'avg({column}[{index}])' for index in range(dimensions))})"
-    variance = " + ".join(f"var_pop({column}[{index}])" for index in range(dimensions))
-    overall = rows.selectExpr(f"{mean} AS centre", f"{variance} AS variance").first()
-    if overall.variance is None:
+    points = checkpoint(rows.groupBy(F.col(column).alias("point")).agg(F.count("*").alias("copies")))
+    moving, divisions = dict(enumerate(_seedings(points, dimensions, clusters))), {}
+    if not moving[0].size:
         return F.lit(0), np.empty((0, dimensions))
-    points, weights = _summary(rows, column, np.array(overall.centre), overall.variance, summary_size)
-    label, centres = None, _best_of_seedings(points, weights, min(clusters, len(points)))
-    for _ in range(_MAX_STEPS):
-        distances = f"transform({vectors_literal(centres)}, centre -> {squared_distance(column, 'centre')})"
-        nearest = F.expr(f"CAST(transform(array({distances}), d -> array_position(d, array_min(d)))[0] - 1 AS INT)")
-        measures = F.expr(f"{mean} AS centre"), F.expr("count(*) AS members"), F.expr(f"{variance} AS variance")
-        found = sorted(rows.groupBy(nearest).agg(*measures).collect())
-        if label is not None and len(found) < len(centres):
-            break
-        means, members = np.array([row.centre for row in found]), np.array([row.members for row in found])
-        gain = members @ ((means - centres) ** 2).sum(axis=1)
-        label, centres = nearest, means
-        if gain <= _MIN_GAIN * sum(row.members * row.variance for row in found):
-            break
-    return label, centres
-
-
-def _summary(
-    rows: DataFrame, column: str, centre: np.ndarray, variance: float, size: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``size`` distinct arrays, weighted to stand for all: a lightweight coreset drawn by priority sampling.
-
-    Arrays far from the overall centre are likelier to be drawn, so that a small, distant cluster is not missed.
+    while moving:
+        for (seeding, centres), found in zip(list(moving.items()), _clusters_around(points, np.array([*moving.values()]))):
+            members, squares, shifts = found
+            del moving[seeding]
+            if len(members) == len(centres):
+                gain = members @ (shifts**2).sum(axis=1)
+                divisions[seeding] = _Division(centres, centres + shifts, squares.sum() - gain)
+                if gain > _MIN_GAIN * squares.sum() and (centres + shifts != centres).any():
+                    moving[seeding] = centres + shifts
+    # The last digits of a cost depend on the order of summing, and must not decide between equal divisions.
+    least = min(division.cost for division in divisions.values())
+    best = next(division for _, division in sorted(divisions.items()) if division.cost <= least + 1e-9 * abs(least))
+    ranked = f"(centre, k) -> struct({squared_distance(column, 'centre', dimensions)} AS distance, k AS cluster)"
+    return F.expr(f"array_min(transform({vectors_literal(best.centres)}, {ranked})).cluster"), best.means
+
+
+def _with_distances(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Each point once for each ``seeding``, with its squared ``distances`` from that one's ``centres``."""
+    _, count, dimensions = centres.shape
+    distances = ", ".join(squared_distance("point", f"centres[{k}]", dimensions) for k in range(count))
+    repeated = points.selectExpr("*", f"posexplode({vectors_literal(centres)}) AS (seeding, centres)")
+    return repeated.selectExpr("*", f"CAST(array({distances}) AS ARRAY<DOUBLE>) AS distances")
+
+
+def _seedings(points: DataFrame, dimensions: int, clusters: int) -> np.ndarray:
+    """K-means++: each further centre is drawn in proportion to its squared distance from those before.
+
+    The point with the least exponential variate per unit of weight is such a draw.
     """
-    remoteness = f"try_divide({squared_distance('point', vectors_literal(centre))}, {variance!r}D)"
-    drawn = (
-        rows.groupBy(F.col(column).alias("point"))
-        .agg(F.count("*").alias("copies"))
-        .selectExpr(
-            "*",
-            f"1 + coalesce({remoteness}, 0) AS importance",
-            "(shiftrightunsigned(xxhash64(point), 11) + 1) / pow(2, 53) AS luck",
-        )
-        .selectExpr("point", "copies", "importance", "copies * importance / luck AS priority")
-        .orderBy(F.desc("priority"), "point")
-        .take(size + 1)
+    centres = np.empty((_SEEDINGS, 0, dimensions))
+    for number in range(clusters):
+        variate = f"-ln((shiftrightunsigned(xxhash64(point, seeding, {number}), 11) + 1) / pow(2, 53))"
+        wait = f"try_divide({variate}, copies * coalesce(array_min(distances), 1D))"
+        draws = _with_distances(points, centres).groupBy("seeding").agg(F.expr(f"min_by(point, {wait}) AS point"))
+        drawn = [[row.point] for row in sorted(draws.collect()) if row.point]
+        if len(drawn) < _SEEDINGS:
+            break
+        centres = np.hstack([centres, drawn])
+    return centres
+
+
+def _clusters_around(points: DataFrame, centres: np.ndarray) -> list[list[np.ndarray]]:
+    """For each seeding's clusters that are not empty: sizes, squared distances, and the mean steps from the centres."""
+    shifts = (f"sum(copies * (point[{i}] - centres[cluster][{i}])) / sum(copies)" for i in range(centres.shape[2]))
+    found = (
+        _with_distances(points, centres)
+        .selectExpr("*", "CAST(array_position(distances, array_min(distances)) - 1 AS INT) AS cluster")
+        .groupBy("seeding", "cluster")
+        .agg(F.sum("copies"), F.expr("sum(copies * distances[cluster])"), F.expr(f"array({', '.join(shifts)}) AS shift"))
     )
-    threshold = drawn.pop().priority if len(drawn) > size else 0.0
-    drawn.sort()
-    weights = [max(row.copies, threshold / row.importance) for row in drawn]
-    return np.array([row.point for row in drawn]), np.array(weights)
-
-
-def _best_of_seedings(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    def attempt() -> np.ndarray:
-        centres, appeal = points[:0], weights
-        for _ in range(clusters):
-            centres = np.vstack([centres, points[random.choice(len(points), p=appeal / appeal.sum())]])
-            appeal = weights * distances(centres).min(axis=1)
-        labels = distances(centres).argmin(axis=1)
-        for _ in range(_MAX_STEPS):
-            means = np.array(
-                [np.average(points[labels == k], axis=0, weights=weights[labels == k]) for k in range(clusters)]
-            )
-            relabelled = distances(means).argmin(axis=1)
-            if len(np.unique(relabelled)) < clusters or np.array_equal(means, centres):
-                break
-            centres, labels = means, relabelled
-        return centres
-
-    return min((attempt() for _ in range(_SEEDINGS)), key=lambda centres: weights @ distances(centres).min(axis=1))
+    by_seeding = groupby(sorted(found.collect()), lambda row: row.seeding)
+    return [[np.array(values) for values in zip(*rows)][2:] for _, rows in by_seeding]

@@ -1,12 +1,10 @@
 """Mean temperatures that stay comparable when stations cover different hours.
 
 Every hourly mean is fitted, by least squares, as an offset of its station plus a level of its hour. Eliminating the
-levels leaves one linear equation per station. A network that is checked to be small is solved directly in one task;
-any other by conjugate gradients, in which every step is a Spark job over all its rows.
+levels leaves one linear equation per station. All connected groups are solved at once by conjugate gradients, in which
+every step is one pass over the stations' hours.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,84 +12,28 @@ from skyledger.analytics.climate import hourly_temperatures
 from skyledger.functions.sql import over
 from skyledger.operators.components import number_nodes, with_components
 from skyledger.operators.series import NETWORK_HOUR, STATION
-from skyledger.runtime import checkpoint, spread
+from skyledger.runtime import checkpoint, checkpoint_and_count
 
-# The most cells of a stations-by-hours or stations-by-stations matrix that one task is given: 32 MB.
-DIRECT_CELL_LIMIT = 4_000_000
-_MAX_STEPS = 2_000
-_RESULT = "network_id bigint, station_id string, hours_observed bigint, raw_mean double, adjusted_mean double"
 _SAME_HOUR = over(*NETWORK_HOUR)
+_UNSETTLED = "abs(residual) / hours_observed > 1e-12"
 
 
-def adjusted_station_means(measurements: DataFrame, direct_cell_limit: int = DIRECT_CELL_LIMIT) -> DataFrame:
+def adjusted_station_means(measurements: DataFrame) -> DataFrame:
     """Each station's mean as if it had been present in all the hours of the stations it is connected to."""
     hourly = checkpoint(hourly_temperatures(measurements))
-    large = checkpoint(
-        hourly.groupBy(*STATION)
-        .agg(F.expr("min(hour_start) AS first_hour"), F.expr("max(hour_start) AS last_hour"))
-        .groupBy("network_id")
-        .agg(
-            F.expr("count(*) AS stations"),
-            F.expr("(max(last_hour) - min(first_hour)) DIV INTERVAL 1 HOUR + 1 AS hours"),
-        )
-        .where(f"stations * greatest(stations, hours) > {direct_cell_limit}")
-    )
-    if large.isEmpty():
-        return _solve_in_tasks(hourly)
-    return _solve_in_tasks(hourly.join(large, "network_id", "left_anti")).union(
-        _solve_across_tasks(hourly.join(large, "network_id", "left_semi"))
-    )
-
-
-def _solve_in_tasks(hourly: DataFrame) -> DataFrame:
-    return spread(hourly, "network_id").groupBy("network_id").applyInPandas(_solve_network, _RESULT)
-
-
-def _solve_network(hourly: pd.DataFrame) -> pd.DataFrame:
-    names, station = np.unique(hourly["station_id"].to_numpy(), return_inverse=True)
-    hours, hour = np.unique(hourly["hour_start"].to_numpy(), return_inverse=True)
-    present, values = np.zeros((2, len(names), len(hours)))
-    present[station, hour], values[station, hour] = 1, hourly["temperature"]
-    shares = present / present.sum(axis=0)
-    hour_means = (values * shares).sum(axis=0)
-    observed = present.sum(axis=1)
-
-    connected = present @ present.T > 0
-    while not np.array_equal(connected, wider := connected.astype(np.float32) @ connected > 0):
-        connected = wider
-    # Offsets are only determined up to a constant per connected group. Adding the groups fixes their sums at zero.
-    system = np.diag(observed) - shares @ present.T + connected
-    offsets = np.linalg.solve(system, values.sum(axis=1) - present @ hour_means)
-    levels = hour_means - offsets @ shares
-    group_hours = connected @ present > 0
-    return pd.DataFrame(
-        {
-            "network_id": hourly["network_id"].iloc[0],
-            "station_id": names,
-            "hours_observed": observed.astype(np.int64),
-            "raw_mean": values.sum(axis=1) / observed,
-            "adjusted_mean": offsets + group_hours @ levels / group_hours.sum(axis=1),
-        }
-    )
-
-
-def _solve_across_tasks(hourly: DataFrame) -> DataFrame:
-    nodes = number_nodes(
-        hourly.groupBy(*STATION).agg(F.expr("count(*) AS hours_observed"), F.expr("avg(temperature) AS raw_mean")),
-        *STATION,
-    )
-    cells = checkpoint(hourly.join(nodes, STATION).select("node", "network_id", "hour_start", "temperature"))
+    means = hourly.groupBy(*STATION).agg(F.expr("count(*) AS hours_observed"), F.expr("avg(temperature) AS raw_mean"))
+    nodes = number_nodes(means, *STATION)
+    cells = checkpoint(hourly.join(nodes, STATION).select("node", *NETWORK_HOUR, "temperature"))
     links = cells.selectExpr("node", f"min(node) {_SAME_HOUR} AS companion").distinct()
-    stations = checkpoint(with_components(nodes, links))
-    offsets = _conjugate_gradients(cells, stations)
+    stations = _with_offsets(with_components(nodes, links), cells)
     mean_levels = (
-        cells.join(offsets, "node")
+        cells.join(stations.select("node", "component", "offset"), "node")
         .groupBy("component", "hour_start")
         .agg(F.expr("avg(temperature - offset) AS level"))
         .groupBy("component")
         .agg(F.expr("avg(level) AS mean_level"))
     )
-    fitted = stations.join(offsets, ["node", "component"]).join(mean_levels, "component")
+    fitted = stations.join(mean_levels, "component")
     return fitted.selectExpr(*STATION, "hours_observed", "raw_mean", "offset + mean_level AS adjusted_mean")
 
 
@@ -101,28 +43,39 @@ def _summed_departures(cells: DataFrame, value: str, name: str) -> DataFrame:
     return departures.groupBy("node").agg(F.expr(f"sum(departure) AS {name}"))
 
 
-def _conjugate_gradients(cells: DataFrame, stations: DataFrame) -> DataFrame:
-    """Station offsets, for all connected groups at once, with each station's number of hours as preconditioner."""
-    size = "sum(residual * residual / hours_observed)"
-    unsettled = "abs(residual) / hours_observed > 1e-12"
-    state = checkpoint(
-        stations.join(_summed_departures(cells, "temperature", "residual"), "node").selectExpr(
-            "node", "component", "hours_observed", "0D AS offset", "residual", "residual / hours_observed AS direction"
-        )
-    )
-    for _ in range(_MAX_STEPS):
-        if state.where(unsettled).isEmpty():
-            return state.select("node", "component", "offset")
-        pulls = _summed_departures(cells.join(state.select("node", "direction"), "node"), "direction", "pull")
-        pulled = checkpoint(state.join(pulls, "node"))
-        steps = pulled.groupBy("component").agg(
-            F.expr(f"{size} AS old_size"),
-            F.expr(f"IF(bool_or({unsettled}), {size} / sum(direction * pull), 0D) AS step"),
+def _with_offsets(stations: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add each station's ``offset``, taking steps until every equation holds.
+
+    A station's number of hours is the preconditioner. In the form of Chronopoulos and Gear (1989), a step needs only
+    one round of sums per group, and so one checkpoint.
+    """
+    start = dict.fromkeys(["offset", "direction", "pull", "size", "curvature"], F.lit(0.0))
+    state = stations.join(_summed_departures(cells, "temperature", "residual"), "node").withColumns(start)
+    while True:
+        state, unsettled = checkpoint_and_count(state, F.expr(_UNSETTLED))
+        if not unsettled:
+            return state
+        guesses = state.selectExpr("node", "residual / hours_observed AS guess")
+        probed = state.join(_summed_departures(cells.join(guesses, "node"), "guess", "guess_pull"), "node")
+        steps = (
+            probed.groupBy("component")
+            .agg(
+                F.expr(f"bool_or({_UNSETTLED}) AS moving"),
+                F.expr("sum(residual * residual / hours_observed) AS size"),
+                F.expr("sum(residual * guess_pull / hours_observed) AS guess_curvature"),
+                F.expr("max(size) AS old_size"),
+                F.expr("max(curvature) AS old_curvature"),
+            )
+            .selectExpr("*", "IF(moving AND old_size > 0, size / old_size, 0D) AS turn")
+            .selectExpr("*", "guess_curvature - turn * turn * old_curvature AS curvature")
+            .selectExpr("component", "size", "curvature", "turn", "IF(moving, size / curvature, 0D) AS step")
         )
-        moved = pulled.join(steps, "component").withColumns(
-            {"offset": F.expr("offset + step * direction"), "residual": F.expr("residual - step * pull")}
+        turned = {"direction": "residual / hours_observed + turn * direction", "pull": "guess_pull + turn * pull"}
+        moved = {"offset": "offset + step * direction", "residual": "residual - step * pull"}
+        state = (
+            probed.drop("size", "curvature")
+            .join(steps, "component")
+            .withColumns({name: F.expr(value) for name, value in turned.items()})
+            .withColumns({name: F.expr(value) for name, value in moved.items()})
+            .select(*state.columns)
         )
-        turns = moved.groupBy("component").agg(F.expr(f"coalesce(try_divide({size}, max(old_size)), 0D) AS turn"))
-        turned = F.expr("residual / hours_observed + turn * direction")
-        state = checkpoint(moved.join(turns, "component").withColumn("direction", turned).select(*state.columns))
-    raise RuntimeError(f"The station offsets did not settle in {_MAX_STEPS} steps.")
