@@ -3,31 +3,69 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.analytics.climate import by_hour
 from skyledger.functions import geo
+from skyledger.functions.clock import HOUR, floor_time
 from skyledger.functions.sql import over
+from skyledger.functions.weather import in_range
 from skyledger.operators.series import SENSOR, STATION
 from skyledger.operators.spatial import located
 from skyledger.runtime import checkpoint
 
-# The parameters that are scored, each with the parameter of the same station that helps to explain it.
-COMPANIONS = {"temperature": "humidity", "humidity": "temperature", "wind-speed": "temperature"}
+# The parameter of the same station that helps to explain each. Any other is judged by its neighbours alone.
+COMPANIONS = {
+    "temperature": "humidity",
+    "humidity": "temperature",
+    "rainfall": "humidity",
+    "wind-speed": "temperature",
+    "pm25": "psi_24h",
+    "psi_24h": "pm25",
+}
 # No sensor is taken to be steadier than this, in its own unit, so that a constant series scores finitely.
 _LEAST_SPREAD = 0.05
+# However often a sensor repeats itself, each repeat counts this many powers of ten, so one stuck for good is found.
+_LEAST_RARITY = 0.25
+# A drift is averaged over this many hours at least, so that one odd hour after an outage is none.
+_LEAST_DRIFT_HOURS = 12
 # The standard deviation of a normal distribution in units of its median absolute deviation.
 _MAD_TO_SIGMA = 1.4826
 # All hours of one sensor, whose number the calendar bounds.
 _OWN = over(*SENSOR)
+_IS_ANGLE, _IS_RAIN = "parameter = 'wind-direction'", "parameter = 'rainfall'"
+
+
+def _hourly(measurements: DataFrame) -> DataFrame:
+    return measurements.where(in_range()).withColumn("hour_start", floor_time("observed_at", HOUR))
+
+
+def _mean(value: str, window: str = "") -> str:
+    """The plain mean, or for angles the direction of the mean unit vector."""
+    east, north = (f"avg(IF({_IS_ANGLE}, {part}(radians({value})), NULL)) {window}" for part in ("sin", "cos"))
+    return f"coalesce(degrees(atan2({east}, {north})), avg({value}) {window})"
+
+
+def _difference(a: str, b: str) -> str:
+    """The plain difference, or for angles the shorter way round."""
+    return f"IF({_IS_ANGLE}, pmod({a} - ({b}) + 180, 360) - 180, {a} - ({b}))"
 
 
 def _departures(measurements: DataFrame) -> DataFrame:
-    """Each sensor's hourly mean, as its ``usual`` level for that hour of the day and a ``departure`` from it."""
+    """Each sensor's hourly mean, as its ``usual`` level for that hour of the day and a ``departure`` from it.
+
+    ``sole_value`` is set if all the hour's ``readings`` are equal.
+    """
+    # Angles on both sides of north are close together once the circle is cut at south instead.
+    variance = f"least(var_pop(value), var_pop(IF({_IS_ANGLE}, pmod(value + 180, 360), NULL)))"
     return (
-        by_hour(measurements, *COMPANIONS)
+        _hourly(measurements)
         .groupBy(*SENSOR, "hour_start")
-        .agg(F.expr("avg(value) AS level"), F.expr("var_pop(value) AS variance_in_hour"))
-        .selectExpr("*", f"avg(level) {over(*SENSOR, 'hour(hour_start)')} AS usual")
-        .selectExpr("* EXCEPT (level)", "level - usual AS departure")
+        .agg(
+            F.expr(f"{_mean('value')} AS level"),
+            F.expr(f"{variance} AS variance_in_hour"),
+            F.expr("count(*) AS readings"),
+            F.expr("IF(min(value) = max(value), min(value), NULL) AS sole_value"),
+        )
+        .selectExpr("*", f"{_mean('level', over(*SENSOR, 'hour(hour_start)'))} AS usual")
+        .selectExpr("*", f"{_difference('level', 'usual')} AS departure")
     )
 
 
@@ -82,45 +120,68 @@ def _with_residual(departures: DataFrame) -> DataFrame:
     fitted = "((cc * nd - nc * cd) * nearby + (nn * cd - nc * nd) * companion) / (nn * cc - nc * nc)"
     return (
         departures.selectExpr("*", *sums)
-        .selectExpr(*departures.columns, f"departure - {fitted} AS unexplained")
+        .selectExpr(*departures.columns, f"{_difference('departure', fitted)} AS unexplained")
         .selectExpr(*departures.columns, f"unexplained - median(unexplained) {_OWN} AS residual")
     )
 
 
+def _with_flat_runs(hours: DataFrame) -> DataFrame:
+    """Add ``flat_runs``: for the runs of hours with one sole value that touch each hour, that ``value`` and a ``score``.
+
+    The score is the run's improbability in powers of ten, given how often this sensor holds a value into the next
+    hour. The hours beside a run see it too, because it begins and ends in them. A dry rain gauge is not stuck.
+    """
+    in_order, in_run = over(*SENSOR, order="hour_start"), over(*SENSOR, "run")
+    holds = f"sole_value = lag(sole_value) {in_order} AND NOT ({_IS_RAIN} AND sole_value = 0)"
+    rarity = f"-log10((count_if(holds) {_OWN} + 1) / (count(*) {_OWN} + 2))"
+    score = f"IF(count(*) {in_run} > 1, (sum(readings) {in_run} - 1) * greatest({rarity}, {_LEAST_RARITY}D), 0D)"
+    return (
+        hours.selectExpr("*", f"({holds}) IS TRUE AS holds")
+        .selectExpr("*", f"count_if(NOT holds) {in_order} AS run")
+        .selectExpr("*", f"struct(sole_value AS value, {score} AS score) AS flat")
+        .selectExpr(*hours.columns, f"array(lag(flat) {in_order}, flat, lead(flat) {in_order}) AS flat_runs")
+    )
+
+
 def expected_levels(measurements: DataFrame, stations: DataFrame, reach_km: float = 10) -> DataFrame:
-    """Per sensor and hour: the ``expected`` level, the normal ``spread`` of readings about it, and a ``drift_score``.
+    """Per sensor and hour: the ``expected`` level, the normal ``spread`` about it, ``drift_score`` and ``flat_runs``.
 
-    The spread comes from medians, so that faults do not widen it. The drift is the mean residual of the last 24 hours,
-    measured in normal residuals.
+    The spread comes from medians, so that faults do not widen it. Most hours are dry, so for rain it is the usual size
+    of a reading in a wet hour instead. The drift is the mean residual of the last 24 hours, in normal residuals.
     """
     departures = _with_neighbours(checkpoint(_departures(measurements)), stations, reach_km)
     last_day = over(*SENSOR, order="hour_start", frame="RANGE BETWEEN INTERVAL 23 HOURS PRECEDING AND CURRENT ROW")
+    showers = f"sqrt(avg(IF({_IS_RAIN} AND level > 0, level * level + variance_in_hour, NULL)) {_OWN})"
+    sigma = f"greatest({_MAD_TO_SIGMA}D * median(abs(residual)) {_OWN}, {showers}, {_LEAST_SPREAD}D)"
     return (
-        _with_residual(_with_companion(departures.repartition(*STATION)))
-        .selectExpr("*", f"greatest({_MAD_TO_SIGMA}D * median(abs(residual)) {_OWN}, {_LEAST_SPREAD}D) AS sigma")
+        _with_flat_runs(_with_residual(_with_companion(departures.repartition(*STATION))))
+        .selectExpr("*", f"{sigma} AS sigma", "usual + departure - residual AS expected")
         .selectExpr(
             *SENSOR,
             "hour_start",
-            "usual + departure - residual AS expected",
+            f"IF({_IS_ANGLE}, pmod(expected, 360), expected) AS expected",
             f"sqrt(sigma * sigma + median(variance_in_hour) {_OWN}) AS spread",
-            f"avg(residual) {last_day} / sigma AS drift_score",
+            f"sum(residual) {last_day} / greatest(count(*) {last_day}, {_LEAST_DRIFT_HOURS}) / sigma AS drift_score",
+            "flat_runs",
         )
     )
 
 
 def score_readings(
-    measurements: DataFrame, stations: DataFrame, outlier_from: float = 5, drift_from: float = 2.5
+    measurements: DataFrame, stations: DataFrame, outlier_from: float = 5, drift_from: float = 2.5, stuck_from: float = 6
 ) -> DataFrame:
-    """Every usable temperature, humidity and wind-speed reading with its signed scores and a ``finding``.
+    """Every in-range reading with a signed ``score`` and ``drift_score``, a ``stuck_score`` and a ``finding``.
 
-    That is ``drift`` if the sensor has been off to one side for a day, ``outlier`` if this reading alone is far from
-    what was expected, and ``normal`` otherwise.
+    That is ``stuck`` if the sensor has held this value improbably long, ``drift`` if it has been off to one side for a
+    day, ``outlier`` if this reading alone is far from what was expected, and ``normal`` otherwise.
     """
-    finding = f"""CASE WHEN abs(drift_score) >= {drift_from} THEN 'drift'
+    stuck = "coalesce(array_max(filter(flat_runs, run -> run.value = value).score), 0D)"
+    finding = f"""CASE WHEN stuck_score >= {stuck_from} THEN 'stuck' WHEN abs(drift_score) >= {drift_from} THEN 'drift'
         WHEN abs(score) >= {outlier_from} THEN 'outlier' ELSE 'normal' END AS finding"""
+    scores = "score", "drift_score", "stuck_score"
     return (
-        by_hour(measurements, *COMPANIONS)
+        _hourly(measurements)
         .join(expected_levels(measurements, stations), [*SENSOR, "hour_start"])
-        .selectExpr("*", "(value - expected) / spread AS score")
-        .selectExpr("measurement_id", *SENSOR, "observed_at", "value", "expected", "score", "drift_score", finding)
+        .selectExpr("*", f"{_difference('value', 'expected')} / spread AS score", f"{stuck} AS stuck_score")
+        .selectExpr("measurement_id", *SENSOR, "observed_at", "value", "expected", *scores, finding)
     )
