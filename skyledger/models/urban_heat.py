@@ -11,31 +11,34 @@ from skyledger.operators.series import NETWORK_HOUR, STATION
 from skyledger.operators.spatial import join_within, located
 
 
-def built_share(stations: DataFrame, buildings: DataFrame, radius_km: float) -> DataFrame:
-    """The share of the ground within ``radius_km`` of each located station that is built on.
+def built_share(stations: DataFrame, buildings: DataFrame, radius_km: float, largest_km2: float) -> DataFrame:
+    """The share of the ground within ``radius_km`` of each located station that is built on, in mapped networks.
 
     ``buildings`` has ``network_id``, ``latitude``, ``longitude`` and ``footprint_km2``, per building or per block.
+    A footprint that is missing, not positive or above ``largest_km2`` is taken for an error of the map.
     """
+    buildings = buildings.where(f"footprint_km2 > 0 AND footprint_km2 <= {largest_km2}D")
     plots = located(buildings, "footprint_km2", into="plot").groupBy("network_id", "plot")
-    sites = located(stations, "station_id")
+    sites = located(stations, "station_id").join(buildings.select("network_id").distinct(), "network_id", "left_semi")
     around = join_within(sites, plots.agg(F.expr("sum(footprint_km2) AS built")), "site", "plot", radius_km)
     shares = around.groupBy(*STATION).agg((F.sum("built") / (math.pi * radius_km**2)).alias("built_share"))
     return sites.select(*STATION).join(shares, STATION, "left").fillna({"built_share": 0.0})
 
 
 def density_heat_effect(
-    measurements: DataFrame, stations: DataFrame, buildings: DataFrame, radius_km: float = 1
+    measurements: DataFrame, stations: DataFrame, buildings: DataFrame, radius_km: float = 1, largest_km2: float = 0.5
 ) -> DataFrame:
     """By hour of the day, the warming that goes with a further tenth of the surrounding ground being built on.
 
     Stations are compared only with those of their own network, which takes regional climate out of the estimate.
     """
+    tenths = built_share(stations, buildings, radius_km, largest_km2).selectExpr(*STATION, "10 * built_share AS x")
     fits = (
         hourly_temperatures(measurements)
         .selectExpr("*", f"temperature - avg(temperature) {over(*NETWORK_HOUR)} AS excess")
         .groupBy(*STATION, F.expr("hour(hour_start) AS hour_of_day"))
         .agg(F.expr("avg(excess) AS y"))
-        .join(built_share(stations, buildings, radius_km).selectExpr(*STATION, "10 * built_share AS x"), STATION)
+        .join(tenths, STATION)
         .groupBy("network_id", "hour_of_day")
         .agg(F.expr("count(*) AS stations"), *(F.expr(f"regr_s{sums}(y, x) AS {sums}") for sums in ("xx", "xy", "yy")))
         .groupBy("hour_of_day")

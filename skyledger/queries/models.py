@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.models import anomalies, daily_cycle, downscaling, gap_filling, nowcast, station_effects
+from skyledger.models import anomalies, daily_cycle, downscaling, gap_filling, nowcast, station_effects, urban_heat
 from skyledger.sources.snapshot import read_table, read_tables
 from skyledger.sources.warehouse import Warehouse
 
@@ -49,5 +49,15 @@ def temperature_gap_filling(spark: SparkSession, data_dir: str, split: date = HE
 
 
 def sensor_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every temperature, humidity and wind-speed reading, scored for sudden faults and slow drift."""
+    """Every in-range reading, scored for sudden faults, slow drift and a stuck sensor."""
     return anomalies.score_readings(*read_tables(spark, data_dir, "measurements", "stations"))
+
+
+def building_density_heat_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By hour of the day, how much warmer stations are for each tenth of the ground within a kilometre that is built on."""
+    return urban_heat.density_heat_effect(*read_tables(spark, data_dir, "measurements", "stations", "buildings"))
+
+
+def temperature_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's hourly temperature as slow trend, daily cycle and remainder."""
+    return daily_cycle.decompose_temperatures(read_table(spark, data_dir, "measurements"))

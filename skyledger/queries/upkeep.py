@@ -3,10 +3,16 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger import tables
 from skyledger.analytics import coverage, quality
-from skyledger.plans import cleaning, retention, rollups
+from skyledger.functions.clock import day_literal, day_of
+from skyledger.functions.weather import in_range
+from skyledger.operators.series import SENSOR
+from skyledger.plans import cleaning, compaction, retention, rollups
 from skyledger.plans.restore import restore
+from skyledger.runtime import checkpoint
 from skyledger.sources.snapshot import read_table
 from skyledger.sources.warehouse import Warehouse
 
@@ -33,6 +39,26 @@ def retention_downsample(spark: SparkSession, data_dir: str, cutoff: date = date
     return retention.retained_history(warehouse, cutoff)
 
 
+def compact_measurement_store(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 2, 22), loads: int = 4
+) -> DataFrame:
+    """Store the measurements in several uncompressed loads, compact the days before the cutoff, and report each day."""
+    table = Warehouse.fresh(spark)[tables.WEATHER_MEASUREMENTS]
+    for load in range(loads):
+        table.append(read_table(spark, data_dir, "measurements").where(f"pmod(measurement_id, {loads}) = {load}"), "none")
+    before = checkpoint(compaction.file_totals(table)).toDF("observed_on", "files_before", "bytes_before")
+    compaction.compact(table, cutoff)
+    after = compaction.file_totals(table).toDF("observed_on", "files_after", "bytes_after")
+    days = table.read().groupBy(day_of("observed_at").alias("observed_on"))
+    contents = days.agg(
+        F.count("*").alias("readings"),
+        F.count_distinct(*SENSOR).alias("sensors"),
+        F.sum(F.when(in_range(), F.col("value"))).alias("value_sum"),
+    ).withColumn("compacted", F.col("observed_on") < day_literal(cutoff))
+    report = contents.join(before, "observed_on").join(after, "observed_on")
+    return report.select(*contents.columns, "files_before", "files_after", "bytes_before", "bytes_after")
+
+
 def clean_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a cleaned measurement table, and return the readings that were taken out of it."""
     warehouse = Warehouse.fresh(spark)

@@ -29,6 +29,7 @@ SCHEMAS = {
         day_of_week string, temperature_low double, temperature_high double, humidity_low double, humidity_high double,
         wind_direction string, wind_speed_low double, wind_speed_high double, forecast_text string,
         forecast_code string""",
+    "buildings": "building_id bigint, network_id bigint, latitude double, longitude double, footprint_km2 double",
 }
 
 

@@ -9,18 +9,19 @@ import numpy as np
 import pytest
 
 from skyledger.analytics.correlation import station_pair_correlation
+from skyledger.analytics.quality import reading_gaps
 from skyledger.models.anomalies import score_readings
 from skyledger.models.kmeans import fit_kmeans
 from skyledger.models.station_effects import adjusted_station_means
 from skyledger.models.urban_heat import density_heat_effect
 from skyledger.operators.components import with_components
-from skyledger.operators.series import SLICE_SETTING
+from skyledger.operators.series import SLICE_SETTING, with_slices
 from skyledger.operators.spatial import join_within, located, nearest
 from skyledger.queries.catalog import all_queries
 from skyledger.queries.statements import all_statements
 from skyledger.sources.snapshot import read_tables
 from tests.support.plain_geometry import connected_groups, distance_km, nearest_of
-from tests.support.plain_statistics import adjusted_means
+from tests.support.plain_statistics import adjusted_means, least_squared_distances
 from tests.support.tables import assert_same_rows, frame, rows_of, run_sql
 
 START, HOUR = datetime(2024, 2, 1), timedelta(hours=1)
@@ -35,23 +36,32 @@ def hourly_measurements(spark, temperatures: dict[tuple, float]):
 
 
 @pytest.mark.parametrize(
-    "name, minutes",
-    [
-        ("stuck_sensor_runs", 7),
-        ("haze_episodes", 7),
-        ("humid_heat", 7),
-        ("peak_rolling_rainfall", 7),
-        ("humid_heat", 1440),
-    ],
+    "name", ["stuck_sensor_runs", "haze_episodes", "humid_heat", "peak_rolling_rainfall", "clean_measurements"]
 )
-def test_the_width_of_the_slices_does_not_change_results(spark, snapshot, name, minutes):
-    spark.conf.set(SLICE_SETTING, minutes)
+def test_the_width_of_the_slices_does_not_change_results(spark, snapshot, name):
+    spark.conf.set(SLICE_SETTING, 1)
     try:
         assert_same_rows(all_queries()[name](spark, snapshot), run_sql(snapshot, all_statements()[name]))
     finally:
         spark.conf.unset(SLICE_SETTING)
 
 
+@pytest.mark.parametrize("count", [50_000, 500_000])
+def test_slices_stay_small_as_a_series_gets_denser(spark, count):
+    at = f"TIMESTAMP_NTZ'{START}' + INTERVAL 6 HOURS * (id / {count}) AS at"
+    sizes = with_slices(spark.range(count).selectExpr("'mast' AS name", at), ["name"], "at").groupBy("slice").count()
+    total, largest, slices = sizes.selectExpr("sum(count)", "max(count)", "count(*)").first()
+    assert total == count and max(largest, slices) <= 11 * count**0.5
+
+
+def test_a_gap_of_centuries_is_not_expanded(spark):
+    ancient = datetime(1, 1, 2)
+    values = {ancient: 20.0, ancient + HOUR / 2: -999.0, datetime(900, 1, 1): -999.0, START: 9999.0, START + HOUR: 21.0}
+    gaps = reading_gaps(hourly_measurements(spark, {(1, "S1", at): value for at, value in values.items()}))
+    assert "Generate" not in gaps._jdf.queryExecution().sparkPlan().toString()
+    assert_same_rows(gaps.select("gap_start", "gap_end", "faulty_readings"), [(ancient, START + HOUR, 3)])
+
+
 def test_correlations_from_many_small_tiles(spark, snapshot):
     tables = read_tables(spark, snapshot, "measurements", "stations")
     tiled = station_pair_correlation(*tables, block_stations=2, period=72 * HOUR)
@@ -95,7 +105,7 @@ def test_distance_joins_on_the_whole_globe(spark):
     )
 
 
-def test_large_networks_get_the_same_adjusted_means_from_conjugate_gradients(spark):
+def test_adjusted_means_of_separate_groups_and_a_long_chain(spark):
     random = Random(0)
     spans = {
         (1, "A"): (0, 30),
@@ -106,27 +116,55 @@ def test_large_networks_get_the_same_adjusted_means_from_conjugate_gradients(spa
         (2, "A"): (0, 5),
     }
     spans[1, "alone"] = (100, 103)
+    spans |= {(3, f"link {number}"): (5 * number, 5 * number + 6) for number in range(30)}
     hourly = {
         (*station, START + h * HOUR): random.uniform(20, 35) for station, span in spans.items() for h in range(*span)
     }
-    assert_same_rows(
-        adjusted_station_means(hourly_measurements(spark, hourly), direct_cell_limit=50), adjusted_means(hourly)
-    )
+    assert_same_rows(adjusted_station_means(hourly_measurements(spark, hourly)), adjusted_means(hourly))
 
 
-def test_kmeans_finds_a_tiny_distant_cluster_from_a_small_summary_however_rows_are_partitioned(spark):
+def test_kmeans_finds_a_tiny_distant_cluster_however_rows_are_partitioned(spark):
     random = np.random.default_rng(0)
     sizes = {(0, 0): 3000, (12, 0): 1500, (0, 12): 500, (300, 300): 3}
     points = np.vstack([random.normal(centre, 1, (size, 2)) for centre, size in sizes.items()])
     rows = frame(spark, "x double, y double", points.tolist()).selectExpr("x", "array(x, y) AS point")
-    divisions = [
-        rows_of(rows.select("x", fit_kmeans(rows.repartition(parts), "point", 2, 4, summary_size=100)[0]))
-        for parts in (1, 7)
-    ]
+    divisions = [rows_of(rows.select("x", fit_kmeans(rows.repartition(parts), "point", 2, 4)[0])) for parts in (1, 7)]
     assert sorted(Counter(label for _, label in divisions[0]).values()) == sorted(sizes.values())
     assert_same_rows(*divisions)
 
 
+def test_kmeans_is_near_the_best_division_of_thousands_of_overlapping_points(spark):
+    points = np.random.default_rng(1).standard_t(3, (2500, 2)) * [3, 1]
+    rows = frame(spark, "x double, y double", points.tolist()).selectExpr("array(x, y) AS point")
+    label, means = fit_kmeans(rows, "point", 2, 4)
+    cost = sum(((point - means[cluster]) ** 2).sum() for point, cluster in rows_of(rows.select("point", label)))
+    assert cost <= 1.05 * least_squared_distances(points, 4)
+
+
+def test_anomaly_scores_find_planted_faults_in_every_parameter_with_few_false_alarms(spark):
+    random, rows, planted = Random(1), [], {}
+    # For each parameter: its level, the weather's swing, a sensor's noise, and the size of a fault made up for the test.
+    scales = {"humidity": (70, 5, 1, 12), "wind-direction": (0, 15, 5, 70), "pm25": (60, 6, 1, 12), "ozone": (90, 6, 1, 12)}
+    for parameter, (level, swing, noise, fault) in scales.items():
+        for hour in range(24 * 21):
+            weather = random.gauss(level, swing)
+            for station in range(8):
+                value = weather + random.gauss(0, noise)
+                if station == 0 and hour % 50 == 49:
+                    value, planted[len(rows)] = value + fault, "outlier"
+                elif station == 1 and 100 <= hour < 110:
+                    value, planted[len(rows)] = level + 1.0, "stuck"
+                rows.append((len(rows), 1, START + hour * HOUR, f"S{station}", parameter, value % 360, "u"))
+    for hour in range(24 * 21):
+        depths = [random.expovariate(1) * (hour % 90 < 3) for _ in range(8)]
+        rows += [(len(rows) + s, 1, START + hour * HOUR, f"S{s}", "rainfall", mm, "mm") for s, mm in enumerate(depths)]
+    scores = score_readings(frame(spark, "measurements", rows), frame(spark, "stations", []))
+    findings = dict(rows_of(scores.select("measurement_id", "finding")))
+    assert len(findings) == len(rows)
+    assert sum(findings[key] != kind for key, kind in planted.items()) <= 0.05 * len(planted)
+    assert sum(findings[key] != "normal" for key in findings.keys() - planted.keys()) <= 0.002 * len(rows)
+
+
 def test_anomaly_scores_single_out_a_drifting_sensor_and_a_subtle_spike(spark):
     random = Random(0)
     weather = [28 + 3 * np.sin(hour / 3.82) + random.gauss(0, 1.5) for hour in range(24 * 28)]
@@ -158,7 +196,8 @@ def test_the_density_effect_is_recovered_despite_regional_climate(spark):
     }
     sites = {key: (int(key[1][1:]) / 10, 100.0) for key in shares}
     stations = frame(spark, "stations", [(*key, "name", *site, None, None) for key, site in sites.items()])
-    blocks = [(key[0], *sites[key], share * np.pi) for key, share in shares.items()]
+    blocks = [(key[0], *sites[key], share * np.pi / 20) for key, share in shares.items()] * 20
+    blocks += [(1, *sites[1, "S3"], wrong) for wrong in (None, -1.0, 900.0, np.nan)] + [(1, None, None, 0.1)]
     buildings = frame(spark, "network_id bigint, latitude double, longitude double, footprint_km2 double", blocks)
     effects = density_heat_effect(hourly_measurements(spark, hourly), stations, buildings)
     assert_same_rows(

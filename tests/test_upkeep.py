@@ -4,9 +4,13 @@ import math
 from datetime import date, datetime
 
 from skyledger import tables
-from skyledger.plans import cleaning, retention, rollups, updates
+from skyledger.plans import cleaning, compaction, retention, rollups, updates
 from skyledger.plans.drill import stop_before_writing
-from tests.support.tables import assert_same_rows, data_files, frame
+from skyledger.plans.load import load
+from skyledger.plans.transform import transform
+from skyledger.queries import upkeep
+from tests.support.documents import land_file, station_document
+from tests.support.tables import assert_same_rows, data_files, frame, run_sql
 
 CUTOFF = date(2024, 2, 3)
 
@@ -53,6 +57,67 @@ def test_retention_survives_stops_and_takes_in_late_readings(spark, warehouse):
     assert readings.read().count() == 1
 
 
+def rainfall_history(warehouse):
+    return retention.retained_history(warehouse, CUTOFF).where("parameter = 'rainfall'").select("source_rows", "value")
+
+
+def test_a_late_reading_between_a_stop_and_the_restart_doubles_nothing(spark, warehouse):
+    def store(*depths: tuple[int, int, float]) -> None:
+        warehouse[tables.WEATHER_MEASUREMENTS].upsert(temperatures(spark, *depths).replace("temperature", "rainfall"))
+
+    store((1, 0, 10.0), (1, 1, 20.0))
+    assert stop_before_writing(warehouse, [tables.WEATHER_MEASUREMENTS], lambda w: retention.apply_retention(w, CUTOFF))
+    store((1, 2, 1.0))
+    retention.apply_retention(warehouse, CUTOFF)
+    assert_same_rows(rainfall_history(warehouse), [(3, 31.0)])
+
+
+def test_facts_that_a_transform_states_again_are_not_summarised_again(warehouse):
+    for feed in ("rainfall", "humidity"):
+        land_file(warehouse, feed, f"20240201_{feed}.json", station_document(("2024-02-01T08:00:00", "S1", 10)))
+        load(warehouse)
+        transform(warehouse)
+        retention.apply_retention(warehouse, CUTOFF)
+    assert_same_rows(rainfall_history(warehouse), [(1, 10.0)])
+    assert warehouse[retention.DAILY_SUMMARIES].read().count() == 2
+
+
+def test_a_rollup_after_retention_keeps_the_expired_hours(spark, warehouse):
+    readings = warehouse[tables.WEATHER_MEASUREMENTS]
+    readings.append(temperatures(spark, (1, 0, 20.0), (1, 1, 21.0), (3, 0, 22.0)))
+    rollups.build_hourly_rollup(warehouse, readings.read())
+    retention.apply_retention(warehouse, CUTOFF)
+    readings.upsert(temperatures(spark, (1, 1, 5.0), (3, 0, 23.0)))
+    rollups.build_hourly_rollup(warehouse, readings.read())
+    assert_same_rows(warehouse[rollups.HOURLY_ROLLUP].read().select("mean_value"), [(20.0,), (21.0,), (23.0,)])
+
+
+def test_compaction_changes_no_row_and_takes_up_only_changed_days(spark, warehouse):
+    table = warehouse[tables.WEATHER_MEASUREMENTS]
+    assert compaction.compact(table, CUTOFF) == set()
+    loads = [[(1, 0, math.nan), (2, 0, 20.0), (3, 0, 20.0)], [(2, 1, -999.0)]]
+    for readings, days in zip(loads, ([1, 2], [2])):
+        table.append(temperatures(spark, *readings))
+        assert stop_before_writing(warehouse, [table.spec], lambda w: compaction.compact(w[table.spec], CUTOFF))
+        assert compaction.compact(table, CUTOFF) == {date(2024, 2, day) for day in days}
+    files = data_files(table.folder)
+    assert compaction.compact(table, CUTOFF) == set() and data_files(table.folder) == files
+    assert_same_rows(table.content(), temperatures(spark, *loads[0], *loads[1]).drop("measurement_id"))
+
+
+def test_compacted_days_have_fewer_files_and_bytes(spark, sample_data):
+    snapshot = str(sample_data / "sf0.001")
+    report = upkeep.compact_measurement_store(spark, snapshot).collect()
+    counts = "count(*), count(DISTINCT (network_id, station_id, parameter))"
+    expected = run_sql(snapshot, f"SELECT observed_at::DATE, {counts} FROM measurements GROUP BY 1")
+    assert_same_rows([row[:3] for row in report], expected)
+    for day in report:
+        if day.compacted:
+            assert day.files_after < day.files_before and day.bytes_after < day.bytes_before
+        else:
+            assert (day.files_after, day.bytes_after) == (day.files_before, day.bytes_before)
+
+
 def test_cleaning_puts_every_reading_in_exactly_one_table(spark, warehouse):
     measurements = temperatures(spark, (1, 23, 20.0), (2, 0, 26.0), (2, 1, 20.0), (2, 2, math.nan), (2, 3, 26.0))
     cleaning.clean_measurements(warehouse, measurements)
