@@ -4,6 +4,8 @@ Each function maps SQL text to SQL text, so that the pieces nest inside lambdas
 Spark as one expression. None of them raises: what does not fit becomes null.
 """
 
+import re
+
 from skyledger.functions.clock import LOCAL_OFFSET
 from skyledger.functions.sql import interval, quoted
 
@@ -12,6 +14,15 @@ _HOUR_MINUTE = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _CLOCK_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T" + _HOUR_MINUTE + r":[0-5][0-9](?:\.[0-9]{1,6})?"
 _TIME_PATTERN = rf"^({_CLOCK_TIME})(?:Z|[+-]{_HOUR_MINUTE})?\z"
 
+# Strings, text between values and short numbers, as far as they go, then a number that parsing might round.
+_UP_TO_WIDE_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|-?[0-9.]{1,15}+(?![0-9.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,\]}])"
+)
+_MAY_HOLD_WIDE_NUMBER = "[0-9](?:[eE]|[0-9.]{15})"
+# Control characters, as JSON spells them, that mark a string as a number in disguise. A cast to double skips them.
+_SHIELD = r"\u0001\u0002\u0003\u0004\u0005\u0006"
+
 # The path of the parsed value inside the result of ``parse``.
 ROOT = "$[0]"
 
@@ -28,6 +39,32 @@ def parse(text: str) -> str:
     return f"explode(transform(array({sealed}), sealed -> IF({intact}, sealed, NULL)))"
 
 
+def may_hold_wide_number(text: str) -> str:
+    return f"({text} RLIKE '{_MAY_HOLD_WIDE_NUMBER}')"
+
+
+def shield(text: str) -> str:
+    """JSON text in which numbers with an exponent or many digits are marked strings, which Spark passes on unchanged."""
+    marked = f"""regexp_replace({text}, r'{_UP_TO_WIDE_NUMBER}', r'$1"{re.escape(_SHIELD)}$2"')"""
+    return f"IF({may_hold_wide_number(text)}, {marked}, {text})"
+
+
+def is_shielded(string: str) -> str:
+    """Whether a string value from shielded text stands for a number."""
+    return f"startswith({string}, '{_SHIELD}')"
+
+
+def unshield(printed: str) -> str:
+    """Turn the marked strings in JSON text back into the numbers that they were, digit for digit."""
+    restored = f"""regexp_replace(printed, r'"{re.escape(_SHIELD)}([0-9.eE+-]++)"', '$1')"""
+    return f"transform(array({printed}), printed -> IF(contains(printed, r'{_SHIELD}'), {restored}, printed))[0]"
+
+
+def cut_out(text: str, path: str) -> str:
+    """The object or list at ``path`` of JSON text, as JSON text with the same numbers."""
+    return unshield(f"get_json_object({shield(text)}, '{path}')")
+
+
 def get(variant: str, path: str, sql_type: str = "variant") -> str:
     """The value at ``path``. Parts that are absent or do not fit ``sql_type`` are null."""
     return f"try_variant_get({variant}, '{path}', '{sql_type}')"
