@@ -13,7 +13,7 @@ from skyledger.functions.clock import ALL_TIME, DateRange, local_now, moment
 from skyledger.operators.facts import NETWORK_DAY
 from skyledger.operators.files import RAW_KEY, describe_files, file_date, file_path
 from skyledger.operators.validation import validate_documents
-from skyledger.runtime import Stage, checkpoint, run_together, scratch, spread_scan
+from skyledger.runtime import Stage, broadcast_if_few, checkpoint, run_together, scratch, spread_scan
 from skyledger.sources import landing
 from skyledger.sources.landing import FILE_KEY
 from skyledger.sources.warehouse import Warehouse
@@ -45,15 +45,16 @@ def load(
     run_together(warehouse.spark, raw.create, ledger.create)
     archive = warehouse[tables.LANDING_ARCHIVE].read() if archive is None else archive
     with scratch(warehouse.spark) as stage:
-        files = _gather_files(warehouse, archive, days, list(feeds or ()), stage)
-        inspected = stage(_inspect(files, ledger.read(days)))
+        inspected = stage(_inspect(_gather_files(warehouse, archive, days, list(feeds or ()), stage)))
         outcomes = checkpoint(_outcomes(inspected.drop("payload"), raw.read(days), undated_fails=days == ALL_TIME))
         totals = dict(outcomes.groupBy("outcome").count().collect())
 
         def store_winners() -> None:
             if totals.keys() & {"inserted", "replaced"}:
-                winners = stage(outcomes.where(WRITTEN).select(*FILE_KEY))
-                store_files(warehouse, inspected.join(winners, FILE_KEY, "left_semi"))
+                changed = inspected.where("verdict = 'valid' AND data_date IS NOT NULL AND NOT in_ledger")
+                losers = outcomes.where("outcome = 'superseded'").select(*FILE_KEY)
+                losers = broadcast_if_few(losers, totals.get("superseded", 0))
+                store_files(warehouse, changed.join(losers, FILE_KEY, "left_anti"))
 
         run_together(
             warehouse.spark, store_winners, lambda: quarantine(warehouse, outcomes.where("outcome = 'failed'"))
@@ -116,30 +117,43 @@ def clear_raw(warehouse: Warehouse) -> None:
 def _gather_files(
     warehouse: Warehouse, archive: DataFrame, days: DateRange, folders: list[str], stage: Stage
 ) -> DataFrame:
-    """The files to consider, chosen by name before any is opened. A ``landed`` file replaces its archived namesake."""
+    """The files to consider, chosen by name before any is opened. A ``landed`` file replaces its archived namesake.
+
+    Each has what the ledger knows of its feed-day. That is looked up by name too, so no content is moved for it.
+    """
     chosen = F.col("file_name").endswith(".json") & (file_date().isNull() | days.holds(file_date()))
     if folders:
         chosen &= F.col("folder").isin(folders)
-    archived = spread_scan(archive.where(chosen), *FILE_KEY).withColumn("landed", F.lit(False))
+    ledger = warehouse[tables.LOAD_LEDGER].read(days).withColumnRenamed("parameter", "folder")
+    loaded = ledger.selectExpr(*RAW_KEY, "file_hash AS ledger_hash", "modified_at IS NOT NULL AS loaded_here")
+
+    def with_ledger(names: DataFrame, landed: bool) -> DataFrame:
+        dated = names.withColumns({"data_date": file_date(), "landed": F.lit(landed)})
+        return dated.join(loaded, RAW_KEY, "left").drop("data_date")
+
+    def archived(names: DataFrame) -> DataFrame:
+        return spread_scan(archive.where(chosen), *FILE_KEY).join(with_ledger(names, False), FILE_KEY, "left")
+
+    archived_names = archive.where(chosen).select(*FILE_KEY)
     if not warehouse.landing_root.exists():
-        return archived
+        return archived(archived_names)
     listing = stage(landing.list_files(warehouse.spark, warehouse.landing_root).where(chosen))
-    landed = landing.read_files(listing, warehouse.landing_root).withColumn("landed", F.lit(True))
-    return landed.unionByName(archived.join(listing, FILE_KEY, "left_anti"))
+    namesakes = archived_names.join(listing.selectExpr(*FILE_KEY, "true AS replaced"), FILE_KEY, "left")
+    landed = landing.read_files(with_ledger(listing, True), warehouse.landing_root)
+    return landed.unionByName(archived(namesakes).where("replaced IS NULL").drop("replaced"))
 
 
-def _inspect(files: DataFrame, ledger: DataFrame) -> DataFrame:
+def _inspect(files: DataFrame) -> DataFrame:
     """Hash and validate the files, and rewrite those that the ledger does not know.
 
     A file that this job has loaded before is not parsed again. Imported ledger rows, which have no time of
     modification, do not vouch for a file in that way.
     """
-    version = [*RAW_KEY, "file_hash"]
-    loaded = ledger.withColumnRenamed("parameter", "folder").selectExpr(*version, "modified_at IS NOT NULL AS vouched")
     compared = (
         describe_files(files)
-        .join(loaded, version, "left")
-        .withColumns({"content": F.expr("IF(vouched, NULL, content)"), "in_ledger": F.expr("vouched IS NOT NULL")})
+        .selectExpr("*", "file_hash <=> ledger_hash AS in_ledger")
+        .selectExpr("* EXCEPT (ledger_hash, loaded_here)", "in_ledger AND loaded_here AS vouched")
+        .withColumn("content", F.expr("IF(vouched, NULL, content)"))
     )
     validated = validate_documents(compared, "folder", "content", DEFAULT_FEEDS, raw_spelling, "NOT in_ledger")
     return validated.withColumns(

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import tables
-from skyledger.functions.clock import ALL_TIME, DateRange, local_now, moment
+from skyledger.functions.clock import ALL_TIME, DateRange, day_literal, local_now, moment
 from skyledger.operators.entries import raw_as_documents
 from skyledger.operators.facts import NETWORK_DAY
 from skyledger.operators.ledgers import plan_transform
 from skyledger.plans.merges import FactBatch, merge_dimensions
-from skyledger.runtime import checkpoint, run_together, scratch
+from skyledger.runtime import broadcast_if_few, checkpoint, run_together, scratch
 from skyledger.sources.warehouse import Warehouse
 
 # Holds the time up to which the dimensions reflect the warehouse's raw table.
@@ -52,7 +52,10 @@ def transform(
         with scratch(spark) as stage:
             plan = stage(plan_transform(read_raw(days), ledger.read(days), days, networks))
             pending = plan.where("reason IS NOT NULL")
-            documents = raw_as_documents(read_raw(ledger.days_of(pending))).join(pending, NETWORK_DAY, "left_semi")
+            per_day = dict(pending.groupBy("data_date").count().collect())
+            wanted = broadcast_if_few(pending.select(*NETWORK_DAY), sum(per_day.values()))
+            of_those_days = read_raw(per_day).where(F.col("data_date").isin(*map(day_literal, per_day)))
+            documents = raw_as_documents(of_those_days).join(wanted, NETWORK_DAY, "left_semi")
             batch, _ = run_together(
                 spark,
                 lambda: FactBatch.of(documents, stage, NETWORK_DAY, strict=strict),

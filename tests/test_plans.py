@@ -4,6 +4,7 @@ import re
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from skyledger import tables
 from skyledger.analytics.climate import newest_readings
@@ -61,4 +62,48 @@ def test_the_newest_readings_are_picked_before_the_shuffle(spark, small, plan_of
 def test_reading_some_days_of_a_table_touches_only_their_files(spark, warehouse):
     table = warehouse[tables.WEATHER_MEASUREMENTS]
     table.append(frame(spark, "measurements", [(d, 1, datetime(2024, 3, d), "S1", "pm25", 1.0, "u") for d in (1, 2)]))
-    assert {file.split("/")[-2] for file in table.read({date(2024, 3, 2)}).inputFiles()} == {"day=2024-03-02"}
+    assert {file.split("/")[-3] for file in table.read({date(2024, 3, 2)}).inputFiles()} == {"day=2024-03-02"}
+
+
+@pytest.fixture
+def plans_run(spark, monkeypatch):
+    """The physical plan of everything that is written or checkpointed, with nothing broadcast on an estimate."""
+    plans, frame_type = [], type(spark.range(0))
+
+    def recording(method, rows_of):
+        def record(self, *args, **options):
+            plans.append(rows_of(self)._jdf.queryExecution().executedPlan())
+            return method(self, *args, **options)
+
+        return record
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet, lambda writer: writer._df))
+    monkeypatch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint, lambda rows: rows.select("*")))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield plans
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def shuffles_of(plan, columns: str) -> int:
+    """How many shuffles carry a column whose name matches."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffles_of(plan.executedPlan(), columns)
+    carries = plan.nodeName() == "Exchange" and bool(re.search(rf"\b({columns})#", plan.output().toString()))
+    return carries + sum(shuffles_of(plan.children().apply(i), columns) for i in range(plan.children().size()))
+
+
+@pytest.mark.parametrize("name, scanned", [("extract_range", "body"), ("load_range", ""), ("transform_range", "psi")])
+def test_no_plan_of_a_stage_shuffles_json_text_twice(spark, small, plans_run, name, scanned):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    all_queries()[name](spark, small)
+    assert max(shuffles_of(plan, "body|answer|document|content|payload|validated_data") for plan in plans_run) == 1
+    if scanned:
+        scans = [line for plan in plans_run for line in plan.toString().splitlines() if scanned in line]
+        assert any(re.search(r"PushedFilters: .*(GreaterThanOrEqual|In)\(data_date", scan) for scan in scans)
+
+
+def test_stored_rows_cross_one_shuffle_in_an_upsert(spark, small, warehouse, plans_run):
+    table, readings = warehouse[tables.WEATHER_MEASUREMENTS], read_table(spark, small, "measurements")
+    table.append(readings)
+    table.upsert(readings.drop("measurement_id"))
+    assert shuffles_of(plans_run[-1], "measurement_id") == 1
