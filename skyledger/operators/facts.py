@@ -172,8 +172,12 @@ def entry_verdicts(entries: Mapping[Target, DataFrame]) -> DataFrame:
 
 
 def with_repeats_faulty(entries: DataFrame, spec: TableSpec) -> DataFrame:
-    """Find fault also with every entry that states a fact which its document has stated before."""
-    repeats = f"row_number() {over(*dict.fromkeys([*DOCUMENT, *spec.key]), order=', '.join(POSITION))} > 1"
+    """Find fault also with every entry that states a fact which its document has stated before.
+
+    The UV feed republishes its newest hour, so there only a repeat with another value is a fault.
+    """
+    so_far = over(*dict.fromkeys([*DOCUMENT, *spec.key]), order=", ".join(POSITION))
+    repeats = f"value != first(value) {so_far}" if spec == tables.NATIONAL_MEASUREMENTS else f"row_number() {so_far} > 1"
     return entries.withColumn("problem", F.expr(f"coalesce(problem, IF({repeats}, 'the key is repeated', NULL))"))
 
 
