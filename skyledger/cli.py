@@ -2,14 +2,17 @@
 
 import argparse
 import logging
+import time
 from collections.abc import Callable, Sequence
 from datetime import date
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import tables
 from skyledger.functions.clock import DateRange
 from skyledger.plans import elt, metrics
+from skyledger.plans.compaction import compact
 from skyledger.plans.extract import extract, latest_documents
 from skyledger.plans.load import clear_raw, load
 from skyledger.plans.restore import RESTORABLE, restore
@@ -19,12 +22,10 @@ from skyledger.plans.transform import rebuild, transform
 from skyledger.queries.catalog import all_queries
 from skyledger.session import build_session
 from skyledger.sources.database import Database
-from skyledger.sources.landing import stream_files
 from skyledger.sources.service import Client, LiveService, RecordedService, Service
 from skyledger.sources.snapshot import read_table
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.batches import catch_up
-from skyledger.streaming.landing import files_to_tables
+from skyledger.streaming.landing import follow_landing_area
 
 Arguments = argparse.Namespace
 _PUBLISHABLE = {spec.name: spec for spec in tables.DIMENSIONS + tables.FACTS}
@@ -72,12 +73,11 @@ def _transform(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 
 def _stream(warehouse: Warehouse, args: Arguments) -> None:
-    """Load and transform the landing files that arrived since the last such run."""
-    writer = files_to_tables(warehouse, stream_files(warehouse.spark, warehouse.landing_root))
-    if args.every:
-        writer.trigger(processingTime=args.every).start().awaitTermination()
-    else:
-        catch_up(writer)
+    """Load and transform the landing files that arrived or changed since the last such run."""
+    follow_landing_area(warehouse)
+    while args.every:
+        time.sleep(args.every.total_seconds())
+        follow_landing_area(warehouse)
 
 
 def _count(warehouse: Warehouse, args: Arguments) -> DataFrame:
@@ -107,6 +107,12 @@ def _retain(warehouse: Warehouse, args: Arguments) -> None:
     apply_retention(warehouse, args.cutoff)
 
 
+def _compact(warehouse: Warehouse, args: Arguments) -> None:
+    """Rewrite the fragmented days of the fact tables before a day as few, compressed files."""
+    for spec in tables.FACTS:
+        compact(warehouse[spec], args.cutoff)
+
+
 def _publish(warehouse: Warehouse, args: Arguments) -> None:
     """Upsert tables into the database that spark.skyledger.database.url names."""
     database = Database.from_settings(warehouse.spark)
@@ -157,7 +163,8 @@ def _parser() -> argparse.ArgumentParser:
     transforming = command("transform", _transform, stored, dates)
     transforming.add_argument("--strict", action="store_true", help="fail a day whose document repeats a key")
     transforming.add_argument("--rebuild", action="store_true", help="empty all transformed tables first")
-    command("stream", _stream, stored).add_argument("--every", help="keep running, e.g. '5 minutes'")
+    streaming = command("stream", _stream, stored)
+    streaming.add_argument("--every", type=pd.Timedelta, help="keep running with this pause, e.g. '5 minutes'")
     command("count", _count, stored, dates)
     command("clear-raw", _clear_raw, stored)
     restoring = command("restore", _restore, stored)
@@ -165,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     restoring.add_argument("--tables", nargs="+", choices=RESTORABLE, default=RESTORABLE)
     command("roll-up", _roll_up, stored, dates)
     command("retain", _retain, stored).add_argument("cutoff", type=date.fromisoformat)
+    command("compact", _compact, stored).add_argument("cutoff", type=date.fromisoformat)
     publishing = command("publish", _publish, stored, dates)
     publishing.add_argument("--tables", nargs="+", choices=_PUBLISHABLE, default=list(_PUBLISHABLE))
     command("latest", _latest, service, feeds)

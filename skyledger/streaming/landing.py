@@ -1,6 +1,6 @@
 """Loading and transforming landing files as they arrive."""
 
-from functools import partial
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +13,32 @@ from skyledger.operators.files import RAW_KEY, describe_files
 from skyledger.operators.validation import validate_documents
 from skyledger.plans.load import file_error, quarantine, store_files
 from skyledger.plans.merges import FactBatch, merge_dimensions
-from skyledger.runtime import Stage, run_together, scratch, spread
-from skyledger.sources.landing import FILE_KEY
+from skyledger.runtime import Stage, checkpoint_and_count, run_together, scratch, spread
+from skyledger.sources.landing import FILE_KEY, list_files, read_files
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.batches import for_each_batch
+from skyledger.streaming.batches import catch_up, for_each_batch
+
+_VERSIONS = "network_id bigint, folder string, file_name string, modified_at timestamp_ntz"
+
+
+def follow_landing_area(warehouse: Warehouse, files_per_batch: int = 100_000) -> None:
+    """Take every file that is new or was rewritten since the last call through ``load_and_transform``.
+
+    Tasks list the landing area and add the versions not seen before to a log, and that log is the stream. Spark's own
+    file source would pass over empty and rewritten files, and keep all paths in one process.
+    """
+    spark, log = warehouse.spark, warehouse.root / "_streams/landed_versions"
+    (log / "_README").write_text("One row for each version of a landing file that has been handed to the stream.\n")
+    logged = spark.read.schema(_VERSIONS).parquet(log.uri)
+    unseen, count = checkpoint_and_count(list_files(spark, warehouse.landing_root).subtract(logged))
+    if count:
+        unseen.repartition(math.ceil(count / files_per_batch)).write.mode("append").parquet(log.uri)
+
+    def handle(versions: DataFrame) -> None:
+        load_and_transform(warehouse, read_files(versions, warehouse.landing_root))
+
+    stream = spark.readStream.schema(_VERSIONS).option("maxFilesPerTrigger", 1).parquet(log.uri)
+    catch_up(for_each_batch(warehouse, "follow_landing_area", stream, handle))
 
 
 def files_to_tables(warehouse: Warehouse, files: DataFrame) -> DataStreamWriter:
@@ -25,13 +47,16 @@ def files_to_tables(warehouse: Warehouse, files: DataFrame) -> DataStreamWriter:
     Every valid file counts, also several of one feed-day, and a faulty entry rejects only its own file. Files rank by
     day, time of modification and name, and stored rows remember theirs, so the order of arrival makes no difference.
     """
-    return for_each_batch(warehouse, "files_to_tables", files, partial(load_and_transform, warehouse))
+
+    def handle(batch: DataFrame) -> None:
+        load_and_transform(warehouse, spread(batch, *FILE_KEY))
+
+    return for_each_batch(warehouse, "files_to_tables", files, handle)
 
 
 def load_and_transform(warehouse: Warehouse, files: DataFrame) -> None:
     """Take one batch of files all the way to the fact tables."""
-    described = describe_files(spread(files, *FILE_KEY))
-    candidates = described.where("data_type IS NOT NULL AND endswith(file_name, '.json')")
+    candidates = describe_files(files).where("data_type IS NOT NULL AND endswith(file_name, '.json')")
     with scratch(warehouse.spark) as stage:
         inspected = stage(validate_documents(candidates, "folder", "content", DEFAULT_FEEDS, raw_spelling))
         checked = inspected.withColumn("error", file_error())
