@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import DateRange
+from skyledger.functions.clock import DateRange, on_days
 from skyledger.runtime import scratch
 from skyledger.sources.table import Table
 
@@ -13,20 +13,39 @@ from skyledger.sources.table import Table
 def revise_episodes(
     episodes: Table, open_until: Column, readings: Table, arrived: DataFrame, find: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Find the episodes of each affected series again, from the first moment that ``arrived`` readings can change.
+    """Find the episodes of each affected series again, over the stretch of time that ``arrived`` readings can change.
 
-    That moment is the series' earliest new reading, or the start of the episode that was open then. ``open_until`` says
-    until when a stored episode could take in a reading, null meaning still. The key of ``episodes`` is the series and
-    the episode's start, and ``readings`` already holds the new ones.
+    It begins at the series' earliest new reading, or at the start of the episode that was open then. It ends with the
+    first episode that starts after the latest new reading, whose end nothing earlier can move. Only the days on which
+    an episode turns out different are rewritten.
+
+    ``open_until`` says until when a stored episode could take in a reading, null meaning still. The key of ``episodes``
+    is the series and the episode's start, and ``readings`` already holds the new ones.
     """
     *series, start = episodes.spec.key
-    earliest = arrived.groupBy(*series).agg(F.expr("min(observed_at) AS since"))
-    reopened = episodes.read().join(earliest, series).where(open_until.isNull() | (open_until >= F.col("since")))
-    candidates = earliest.union(reopened.select(*series, start))
+    extents = arrived.groupBy(*series).agg(F.expr("min(observed_at) AS earliest"), F.expr("max(observed_at) AS latest"))
+    reopened = F.when(open_until.isNull() | (open_until >= F.col("earliest")), F.col(start))
+    stretches = (
+        extents.join(episodes.read(), series, "left")
+        .groupBy(*series)
+        .agg(
+            F.least(F.min("earliest"), F.min(reopened)).alias("since"),
+            F.min(F.when(F.col(start) > F.col("latest"), open_until)).alias("until"),
+        )
+    )
     with scratch(episodes.spark) as stage:
-        restarts = stage(candidates.groupBy(*series).agg(F.expr("min(since) AS since")))
-        if first_day := restarts.selectExpr("CAST(min(since) AS DATE)").first()[0]:
-            days = DateRange(start=first_day)
-            found = find(readings.read(days).join(restarts, series).where("observed_at >= since").drop("since"))
-            settled = episodes.read(days).join(restarts, series, "left").where(f"since IS NULL OR {start} < since")
-            episodes.replace_days(settled.drop("since").unionByName(found), days)
+        stretches = stage(stretches)
+        last_day = "IF(count(until) = count(*), CAST(max(until) AS DATE), NULL)"
+        days = DateRange(*stretches.selectExpr("CAST(min(since) AS DATE)", last_day).first())
+        if days.start is None:
+            return
+
+        def inside(table: Table, time: str) -> DataFrame:
+            joined = table.read(days).join(stretches, series)
+            return joined.where(f"{time} >= since AND ({time} > until) IS NOT TRUE").select(*table.schema.names)
+
+        found = stage(find(inside(readings, "observed_at")).select(*episodes.schema.names))
+        stale = inside(episodes, start)
+        if changed := episodes.days_of(found.union(stale).groupBy(*found.columns).count().where("count = 1")):
+            settled = episodes.read(changed).join(stale, list(episodes.spec.key), "left_anti")
+            episodes.replace_days(settled.unionByName(found.where(on_days(start, changed))), changed)

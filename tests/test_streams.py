@@ -8,13 +8,13 @@ from pyspark.errors import StreamingQueryException
 
 from skyledger import tables
 from skyledger.plans.drill import stop_before_writing
-from skyledger.sources.landing import stream_files
+from skyledger.plans.updates import REJECTED_UPDATES
 from skyledger.sources.snapshot import SCHEMAS
-from skyledger.streaming import heat, rain
+from skyledger.streaming import heat, rain, readings
 from skyledger.streaming.batches import catch_up
-from skyledger.streaming.landing import files_to_tables
+from skyledger.streaming.landing import follow_landing_area
 from tests.support.documents import land_file, station_document
-from tests.support.tables import assert_same_rows, data_files, frame
+from tests.support.tables import assert_same_rows, data_files, frame, local_path
 
 MIDNIGHT = datetime(2024, 3, 1)
 _ids = count()
@@ -53,6 +53,26 @@ def test_an_open_alert_survives_a_restart_and_late_readings_revise_it(warehouse)
     assert_same_rows(alerts((-10, 35.0), (20, 30.9), (10, 20.0)), [(at(-10), at(20), 2), (at(5010), None, 1)])
 
 
+def test_a_late_reading_rewrites_only_the_days_whose_alerts_change(warehouse):
+    course = (9, 34.0), (60, 25.0)
+    daily = [update("temperature", 1440 * day + minute, value) for day in range(3) for minute, value in course]
+    deliver(warehouse, heat.track_heat_alerts, *daily)
+    alerts = warehouse[heat.HEAT_ALERTS]
+    before = data_files(alerts.folder)
+    deliver(warehouse, heat.track_heat_alerts, update("temperature", 20, 36.0))
+    assert [file.parent.name for file in before - data_files(alerts.folder)] == ["day=2024-03-01"]
+    assert_same_rows(alerts.read().select("readings", "peak_temperature"), [(2, 36.0), (1, 34.0), (1, 34.0)])
+
+
+def test_a_replayed_batch_of_updates_changes_nothing_and_rejects_once(warehouse):
+    batch = update("pm25", 0, 1.0), update("pm25", 0, 2.0), update("pm25", 5, None)
+    with pytest.raises(StreamingQueryException):
+        stop_before_writing(warehouse, [REJECTED_UPDATES], lambda w: deliver(w, readings.upsert_measurements, *batch))
+    deliver(warehouse, readings.upsert_measurements, batch[0], batch[2])
+    assert_same_rows(warehouse[readings.CURRENT_MEASUREMENTS].read().select("observed_at", "value"), [(at(0), 2.0)])
+    assert_same_rows(warehouse[REJECTED_UPDATES].read().select("update_id", "reason"), [(batch[2][0], "no value")])
+
+
 def test_a_correction_withdraws_a_reading_from_the_rolling_totals(warehouse):
     deliver(warehouse, rain.track_rolling_rainfall, update("rainfall", 30, 1.0))
     assert warehouse[rain.ROLLING_RAINFALL].read().count() == 3
@@ -70,18 +90,15 @@ def test_a_batch_that_fails_halfway_is_replayed_and_emits_each_dew_point_once(wa
     assert_same_rows(warehouse[heat.DEW_POINTS].read().select("dew_point"), [(25.0,)])
 
 
-def test_the_landing_stream_ranks_files_by_age_not_by_arrival(spark, warehouse):
-    def run() -> None:
-        catch_up(files_to_tables(warehouse, stream_files(spark, warehouse.landing_root)))
-
+def test_the_landing_stream_ranks_files_by_age_not_by_arrival(warehouse):
     def document(value: object, unit: str) -> dict:
         return station_document(("2024-03-01T00:00:00", "S1", value), unit=unit, name=unit)
 
     land_file(warehouse, "temperature", "20240301_fix (2).json", document(2, "newer"), modified_at=at(120))
-    run()
+    follow_landing_area(warehouse)
     land_file(warehouse, "temperature", "20240301_temperature.json", document(1, "older"), modified_at=at(60))
     land_file(warehouse, "humidity", "20240301_humidity.json", document("n/a", "%"))
-    run()
+    follow_landing_area(warehouse)
     assert_same_rows(warehouse[tables.WEATHER_MEASUREMENTS].read().select("value", "units"), [(2.0, "older")])
     assert_same_rows(warehouse[tables.STATIONS].read().select("name"), [("newer",)])
     loaded = warehouse[tables.LOAD_LEDGER].read().where("parameter = 'temperature'").select("file_path", "modified_at")
@@ -90,5 +107,17 @@ def test_the_landing_stream_ranks_files_by_age_not_by_arrival(spark, warehouse):
     assert_same_rows(quarantined, [("humidity/20240301_humidity.json", "value is unreadable")])
 
     before = data_files(warehouse.root)
-    run()
+    follow_landing_area(warehouse)
     assert data_files(warehouse.root) == before
+
+
+def test_the_landing_stream_quarantines_an_empty_file_and_applies_a_rewritten_one(warehouse):
+    for minute, value in ((1, 20), (2, 25)):
+        document = station_document(("2024-03-01T00:00:00", "S1", value))
+        land_file(warehouse, "temperature", "20240301_temperature.json", document, modified_at=at(minute))
+        if minute == 1:
+            (local_path(warehouse.landing_root) / "1/temperature/20240302_temperature.json").touch()
+        follow_landing_area(warehouse)
+    assert_same_rows(warehouse[tables.WEATHER_MEASUREMENTS].read().select("value"), [(25.0,)])
+    quarantined = warehouse[tables.QUARANTINED_FILES].read().select("file_path", "error")
+    assert_same_rows(quarantined, [("temperature/20240302_temperature.json", "not a JSON object")])
