@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from skyledger.functions.weather import finite
-from skyledger.runtime import checkpoint, new_folder
+from skyledger.runtime import checkpoint, in_one_process, new_folder
 
 _SETTINGS = "spark.skyledger.database"
 _BATCH, _COPY = '"batch_no"', '"copy_no"'
@@ -77,7 +77,7 @@ class Database:
             staging = database.work_table(
                 f"{definitions}, {_BATCH} BIGINT, {_COPY} BIGINT GENERATED ALWAYS AS IDENTITY"
             )
-            numbered = rows.withColumn("batch_no", F.pmod(F.xxhash64(*key), F.lit(batches)))
+            numbered = _only_in_utc(rows).withColumn("batch_no", F.pmod(F.xxhash64(*key), F.lit(batches)))
             writer = numbered.write.options(batchsize=self.batch_size, numPartitions=self.connections)
             writer.jdbc(self.url, staging, "append", dict(self.properties))
             database.execute(f"CREATE INDEX {_unused_name()} ON {staging} ({_BATCH}, {_names(key)}, {_COPY})")
@@ -97,7 +97,7 @@ class Database:
             reader = reader.options(
                 partitionColumn=split_by, lowerBound=str(low), upperBound=str(high), numPartitions=self.connections
             )
-        return reader.load(dbtable=_name(table), fetchsize=self.batch_size)
+        return _only_in_utc(reader.load(dbtable=_name(table), fetchsize=self.batch_size))
 
     def _definition(self, column: StructField, key: Sequence[str]) -> str:
         kind = column.dataType.simpleString()
@@ -138,9 +138,16 @@ class _Connection(ExitStack):
         return name
 
 
+def _only_in_utc(rows: DataFrame) -> DataFrame:
+    """Make a task fail if its JVM is in another time zone, by which JDBC would shift local times."""
+    zone = F.java_method(F.lit("java.time.ZoneId"), F.lit("systemDefault"))
+    refusal = F.lit("JDBC would shift the times. Start every JVM with -Duser.timezone=UTC.")
+    return rows.where(F.assert_true(zone.rlike("^(Etc/)?(UTC|GMT|Z)$"), refusal).isNull())
+
+
 def _embedded_database(spark: SparkSession) -> str | None:
     folder = new_folder(spark, "database")
-    if spark.sparkContext.master.partition("[")[0] != "local" or not folder.uri.startswith("file:"):
+    if not in_one_process(spark) or not folder.uri.startswith("file:"):
         return None
     log_file = folder / "derby.log"
     log_file.write_text("")

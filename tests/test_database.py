@@ -38,3 +38,14 @@ def test_rows_that_the_database_refuses_leave_the_target_as_it_was(spark, databa
 def test_without_a_url_there_is_no_database(spark):
     with pytest.raises(RuntimeError, match="spark.skyledger.database.url"):
         Database.from_settings(spark)
+
+
+def test_a_jvm_that_would_shift_times_is_refused(spark, database):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/Paris"))
+    try:
+        with pytest.raises(Exception, match="user.timezone=UTC"):
+            database.publish(frame(spark, COLUMNS, [(1, AT, 1.0, "shifted")]), "zoned", KEY)
+    finally:
+        zones.setDefault(usual)
