@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import geo
 from skyledger.functions.clock import HOUR, floor_time
-from skyledger.functions.sql import over
-from skyledger.functions.weather import in_range
+from skyledger.functions.sql import over, quoted
+from skyledger.functions.weather import VALID_RANGES, in_range
 from skyledger.operators.series import SENSOR, STATION
 from skyledger.operators.spatial import located
 from skyledger.runtime import checkpoint
@@ -31,10 +31,13 @@ _MAD_TO_SIGMA = 1.4826
 # All hours of one sensor, whose number the calendar bounds.
 _OWN = over(*SENSOR)
 _IS_ANGLE, _IS_RAIN = "parameter = 'wind-direction'", "parameter = 'rainfall'"
+_IS_POLLUTANT = f"parameter NOT IN ({quoted(VALID_RANGES)})"
 
 
 def _hourly(measurements: DataFrame) -> DataFrame:
-    return measurements.where(in_range()).withColumn("hour_start", floor_time("observed_at", HOUR))
+    """The in-range readings, ``scaled`` for modelling. Haze multiplies pollution, so that is compared in percent."""
+    scaled = F.expr(f"IF({_IS_POLLUTANT}, 100 * log1p(value), value)")
+    return measurements.where(in_range()).withColumns({"hour_start": floor_time("observed_at", HOUR), "scaled": scaled})
 
 
 def _mean(value: str, window: str = "") -> str:
@@ -54,12 +57,12 @@ def _departures(measurements: DataFrame) -> DataFrame:
     ``sole_value`` is set if all the hour's ``readings`` are equal.
     """
     # Angles on both sides of north are close together once the circle is cut at south instead.
-    variance = f"least(var_pop(value), var_pop(IF({_IS_ANGLE}, pmod(value + 180, 360), NULL)))"
+    variance = f"least(var_pop(scaled), var_pop(IF({_IS_ANGLE}, pmod(value + 180, 360), NULL)))"
     return (
         _hourly(measurements)
         .groupBy(*SENSOR, "hour_start")
         .agg(
-            F.expr(f"{_mean('value')} AS level"),
+            F.expr(f"{_mean('scaled')} AS level"),
             F.expr(f"{variance} AS variance_in_hour"),
             F.expr("count(*) AS readings"),
             F.expr("IF(min(value) = max(value), min(value), NULL) AS sole_value"),
@@ -126,7 +129,7 @@ def _with_residual(departures: DataFrame) -> DataFrame:
 
 
 def _with_flat_runs(hours: DataFrame) -> DataFrame:
-    """Add ``flat_runs``: for the runs of hours with one sole value that touch each hour, that ``value`` and a ``score``.
+    """Add ``flat_runs``: the ``value`` and a ``score`` of each run of hours with one sole value that touches an hour.
 
     The score is the run's improbability in powers of ten, given how often this sensor holds a value into the next
     hour. The hours beside a run see it too, because it begins and ends in them. A dry rain gauge is not stuck.
@@ -143,7 +146,7 @@ def _with_flat_runs(hours: DataFrame) -> DataFrame:
     )
 
 
-def expected_levels(measurements: DataFrame, stations: DataFrame, reach_km: float = 10) -> DataFrame:
+def _expected_levels(measurements: DataFrame, stations: DataFrame, reach_km: float = 10) -> DataFrame:
     """Per sensor and hour: the ``expected`` level, the normal ``spread`` about it, ``drift_score`` and ``flat_runs``.
 
     The spread comes from medians, so that faults do not widen it. Most hours are dry, so for rain it is the usual size
@@ -168,7 +171,11 @@ def expected_levels(measurements: DataFrame, stations: DataFrame, reach_km: floa
 
 
 def score_readings(
-    measurements: DataFrame, stations: DataFrame, outlier_from: float = 5, drift_from: float = 2.5, stuck_from: float = 6
+    measurements: DataFrame,
+    stations: DataFrame,
+    outlier_from: float = 5,
+    drift_from: float = 2.5,
+    stuck_from: float = 6,
 ) -> DataFrame:
     """Every in-range reading with a signed ``score`` and ``drift_score``, a ``stuck_score`` and a ``finding``.
 
@@ -181,7 +188,8 @@ def score_readings(
     scores = "score", "drift_score", "stuck_score"
     return (
         _hourly(measurements)
-        .join(expected_levels(measurements, stations), [*SENSOR, "hour_start"])
-        .selectExpr("*", f"{_difference('value', 'expected')} / spread AS score", f"{stuck} AS stuck_score")
+        .join(_expected_levels(measurements, stations), [*SENSOR, "hour_start"])
+        .selectExpr("*", f"{_difference('scaled', 'expected')} / spread AS score", f"{stuck} AS stuck_score")
+        .withColumn("expected", F.expr(f"IF({_IS_POLLUTANT}, expm1(expected / 100), expected)"))
         .selectExpr("measurement_id", *SENSOR, "observed_at", "value", "expected", *scores, finding)
     )

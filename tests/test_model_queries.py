@@ -10,7 +10,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from skyledger import tables
+from skyledger.models.daily_cycle import CLUSTER_CENTRES
+from skyledger.models.gap_filling import FILLED_TEMPERATURES
+from skyledger.models.linear import MODEL_SCORES, MODEL_WEIGHTS
 from skyledger.queries import models, upkeep, weather
+from skyledger.sources.warehouse import Warehouse
 from tests.support.plain_geometry import connected_groups, distance_km, is_located
 from tests.support.plain_statistics import adjusted_means, least_squared_distances
 from tests.support.tables import assert_same_rows, read_rows, rows_of, write_snapshot
@@ -50,6 +55,20 @@ def real_weather(sample_data) -> str:
     return str(sample_data / "sf0.01")
 
 
+@pytest.fixture
+def stored(monkeypatch, warehouse) -> Warehouse:
+    """The warehouse that the test's first query stores its tables in."""
+    waiting, fresh = [warehouse], Warehouse.fresh
+    monkeypatch.setattr(Warehouse, "fresh", lambda spark: waiting.pop() if waiting else fresh(spark))
+    return warehouse
+
+
+def test_the_station_dimension_is_stored_with_its_regions(spark, snapshot, stored):
+    assigned = weather.station_region_assignment(spark, snapshot).select(*STATION, "region")
+    assert_same_rows(stored[tables.STATIONS].read().select(*STATION, "region"), assigned)
+    assert not assigned.where("region IS NOT NULL").isEmpty()
+
+
 def test_quantiles_are_within_their_rank_error(spark, snapshot):
     groups = usable_readings(snapshot).query("parameter != 'wind-direction'").groupby(["network_id", "parameter"]).value
     result = rows_of(weather.approx_value_quantiles(spark, snapshot))
@@ -110,7 +129,7 @@ def test_adjusted_station_means(spark, snapshot):
     assert_same_rows(models.adjusted_station_means(spark, snapshot), adjusted_means(hourly(snapshot)))
 
 
-def test_microclimate_clusters_are_near_the_best_division(spark, snapshot):
+def test_microclimate_clusters_are_near_the_best_division(spark, snapshot, stored):
     profiles, result = whole_curves(snapshot, per_day=False), rows_of(models.microclimate_clusters(spark, snapshot))
     labels = {row[:2]: row[4] for row in result}
     centres = {k: np.mean([profiles[key] for key in labels if labels[key] == k], axis=0) for k in set(labels.values())}
@@ -118,6 +137,10 @@ def test_microclimate_clusters_are_near_the_best_division(spark, snapshot):
         (*key, p.mean(), np.ptp(p), labels[key], math.dist(p, centres[labels[key]])) for key, p in profiles.items()
     ]
     assert_same_rows(result, expected)
+    assert_same_rows(
+        stored[CLUSTER_CENTRES].read().selectExpr("cluster", "posexplode(centre)"),
+        [(k, hour, mean) for k, centre in centres.items() for hour, mean in enumerate(centre.tolist())],
+    )
     assert sorted(centres) == list(range(min(4, len(profiles))))
     assert sum(row[5] ** 2 for row in result) <= 1.05 * least_squared_distances(
         np.array([*profiles.values()]), 4
@@ -181,28 +204,67 @@ def error_ratio(rows: list[tuple]) -> float:
     return np.abs(estimate - truth).mean() / np.abs(baseline - truth).mean()
 
 
-def test_temperature_prediction_beats_persistence_without_looking_ahead(spark, real_weather, tmp_path):
+def stored_error_ratio(warehouse: Warehouse) -> float:
+    [score] = warehouse[MODEL_SCORES].read().collect()
+    return score.model_error / score.baseline_error
+
+
+def test_temperature_prediction_beats_persistence_without_looking_ahead(spark, real_weather, tmp_path, stored):
     result = rows_of(models.temperature_prediction(spark, real_weather))
     assert error_ratio(result) <= 0.6
+    assert stored_error_ratio(stored) == pytest.approx(error_ratio(result))
+    assert not stored[MODEL_WEIGHTS].read().isEmpty()
     later = SPLIT + 30 * HOUR
     again = rows_of(models.temperature_prediction(spark, altered(real_weather, tmp_path, lambda row: row[2] >= later)))
     assert_same_rows(*([(*row[:3], row[5]) for row in rows if row[2] < later + 3 * HOUR] for rows in (again, result)))
 
 
-def test_rain_prediction_beats_the_base_rate_without_looking_ahead(spark, real_weather, tmp_path):
+def test_rain_prediction_beats_the_base_rate_without_looking_ahead(spark, real_weather, tmp_path, stored):
     result = rows_of(models.rain_prediction(spark, real_weather))
     base_rate = np.mean([case[3] for case in rain_cases(real_weather) if case[2] < SPLIT])
     rained, probability = np.array([row[3:] for row in result], dtype=float).T
     assert ((probability - rained) ** 2).mean() <= 0.8 * ((base_rate - rained) ** 2).mean()
+    assert stored[MODEL_SCORES].read().first().model_error == pytest.approx(((probability - rained) ** 2).mean())
     later = SPLIT + 30 * HOUR
     again = rows_of(models.rain_prediction(spark, altered(real_weather, tmp_path, lambda row: row[2] >= later)))
     assert_same_rows(*([(*row[:3], row[4]) for row in rows if row[2] <= later] for rows in (again, result)))
 
 
-def test_gap_filling_beats_the_network_mean_without_the_stations_later_readings(spark, real_weather, tmp_path):
+def test_gap_filling_beats_the_network_mean_without_the_stations_later_readings(spark, real_weather, tmp_path, stored):
     result = rows_of(models.temperature_gap_filling(spark, real_weather))
     assert error_ratio(result) <= 0.55
+    assert stored_error_ratio(stored) == pytest.approx(error_ratio(result))
+    filled = [(*row[:3], row[5], True) for row in result if row[3] is None]
+    observed = [(*key, mean, False) for key, mean in hourly(real_weather).items()]
+    assert_same_rows(stored[FILLED_TEMPERATURES].read(), filled + observed)
     station = min(row[:2] for row in result)
     changed = altered(real_weather, tmp_path, lambda row: (row[1], row[3]) == station and row[2] >= SPLIT)
     again = rows_of(models.temperature_gap_filling(spark, changed))
     assert_same_rows(*([(*row[:3], row[5]) for row in rows if row[:2] == station] for rows in (again, result)))
+
+
+def test_every_usable_reading_is_scored_and_stuck_ones_are_not_normal(spark, real_weather):
+    scores = models.sensor_anomaly_scores(spark, real_weather).toPandas()
+    assert sorted(scores.measurement_id) == sorted(usable_readings(real_weather).measurement_id)
+    assert np.isfinite(scores[["expected", "score", "drift_score", "stuck_score"]]).all(axis=None)
+    assert (scores.finding == "normal").groupby(scores.parameter).mean().min() >= 0.95
+    in_runs = scores.merge(upkeep.stuck_sensor_runs(spark, real_weather).toPandas())
+    assert (in_runs.query("run_start <= observed_at <= run_end").finding == "stuck").mean() >= 0.95
+
+
+def test_the_density_effect_equals_a_plain_regression_within_networks(spark, real_weather):
+    buildings = [row for row in read_rows(real_weather, "buildings") if row[4] is not None and 0 < row[4] <= 0.5]
+    plots = [row for row in buildings if None not in row and is_located(row[2:4])]
+    tenths = {
+        row[:2]: 10 / math.pi * sum(p[4] for p in plots if p[1] == row[0] and distance_km(p[2:4], row[3:5]) <= 1)
+        for row in read_rows(real_weather, "stations")
+        if is_located(row[3:5]) and any(building[1] == row[0] for building in buildings)
+    }
+    means = pd.Series(hourly(real_weather))
+    excess = means - means.groupby(level=[0, 2]).transform("mean")
+    at_midnight = excess[excess.index.get_level_values(2).hour == 0].groupby(level=[0, 1]).mean()
+    points = pd.DataFrame({"x": pd.Series(tenths), "y": at_midnight}).dropna()
+    points -= points.groupby(level=0).transform("mean")
+    found = models.building_density_heat_effect(spark, real_weather).where("hour_of_day = 0").first()
+    assert found.stations == len(points)
+    assert found.degrees_per_tenth_built == pytest.approx(points.x @ points.y / (points.x @ points.x))
