@@ -44,7 +44,7 @@ def may_hold_wide_number(text: str) -> str:
 
 
 def shield(text: str) -> str:
-    """JSON text in which numbers with an exponent or many digits are marked strings, which Spark passes on unchanged."""
+    """JSON text in which numbers with an exponent or many digits are marked strings, which Spark cannot round."""
     marked = f"""regexp_replace({text}, r'{_UP_TO_WIDE_NUMBER}', r'$1"{re.escape(_SHIELD)}$2"')"""
     return f"IF({may_hold_wide_number(text)}, {marked}, {text})"
 

@@ -47,8 +47,8 @@ def fit_kmeans(rows: DataFrame, column: str, dimensions: int, clusters: int) ->
     if not moving[0].size:
         return F.lit(0), np.empty((0, dimensions))
     while moving:
-        for (seeding, centres), found in zip(list(moving.items()), _clusters_around(points, np.array([*moving.values()]))):
-            members, squares, shifts = found
+        found = _clusters_around(points, np.array([*moving.values()]))
+        for (seeding, centres), (members, squares, shifts) in zip(list(moving.items()), found):
             del moving[seeding]
             if len(members) == len(centres):
                 gain = members @ (shifts**2).sum(axis=1)
@@ -94,7 +94,7 @@ def _clusters_around(points: DataFrame, centres: np.ndarray) -> list[list[np.nda
         _with_distances(points, centres)
         .selectExpr("*", "CAST(array_position(distances, array_min(distances)) - 1 AS INT) AS cluster")
         .groupBy("seeding", "cluster")
-        .agg(F.sum("copies"), F.expr("sum(copies * distances[cluster])"), F.expr(f"array({', '.join(shifts)}) AS shift"))
+        .agg(F.sum("copies"), F.expr("sum(copies * distances[cluster])"), F.array(*map(F.expr, shifts)).alias("shift"))
     )
     by_seeding = groupby(sorted(found.collect()), lambda row: row.seeding)
     return [[np.array(values) for values in zip(*rows)][2:] for _, rows in by_seeding]

@@ -177,7 +177,8 @@ def with_repeats_faulty(entries: DataFrame, spec: TableSpec) -> DataFrame:
     The UV feed republishes its newest hour, so there only a repeat with another value is a fault.
     """
     so_far = over(*dict.fromkeys([*DOCUMENT, *spec.key]), order=", ".join(POSITION))
-    repeats = f"value != first(value) {so_far}" if spec == tables.NATIONAL_MEASUREMENTS else f"row_number() {so_far} > 1"
+    is_uv = spec == tables.NATIONAL_MEASUREMENTS
+    repeats = f"value != first(value) {so_far}" if is_uv else f"row_number() {so_far} > 1"
     return entries.withColumn("problem", F.expr(f"coalesce(problem, IF({repeats}, 'the key is repeated', NULL))"))
 
 

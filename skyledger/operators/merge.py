@@ -49,11 +49,11 @@ def stack_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return union_all([stored.selectExpr("*", "false AS incoming"), incoming.selectExpr(*typed, "true AS incoming")])
 
 
-def merge_rows(stacked: DataFrame, key: Sequence[str], supplied: Collection[str], kept: Sequence[str] = ()) -> DataFrame:
+def merge_rows(stacked: DataFrame, key: Sequence[str], supplied: Collection[str], kept: Sequence[str]) -> DataFrame:
     """Insert new keys and update existing ones, even to null; delete nothing. Both sides have unique keys.
 
-    Columns that the incoming side has not ``supplied`` stay as stored, and are null in new rows. If the stacked rows are
-    partitioned by any part of the key there is no shuffle, and they come out sorted by it.
+    Columns that the incoming side has not ``supplied`` stay as stored, and are null in new rows. If the stacked rows
+    are partitioned by any part of the key there is no shuffle, and they come out sorted by it.
     """
     values = [name for name in stacked.columns if name not in (*key, "incoming")]
     outdated = f"{LATEST} < stored.{LATEST}" if LATEST in supplied else "false"

@@ -34,10 +34,11 @@ def apply_retention(warehouse: Warehouse, cutoff: date) -> None:
     if expired := readings.days_of(readings.read({day for day in readings.days() if day < cutoff})):
         second = F.expr("hour(observed_at) * 3600 + minute(observed_at) * 60 + second(observed_at)")
         stored = summaries.read(expired)
+        counted = stored.select(*key, F.explode("seconds").alias("second"))
         additions = (
             readings.read(expired)
             .withColumns({"observed_on": day_of("observed_at"), "second": second})
-            .join(stored.select(*key, F.explode("seconds").alias("second")).hint("merge"), [*key, "second"], "left_anti")
+            .join(counted.hint("merge"), [*key, "second"], "left_anti")
             .groupBy(*key)
             .agg(
                 F.count("*").alias("source_rows"),

@@ -54,7 +54,7 @@ def sensor_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def building_density_heat_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By hour of the day, how much warmer stations are for each tenth of the ground within a kilometre that is built on."""
+    """By hour of the day, the warming for each tenth of the ground within a kilometre that is built on."""
     return urban_heat.density_heat_effect(*read_tables(spark, data_dir, "measurements", "stations", "buildings"))
 
 

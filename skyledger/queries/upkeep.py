@@ -44,8 +44,9 @@ def compact_measurement_store(
 ) -> DataFrame:
     """Store the measurements in several uncompressed loads, compact the days before the cutoff, and report each day."""
     table = Warehouse.fresh(spark)[tables.WEATHER_MEASUREMENTS]
+    measurements = read_table(spark, data_dir, "measurements")
     for load in range(loads):
-        table.append(read_table(spark, data_dir, "measurements").where(f"pmod(measurement_id, {loads}) = {load}"), "none")
+        table.append(measurements.where(f"pmod(measurement_id, {loads}) = {load}"), "none")
     before = checkpoint(compaction.file_totals(table)).toDF("observed_on", "files_before", "bytes_before")
     compaction.compact(table, cutoff)
     after = compaction.file_totals(table).toDF("observed_on", "files_after", "bytes_after")

@@ -39,8 +39,8 @@ class TableSpec:
     ``columns`` is Spark DDL, and its NOT NULL marks are enforced on every write. ``dated_by`` names the time or date
     that places a row; it must follow from the ``key``, so that equal keys meet in one day. ``kept`` columns survive an
     update. ``serial`` is a surrogate id that new rows receive. A large day gets separate files for each value of
-    ``clustered_by``, so that readers of one value skip the others. The days of a ``bucketed`` table are divided by a hash
-    of the key, so that a late row rewrites a small share of its day.
+    ``clustered_by``, so that readers of one value skip the others. The days of a ``bucketed`` table are divided by a
+    hash of the key, so that a late row rewrites a small share of its day.
     """
 
     name: str
@@ -275,7 +275,8 @@ class Table:
         """
         cores, layout = self.spark.sparkContext.defaultParallelism, self._layout
         per_day = min(math.ceil(cores / len(days)), _MOST_PARTS) if days else _USUAL_PARTS
-        part = F.col(self.spec.clustered_by) if self.spec.clustered_by else self._part(math.ceil(per_day / self._buckets))
+        parts = math.ceil(per_day / self._buckets)
+        part = F.col(self.spec.clustered_by) if self.spec.clustered_by else self._part(parts)
         arranged = (
             rows.select(*(name for name in self.schema.names if name in rows.columns))
             .withColumns({**layout, "part": part})

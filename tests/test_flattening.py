@@ -85,7 +85,8 @@ CASES = {
 
 
 def documents(spark, feed: str, payload: dict):
-    return raw_as_documents(frame(spark, "raw_documents", [(1, date(2024, 12, 1), "any", feed, json.dumps(payload), None)]))
+    row = 1, date(2024, 12, 1), "any", feed, json.dumps(payload), None
+    return raw_as_documents(frame(spark, "raw_documents", [row]))
 
 
 @pytest.mark.parametrize("target", CASES, ids=lambda target: target.name)
@@ -96,5 +97,6 @@ def test_a_document_gives_its_rows(spark, target):
 
 def test_strict_mode_accepts_identical_uv_records_but_not_conflicting_ones(spark):
     target, records = facts.UV_INDEX_MEASUREMENTS, [*UV_RECORDS, {"index": [{"hour": iso(9), "value": 3}]}]
-    entries = facts.with_repeats_faulty(target.flatten(documents(spark, "uv-index", {"records": records})), target.table)
+    entries = target.flatten(documents(spark, "uv-index", {"records": records}))
+    entries = facts.with_repeats_faulty(entries, target.table)
     assert_same_rows(entries.select("outer_index", "problem"), [(0, None), (1, None), (2, "the key is repeated")])

@@ -143,8 +143,9 @@ def test_kmeans_is_near_the_best_division_of_thousands_of_overlapping_points(spa
 
 def test_anomaly_scores_find_planted_faults_in_every_parameter_with_few_false_alarms(spark):
     random, rows, planted = Random(1), [], {}
-    # For each parameter: its level, the weather's swing, a sensor's noise, and the size of a fault made up for the test.
-    scales = {"humidity": (70, 5, 1, 12), "wind-direction": (0, 15, 5, 70), "pm25": (60, 6, 1, 12), "ozone": (90, 6, 1, 12)}
+    # Each parameter's level, the weather's swing, a sensor's noise, and the size of a fault made up for the test.
+    scales = {"humidity": (70, 5, 1, 12), "wind-direction": (0, 15, 5, 70)}
+    scales |= {"pm25": (60, 6, 1, 12), "ozone": (90, 6, 1, 12)}
     for parameter, (level, swing, noise, fault) in scales.items():
         for hour in range(24 * 21):
             weather = random.gauss(level, swing)
