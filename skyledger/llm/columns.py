@@ -22,7 +22,7 @@ def word_count(text: Column | str) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for all its uses in ``body``. Inside array functions Spark would repeat it per element."""
+    """Evaluate ``value`` once for all its uses in ``body``. Inside array functions Spark would repeat it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

@@ -1,4 +1,4 @@
-"""Licence scans: what a file declares, by TF-IDF cosine to templates, or else what its directory's licence file does."""
+"""Licence scans: what a file declares, by TF-IDF cosine to templates, or else the nearest licence file above it."""
 
 import math
 import re

@@ -1,4 +1,4 @@
-"""Arrays of integers as compact binary values. As one Spark row each they would be several times larger in a shuffle."""
+"""Arrays of integers as compact binary values. As one Spark row each they would be several times larger."""
 
 import numpy as np
 import zstandard

@@ -70,7 +70,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, shape: In
     nodes = points.drop("embedding").join(degrees, "node", "left")
     nodes = checkpoint(with_components(nodes, found.select("node", "root").distinct()))
     leaders = checkpoint(nodes.groupBy("component").agg(F.min("vec_id").alias("leader")))
-    outcomes = nodes.join(leaders, "component").selectExpr("digest", "leader", "nvl(n_links, 0) + copies - 1 AS n_links")
+    n_links = "coalesce(n_links, 0) + copies - 1 AS n_links"
+    outcomes = nodes.join(leaders, "component").selectExpr("digest", "leader", n_links)
     # Rows that link with nothing would all meet under the null digest, so they go around the join.
     joined = rows.select("vec_id", "digest").join(outcomes, "digest").select("vec_id", "n_links", "leader")
     alone = rows.where("digest IS NULL").selectExpr("vec_id", "0L", "vec_id")

@@ -33,7 +33,7 @@ def _words_in_repeats(all_words: Column) -> Column:
         def is_repeat(window: Column, i: Column) -> Column:
             return (window["hash"] == F.get(ordered, i - 1)["hash"]) | (window["hash"] == F.get(ordered, i + 1)["hash"])
 
-        covered = F.transform(F.filter(ordered, is_repeat), lambda window: F.array(*(window["at"] + k for k in range(3))))
+        covered = F.transform(F.filter(ordered, is_repeat)["at"], lambda at: F.array(at, at + 1, at + 2))
         return F.size(F.array_distinct(F.flatten(covered)))
 
     def count(hashes: Column) -> Column:
@@ -104,7 +104,8 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int
         return time.perf_counter() - started
 
     shared = min(seconds([]), seconds([]))
-    return by_rejection_per_cost({rule: max(seconds([rule]) - shared, _LEAST_COST * shared) for rule in rules}, rejections)
+    costs = {rule: max(seconds([rule]) - shared, _LEAST_COST * shared) for rule in rules}
+    return by_rejection_per_cost(costs, rejections)
 
 
 def by_rejection_per_cost(costs: dict[Rule, float], rejections: Sequence[tuple[set[Rule], int]]) -> list[Rule]:

@@ -61,7 +61,8 @@ class MinMaxBands:
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
         """The minimum and maximum of each set under each permutation, indexed by permutation, extreme and set."""
         # Multiplying by an odd number permutes the 32-bit integers, and the shingles are well mixed already.
-        multipliers = np.random.default_rng(self.seed).integers(2**32, size=self.rows * self.groups, dtype=np.uint32) | 1
+        generator = np.random.default_rng(self.seed)
+        multipliers = generator.integers(2**32, size=self.rows * self.groups, dtype=np.uint32) | 1
         extremes = np.empty((len(multipliers), 2, len(sets)), np.uint32)
         if sets:
             values = np.concatenate(sets).astype(np.uint32)

@@ -27,7 +27,7 @@ def test_notices_are_recognised_anywhere_and_in_other_words(spark):
     }
     for name, texts in TEMPLATES.items():
         expected |= {f"\n{textwrap.indent(textwrap.fill(text), ' * ')}\n": name for text in texts}
-    rows = [(i, None, f"{prose(i, 50 + 20_000 * (i == 0))}\n{notice}\n{prose(0, 50)}") for i, notice in enumerate(expected)]
+    rows = [(i, None, f"{prose(i, 50 if i else 20_000)}\n{text}\n{prose(0, 50)}") for i, text in enumerate(expected)]
     found = scan_licenses(frame(spark, FILES, rows)).orderBy("doc_id").collect()
     assert dict(zip(expected, (row.license for row in found))) == expected
 

@@ -53,7 +53,8 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     a, b, c, d = (prose(seed, 80) for seed in range(4))
     stays = [(7, a), (7, b), (None, c), (9, d), (10, None), (11, None)]
     docs = documents(spark, [*stays, (7, a), (8, a + " more"), (None, c), (None, d + " more")])
-    assert Counter(keep_one_per_group(docs, near_duplicates(docs)).collect()) == Counter(documents(spark, stays).collect())
+    kept = keep_one_per_group(docs, near_duplicates(docs))
+    assert Counter(kept.collect()) == Counter(documents(spark, stays).collect())
 
 
 def test_the_exact_join_loses_no_link_between_components(spark):

@@ -65,7 +65,8 @@ def test_the_plan_stays_small_for_billions_of_pieces():
 @pytest.mark.parametrize("file_name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_are_those_of_the_tokenizers_library(file_name):
     draw, file = random.Random(11), default_tokenizer_file().with_name(file_name)
-    scraps = ["it's", "'LL", " ", "  ", "\n", "\r\n", "\xa0", "　", "\x1c", "\x00", "世界", "😀", "é", "12", "½", "...", "the"]
+    scraps = ["it's", "'LL", " ", "  ", "\n", "\r\n", "\xa0", "　", "\x1c", "\x00"]
+    scraps += ["<|endoftext|>", "\x85", "\u2028", "世界", "😀", "é", "12", "½", "...", "the"]
     texts = [None, "", "a <|endoftext|> b", "x" * 30_000, " " * 30_000, prose(1, 3000)]
     texts += ["".join(draw.choices(scraps, k=12)) for _ in range(2000)]
     texts += [f"a{chr(code)}'s {chr(code)}1" for code in range(0, 0x20000, 7) if not 0xD800 <= code < 0xE000]

@@ -25,7 +25,7 @@ def test_measures_equal_plain_counts(spark):
     texts += ["".join(draw.choices(scraps, k=draw.randrange(150))) for _ in range(500)]
     judged = apply_rules(documents(spark, enumerate(texts)), RULES, REPORT)
     assert_native(judged)
-    assert [tuple(row) for row in judged.orderBy("doc_id").select(*REPORT).collect()] == list(map(plain_measures, texts))
+    assert judged.orderBy("doc_id").select(*REPORT).collect() == list(map(plain_measures, texts))
 
 
 def test_each_rule_rejects_its_kind_of_junk_in_any_order(spark):
