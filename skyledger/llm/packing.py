@@ -24,7 +24,7 @@ from skyledger.runtime import checkpoint
 
 CAPACITY = 1024
 END_ID = 2
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 16 << 20
 
 
 def default_tokenizer_file() -> Path:

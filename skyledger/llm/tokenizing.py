@@ -2,7 +2,6 @@
 
 import json
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +18,9 @@ _UNUSUAL = r"\S{1000}|\s{1000}|[^\p{L}\p{M}\p{N}\p{P}\p{S}\p{Z}\p{Cc}\p{Cf}]"
 class Encoder:
     """Gives the ids that ``Tokenizer.encode(text, add_special_tokens=False)`` gives, never truncated or padded.
 
-    A plain byte-level BPE vocabulary is run through tiktoken, which gives the same ids five times as fast. Texts that
-    spell an added token or are otherwise unusual, and all other kinds of vocabulary, go through ``tokenizers`` itself.
+    A plain byte-level BPE vocabulary never merges across the white space after a word. So texts are cut there, and each
+    distinct word of a batch is encoded once, by tiktoken, which gives the same ids much faster. Words that spell an
+    added token or are otherwise unusual, and all other kinds of vocabulary, go through ``tokenizers`` itself.
     """
 
     def __init__(self, definition: str):
@@ -30,15 +30,39 @@ class Encoder:
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._fast = _as_tiktoken(json.loads(definition), self._added)
 
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; none for a null one."""
         texts = texts.fill_null("")
-        unusual = pc.match_substring_regex(texts, "|".join([_UNUSUAL, *map(re.escape, self._added)]))
-        for text, is_unusual in zip(texts, unusual.to_pylist()):
-            if self._fast is None or is_unusual:
-                yield np.array(self._tokenizer.encode(text.as_py(), add_special_tokens=False).ids, np.uint32)
-            else:
-                yield self._fast.encode_to_numpy(text.as_py(), disallowed_special=())
+        if self._fast is None:
+            return [np.array(self._encode_plainly(text), np.uint32) for text in texts.to_pylist()]
+        words, first_words = _cut_after_words(texts)
+        words = words.dictionary_encode()
+        unusual = pc.match_substring_regex(words.dictionary, "|".join([_UNUSUAL, *map(re.escape, self._added)]))
+        encoders = self._fast.encode_ordinary, self._encode_plainly
+        known, ends = [], [0]
+        for word, is_unusual in zip(words.dictionary.to_numpy(False), unusual.to_numpy(False).tolist()):
+            known += encoders[is_unusual](word)
+            ends.append(len(known))
+        ids = pa.LargeListArray.from_arrays(ends, pa.array(known, pa.uint32())).take(words.indices)
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[first_words])[1:]
+
+    def _encode_plainly(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The same bytes cut before each space or line feed that follows a word, and each text's first part."""
+    texts = pa.concat_arrays([texts.cast(pa.large_string())])
+    _, offsets, buffer = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    data = np.pad(np.frombuffer(buffer, np.uint8, bounds[-1]), (3, 1))
+    # White space beyond ASCII is spelt with the leading bytes C2, E1, E2 or E3.
+    after_word = (data[2:-1] > ord(" ")) & (data[1:-2] != 0xC2) & ((data[:-3] < 0xE1) | (data[:-3] > 0xE3))
+    is_cut = after_word & ((data[3:] == ord(" ")) | (data[3:] == ord("\n")))
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), buffer)
+    return parts, np.searchsorted(cuts, bounds[:-1])
 
 
 def _as_tiktoken(definition: dict, added: list[str]) -> tiktoken.Encoding | None:
@@ -46,6 +70,8 @@ def _as_tiktoken(definition: dict, added: list[str]) -> tiktoken.Encoding | None
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
     options += [definition.get("normalizer"), splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
+    for token in definition.get("added_tokens", ()):
+        options += [token["lstrip"], token["rstrip"], token["single_word"], re.search(r"\s", token["content"])]
     if "merges" not in model or splitter.get("type") != "ByteLevel" or any(options):
         return None
     vocabulary = {token: rank for token, rank in model["vocab"].items() if token not in added}
