@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.runtime import checkpoint
+from skyledger.functions.sql import over
+from skyledger.runtime import broadcast_if_few, checkpoint, checkpoint_and_count
 
 EDGES_HELD_AT_ONCE = 4_000_000
 
@@ -33,21 +34,22 @@ def with_components(nodes: DataFrame, edges: DataFrame, edges_held_at_once: int
 
     passes = []
     edges = edges.toDF("a", "b").where("a != b").selectExpr("least(a, b) AS low", "greatest(a, b) AS high")
-    while not (edges := checkpoint(edges)).isEmpty():
-        stars = checkpoint(edges.repartitionByRange("low", "high").mapInArrow(collapse, "node bigint, root bigint"))
-        parents = stars.groupBy("node").agg(F.min("root").alias("parent"))
-        passes.append(parents.withColumnRenamed("node", "component"))
-        edges = (
-            stars.join(parents, "node")
-            .where("root != parent")
-            .selectExpr("parent AS low", "root AS high")
-            .distinct()
-        )
+    while True:
+        edges, count = checkpoint_and_count(edges)
+        if not count:
+            break
+        stars = edges.repartitionByRange("low", "high").mapInArrow(collapse, "node bigint, root bigint")
+        # A node has one root from each chunk that holds it, so these windows are small even for a hub.
+        by_root = over("node", order="root")
+        stars = stars.selectExpr("*", f"first(root) {by_root} AS parent", f"row_number() {by_root} = 1 AS is_first")
+        stars, n_nodes = checkpoint_and_count(stars, F.col("is_first"))
+        passes.append((stars.where("is_first").selectExpr("node AS component", "parent"), n_nodes))
+        edges = stars.where("root != parent").selectExpr("parent AS low", "root AS high").distinct()
 
     # The later passes are the small ones, so they are folded into each other before the nodes are touched.
     resolved = None
-    for parents in reversed(passes):
-        resolved = parents if resolved is None else _follow(parents, "parent", resolved)
+    for parents, n_nodes in reversed(passes):
+        resolved = broadcast_if_few(parents if resolved is None else _follow(parents, "parent", resolved), n_nodes)
     labelled = nodes.withColumn("component", F.col("node"))
     return labelled if resolved is None else _follow(labelled, "component", resolved)
 

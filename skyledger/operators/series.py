@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, floor_time, span
 from skyledger.functions.sql import interval, over
-from skyledger.runtime import broadcast_if_few, checkpoint_and_count
+from skyledger.runtime import as_lookup
 
 STATION = ["network_id", "station_id"]
 SENSOR = [*STATION, "parameter"]
@@ -41,7 +41,7 @@ def with_slices(rows: DataFrame, series: Sequence[str], time: str) -> DataFrame:
         .agg(F.expr("count(*) AS crowd"), F.expr(f"min({time}) AS opening"), F.expr(f"{width} AS width"))
         .where(f"crowd > {crowded_rows}")
     )
-    return slotted.join(broadcast_if_few(*checkpoint_and_count(crowded)), [*series, "slot"], "left").selectExpr(
+    return slotted.join(as_lookup(crowded), [*series, "slot"], "left").selectExpr(
         *rows.columns, f"coalesce(opening + (({time} - opening) DIV width) * width, slot) AS slice"
     )
 

@@ -17,7 +17,7 @@ from skyledger.sources.filesystem import SharedPath
 Stage = Callable[[DataFrame], DataFrame]
 
 # The most rows of a few short columns that are broadcast: some tens of megabytes.
-MOST_BROADCAST_ROWS = 500_000
+MOST_BROADCAST_ROWS = 250_000
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _CONCURRENT_STEPS = 16
@@ -51,9 +51,22 @@ def new_folder(spark: SparkSession, label: str) -> SharedPath:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage, where they outlive lost executors and changed inputs."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into shared storage, where they outlive lost executors and changed inputs.
+
+    As in a file scan, small partitions are read together. Spark would start a task for each, at every later use.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    held = stored._jdf.logicalPlan().rdd()
+    wanted = max(spark.sparkContext.defaultParallelism, _splits(spark, held.getCheckpointFile().get()))
+    return stored.coalesce(wanted) if held.getNumPartitions() > 2 * wanted else stored
+
+
+def _splits(spark: SparkSession, path: str) -> int:
+    """Into how many partitions of the usual size the bytes under a path would go."""
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return math.ceil(SharedPath(spark, path).size() / split_bytes)
 
 
 def checkpoint_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
@@ -68,6 +81,11 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return rows.hint("broadcast" if count <= MOST_BROADCAST_ROWS else "merge")
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Compute narrow rows once for joining to others: by broadcast if few, else by a shuffle that splits hot keys."""
+    return broadcast_if_few(*checkpoint_and_count(rows))
+
+
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Stage]:
     """Yield a function that holds rows as a Parquet table in shared storage until the block is left.
@@ -105,8 +123,7 @@ def spread_scan(rows: DataFrame, *key: str) -> DataFrame:
     spark, files = rows.sparkSession, rows._jdf.inputFiles()
     cores, partitions = spark.sparkContext.defaultParallelism, len(files)
     if partitions < cores:
-        split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-        partitions = sum(math.ceil(SharedPath(spark, unquote(file)).size() / split_bytes) for file in files)
+        partitions = sum(_splits(spark, unquote(file)) for file in files)
     return rows if partitions >= cores else spread(rows, *key)
 
 

@@ -27,8 +27,8 @@ class SharedPath:
         return self._files.exists(self._path)
 
     def size(self) -> int:
-        """The file's length in bytes."""
-        return self._files.getFileStatus(self._path).getLen()
+        """The bytes in this file, or in all the files under this folder."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def names(self, pattern: str = "*") -> list[str]:
         """The names directly inside this folder that match a glob pattern; none if the folder is absent."""
