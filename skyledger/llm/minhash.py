@@ -21,7 +21,7 @@ from skyledger.llm.hashed_words import regroup
 from skyledger.llm.set_similarity import confirmed, pairs_across_components
 from skyledger.llm.shingles import MinMaxBands, shingle_sets
 from skyledger.operators.components import with_components
-from skyledger.runtime import broadcast_if_few, checkpoint, checkpoint_and_count
+from skyledger.runtime import as_lookup, broadcast_if_few, checkpoint, checkpoint_and_count
 
 # Small enough that a batch's shingles stay in the processor's cache through all permutations.
 _BATCH_BYTES = 1 << 19
@@ -54,16 +54,19 @@ def near_duplicates(
     nodes = signed.where("n_shingles > 0").groupBy("digest").agg(*summary)
     nodes = checkpoint(nodes.select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "first.*"))
 
-    candidates = _in_shared_buckets(nodes)
-    named = checkpoint(nodes.drop("buckets").join(candidates.select("node"), "node"))
-    sets = checkpoint(_full_sets(texts, named, shingle_words))
-    components = _link(candidates, sets, threshold)
+    candidates, n_candidates = checkpoint_and_count(_in_shared_buckets(nodes))
 
-    labelled = checkpoint(named.join(components, "node"))
-    keepers = checkpoint(labelled.groupBy("component").agg(F.min("identity").alias("keeper")))
+    def of_candidates(rows: DataFrame) -> DataFrame:
+        return broadcast_if_few(rows, n_candidates)
+
+    named = checkpoint(nodes.drop("buckets").join(of_candidates(candidates.select("node")), "node"))
+    sets = checkpoint(_full_sets(texts, of_candidates(named), shingle_words))
+    labelled = checkpoint(_link(candidates, n_candidates, sets, threshold).join(of_candidates(named), "node"))
+
+    keepers = as_lookup(labelled.groupBy("component").agg(F.min("identity").alias("keeper")))
     near = labelled.join(keepers, "component").select("digest", "keeper")
-    equal = nodes.where("copies > 1").select("digest", "identity")
-    keeper_of_set = checkpoint(near.union(equal).groupBy("digest").agg(F.min("keeper").alias("keeper")))
+    only_equal = nodes.where("copies > 1").join(of_candidates(named), "node", "left_anti").select("digest", "identity")
+    keeper_of_set = as_lookup(near.union(only_equal))
     keeper = F.coalesce("keeper", "identity")
     return signed.join(keeper_of_set, "digest", "left").select(
         "identity.doc_id",
@@ -116,9 +119,9 @@ def _sign(texts: DataFrame, shingle_words: int, bands: MinMaxBands) -> DataFrame
 def _in_shared_buckets(nodes: DataFrame) -> DataFrame:
     """The nodes that meet another, with the ``buckets`` where they do, and ``company``, those buckets' total size."""
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = checkpoint(members.groupBy("bucket").count().where("count > 1"))
+    shared = as_lookup(members.groupBy("bucket").count().where("count > 1"))
     summary = F.collect_list("bucket").alias("buckets"), F.sum("count").alias("company")
-    return checkpoint(members.join(shared, "bucket").groupBy("node").agg(*summary))
+    return members.join(shared, "bucket").groupBy("node").agg(*summary)
 
 
 def _full_sets(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
@@ -133,22 +136,23 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataF
     return chosen.select("node", "text").mapInArrow(shingle, "node bigint, shingles array<bigint>")
 
 
-def _link(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def _link(candidates: DataFrame, n_candidates: int, sets: DataFrame, threshold: float) -> DataFrame:
     """The ``component`` of each candidate node."""
     members = candidates.select("node", "company", F.explode("buckets").alias("bucket"))
     # The node that meets the most others is nearest to the middle of its group, and so links the most of it.
-    hubs = checkpoint(members.groupBy("bucket").agg(F.max_by("node", F.struct("company", "node")).alias("hub")))
+    hubs = as_lookup(members.groupBy("bucket").agg(F.max_by("node", F.struct("company", "node")).alias("hub")))
     spokes = checkpoint(members.join(hubs, "bucket").where("node != hub").drop("company"))
     links = confirmed(spokes.selectExpr("node AS a", "hub AS b").distinct(), sets, threshold)
     by_hubs = checkpoint(with_components(candidates.select("node"), links))
 
-    spokes = checkpoint(spokes.join(by_hubs, "node"))
+    labels = broadcast_if_few(by_hubs, n_candidates)
+    spokes = checkpoint(spokes.join(labels, "node"))
     divided = spokes.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("divided")).where("divided")
-    undecided = spokes.join(checkpoint(divided), "bucket").select("node", "component").distinct()
-    undecided = checkpoint(sets.hint("merge").join(undecided, "node"))
+    undecided = spokes.join(as_lookup(divided), "bucket").select("node", "component").distinct()
+    undecided = checkpoint(sets.join(broadcast_if_few(undecided, n_candidates), "node"))
     missed = confirmed(pairs_across_components(undecided, threshold), undecided, threshold)
 
     for end in "ab":
-        missed = missed.join(by_hubs.selectExpr(f"node AS {end}", f"component AS {end}_component"), end).drop(end)
+        missed = missed.join(labels.selectExpr(f"node AS {end}", f"component AS {end}_component"), end).drop(end)
     merged = with_components(by_hubs.selectExpr("node AS member", "component AS node"), missed)
     return merged.selectExpr("member AS node", "component")

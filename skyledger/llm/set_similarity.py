@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.runtime import checkpoint
+from skyledger.runtime import as_lookup, checkpoint
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -30,7 +30,7 @@ def pairs_across_components(sets: DataFrame, threshold: float) -> DataFrame:
     """
     held = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     bridging = held.groupBy("shingle").agg(F.count("*").alias("frequency"), F.min("component"), F.max("component"))
-    bridging = checkpoint(bridging.where("`min(component)` < `max(component)`").select("shingle", "frequency"))
+    bridging = as_lookup(bridging.where("`min(component)` < `max(component)`").select("shingle", "frequency"))
 
     remaining = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle"))
     entries = held.join(bridging, "shingle").withColumn("reach", _largest_partner(F.col("size"), remaining, threshold))
@@ -41,7 +41,7 @@ def pairs_across_components(sets: DataFrame, threshold: float) -> DataFrame:
     extremes = F.min("size").alias("size"), F.max("reach").alias("reach")
     parts = entries.groupBy("shingle", "component").agg(F.count("*").alias("members"), *extremes)
     lists = parts.groupBy("shingle").agg(F.max_by("component", "members").alias("component"), *extremes)
-    probes = checkpoint(_may_link(entries, checkpoint(lists)).select("a.*"))
+    probes = as_lookup(_may_link(entries, as_lookup(lists)).select("a.*"))
     ends = F.col("a.node"), F.col("b.node")
     return _may_link(probes, entries).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
