@@ -11,7 +11,7 @@ import numpy as np
 from skyledger.llm.hashed_words import extend_hash
 
 END = 0
-_LANE_TOKENS = 256
+_LANE_TOKENS = 32
 
 
 class NGrams(NamedTuple):
@@ -27,6 +27,19 @@ class NGrams(NamedTuple):
     training_counts: np.ndarray
 
 
+def rising_order(keys: np.ndarray) -> np.ndarray:
+    """The stable ``argsort`` of non-negative integers. Sorting them with their places attached is much faster."""
+    place_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + place_bits > 63:
+        return np.argsort(keys, kind="stable")
+    tagged = keys.astype(np.int64)
+    tagged <<= place_bits
+    tagged |= np.arange(len(keys))
+    tagged.sort()
+    tagged &= (1 << place_bits) - 1
+    return tagged
+
+
 def ngrams_by_order(vocabulary: np.ndarray, tokens: np.ndarray, trains: np.ndarray, order: int) -> list[NGrams]:
     """The n-grams of orders 1 to ``order``, counted where ``trains`` is set. None reaches into an earlier document."""
     size = len(vocabulary)
@@ -36,11 +49,12 @@ def ngrams_by_order(vocabulary: np.ndarray, tokens: np.ndarray, trains: np.ndarr
     for length in range(2, order + 1):
         history = np.roll(ending_here, 1)
         at = np.flatnonzero((history >= 0) & ((np.roll(tokens, 1) != END) | (length == 2)))
-        keys, found = np.unique(history[at].astype(np.int64) * size + tokens[at], return_inverse=True)
-        prefix, word = (part.astype(np.int32) for part in np.divmod(keys, size))
-        suffix = np.empty(len(keys), np.int32)
-        suffix[found] = ending_here[at]
-        counts = np.bincount(found[trains[at]], None, len(keys)).astype(np.int32)
+        at = at[rising_order(history[at].astype(np.int64) * size + tokens[at])]
+        prefix, word = history[at], tokens[at]
+        is_new = (np.diff(prefix, prepend=-1) != 0) | (np.diff(word, prepend=-1) != 0)
+        prefix, word, suffix = prefix[is_new], word[is_new], ending_here[at[is_new]]
+        found = np.cumsum(is_new, dtype=np.int32) - 1
+        counts = np.bincount(found[trains[at]], None, len(word)).astype(np.int32)
         levels.append(NGrams(prefix, word, suffix, extend_hash(levels[-1].hashes[prefix], vocabulary[word]), counts))
         ending_here = np.full(len(tokens), -1, np.int32)
         ending_here[at] = found
@@ -77,7 +91,9 @@ class BackoffAutomaton:
     suffix, taken when no arc has the next word. State 0 has an arc for every word, so a traversal never stalls.
     """
 
-    def __init__(self, levels: list[NGrams], counts: list[np.ndarray], word_probability: np.ndarray, smoothing: Smoothing):
+    def __init__(
+        self, levels: list[NGrams], counts: list[np.ndarray], word_probability: np.ndarray, smoothing: Smoothing
+    ):
         """``counts`` holds the n-grams' counts in the whole training corpus."""
         self._order, self._size = len(levels), len(word_probability)
         first_state = np.cumsum([0, 1, *(len(level.word) for level in levels[:-1])])
@@ -97,9 +113,9 @@ class BackoffAutomaton:
             target = first_state[n + 1] + seen if n + 1 < self._order else first_state[n] + level.suffix[seen]
             keys.append((first_state[n] + level.prefix[seen]) * self._size + level.word[seen])
             weights.append(np.log10(probability[seen]))
-            targets.append(np.where(level.word[seen] == END, self._start, target))
-        self._keys, self._weights, self._targets = map(np.concatenate, (keys, weights, targets))
-        self._fallbacks, self._penalties = np.concatenate(fallbacks), np.concatenate(penalties)
+            targets.append(np.where(level.word[seen] == END, self._start, target).astype(np.int32))
+        self._keys, self._weights, self._penalties = map(np.concatenate, (keys, weights, penalties))
+        self._targets, self._fallbacks = (np.concatenate(states, dtype=np.int32) for states in (targets, fallbacks))
 
     def traverse(self, tokens: np.ndarray) -> np.ndarray:
         """The log10 probability of each token, read from left to right.
@@ -120,6 +136,9 @@ class BackoffAutomaton:
         waiting = np.arange(len(states))
         while len(waiting):
             wanted = states[waiting] * self._size + words[waiting]
+            # Searches in rising order find their way in the processor's cache.
+            rising = rising_order(wanted)
+            waiting, wanted = waiting[rising], wanted[rising]
             arc = np.minimum(np.searchsorted(self._keys, wanted), len(self._keys) - 1)
             matched = self._keys[arc] == wanted
             moved, arc, waiting = waiting[matched], arc[matched], waiting[~matched]

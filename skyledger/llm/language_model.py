@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.backoff_automaton import END, BackoffAutomaton, NGrams, Smoothing, ngrams_by_order
+from skyledger.llm.backoff_automaton import END, BackoffAutomaton, NGrams, Smoothing, ngrams_by_order, rising_order
 from skyledger.llm.hashed_words import regroup, split_words
 from skyledger.llm.packed_numbers import pack, pack_rising, unpack, unpack_rising
 from skyledger.runtime import checkpoint, spread, task_count
@@ -61,7 +61,7 @@ def score_documents(
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         doc_ids, is_held_out, lengths = (block[name][0].values for name in ("doc_ids", "held_out", "lengths"))
         tokens, levels = _read_block(block, order)
-        totals = [_match_answers(answers, n, _keys(level, n, key_bits)) for n, level in enumerate(levels, 1)]
+        totals = [_match_answers(answers, n, level) for n, level in enumerate(levels, 1)]
         word_probability = smoothing.word_probability(totals[0], train_tokens, n_distinct)
         per_token = {
             "n_known": (totals[0] > 0).astype(np.int64)[tokens],
@@ -100,12 +100,9 @@ def _read_block(block: pa.Table | pa.RecordBatch, order: int) -> tuple[np.ndarra
     return tokens, ngrams_by_order(unpack_rising(block["vocabulary"][0].as_py()), tokens, ~held_out, order)
 
 
-def _keys(level: NGrams, n: int, key_bits: int) -> np.ndarray:
-    return level.hashes >> np.uint64(64 - _width(n, key_bits))
-
-
-def _width(n: int, key_bits: int) -> int:
-    return 64 if n == 1 else key_bits
+def _sending_order(level: NGrams) -> np.ndarray:
+    """By the leading bits of the hashes, which keeps each shard's n-grams together and the steps between them small."""
+    return rising_order(level.hashes >> np.uint64(64 - _LEAST_KEY_BITS))
 
 
 def _corpus_counts(blocks: DataFrame, orders: Sequence[int], key_bits: int, n_shards: int) -> DataFrame:
@@ -118,10 +115,10 @@ def _corpus_counts(blocks: DataFrame, orders: Sequence[int], key_bits: int, n_sh
         for block in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
             _, levels = _read_block(block, max(orders))
             for n in orders:
-                keys = _keys(levels[n - 1], n, key_bits)
-                rising = np.argsort(keys)
-                keys, counts = keys[rising], levels[n - 1].training_counts[rising]
-                shards = (keys // np.uint64((2 ** _width(n, key_bits) - 1) // n_shards)).astype(np.int64)
+                rising = _sending_order(levels[n - 1])
+                hashes, counts = levels[n - 1].hashes[rising], levels[n - 1].training_counts[rising]
+                keys = hashes if n == 1 else hashes >> np.uint64(64 - key_bits)
+                shards = (hashes >> np.uint64(32)).astype(np.int64) * n_shards >> 32
                 starts = np.flatnonzero(np.diff(shards, prepend=-1))
                 yield pa.record_batch(
                     {
@@ -155,9 +152,9 @@ def _corpus_counts(blocks: DataFrame, orders: Sequence[int], key_bits: int, n_sh
     return by_shard.applyInArrow(answer, f"{address}, counts binary, total bigint, n_distinct bigint")
 
 
-def _match_answers(answers: pa.Table, n: int, keys: np.ndarray) -> np.ndarray:
-    """The count for each key. Answers carry no keys: shard after shard, they follow the rising order of those sent."""
+def _match_answers(answers: pa.Table, n: int, level: NGrams) -> np.ndarray:
+    """The count of each n-gram. Answers carry no keys: shard after shard, they follow the order of those sent."""
     replies = answers.filter(answers["n"].to_numpy() == n).sort_by("shard")["counts"].to_pylist()
-    counts = np.empty(len(keys), np.int64)
-    counts[np.argsort(keys)] = np.concatenate([np.empty(0, np.uint64), *map(unpack, replies)])
+    counts = np.empty(len(level.hashes), np.int64)
+    counts[_sending_order(level)] = np.concatenate([np.empty(0, np.uint64), *map(unpack, replies)])
     return counts
