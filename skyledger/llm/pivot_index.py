@@ -5,7 +5,8 @@ Each vector is posted in the inverted lists of its first few pivots; vectors tha
 are candidates, and their cosine decides (Tellez, Chávez and Navarro, "Succinct nearest neighbor search", 2013).
 
 Lists are worked through in tiles of bounded size. A tile hands on each vector's number of links and a spanning forest,
-never the pairs, so a large group of copies costs arithmetic but makes no quadratic table.
+never the pairs. Vectors within half the linking angle of one pivot, its *core*, are all linked by the triangle
+inequality and are only counted. A large group of copies is sure to supply a pivot, and so costs linear work.
 """
 
 import math
@@ -24,6 +25,8 @@ from skyledger.runtime import checkpoint, spread
 
 _NUMBERS_HELD_AT_ONCE = 1 << 21
 _ROWS_PROBED_AT_ONCE = 128
+# More than single precision can move a pivot's length.
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -64,8 +67,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, shape: In
     points = rows.where("digest IS NOT NULL").groupBy("digest").agg(*summary)
     points = checkpoint(points.withColumn("node", F.monotonically_increasing_id()))
 
-    described = checkpoint(_describe(points, _choose_pivots(points, threshold, shape), shape.described))
-    found = checkpoint(_search(described, threshold, shape))
+    described = checkpoint(_describe(points, _choose_pivots(points, threshold, shape), threshold, shape.described))
+    found = checkpoint(_search(described, threshold, shape).union(_links_in_cores(described)))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     nodes = points.drop("embedding").join(degrees, "node", "left")
     nodes = checkpoint(with_components(nodes, found.select("node", "root").distinct()))
@@ -99,30 +102,55 @@ def _choose_pivots(points: DataFrame, threshold: float, shape: IndexShape) -> np
     return sample[~np.concatenate(crowded)]
 
 
-def _describe(points: DataFrame, pivots: np.ndarray, described: int) -> DataFrame:
-    """Add ``pivots``, the numbers of the nearest ones, nearest first."""
+def _describe(points: DataFrame, pivots: np.ndarray, threshold: float, described: int) -> DataFrame:
+    """Add ``pivots``, the numbers of the nearest ones, nearest first, and the first as ``core`` if it is that near."""
+    width, core_cosine = pivots.shape[1], math.cos(math.acos(threshold) / 2) + _ROUNDING
     shared = points.sparkSession.sparkContext.broadcast(pivots)
     count, step = min(described, len(pivots)), max(1, _NUMBERS_HELD_AT_ONCE // len(pivots))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch.slice(start, step) for batch in batches for start in range(0, batch.num_rows, step)):
-            distance = -_unit_rows(part["embedding"], shared.value.shape[1]).astype(np.float32) @ shared.value.T
+            unit = _unit_rows(part["embedding"], width)
+            distance = -unit.astype(np.float32) @ shared.value.T
             nearest = np.argpartition(distance, count - 1)[:, :count]
             nearest = np.take_along_axis(nearest, np.argsort(np.take_along_axis(distance, nearest, 1)), 1)
-            yield part.append_column("pivots", pa.array(list(nearest.astype(np.int32)), pa.list_(pa.int32())))
+            in_core = np.einsum("ij,ij->i", unit, shared.value[nearest[:, 0]]) >= core_cosine
+            in_core &= pc.list_value_length(part["embedding"]).to_numpy() == width
+            part = part.append_column("pivots", pa.array(list(nearest.astype(np.int32)), pa.list_(pa.int32())))
+            yield part.append_column("core", pa.array(nearest[:, 0], pa.int32(), mask=~in_core))
 
     points = spread(points.select("node", "copies", "embedding"), "node")
-    return points.mapInArrow(describe, f"{points.schema.toDDL()}, pivots array<int>")
+    return points.mapInArrow(describe, f"{points.schema.toDDL()}, pivots array<int>, core int")
+
+
+def _links_in_cores(described: DataFrame) -> DataFrame:
+    members = described.where("core IS NOT NULL").select("node", "copies", "core")
+    cores = members.groupBy("core").agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
+    return members.join(F.broadcast(cores), "core").selectExpr("node", "total - copies AS n_links", "root")
 
 
 def _search(described: DataFrame, threshold: float, shape: IndexShape) -> DataFrame:
-    """For each tile and each node linked in it: ``node``, its ``n_links`` there, and the ``root`` of its tree there."""
+    """For each tile and each node linked in it: ``node``, its ``n_links`` there, and the ``root`` of its tree there.
+
+    The members of a list's largest core, if they are many, get blocks of their own that are not set against each other.
+    """
     postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, shape.posted)))
-    lists = postings.groupBy("pivot").agg(F.ceil(F.count("*") / shape.block_rows).alias("n_blocks"))
+    crowd_size = f"IF(core IS NOT NULL AND 2 * count > {shape.block_rows}, count, NULL)"
+    lists = (
+        postings.groupBy("pivot", "core")
+        .count()
+        .groupBy("pivot")
+        .agg(
+            F.expr(f"max_by(core, {crowd_size}) AS crowd"),
+            F.expr(f"ceil(coalesce(max({crowd_size}), 0) / {shape.block_rows}) AS crowd_blocks"),
+            F.expr(f"ceil((sum(count) - coalesce(max({crowd_size}), 0)) / {shape.block_rows}) AS other_blocks"),
+        )
+    )
+    block = "IF(core = crowd, other_blocks + pmod(xxhash64(node), crowd_blocks), pmod(xxhash64(node), other_blocks))"
     tiled = (
-        postings.join(F.broadcast(lists), "pivot")
-        .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        postings.join(F.broadcast(lists.where("other_blocks > 0")), "pivot")
+        .withColumn("block", F.expr(block))
+        .withColumn("other", F.expr("explode(sequence(0, other_blocks + IF(core = crowd, 0, crowd_blocks) - 1))"))
         .selectExpr(
             *described.columns,
             "pivot",
@@ -145,8 +173,9 @@ def _search_tile(tile: pa.Table, threshold: float, shape: IndexShape) -> pa.Tabl
     node, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
     pivots = tile["pivots"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
     a, b = _candidates(pivots, np.flatnonzero(block == low), np.flatnonzero(block == high), pivot, shape)
-    if low == high:
-        a, b = a[a < b], b[a < b]
+    core = tile["core"].fill_null(-1).to_numpy()
+    undecided = ((a < b) | (low != high)) & ((core[a] != core[b]) | (core[a] < 0))
+    a, b = a[undecided], b[undecided]
 
     unit = _unit_rows(tile["embedding"].combine_chunks(), width)
     close = np.zeros(len(a), bool)

@@ -38,7 +38,8 @@ def test_recall_just_above_the_threshold_is_over_nine_tenths(spark):
 def test_a_large_group_is_counted_exactly_across_tiles(spark):
     draw = np.random.default_rng(1)
     centres = unit(draw.normal(size=(400, 32)))
-    vectors = np.vstack([centres, turned(centres[[0] * 250 + [1] * 9], 0.995, draw), centres[[0, 0, 2]]])
+    tight, loose = turned(centres[[0] * 250 + [1] * 9], 0.995, draw), turned(centres[[0] * 20 + [3] * 150], 0.97, draw)
+    vectors = np.vstack([centres, tight, loose, centres[[0, 0, 2]]])
     linked = vectors @ vectors.T >= 0.9
     least = plain_components(range(len(vectors)), np.argwhere(linked).tolist())
     expected = [(i, linked[i].sum() - 1, least[i], least[i] == i) for i in least]
