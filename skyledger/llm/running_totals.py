@@ -40,4 +40,5 @@ def with_total_before(
     starts = bucket_starts(rows, amount, *group) if starts is None else starts
     earlier = Window.partitionBy(*group, "bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     before = F.col("bucket_start") + F.sum(amount).over(earlier) - amount
-    return rows.join(starts, [*group, "bucket"]).withColumn("before", before)
+    # The starts grow with the number of groups, so they must not be broadcast. The window needs this shuffle anyway.
+    return rows.join(starts.hint("merge"), [*group, "bucket"]).withColumn("before", before)
