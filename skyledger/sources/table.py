@@ -220,8 +220,9 @@ class Table:
 
     @property
     def _layout(self) -> dict[str, Column]:
-        """The partition columns."""
-        bucket = {"bucket": F.pmod(F.hash(*self.spec.key), F.lit(self._buckets))} if self._buckets > 1 else {}
+        """The partition columns. A hash depends on the type, so keys are hashed as they are stored."""
+        key = ", ".join(f"CAST({name} AS {self.schema[name].dataType.simpleString()})" for name in self.spec.key)
+        bucket = {"bucket": F.expr(f"pmod(hash({key}), {self._buckets})")} if self._buckets > 1 else {}
         return {"day": F.expr(self._day), **bucket}
 
     @property

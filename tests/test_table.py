@@ -78,6 +78,15 @@ def test_a_late_row_leaves_most_files_of_its_day_alone_and_uses_up_few_ids(spark
     assert 200 <= table.highest_id() < 300
 
 
+def test_keys_of_a_narrower_type_reach_their_buckets(spark, warehouse):
+    table, stored = warehouse[tables.WEATHER_MEASUREMENTS], [reading(1, f"S{number}") for number in range(40)]
+    table.upsert(frame(spark, READING.replace("bigint", "int"), stored))
+    for number in range(3):
+        stored[number] = reading(1, f"S{number}", value=2.0)
+        table.upsert(frame(spark, READING, [stored[number]]))
+    assert_same_rows(table.content(), stored)
+
+
 def test_insert_new_adds_each_key_once(spark, warehouse):
     table = warehouse[NOTES]
     table.insert_new(notes(spark, *[(FIRST, 1, "a", 0)] * 3))
