@@ -8,8 +8,12 @@ from pyspark.sql import DataFrameWriter
 
 from skyledger import tables
 from skyledger.analytics.climate import newest_readings
+from skyledger.feeds import FEED_DAY
 from skyledger.operators.facts import ALL_TARGETS
+from skyledger.plans.extract import download_documents
 from skyledger.queries.catalog import all_queries
+from skyledger.runtime import checkpoint, task_count
+from skyledger.sources.service import RecordedService
 from skyledger.sources.snapshot import read_documents, read_table
 from tests.support.tables import frame
 
@@ -107,3 +111,11 @@ def test_stored_rows_cross_one_shuffle_in_an_upsert(spark, small, warehouse, pla
     table.append(readings)
     table.upsert(readings.drop("measurement_id"))
     assert shuffles_of(plans_run[-1], "measurement_id") == 1
+
+
+def test_recorded_pages_are_parsed_on_all_cores_even_when_few_are_requested(spark, small):
+    log = read_table(spark, small, "api_pages")
+    requests = checkpoint(log.select(*FEED_DAY).distinct())
+    documents = download_documents(RecordedService(log), requests).selectExpr("*", "spark_partition_id() AS task")
+    tasks = {row.task for row in requests.join(documents, FEED_DAY, "left").collect()} - {None}
+    assert len(tasks) > task_count(spark) / 2
