@@ -7,6 +7,7 @@ from skyledger.functions import geo
 from skyledger.functions.clock import HOUR, floor_time
 from skyledger.functions.sql import over, quoted
 from skyledger.functions.weather import VALID_RANGES, in_range
+from skyledger.operators.merge import union_all
 from skyledger.operators.series import SENSOR, STATION
 from skyledger.operators.spatial import located
 from skyledger.runtime import checkpoint
@@ -26,6 +27,12 @@ _LEAST_SPREAD = 0.05
 _LEAST_RARITY = 0.25
 # A drift is averaged over this many hours at least, so that one odd hour after an outage is none.
 _LEAST_DRIFT_HOURS = 12
+# An hour adds no more than this score to a sensor's unrest, so that one spike does not taint the hours around it.
+_MOST_UNREST = 4
+# A drift or unrest is held only against readings that are themselves this far off.
+_TELLING_SCORE = 2
+# A wet gauge is alone if no more than this share of its network's other gauges are wet.
+_LONE_RAIN_SHARE = 0.25
 # The standard deviation of a normal distribution in units of its median absolute deviation.
 _MAD_TO_SIGMA = 1.4826
 # All hours of one sensor, whose number the calendar bounds.
@@ -76,7 +83,7 @@ def _with_neighbours(departures: DataFrame, stations: DataFrame, reach_km: float
     """Add ``nearby``: the mean departure of the other sensors around, or of the whole network if there are none.
 
     Sensors add to the totals of their grid cell and read those of the cells around them, so the work stays linear
-    however densely they stand.
+    however densely they stand. ``lone_rain`` marks a gauge that is wet while its network is mostly dry.
     """
     moment = ["network_id", "parameter", "hour_start"]
     sites = located(stations, "station_id")
@@ -97,8 +104,10 @@ def _with_neighbours(departures: DataFrame, stations: DataFrame, reach_km: float
     network = over(*moment)
     nearby = f"""coalesce(try_divide(total - departure, sensors - 1),
         try_divide(sum(departure) {network} - departure, count(*) {network} - 1), 0D)"""
+    others_wet = f"try_divide(count_if(level > 0) {network} - 1, count(*) {network} - 1)"
+    lone_rain = f"{_IS_RAIN} AND level > 0 AND {others_wet} <= {_LONE_RAIN_SHARE}D"
     joined = departures.join(around, [*moment, "station_id"], "left")
-    return joined.selectExpr(*departures.columns, f"{nearby} AS nearby")
+    return joined.selectExpr(*departures.columns, f"{nearby} AS nearby", f"{lone_rain} AS lone_rain")
 
 
 def _with_companion(departures: DataFrame) -> DataFrame:
@@ -146,25 +155,35 @@ def _with_flat_runs(hours: DataFrame) -> DataFrame:
     )
 
 
+def _within(hours: int) -> str:
+    reach = f"INTERVAL {hours} HOURS"
+    return over(*SENSOR, order="hour_start", frame=f"RANGE BETWEEN {reach} PRECEDING AND {reach} FOLLOWING")
+
+
 def _expected_levels(measurements: DataFrame, stations: DataFrame, reach_km: float = 10) -> DataFrame:
-    """Per sensor and hour: the ``expected`` level, the normal ``spread`` about it, ``drift_score`` and ``flat_runs``.
+    """Per sensor and hour: the ``expected`` level, the normal ``spread`` about it, and the signs of lasting faults.
 
     The spread comes from medians, so that faults do not widen it. Most hours are dry, so for rain it is the usual size
     of a reading in a wet hour instead. The drift is the mean residual of the last 24 hours, in normal residuals.
+    Unrest is the root mean square of the scores within two hours, and lone rain is counted within five.
     """
     departures = _with_neighbours(checkpoint(_departures(measurements)), stations, reach_km)
     last_day = over(*SENSOR, order="hour_start", frame="RANGE BETWEEN INTERVAL 23 HOURS PRECEDING AND CURRENT ROW")
+    squared_score = f"least((residual * residual + variance_in_hour) / (spread * spread), {_MOST_UNREST**2})"
     showers = f"sqrt(avg(IF({_IS_RAIN} AND level > 0, level * level + variance_in_hour, NULL)) {_OWN})"
     sigma = f"greatest({_MAD_TO_SIGMA}D * median(abs(residual)) {_OWN}, {showers}, {_LEAST_SPREAD}D)"
     return (
         _with_flat_runs(_with_residual(_with_companion(departures.repartition(*STATION))))
         .selectExpr("*", f"{sigma} AS sigma", "usual + departure - residual AS expected")
+        .selectExpr("*", f"sqrt(sigma * sigma + median(variance_in_hour) {_OWN}) AS spread")
         .selectExpr(
             *SENSOR,
             "hour_start",
             f"IF({_IS_ANGLE}, pmod(expected, 360), expected) AS expected",
-            f"sqrt(sigma * sigma + median(variance_in_hour) {_OWN}) AS spread",
+            "spread",
             f"sum(residual) {last_day} / greatest(count(*) {last_day}, {_LEAST_DRIFT_HOURS}) / sigma AS drift_score",
+            f"sqrt(sum({squared_score}) {_within(2)} / greatest(count(*) {_within(2)}, 3)) AS unrest_score",
+            f"count_if(lone_rain) {_within(5)} AS lone_rain_hours",
             "flat_runs",
         )
     )
@@ -176,20 +195,55 @@ def score_readings(
     outlier_from: float = 5,
     drift_from: float = 2.5,
     stuck_from: float = 6,
+    unrest_from: float = 3,
+    phantom_from: int = 4,
+    id_column: str = "measurement_id",
 ) -> DataFrame:
-    """Every in-range reading with a signed ``score`` and ``drift_score``, a ``stuck_score`` and a ``finding``.
+    """Every in-range reading with its scores, of which ``score`` and ``drift_score`` are signed, and a ``finding``.
+
+    The finding is the first that applies:
 
-    That is ``stuck`` if the sensor has held this value improbably long, ``drift`` if it has been off to one side for a
-    day, ``outlier`` if this reading alone is far from what was expected, and ``normal`` otherwise.
+    - ``stuck``: the sensor has held this value improbably long.
+    - ``phantom_rain``: the gauge reports rain for hours in which hardly any other does.
+    - ``drift``: the sensor has been off to one side for a day, and this reading is too.
+    - ``unrest``: the sensor is offset or jittery in the hours around, and this reading is off too.
+    - ``outlier``: this reading alone is far from what was expected.
+    - ``normal``.
     """
     stuck = "coalesce(array_max(filter(flat_runs, run -> run.value = value).score), 0D)"
-    finding = f"""CASE WHEN stuck_score >= {stuck_from} THEN 'stuck' WHEN abs(drift_score) >= {drift_from} THEN 'drift'
-        WHEN abs(score) >= {outlier_from} THEN 'outlier' ELSE 'normal' END AS finding"""
-    scores = "score", "drift_score", "stuck_score"
+    finding = f"""CASE
+        WHEN stuck_score >= {stuck_from} THEN 'stuck'
+        WHEN lone_rain_hours >= {phantom_from} AND value > 0 THEN 'phantom_rain'
+        WHEN abs(drift_score) >= {drift_from} AND score * sign(drift_score) >= {_TELLING_SCORE} THEN 'drift'
+        WHEN unrest_score >= {unrest_from} AND abs(score) >= {_TELLING_SCORE} THEN 'unrest'
+        WHEN abs(score) >= {outlier_from} THEN 'outlier'
+        ELSE 'normal' END AS finding"""
+    scores = "score", "drift_score", "stuck_score", "unrest_score", "lone_rain_hours"
     return (
         _hourly(measurements)
         .join(_expected_levels(measurements, stations), [*SENSOR, "hour_start"])
         .selectExpr("*", f"{_difference('scaled', 'expected')} / spread AS score", f"{stuck} AS stuck_score")
         .withColumn("expected", F.expr(f"IF({_IS_POLLUTANT}, expm1(expected / 100), expected)"))
-        .selectExpr("measurement_id", *SENSOR, "observed_at", "value", "expected", *scores, finding)
+        .selectExpr(id_column, *SENSOR, "observed_at", "value", "expected", *scores, finding)
     )
+
+
+def screen_readings(provisional: DataFrame, history: DataFrame, stations: DataFrame) -> DataFrame:
+    """Score every provisional reading by what it and the stored ``history`` show to be normal for its sensor.
+
+    One that is not believable at all has no scores, and the finding ``out_of_range``.
+    """
+    scored = score_readings(union_all([provisional, history]), stations, id_column="reading_id")
+    impossible = provisional.where(~in_range()).drop("units").withColumn("finding", F.lit("out_of_range"))
+    return union_all([scored.where("reading_id IS NOT NULL"), impossible])
+
+
+def with_spot_checks(readings: DataFrame, checks: DataFrame) -> DataFrame:
+    """Add ``check_failed``: whether a reading is further than allowed from the reference instrument beside it.
+
+    It is null where there is no check, or the instrument's own value is not believable.
+    """
+    key = [*SENSOR, "observed_at"]
+    references = checks.withColumn("value", F.col("reference_value")).where(in_range()).drop("value")
+    failed = f"abs({_difference('value', 'reference_value')}) > allowed_error AS check_failed"
+    return readings.join(references, key, "left").selectExpr(*readings.columns, failed)

@@ -49,10 +49,18 @@ def temperature_gap_filling(spark: SparkSession, data_dir: str, split: date = HE
 
 
 def sensor_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every in-range reading, scored for sudden faults, slow drift and a stuck sensor."""
+    """Every in-range reading, scored for spikes, hours of unrest, slow drift, phantom rain and a stuck sensor."""
     return anomalies.score_readings(*read_tables(spark, data_dir, "measurements", "stations"))
 
 
+def screen_provisional_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A finding for every reading that awaits quality control, beside the verdict of a spot check if it had one."""
+    screened = anomalies.screen_readings(
+        *read_tables(spark, data_dir, "provisional_readings", "measurements", "stations")
+    )
+    return anomalies.with_spot_checks(screened, read_table(spark, data_dir, "spot_checks"))
+
+
 def building_density_heat_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """By hour of the day, the warming for each tenth of the ground within a kilometre that is built on."""
     return urban_heat.density_heat_effect(*read_tables(spark, data_dir, "measurements", "stations", "buildings"))

@@ -29,6 +29,10 @@ SCHEMAS = {
         day_of_week string, temperature_low double, temperature_high double, humidity_low double, humidity_high double,
         wind_direction string, wind_speed_low double, wind_speed_high double, forecast_text string,
         forecast_code string""",
+    "provisional_readings": """reading_id bigint, network_id bigint, observed_at timestamp_ntz, station_id string,
+        parameter string, value double, units string""",
+    "spot_checks": """network_id bigint, observed_at timestamp_ntz, station_id string, parameter string,
+        reference_value double, allowed_error double""",
     "buildings": "building_id bigint, network_id bigint, latitude double, longitude double, footprint_km2 double",
 }
 
