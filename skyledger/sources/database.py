@@ -1,7 +1,7 @@
 """Keyed delivery to a relational database over JDBC.
 
-Executors write the rows to a staging table, and the database merges them into the target one batch at a time. The
-statements are standard SQL, as Derby and PostgreSQL from version 15 on understand it.
+Spark's JDBC writer can only insert. So tasks write to an inbox, a temporary table whose inserts the database turns into
+upserts of the target within the same transaction. That needs Derby, or PostgreSQL from version 9.5 on.
 """
 
 import math
@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from skyledger.functions.weather import finite
-from skyledger.runtime import checkpoint, in_one_process, new_folder
+from skyledger.runtime import checkpoint_and_count, in_one_process, new_folder
 
 _SETTINGS = "spark.skyledger.database"
-_BATCH, _COPY = '"batch_no"', '"copy_no"'
 _SQL_TYPES = {
     "bigint": "BIGINT",
     "int": "INTEGER",
@@ -31,12 +30,15 @@ _SQL_TYPES = {
 
 @dataclass(frozen=True)
 class Database:
-    """A database and how to write to it: about ``batch_size`` rows per transaction, over up to ``connections``."""
+    """A database and how to write to it: each task delivers a batch of about ``batch_size`` rows as one transaction.
+
+    Every running task holds a connection. ``connections`` limits them, and each then commits its batches together.
+    """
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     batch_size: int = 5_000
-    connections: int = 4
+    connections: int | None = None
 
     @classmethod
     def from_settings(cls, spark: SparkSession, or_embedded: bool = False) -> "Database":
@@ -56,36 +58,29 @@ class Database:
             url=url,
             properties={name: setting(name) for name in ("user", "password") if setting(name)},
             batch_size=int(setting("batchSize", cls.batch_size)),
-            connections=int(setting("connections", cls.connections)),
+            connections=int(setting("connections", 0)) or None,
         )
 
     def publish(self, rows: DataFrame, table: str, key: Sequence[str]) -> None:
         """Insert rows with new keys and replace those with known ones, creating the table if it is absent.
 
-        Each batch is one MERGE, so it is applied whole or not at all, and publishing again doubles nothing.
-        Numbers that SQL cannot hold, NaN and the infinities, are published as null.
+        A batch is applied whole or not at all, and neither a repeated task nor publishing again doubles anything.
+        Batches share no key. Numbers that SQL cannot hold, NaN and the infinities, are published as null.
         """
         doubles = [column.name for column in rows.schema if isinstance(column.dataType, DoubleType)]
-        rows = checkpoint(rows.withColumns({name: finite(name) for name in doubles}))
-        batches = math.ceil(rows.count() / self.batch_size)
+        rows, count = checkpoint_and_count(rows.withColumns({name: finite(name) for name in doubles}))
         definitions = ", ".join(self._definition(column, key) for column in rows.schema)
         with _Connection(rows.sparkSession, self) as database:
             if not database.has_table(table):
                 database.execute(f"CREATE TABLE {_name(table)} ({definitions}, UNIQUE ({_names(key)}))")
-            if not batches:
+            if not count:
                 return
-            staging = database.work_table(
-                f"{definitions}, {_BATCH} BIGINT, {_COPY} BIGINT GENERATED ALWAYS AS IDENTITY"
-            )
-            numbered = _only_in_utc(rows).withColumn("batch_no", F.pmod(F.xxhash64(*key), F.lit(batches)))
-            writer = numbered.write.options(batchsize=self.batch_size, numPartitions=self.connections)
-            writer.jdbc(self.url, staging, "append", dict(self.properties))
-            database.execute(f"CREATE INDEX {_unused_name()} ON {staging} ({_BATCH}, {_names(key)}, {_COPY})")
-            current = database.work_table(definitions)
-            for batch_no in range(batches):
-                database.execute(f"INSERT INTO {current} {_one_batch(staging, rows.columns, key, batch_no)}")
-                database.execute(_merge(_name(table), current, rows.columns, key))
-                database.execute(f"TRUNCATE TABLE {current}")
+            inbox, forwarding = database.work_table(definitions), _upsert_triggers if self._is_derby else _upsert_rules
+            for statement in forwarding(inbox, _name(table), rows.columns, key):
+                database.execute(statement)
+            batches = _only_in_utc(rows.repartition(math.ceil(count / self.batch_size), *key))
+            writer = (batches.coalesce(self.connections) if self.connections else batches).write
+            writer.option("batchsize", self.batch_size).jdbc(self.url, inbox, "append", dict(self.properties))
 
     def read(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:
         """A whole table, read over several connections by ranges of an integer or time column."""
@@ -94,11 +89,16 @@ class Database:
         extremes = f'(SELECT MIN({column}) AS "low", MAX({column}) AS "high" FROM {_name(table)}) extremes'
         low, high = reader.load(dbtable=extremes).first()
         if low != high:
+            tasks = self.connections or spark.sparkContext.defaultParallelism
             reader = reader.options(
-                partitionColumn=split_by, lowerBound=str(low), upperBound=str(high), numPartitions=self.connections
+                partitionColumn=split_by, lowerBound=str(low), upperBound=str(high), numPartitions=tasks
             )
         return _only_in_utc(reader.load(dbtable=_name(table), fetchsize=self.batch_size))
 
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
     def _definition(self, column: StructField, key: Sequence[str]) -> str:
         kind = column.dataType.simpleString()
         if kind != "string":
@@ -106,7 +106,7 @@ class Database:
         elif column.name in key:
             sql_type = "VARCHAR(1000)"
         else:
-            sql_type = "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
+            sql_type = "CLOB" if self._is_derby else "TEXT"
         return f"{_name(column.name)} {sql_type}{' NOT NULL' if column.name in key else ''}"
 
 
@@ -170,18 +170,25 @@ def _equal(identifiers: Sequence[str], left: str, right: str) -> str:
 
 
 def _unused_name() -> str:
-    return _name(f"staging_{uuid.uuid4().hex}")
+    return _name(f"inbox_{uuid.uuid4().hex}")
+
+
+def _assignments(columns: Sequence[str], key: Sequence[str], source: str) -> str:
+    return ", ".join(f"{_name(column)} = {source}.{_name(column)}" for column in columns if column not in key)
 
 
-def _one_batch(staging: str, columns: Sequence[str], key: Sequence[str], batch_no: int) -> str:
-    """A batch's rows, each once. A task that is repeated after its commit has staged its rows twice."""
-    same_row = _equal(["batch_no", *key], "earlier", "staged")
-    return f"""SELECT {_names(columns)} FROM {staging} staged WHERE {_BATCH} = {batch_no} AND NOT EXISTS (
-        SELECT 1 FROM {staging} earlier WHERE {same_row} AND earlier.{_COPY} < staged.{_COPY})"""
+def _upsert_triggers(inbox: str, target: str, columns: Sequence[str], key: Sequence[str]) -> list[str]:
+    """Derby's form. One trigger with a MERGE would do, but fails there when several connections fire it at once."""
+    same_key = _equal(key, "stored", "arrived")
+    update = f"UPDATE {target} stored SET {_assignments(columns, key, 'arrived')} WHERE {same_key}"
+    insert = f"""INSERT INTO {target} ({_names(columns)}) SELECT {_names(columns, "arrived.")} FROM SYSIBM.SYSDUMMY1
+        WHERE NOT EXISTS (SELECT 1 FROM {target} stored WHERE {same_key})"""
+    event = f"AFTER INSERT ON {inbox} REFERENCING NEW AS arrived FOR EACH ROW"
+    return [f"CREATE TRIGGER {_unused_name()} {event} {action}" for action in (update, insert)]
 
 
-def _merge(target: str, source: str, columns: Sequence[str], key: Sequence[str]) -> str:
-    assignments = ", ".join(f"{_name(column)} = staged.{_name(column)}" for column in columns if column not in key)
-    return f"""MERGE INTO {target} stored USING {source} staged ON {_equal(key, "stored", "staged")}
-        WHEN MATCHED THEN UPDATE SET {assignments}
-        WHEN NOT MATCHED THEN INSERT ({_names(columns)}) VALUES ({_names(columns, "staged.")})"""
+def _upsert_rules(inbox: str, target: str, columns: Sequence[str], key: Sequence[str]) -> list[str]:
+    """PostgreSQL's form, in which the inbox stays empty."""
+    upsert = f"""INSERT INTO {target} ({_names(columns)}) VALUES ({_names(columns, "NEW.")})
+        ON CONFLICT ({_names(key)}) DO UPDATE SET {_assignments(columns, key, "EXCLUDED")}"""
+    return [f"CREATE RULE {_unused_name()} AS ON INSERT TO {inbox} DO INSTEAD {upsert}"]
