@@ -1,17 +1,23 @@
 """Revising stored episodes, such as alerts and sessions, when readings arrive out of order."""
 
 from collections.abc import Callable
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import DateRange, on_days
+from skyledger.functions.clock import DateRange, moment, on_days, span
 from skyledger.runtime import scratch
 from skyledger.sources.table import Table
 
 
 def revise_episodes(
-    episodes: Table, open_until: Column, readings: Table, arrived: DataFrame, find: Callable[[DataFrame], DataFrame]
+    episodes: Table,
+    end: str,
+    readings: Table,
+    arrived: DataFrame,
+    find: Callable[[DataFrame], DataFrame],
+    grace: timedelta = timedelta(0),
 ) -> None:
     """Find the episodes of each affected series again, over the stretch of time that ``arrived`` readings can change.
 
@@ -19,14 +25,20 @@ def revise_episodes(
     first episode that starts after the latest new reading, whose end nothing earlier can move. Only the days on which
     an episode turns out different are rewritten.
 
-    ``open_until`` says until when a stored episode could take in a reading, null meaning still. The key of ``episodes``
-    is the series and the episode's start, and ``readings`` already holds the new ones.
+    A stored episode can take in a reading until ``grace`` after its ``end``, or at any time if that is null. The scan
+    skips those that closed before the whole batch. The key of ``episodes`` is the series and the episode's start, and
+    ``readings`` already holds the new ones.
     """
+    [oldest] = arrived.agg(F.min("observed_at")).first()
+    if oldest is None:
+        return
+    in_reach = episodes.read().where(F.col(end).isNull() | (F.col(end) >= moment(oldest) - span(grace)))
+    open_until = F.col(end) + span(grace)
     *series, start = episodes.spec.key
     extents = arrived.groupBy(*series).agg(F.expr("min(observed_at) AS earliest"), F.expr("max(observed_at) AS latest"))
     reopened = F.when(open_until.isNull() | (open_until >= F.col("earliest")), F.col(start))
     stretches = (
-        extents.join(episodes.read(), series, "left")
+        extents.join(in_reach, series, "left")
         .groupBy(*series)
         .agg(
             F.least(F.min("earliest"), F.min(reopened)).alias("since"),
@@ -37,8 +49,6 @@ def revise_episodes(
         stretches = stage(stretches)
         last_day = "IF(count(until) = count(*), CAST(max(until) AS DATE), NULL)"
         days = DateRange(*stretches.selectExpr("CAST(min(since) AS DATE)", last_day).first())
-        if days.start is None:
-            return
 
         def inside(table: Table, time: str) -> DataFrame:
             joined = table.read(days).join(stretches, series)

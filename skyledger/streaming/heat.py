@@ -61,7 +61,7 @@ def track_heat_alerts(
         warehouse[HIGHEST_TEMPERATURES].upsert(highest)
         revise_episodes(
             episodes=warehouse[HEAT_ALERTS],
-            open_until=F.col("cleared_at"),
+            end="cleared_at",
             readings=warehouse[HIGHEST_TEMPERATURES],
             arrived=batch,
             find=lambda readings: heat_alerts(readings, raise_from, clear_below),

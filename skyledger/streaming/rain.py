@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.analytics.rain import rain_sessions, wet_readings
-from skyledger.functions.clock import DAY, on_days, span
+from skyledger.functions.clock import DAY, on_days
 from skyledger.functions.weather import believable
 from skyledger.operators.merge import resolve_repeats
 from skyledger.operators.series import STATION
@@ -78,7 +78,8 @@ def track_rain_sessions(
         warehouse[WET_REPORTS].insert_new(batch)
         revise_episodes(
             episodes=warehouse[RAIN_SESSIONS],
-            open_until=F.col("last_wet_at") + span(max_pause),
+            end="last_wet_at",
+            grace=max_pause,
             readings=warehouse[WET_REPORTS],
             arrived=batch,
             find=lambda reports: rain_sessions(reports, max_pause),
