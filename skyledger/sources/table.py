@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from skyledger.functions.clock import ALL_TIME
 from skyledger.functions.sql import quoted
 from skyledger.operators.merge import EARLIEST, LATEST, merge_rows, stack_rows
-from skyledger.runtime import run_together, task_count
+from skyledger.runtime import run_together, spread, task_count
 from skyledger.sources.filesystem import SharedPath
 
 BUCKETS_SETTING = "spark.skyledger.buckets"
@@ -265,7 +265,9 @@ class Table:
         placed = stack_rows(stored, rows).withColumns({**layout, "part": self._part(math.ceil(tasks / len(touched)))})
         group = [*layout, *filter(None, [self.spec.clustered_by]), "part"]
         key = list(dict.fromkeys([*group, *self.spec.key]))
-        merged = merge_rows(placed.repartition(*group), key, rows.columns, self.spec.kept)
+        # Many small partitions cost by their files, not their bytes, so Spark must not pack them into one task.
+        dealt = spread(placed, *group) if len(touched) >= tasks else placed.repartition(*group)
+        merged = merge_rows(dealt, key, rows.columns, self.spec.kept)
         self._save(merged, "overwrite", days, max(tasks, int(self.spark.conf.get("spark.sql.shuffle.partitions"))))
 
     def _write(self, rows: DataFrame, mode: str, days: set[date] | None = None, codec: str = _USUAL_CODEC) -> None:
