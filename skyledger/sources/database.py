@@ -37,7 +37,7 @@ class Database:
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    batch_size: int = 5_000
+    batch_size: int = 1_000
     connections: int | None = None
 
     @classmethod
