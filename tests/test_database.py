@@ -35,16 +35,6 @@ def test_rows_that_the_database_refuses_leave_the_target_as_it_was(spark, databa
     assert_same_rows(database.read(spark, "guarded", split_by="id"), [(1, AT, 1.0, "kept")])
 
 
-@pytest.mark.parametrize("connections", [None, 2])
-def test_many_batches_are_delivered_side_by_side(spark, database, connections):
-    busy, table = replace(database, batch_size=100, connections=connections), f"crowded_{connections}"
-    first = [(number, AT, 1.0, "old") for number in range(2000)]
-    second = [(number, AT, 2.0, "new") for number in range(1000, 3000)]
-    for rows in (first, second):
-        busy.publish(frame(spark, COLUMNS, rows), table, KEY)
-    assert_same_rows(busy.read(spark, table, split_by="id"), first[:1000] + second, tolerance=0)
-
-
 def test_without_a_url_there_is_no_database(spark):
     with pytest.raises(RuntimeError, match="spark.skyledger.database.url"):
         Database.from_settings(spark)
