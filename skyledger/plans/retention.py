@@ -9,46 +9,55 @@ from skyledger import tables
 from skyledger.functions.clock import DAY, DateRange, day_of
 from skyledger.functions.weather import in_range
 from skyledger.operators.series import SENSOR
+from skyledger.runtime import as_lookup
 from skyledger.sources.table import TableSpec
 from skyledger.sources.warehouse import Warehouse
 
+_SENSOR_DAY = [*SENSOR, "observed_on"]
 DAILY_SUMMARIES = TableSpec(
     "daily_summaries",
     """network_id bigint NOT NULL, station_id string NOT NULL, parameter string NOT NULL, observed_on date NOT NULL,
-    source_rows bigint NOT NULL, usable_rows bigint NOT NULL, usable_sum double, seconds array<int> NOT NULL""",
-    key=(*SENSOR, "observed_on"),
+    slice bigint NOT NULL, source_rows bigint NOT NULL, usable_rows bigint NOT NULL, usable_sum double,
+    microseconds array<bigint> NOT NULL""",
+    key=(*_SENSOR_DAY, "slice"),
     dated_by="observed_on",
 )
 _TOTALS = ("source_rows", "usable_rows", "usable_sum")
+_MICROSECOND_OF_DAY = """(hour(observed_at) * 60 + minute(observed_at)) * 60000000L
+    + CAST(extract(SECOND FROM observed_at) * 1000000 AS BIGINT)"""
 
 
-def apply_retention(warehouse: Warehouse, cutoff: date) -> None:
+def apply_retention(warehouse: Warehouse, cutoff: date, readings_per_slice: int = 100_000) -> None:
     """Summarise the measurements of the days before ``cutoff``, and only then empty those days.
 
-    A summary lists the ``seconds`` of the day whose readings it has counted, and never counts those again. So nothing
-    is doubled by a run that stops anywhere, even with a day half removed, nor by a transform that states an expired
-    day's facts once more. Late readings of any other second are added by the next run.
+    A summary lists the exact times of the readings that it has counted, as ``microseconds`` of the day, and never
+    counts those again. So nothing is doubled by a run that stops anywhere, even with a day half removed, nor by a
+    transform that states an expired day's facts once more. Late readings of any other time are added by the next run.
+
+    A sensor's day of more than ``readings_per_slice`` readings is dealt over several rows, whose totals add up.
     """
     readings, summaries = warehouse[tables.WEATHER_MEASUREMENTS], warehouse[DAILY_SUMMARIES]
     key = list(DAILY_SUMMARIES.key)
     if expired := readings.days_of(readings.read({day for day in readings.days() if day < cutoff})):
-        second = F.expr("hour(observed_at) * 3600 + minute(observed_at) * 60 + second(observed_at)")
-        stored = summaries.read(expired)
-        counted = stored.select(*key, F.explode("seconds").alias("second"))
+        stored, due = summaries.read(expired), readings.read(expired).withColumn("observed_on", day_of("observed_at"))
+        counted = stored.select(*_SENSOR_DAY, F.explode("microseconds").alias("microsecond"))
+        sizes = stored.select(*_SENSOR_DAY, "source_rows").union(due.select(*_SENSOR_DAY, F.lit(1)))
+        slices = sizes.groupBy(*_SENSOR_DAY).agg(F.ceil(F.sum("source_rows") / readings_per_slice).alias("slices"))
         additions = (
-            readings.read(expired)
-            .withColumns({"observed_on": day_of("observed_at"), "second": second})
-            .join(counted.hint("merge"), [*key, "second"], "left_anti")
+            due.withColumn("microsecond", F.expr(_MICROSECOND_OF_DAY))
+            .join(counted.hint("merge"), [*_SENSOR_DAY, "microsecond"], "left_anti")
+            .join(as_lookup(slices.where("slices > 1")), _SENSOR_DAY, "left")
+            .withColumn("slice", F.expr("pmod(xxhash64(microsecond), coalesce(slices, 1))"))
             .groupBy(*key)
             .agg(
                 F.count("*").alias("source_rows"),
                 F.count_if(in_range()).alias("usable_rows"),
                 F.sum(F.when(in_range(), F.col("value"))).alias("usable_sum"),
-                F.collect_set("second").alias("seconds"),
+                F.collect_set("microsecond").alias("microseconds"),
             )
         )
-        seconds = F.sort_array(F.flatten(F.collect_list("seconds"))).alias("seconds")
-        combined = additions.unionByName(stored).groupBy(*key).agg(*(F.sum(n).alias(n) for n in _TOTALS), seconds)
+        times = F.sort_array(F.flatten(F.collect_list("microseconds"))).alias("microseconds")
+        combined = additions.unionByName(stored).groupBy(*key).agg(*(F.sum(n).alias(n) for n in _TOTALS), times)
         summaries.overwrite(combined)
         readings.clear_days(expired)
 
@@ -66,6 +75,8 @@ def retained_history(warehouse: Warehouse, cutoff: date) -> DataFrame:
     days = (
         warehouse[DAILY_SUMMARIES]
         .read(DateRange(end=cutoff - DAY))
+        .groupBy(*_SENSOR_DAY)
+        .agg(*(F.sum(name).alias(name) for name in _TOTALS))
         .selectExpr(
             *SENSOR,
             "CAST(observed_on AS TIMESTAMP_NTZ) AS period_start",

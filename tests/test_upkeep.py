@@ -72,6 +72,27 @@ def test_a_late_reading_between_a_stop_and_the_restart_doubles_nothing(spark, wa
     assert_same_rows(rainfall_history(warehouse), [(3, 31.0)])
 
 
+def store_rain_within_a_second(spark, warehouse, *microseconds: int) -> None:
+    rows = [(at, 1, datetime(2024, 2, 1, 10, 0, 0, at), "S1", "rainfall", 1.0, "mm") for at in microseconds]
+    warehouse[tables.WEATHER_MEASUREMENTS].upsert(frame(spark, "measurements", rows))
+
+
+def test_a_restart_counts_a_late_reading_in_a_second_that_is_already_summarised(spark, warehouse):
+    store_rain_within_a_second(spark, warehouse, 200_000)
+    assert stop_before_writing(warehouse, [tables.WEATHER_MEASUREMENTS], lambda w: retention.apply_retention(w, CUTOFF))
+    store_rain_within_a_second(spark, warehouse, 200_001, 700_000)
+    retention.apply_retention(warehouse, CUTOFF)
+    assert_same_rows(rainfall_history(warehouse), [(3, 3.0)])
+
+
+def test_a_dense_day_is_summarised_in_slices_that_count_each_reading_once(spark, warehouse):
+    for microseconds in (range(30), range(20, 50)):
+        store_rain_within_a_second(spark, warehouse, *microseconds)
+        retention.apply_retention(warehouse, CUTOFF, readings_per_slice=10)
+    assert warehouse[retention.DAILY_SUMMARIES].read().count() > 3
+    assert_same_rows(rainfall_history(warehouse), [(50, 50.0)])
+
+
 def test_facts_that_a_transform_states_again_are_not_summarised_again(warehouse):
     for feed in ("rainfall", "humidity"):
         land_file(warehouse, feed, f"20240201_{feed}.json", station_document(("2024-02-01T08:00:00", "S1", 10)))
