@@ -20,7 +20,7 @@ from skyledger.runtime import checkpoint, spread, task_count
 
 DEFAULT_SMOOTHING = Smoothing()
 _KEYS_PER_SHARD = 1 << 20
-_LEAST_KEY_BITS = 40
+_SORTED_BITS = 40
 _BLOCKS = "doc_ids array<bigint>, held_out array<boolean>, lengths array<bigint>, vocabulary binary, tokens binary"
 _SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, unigram_score double, score double"
 
@@ -30,7 +30,6 @@ def score_documents(
     held_out: Column,
     order: int = 3,
     smoothing: Smoothing = DEFAULT_SMOOTHING,
-    safety_bits: int = 15,
     block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """For each row: ``doc_id, held_out, n_tokens, n_known, unigram_score, score, train_tokens``.
@@ -39,9 +38,8 @@ def score_documents(
     words, with A to Z lowered, and one end mark. ``score`` is the log10 probability of them all, ``unigram_score`` the
     same without context, and ``n_known`` counts those seen in training.
 
-    Words are known by a 64-bit hash. Longer n-grams get ``safety_bits`` more bits than it takes to count the corpus, so
-    at any size at most one in ``2 ** safety_bits`` is taken for another. A task holds ``block_bytes`` of text at a
-    time, or one document if that is longer.
+    Words and longer n-grams are counted by their whole 64-bit hashes. A task holds ``block_bytes`` of text at a time,
+    or one document if that is longer.
 
     A null or empty text is the end mark alone. Repeated rows are learnt from and scored each time. With nothing to
     learn from, every token is unknown and has probability 1. Other columns are ignored.
@@ -51,12 +49,11 @@ def score_documents(
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
     blocks = checkpoint(_tokenize(texts, block_bytes).withColumn("block", F.monotonically_increasing_id()))
     n_tokens = blocks.select(F.explode("lengths").alias("length")).agg(F.sum("length")).first()[0] or 0
-    key_bits = min(64, max(_LEAST_KEY_BITS, n_tokens.bit_length() + safety_bits))
     n_shards = max(task_count(docs.sparkSession), n_tokens // _KEYS_PER_SHARD)
 
-    word_counts = checkpoint(_corpus_counts(blocks, [1], key_bits, n_shards))
+    word_counts = checkpoint(_corpus_counts(blocks, [1], n_shards))
     train_tokens, n_distinct = (total or 0 for total in word_counts.agg(F.sum("total"), F.sum("n_distinct")).first())
-    counts = word_counts.union(_corpus_counts(blocks, range(2, order + 1), key_bits, n_shards))
+    counts = word_counts.union(_corpus_counts(blocks, range(2, order + 1), n_shards))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         doc_ids, is_held_out, lengths = (block[name][0].values for name in ("doc_ids", "held_out", "lengths"))
@@ -102,10 +99,10 @@ def _read_block(block: pa.Table | pa.RecordBatch, order: int) -> tuple[np.ndarra
 
 def _sending_order(level: NGrams) -> np.ndarray:
     """By the leading bits of the hashes, which keeps each shard's n-grams together and the steps between them small."""
-    return rising_order(level.hashes >> np.uint64(64 - _LEAST_KEY_BITS))
+    return rising_order(level.hashes >> np.uint64(64 - _SORTED_BITS))
 
 
-def _corpus_counts(blocks: DataFrame, orders: Sequence[int], key_bits: int, n_shards: int) -> DataFrame:
+def _corpus_counts(blocks: DataFrame, orders: Sequence[int], n_shards: int) -> DataFrame:
     """For each block, as ``asker``, order ``n`` and ``shard``: the corpus ``counts`` of the keys that it sent there.
 
     Shards own ranges of keys. One row of each also has the ``total`` of its counts and ``n_distinct``, its seen keys.
@@ -117,7 +114,6 @@ def _corpus_counts(blocks: DataFrame, orders: Sequence[int], key_bits: int, n_sh
             for n in orders:
                 rising = _sending_order(levels[n - 1])
                 hashes, counts = levels[n - 1].hashes[rising], levels[n - 1].training_counts[rising]
-                keys = hashes if n == 1 else hashes >> np.uint64(64 - key_bits)
                 shards = (hashes >> np.uint64(32)).astype(np.int64) * n_shards >> 32
                 starts = np.flatnonzero(np.diff(shards, prepend=-1))
                 yield pa.record_batch(
@@ -125,7 +121,7 @@ def _corpus_counts(blocks: DataFrame, orders: Sequence[int], key_bits: int, n_sh
                         "asker": pa.repeat(block["block"][0], len(starts)),
                         "n": np.full(len(starts), n),
                         "shard": shards[starts],
-                        "keys": pa.array(map(pack_rising, np.split(keys, starts)[1:]), pa.binary()),
+                        "keys": pa.array(map(pack_rising, np.split(hashes, starts)[1:]), pa.binary()),
                         "counts": pa.array(map(pack, np.split(counts, starts)[1:]), pa.binary()),
                     }
                 )

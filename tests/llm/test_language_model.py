@@ -3,9 +3,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.llm.hashed_words import extend_hash, split_words
 from skyledger.llm.language_model import score_documents
 from skyledger.llm.packed_numbers import pack, pack_rising, unpack, unpack_rising
 from tests.llm.corpus import documents, plain_words
@@ -48,6 +50,15 @@ def test_the_traversal_equals_the_recursive_formula(spark, order, block_bytes):
     assert_same_rows(scores, plain_scores(rows, lambda doc_id: doc_id is not None and doc_id % 5 == 1, order))
 
 
+def test_bigrams_whose_hashes_begin_alike_keep_their_own_counts(spark):
+    # The words are made up, and chosen so that the hashes of the two bigrams share their first 40 bits.
+    rows = [(0, "w706 w972"), (1, "w1898 w1610")]
+    words = split_words(pa.array([text for _, text in rows])).vocabulary
+    one, other = extend_hash(words[::2], words[1::2]).tolist()
+    assert one != other and one >> 24 == other >> 24
+    assert_same_rows(score_documents(documents(spark, rows), F.lit(False)), plain_scores(rows, lambda _: False, 3))
+
+
 def test_held_out_text_scores_above_its_own_words_shuffled(spark):
     draw = random.Random(7)
 
