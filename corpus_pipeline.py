@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence. A document that the mix repeats is placed each time."""
-    return packing.packing_manifest(docs)
+    """Every piece of every row, with its token ids and its place in a sequence. A repeat is placed each time."""
+    return packing.pack_pieces(packing.cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

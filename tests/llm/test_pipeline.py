@@ -1,8 +1,12 @@
+import zlib
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from skyledger.llm import packing
 from skyledger.runtime import scratch
 from tests.llm.corpus import documents, prose
 
@@ -29,8 +33,18 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark):
     assert ids["packing"] == ids["mixing"]
 
 
+def test_the_last_stage_keeps_the_tokens_of_every_text(spark):
+    texts = {1: prose(1, 900), 2: prose(2, 60)}
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, texts.items()), "")
+    pieces, tokenizer = sorted(packed.collect()), Tokenizer.from_file(str(packing.default_tokenizer_file()))
+    for doc_id, text in texts.items():
+        ids = b"".join(piece.ids for piece in pieces if piece.doc_id == doc_id)
+        assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text).ids, packing.END_ID]
+    assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in pieces)
+
+
 def test_an_empty_corpus_packs_to_nothing(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert packed.columns == ["doc_id", "piece", "start", "length", "ids", "ids_crc32", "sequence_id", "offset"]
     assert packed.collect() == []
