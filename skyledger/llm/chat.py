@@ -5,7 +5,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.columns import let, or_empty, running
@@ -46,7 +46,7 @@ class ChatTemplate:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
     def read_turns(self, formatted: Column) -> Column:
-        """The ``(role, text)`` of every turn that went into a formatted text, with merged turns apart again."""
+        """The ``(role, text)`` of every turn in a whole conversation's text, with merged turns apart again."""
 
         def turns_of(halves: Column) -> Column:
             role = self.unescape(halves[0]).alias("role")
@@ -78,26 +78,45 @@ def format_conversations(
     points, of each text of ``trained_roles``, and with ``train_on_end`` also of the marker that ends their message.
 
     A conversation is one row, unless its turn numbers span several multiples of ``turns_per_segment``. Each such
-    stretch is a ``segment`` of whole messages, so an endless conversation is never gathered in one task.
+    stretch is a ``segment``, so an endless conversation is never gathered in one task. A message may run on through
+    several segments, and counts in the one where it ends. Joined in order, their texts are the conversation's.
 
     A null role or text is empty. Turns with equal numbers, repeated rows included, all stay and are ordered by role
-    and text. Turns without a number form a segment of their own, null, and those without ``conv_id`` a conversation of
+    and text. Turns without a number form the last segment, null, and those without ``conv_id`` a conversation of
     their own. Other columns are ignored.
     """
-    turn = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    segment = F.expr(f"turn div {int(turns_per_segment)}").alias("segment")
-    gathered = turns.groupBy("conv_id", segment).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    merged = gathered.withColumn("messages", _merge_turns(F.col("turns")))
-    pieces = F.transform("messages", lambda message: _pieces(message, template, trained_roles, train_on_end))
-    return merged.withColumn("pieces", F.flatten(pieces)).select(
-        "conv_id",
-        "segment",
-        F.size("messages").cast("long").alias("n_messages"),
+    # Structs are equal even where they hold null, so null ids and segments need no join condition of their own.
+    place = F.struct("conv_id", F.expr(f"turn div {int(turns_per_segment)}").alias("segment")).alias("place")
+    placed = turns.select(place, "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
+    gathered = placed.groupBy("place").agg(in_order).join(_seams(placed).hint("merge"), "place", "left")
+    merged = gathered.fillna(False, ["runs_in", "runs_on"]).withColumn("messages", _merge_turns(F.col("turns")))
+
+    def pieces(message: Column, i: Column) -> Column:
+        opens, closes = (i > 0) | ~F.col("runs_in"), (i < F.size("messages") - 1) | ~F.col("runs_on")
+        return _pieces(message, opens, closes, template, trained_roles, train_on_end)
+
+    return merged.withColumn("pieces", F.flatten(F.transform("messages", pieces))).select(
+        "place.conv_id",
+        "place.segment",
+        (F.size("messages") - F.col("runs_on").cast("long")).alias("n_messages"),
         F.array_join("pieces.text", "").alias("text"),
         _trained_spans(F.col("pieces")).alias("loss_spans"),
     )
 
 
+def _seams(placed: DataFrame) -> DataFrame:
+    """The segments where a message ``runs_in`` from the one before or ``runs_on`` into the next. No text is read."""
+    speaker = F.struct("turn", "role")
+    edges = placed.groupBy("place").agg(F.min(speaker)["role"].alias("first"), F.max(speaker)["role"].alias("last"))
+    conversation = Window.partitionBy("place.conv_id").orderBy(F.col("place.segment").asc_nulls_last())
+    return edges.select(
+        "place",
+        (F.lag("last").over(conversation) == F.col("first")).alias("runs_in"),
+        (F.lead("first").over(conversation) == F.col("last")).alias("runs_on"),
+    ).where("runs_in OR runs_on")
+
+
 def _merge_turns(turns: Column) -> Column:
     def add(messages: Column, turn: Column) -> Column:
         last = F.get(messages, F.size(messages) - 1)
@@ -110,8 +129,15 @@ def _merge_turns(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
 
 
-def _pieces(message: Column, template: ChatTemplate, trained_roles: Sequence[str], train_on_end: bool) -> Column:
-    """The message as consecutive ``(text, trained)`` pieces of the output."""
+def _pieces(
+    message: Column,
+    opens: Column,
+    closes: Column,
+    template: ChatTemplate,
+    trained_roles: Sequence[str],
+    train_on_end: bool,
+) -> Column:
+    """A segment's share of a message as consecutive ``(text, trained)`` pieces of the output."""
     trained, untrained = message["role"].isin(list(trained_roles)), F.lit(False)
     header = F.concat(F.lit(template.start), template.escape(message["role"]), F.lit(template.separator))
 
@@ -119,11 +145,12 @@ def _pieces(message: Column, template: ChatTemplate, trained_roles: Sequence[str
         return F.struct(text.alias("text"), is_trained.alias("trained"))
 
     def with_lead(text: Column, i: Column) -> Column:
-        lead = F.when(i == 0, header).otherwise(template.joiner)
+        lead = F.when((i == 0) & opens, header).otherwise(template.joiner)
         return F.array(piece(lead, untrained), piece(template.escape(text), trained))
 
     ending = piece(F.lit(template.end), trained if train_on_end else untrained)
-    return F.concat(F.flatten(F.transform(message["texts"], with_lead)), F.array(ending))
+    body = F.flatten(F.transform(message["texts"], with_lead))
+    return F.concat(body, F.when(closes, F.array(ending)).otherwise(F.array()))
 
 
 def _trained_spans(pieces: Column) -> Column:
