@@ -73,11 +73,16 @@ def assign_positions(
     return unfold_row(rows, "size", "source_size", "target", "positions")
 
 
-def in_training_order(placed: DataFrame) -> DataFrame:
-    """The mix that ``assign_positions`` planned: a row for each use of a document, with ``epoch``, by ``position``."""
-    uses = placed.select(whole_row(), F.posexplode("positions").alias("epoch", "position"))
+def in_training_order(placed: DataFrame, ties: Sequence[str] = ("source",), keep_unused: bool = False) -> DataFrame:
+    """The mix that ``assign_positions`` planned: a row for each use of a document, with ``epoch``, by ``position``.
+
+    The columns ``ties`` order equal positions. With ``keep_unused``, the documents that are never taken come last,
+    with a null epoch and position.
+    """
+    explode = F.posexplode_outer if keep_unused else F.posexplode
+    uses = placed.select(whole_row(), explode("positions").alias("epoch", "position"))
     uses = unfold_row(uses, "epoch", "position").drop("positions")
-    return uses.orderBy("position", "source")
+    return uses.orderBy(F.col("position").asc_nulls_last(), *ties)
 
 
 def _integrate(schedule: DataFrame) -> DataFrame:

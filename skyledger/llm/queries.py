@@ -20,13 +20,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, in the order in which documents are first used."""
-    docs = read_corpus_table(spark, data_dir)
-    sized = checkpoint(docs.select("doc_id", "source", word_count("text").alias("size")))
-    schedule = mixing.ramped_schedule(sized, SOURCE_WEIGHTS)
-    placed = mixing.assign_positions(sized, schedule, size=F.col("size"), key=["doc_id"])
-    taken = (F.col("size") * F.size("positions")).alias("taken")
-    first_position = F.get("positions", 0).alias("first_position")
-    report = placed.select("doc_id", "size", "source_size", "target", taken, first_position)
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "source", "text")
+    placed = mixing.assign_positions(docs, mixing.ramped_schedule(docs, SOURCE_WEIGHTS), key=["doc_id"])
+    mix = mixing.in_training_order(placed.withColumn("n_uses", F.size("positions")), ties=["doc_id"], keep_unused=True)
+    uses = checkpoint(mix.withColumn("size", word_count("text")).drop("text", "source"))
+    report = uses.where("coalesce(epoch, 0) = 0").selectExpr(
+        "doc_id", "size", "source_size", "target", "size * n_uses AS taken", "position AS first_position"
+    )
     return report.orderBy(F.col("first_position").asc_nulls_last(), "doc_id")
 
 
@@ -81,9 +81,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A manifest of 24 shards with equal row counts: each document's stored size, checksum and place."""
     data = or_empty("text").cast("binary")
-    manifest = read_corpus_table(spark, data_dir).select(
-        "doc_id", (F.length(data).cast("long") + _ID_BYTES).alias("size"), F.crc32(data).alias("text_crc32")
-    )
-    return sharding.assign_shards(checkpoint(manifest), _N_SHARDS, key=["doc_id", "text_crc32"]).select(
-        *manifest.columns, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    size, checksum = (F.length(data).cast("long") + _ID_BYTES).alias("size"), F.crc32(data).alias("text_crc32")
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    return sharding.assign_shards(docs, _N_SHARDS, key=["doc_id", checksum]).select(
+        "doc_id", size, checksum, F.lit("rows").alias("law"), "shard", "slot", F.expr("int(NULL) AS grown_shard")
     )

@@ -12,7 +12,7 @@ import json
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.columns import unfold_row, whole_row
@@ -25,7 +25,9 @@ _MIN_PARTITIONS = 1024
 _ROWS_PER_PARTITION = 100_000
 
 
-def assign_shards(docs: DataFrame, n_shards: int, key: Sequence[str] = ("doc_id", "text"), seed: int = 0) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, n_shards: int, key: Sequence[str | Column] = ("doc_id", "text"), seed: int = 0
+) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, the row's place in it, gapless from 0.
 
     Shards differ by one row at most, and the larger ones come first. The order is fixed by the ``key`` columns, which
