@@ -1,6 +1,6 @@
 """Scoring readings against what their sensor would normally show, given the sensors around it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import geo
@@ -10,7 +10,7 @@ from skyledger.functions.weather import VALID_RANGES, in_range
 from skyledger.operators.merge import union_all
 from skyledger.operators.series import SENSOR, STATION
 from skyledger.operators.spatial import located
-from skyledger.runtime import checkpoint
+from skyledger.runtime import as_lookup, compact_checkpoint, rows_per_task, tasks_for
 
 # The parameter of the same station that helps to explain each. Any other is judged by its neighbours alone.
 COMPANIONS = {
@@ -35,16 +35,15 @@ _TELLING_SCORE = 2
 _LONE_RAIN_SHARE = 0.25
 # The standard deviation of a normal distribution in units of its median absolute deviation.
 _MAD_TO_SIGMA = 1.4826
+# A station with more than this share of a task's rows is busy: its readings are never gathered in one place.
+_BUSY_SHARE = 0.1
+_SENSOR_HOUR = [*SENSOR, "hour_start"]
 # All hours of one sensor, whose number the calendar bounds.
 _OWN = over(*SENSOR)
 _IS_ANGLE, _IS_RAIN = "parameter = 'wind-direction'", "parameter = 'rainfall'"
 _IS_POLLUTANT = f"parameter NOT IN ({quoted(VALID_RANGES)})"
-
-
-def _hourly(measurements: DataFrame) -> DataFrame:
-    """The in-range readings, ``scaled`` for modelling. Haze multiplies pollution, so that is compared in percent."""
-    scaled = F.expr(f"IF({_IS_POLLUTANT}, 100 * log1p(value), value)")
-    return measurements.where(in_range()).withColumns({"hour_start": floor_time("observed_at", HOUR), "scaled": scaled})
+# Haze multiplies pollution, so that is compared in percent.
+_SCALED = f"IF({_IS_POLLUTANT}, 100 * log1p(value), value)"
 
 
 def _mean(value: str, window: str = "") -> str:
@@ -58,56 +57,73 @@ def _difference(a: str, b: str) -> str:
     return f"IF({_IS_ANGLE}, pmod({a} - ({b}) + 180, 360) - 180, {a} - ({b}))"
 
 
-def _departures(measurements: DataFrame) -> DataFrame:
-    """Each sensor's hourly mean, as its ``usual`` level for that hour of the day and a ``departure`` from it.
-
-    ``sole_value`` is set if all the hour's ``readings`` are equal.
-    """
+def _hours(readings: DataFrame, *more: Column) -> DataFrame:
+    """Each sensor's hourly mean as its ``level``. ``sole_value`` is set if all the hour's ``readings`` are equal."""
     # Angles on both sides of north are close together once the circle is cut at south instead.
     variance = f"least(var_pop(scaled), var_pop(IF({_IS_ANGLE}, pmod(value + 180, 360), NULL)))"
     return (
-        _hourly(measurements)
-        .groupBy(*SENSOR, "hour_start")
+        readings.selectExpr("*", f"{_SCALED} AS scaled")
+        .groupBy(*_SENSOR_HOUR)
         .agg(
             F.expr(f"{_mean('scaled')} AS level"),
             F.expr(f"{variance} AS variance_in_hour"),
-            F.expr("count(*) AS readings"),
+            F.expr("count(value) AS readings"),
             F.expr("IF(min(value) = max(value), min(value), NULL) AS sole_value"),
+            *more,
         )
-        .selectExpr("*", f"{_mean('level', over(*SENSOR, 'hour(hour_start)'))} AS usual")
-        .selectExpr("*", f"{_difference('level', 'usual')} AS departure")
     )
 
 
-def _with_neighbours(departures: DataFrame, stations: DataFrame, reach_km: float) -> DataFrame:
-    """Add ``nearby``: the mean departure of the other sensors around, or of the whole network if there are none.
+def _departures(hours: DataFrame) -> DataFrame:
+    """Split each level into the sensor's ``usual`` one for that hour of the day and a ``departure`` from it."""
+    usual = _mean("level", over(*SENSOR, "hour(hour_start)"))
+    return hours.selectExpr("*", f"{usual} AS usual").selectExpr("*", f"{_difference('level', 'usual')} AS departure")
+
 
-    Sensors add to the totals of their grid cell and read those of the cells around them, so the work stays linear
-    however densely they stand. ``lone_rain`` marks a gauge that is wet while its network is mostly dry.
+def _neighbourhoods(stations: DataFrame, reach_km: float) -> DataFrame:
+    """Each located station's ``own_block`` of occupied grid cells around it, and all ``blocks`` that hold its cell.
+
+    Stations with the same cells around them share a block, so a cell is in few blocks however densely they stand.
     """
-    moment = ["network_id", "parameter", "hour_start"]
-    sites = located(stations, "station_id")
+    sites = located(stations, "station_id").groupBy(*STATION).agg(F.min("site").alias("site"))
     homes = sites.select(*STATION, F.xxhash64(geo.grid_cell("site", f"{reach_km}D")).alias("cell"))
     surroundings = (
         sites.select(*STATION, F.explode(geo.grid_cells_near("site", f"{reach_km}D")).alias("cell"))
         .withColumn("cell", F.xxhash64("cell"))
         .join(homes, ["network_id", "cell"], "left_semi")
+        .groupBy(*STATION)
+        .agg(F.expr("sort_array(collect_set(cell)) AS cells"))
     )
-    around = (
-        departures.join(homes, STATION)
-        .groupBy(*moment, "cell")
-        .agg(F.expr("sum(departure) AS total"), F.expr("count(*) AS sensors"))
-        .join(surroundings, ["network_id", "cell"])
-        .groupBy(*moment, "station_id")
-        .agg(F.expr("sum(total) AS total"), F.expr("sum(sensors) AS sensors"))
+    return (
+        surroundings.selectExpr("network_id", "xxhash64(cells) AS block", "explode(cells) AS cell")
+        .distinct()
+        .join(homes, ["network_id", "cell"])
+        .groupBy(*STATION)
+        .agg(F.collect_list("block").alias("blocks"))
+        .join(surroundings.selectExpr(*STATION, "xxhash64(cells) AS own_block"), STATION)
+    )
+
+
+def _neighbours(departures: DataFrame, stations: DataFrame, tasks: int, reach_km: float = 10) -> DataFrame:
+    """Per sensor and hour, ``nearby``: the mean departure of the other sensors around, or else of the whole network.
+
+    Sensors add to the totals of the blocks that they stand in and read those of their own, so the work stays linear
+    and takes one shuffle. ``lone_rain`` marks a gauge that is wet while its network is mostly dry.
+    """
+    day = ["network_id", "parameter", "day"]
+    network, block = over(*day, "hour_start"), over(*day, "hour_start", "block")
+    around = f"IF(block IS NULL, NULL, try_divide(sum(departure) {block} - departure, count(*) {block} - 1))"
+    nearby = f"coalesce(around, try_divide(sum(departure) {network} - departure, count(*) {network} - 1), 0D)"
+    others_wet = f"try_divide(count_if(wet) {network} - 1, count(*) {network} - 1)"
+    return (
+        departures.selectExpr(*_SENSOR_HOUR, "departure", f"{_IS_RAIN} AND level > 0 AS wet", "date(hour_start) AS day")
+        .join(as_lookup(_neighbourhoods(stations, reach_km)), STATION, "left")
+        .repartition(tasks, *day)
+        .selectExpr("* EXCEPT (blocks)", "explode_outer(blocks) AS block")
+        .selectExpr("*", f"{around} AS around")
+        .where("block <=> own_block")
+        .selectExpr(*_SENSOR_HOUR, f"{nearby} AS nearby", f"wet AND {others_wet} <= {_LONE_RAIN_SHARE}D AS lone_rain")
     )
-    network = over(*moment)
-    nearby = f"""coalesce(try_divide(total - departure, sensors - 1),
-        try_divide(sum(departure) {network} - departure, count(*) {network} - 1), 0D)"""
-    others_wet = f"try_divide(count_if(level > 0) {network} - 1, count(*) {network} - 1)"
-    lone_rain = f"{_IS_RAIN} AND level > 0 AND {others_wet} <= {_LONE_RAIN_SHARE}D"
-    joined = departures.join(around, [*moment, "station_id"], "left")
-    return joined.selectExpr(*departures.columns, f"{nearby} AS nearby", f"{lone_rain} AS lone_rain")
 
 
 def _with_companion(departures: DataFrame) -> DataFrame:
@@ -160,20 +176,19 @@ def _within(hours: int) -> str:
     return over(*SENSOR, order="hour_start", frame=f"RANGE BETWEEN {reach} PRECEDING AND {reach} FOLLOWING")
 
 
-def _expected_levels(measurements: DataFrame, stations: DataFrame, reach_km: float = 10) -> DataFrame:
+def _expected_levels(hours: DataFrame, *carried: str) -> DataFrame:
     """Per sensor and hour: the ``expected`` level, the normal ``spread`` about it, and the signs of lasting faults.
 
     The spread comes from medians, so that faults do not widen it. Most hours are dry, so for rain it is the usual size
     of a reading in a wet hour instead. The drift is the mean residual of the last 24 hours, in normal residuals.
     Unrest is the root mean square of the scores within two hours, and lone rain is counted within five.
     """
-    departures = _with_neighbours(checkpoint(_departures(measurements)), stations, reach_km)
     last_day = over(*SENSOR, order="hour_start", frame="RANGE BETWEEN INTERVAL 23 HOURS PRECEDING AND CURRENT ROW")
     squared_score = f"least((residual * residual + variance_in_hour) / (spread * spread), {_MOST_UNREST**2})"
     showers = f"sqrt(avg(IF({_IS_RAIN} AND level > 0, level * level + variance_in_hour, NULL)) {_OWN})"
     sigma = f"greatest({_MAD_TO_SIGMA}D * median(abs(residual)) {_OWN}, {showers}, {_LEAST_SPREAD}D)"
     return (
-        _with_flat_runs(_with_residual(_with_companion(departures.repartition(*STATION))))
+        _with_flat_runs(_with_residual(_with_companion(_departures(hours))))
         .selectExpr("*", f"{sigma} AS sigma", "usual + departure - residual AS expected")
         .selectExpr("*", f"sqrt(sigma * sigma + median(variance_in_hour) {_OWN}) AS spread")
         .selectExpr(
@@ -185,10 +200,47 @@ def _expected_levels(measurements: DataFrame, stations: DataFrame, reach_km: flo
             f"sqrt(sum({squared_score}) {_within(2)} / greatest(count(*) {_within(2)}, 3)) AS unrest_score",
             f"count_if(lone_rain) {_within(5)} AS lone_rain_hours",
             "flat_runs",
+            *carried,
         )
     )
 
 
+def _with_expected_levels(measurements: DataFrame, stations: DataFrame, id_column: str) -> DataFrame:
+    """The in-range readings, each with the expected level of its hour.
+
+    The wide hourly rows are not shuffled: only departures go out to the neighbours, and only their mean comes back.
+    That meets the station's readings in one task, which models and scores them. A busy station is modelled from its
+    hourly summaries instead, and its readings are joined to the outcome hour by hour.
+    """
+    spark = measurements.sparkSession
+    tasks = tasks_for(spark, measurements.count())
+    sizes = measurements.groupBy(*STATION).count()
+    busy = as_lookup(sizes.where(F.col("count") > _BUSY_SHARE * rows_per_task(spark)).select(*STATION))
+    reading = [id_column, "observed_at", "value"]
+    readings = measurements.where(in_range()).withColumn("hour_start", floor_time("observed_at", HOUR))
+    sparse, dense = (readings.join(busy, STATION, how) for how in ("left_anti", "left_semi"))
+
+    dense_hours = compact_checkpoint(_hours(dense))
+    departures = union_all(map(_departures, [_hours(sparse.repartition(tasks, *STATION)), dense_hours]))
+    neighbours = compact_checkpoint(_neighbours(departures, stations, tasks))
+
+    gathered = union_all([sparse.select(*_SENSOR_HOUR, *reading), neighbours.join(busy, STATION, "left_anti")])
+    sparse_hours = _hours(
+        gathered.dropna(subset=SENSOR).repartition(tasks, *STATION),
+        F.expr("max(nearby) AS nearby"),
+        F.expr("max(lone_rain) AS lone_rain"),
+        F.collect_list(F.when(F.col("observed_at").isNotNull(), F.struct(*reading))).alias("held"),
+    )
+    return union_all(
+        [
+            _expected_levels(sparse_hours, "held").selectExpr("* EXCEPT (held)", "inline(held)"),
+            _expected_levels(dense_hours.join(neighbours.join(busy, STATION, "left_semi"), _SENSOR_HOUR)).join(
+                dense.select(*_SENSOR_HOUR, *reading), _SENSOR_HOUR
+            ),
+        ]
+    )
+
+
 def score_readings(
     measurements: DataFrame,
     stations: DataFrame,
@@ -220,9 +272,8 @@ def score_readings(
         ELSE 'normal' END AS finding"""
     scores = "score", "drift_score", "stuck_score", "unrest_score", "lone_rain_hours"
     return (
-        _hourly(measurements)
-        .join(_expected_levels(measurements, stations), [*SENSOR, "hour_start"])
-        .selectExpr("*", f"{_difference('scaled', 'expected')} / spread AS score", f"{stuck} AS stuck_score")
+        _with_expected_levels(measurements, stations, id_column)
+        .selectExpr("*", f"{_difference(_SCALED, 'expected')} / spread AS score", f"{stuck} AS stuck_score")
         .withColumn("expected", F.expr(f"IF({_IS_POLLUTANT}, expm1(expected / 100), expected)"))
         .selectExpr(id_column, *SENSOR, "observed_at", "value", "expected", *scores, finding)
     )
