@@ -4,9 +4,10 @@ import math
 from datetime import datetime, timedelta
 from random import Random
 
-from skyledger.models.anomalies import screen_readings, with_spot_checks
+from skyledger.models.anomalies import score_readings, screen_readings, with_spot_checks
 from skyledger.queries.models import screen_provisional_readings
-from tests.support.tables import frame, read_rows, rows_of
+from tests.support.tables import assert_same_rows, frame, read_rows, rows_of
+from tests.support.tasks import regular_readings, shuffled_bytes
 
 START, HOUR = datetime(2024, 2, 1), timedelta(hours=1)
 
@@ -55,3 +56,11 @@ def test_spot_checks_go_round_the_compass_and_ignore_a_broken_reference(spark):
     checks = [(1, START, f"S{n}", parameter, reference, 10.0) for n, (parameter, _, reference, _) in enumerate(cases)]
     checked = with_spot_checks(frame(spark, "provisional_readings", readings), frame(spark, "spot_checks", checks))
     assert sorted(rows_of(checked.select("reading_id", "check_failed"))) == list(enumerate(case[3] for case in cases))
+
+
+def test_a_long_history_is_learnt_from_without_moving_its_expected_levels(spark):
+    readings, recent = regular_readings(spark, 20, 1000), "day(observed_at) > 20"
+    provisional = readings.where(recent).withColumnRenamed("measurement_id", "reading_id")
+    screened = screen_readings(provisional, readings.where(f"NOT {recent}"), frame(spark, "stations", []))
+    assert shuffled_bytes(screened) < 32 * readings.count()
+    assert_same_rows(screened, score_readings(readings, frame(spark, "stations", [])).where(recent))
