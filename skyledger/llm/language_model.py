@@ -4,9 +4,12 @@ Texts are tokenised once, into blocks of bounded size. Each block sends its dist
 counts, to the shards that own them, and gets back their counts in the whole corpus. From these it builds the states
 and arcs that its texts can reach, and walks through them. A frequent word is one entry per block, so no shard is hot,
 and nothing is broadcast or pruned.
+
+An n-gram can occur in two blocks only if both of its shorter parts do. So from trigrams on, a block sends only those
+whose parts it shares with another. For all the others, its own count is already that of the whole corpus.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,8 @@ DEFAULT_SMOOTHING = Smoothing()
 _KEYS_PER_SHARD = 1 << 20
 _SORTED_BITS = 40
 _BLOCKS = "doc_ids array<bigint>, held_out array<boolean>, lengths array<bigint>, vocabulary binary, tokens binary"
+_ADDRESS = "asker bigint, n bigint, shard bigint"
+_REQUESTS = f"{_ADDRESS}, keys binary, counts binary"
 _SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, unigram_score double, score double"
 
 
@@ -51,14 +56,17 @@ def score_documents(
     n_tokens = blocks.select(F.explode("lengths").alias("length")).agg(F.sum("length")).first()[0] or 0
     n_shards = max(task_count(docs.sparkSession), n_tokens // _KEYS_PER_SHARD)
 
-    word_counts = checkpoint(_corpus_counts(blocks, [1], n_shards))
+    word_counts = checkpoint(_corpus_counts(_ask_for_all(blocks, 1, n_shards)))
     train_tokens, n_distinct = (total or 0 for total in word_counts.agg(F.sum("total"), F.sum("n_distinct")).first())
-    counts = word_counts.union(_corpus_counts(blocks, range(2, order + 1), n_shards))
+    counts = spread(word_counts.union(_corpus_counts(_ask_for_all(blocks, 2, n_shards))), "asker")
+    placed = spread(blocks, "block")
+    for n in range(3, order + 1):
+        counts = counts.union(spread(_corpus_counts(_ask_for_shared(placed, counts, n, n_shards)), "asker"))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         doc_ids, is_held_out, lengths = (block[name][0].values for name in ("doc_ids", "held_out", "lengths"))
         tokens, levels = _read_block(block, order)
-        totals = [_match_answers(answers, n, level) for n, level in enumerate(levels, 1)]
+        totals, _ = _match_answers(answers, levels)
         word_probability = smoothing.word_probability(totals[0], train_tokens, n_distinct)
         per_token = {
             "n_known": (totals[0] > 0).astype(np.int64)[tokens],
@@ -69,7 +77,7 @@ def score_documents(
         sums = {name: np.add.reduceat(values, starts) for name, values in per_token.items()}
         return pa.table({"doc_id": doc_ids, "held_out": is_held_out, "n_tokens": lengths, **sums})
 
-    together = spread(blocks, "block").groupBy("block").cogroup(spread(counts, "asker").groupBy("asker"))
+    together = placed.groupBy("block").cogroup(counts.groupBy("asker"))
     return together.applyInArrow(score, _SCORES).withColumn("train_tokens", F.lit(train_tokens).cast("long"))
 
 
@@ -97,41 +105,63 @@ def _read_block(block: pa.Table | pa.RecordBatch, order: int) -> tuple[np.ndarra
     return tokens, ngrams_by_order(unpack_rising(block["vocabulary"][0].as_py()), tokens, ~held_out, order)
 
 
-def _sending_order(level: NGrams) -> np.ndarray:
-    """By the leading bits of the hashes, which keeps each shard's n-grams together and the steps between them small."""
-    return rising_order(level.hashes >> np.uint64(64 - _SORTED_BITS))
-
+def _sending_order(level: NGrams, shared: np.ndarray | None) -> np.ndarray:
+    """The n-grams to send: all, or those whose prefix and suffix are both ``shared`` with another block.
 
-def _corpus_counts(blocks: DataFrame, orders: Sequence[int], n_shards: int) -> DataFrame:
-    """For each block, as ``asker``, order ``n`` and ``shard``: the corpus ``counts`` of the keys that it sent there.
-
-    Shards own ranges of keys. One row of each also has the ``total`` of its counts and ``n_distinct``, its seen keys.
+    They go by the leading bits of the hashes, which keeps each shard's n-grams together and the steps between small.
     """
+    sent = np.arange(len(level.word)) if shared is None else np.flatnonzero(shared[level.prefix] & shared[level.suffix])
+    return sent[rising_order(level.hashes[sent] >> np.uint64(64 - _SORTED_BITS))]
+
+
+def _requests(asker: pa.Scalar, levels: list[NGrams], shared: np.ndarray | None, n_shards: int) -> pa.RecordBatch:
+    """A block's n-grams of the highest order with their training counts, as one row for each shard."""
+    sent = _sending_order(levels[-1], shared)
+    hashes, counts = levels[-1].hashes[sent], levels[-1].training_counts[sent]
+    shards = (hashes >> np.uint64(32)).astype(np.int64) * n_shards >> 32
+    starts = np.flatnonzero(np.diff(shards, prepend=-1))
+    return pa.record_batch(
+        {
+            "asker": pa.repeat(asker, len(starts)),
+            "n": np.full(len(starts), len(levels)),
+            "shard": shards[starts],
+            "keys": pa.array(map(pack_rising, np.split(hashes, starts)[1:]), pa.binary()),
+            "counts": pa.array(map(pack, np.split(counts, starts)[1:]), pa.binary()),
+        }
+    )
 
+
+def _ask_for_all(blocks: DataFrame, n: int, n_shards: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
-            _, levels = _read_block(block, max(orders))
-            for n in orders:
-                rising = _sending_order(levels[n - 1])
-                hashes, counts = levels[n - 1].hashes[rising], levels[n - 1].training_counts[rising]
-                shards = (hashes >> np.uint64(32)).astype(np.int64) * n_shards >> 32
-                starts = np.flatnonzero(np.diff(shards, prepend=-1))
-                yield pa.record_batch(
-                    {
-                        "asker": pa.repeat(block["block"][0], len(starts)),
-                        "n": np.full(len(starts), n),
-                        "shard": shards[starts],
-                        "keys": pa.array(map(pack_rising, np.split(hashes, starts)[1:]), pa.binary()),
-                        "counts": pa.array(map(pack, np.split(counts, starts)[1:]), pa.binary()),
-                    }
-                )
+            yield _requests(block["block"][0], _read_block(block, n)[1], None, n_shards)
+
+    return blocks.mapInArrow(ask, _REQUESTS)
+
+
+def _ask_for_shared(blocks: DataFrame, shorter_counts: DataFrame, n: int, n_shards: int) -> DataFrame:
+    def ask(block: pa.Table, answers: pa.Table) -> pa.Table:
+        _, levels = _read_block(block, n)
+        _, shared = _match_answers(answers, levels[:-1])
+        return pa.Table.from_batches([_requests(block["block"][0], levels, shared, n_shards)])
+
+    return blocks.groupBy("block").cogroup(shorter_counts.groupBy("asker")).applyInArrow(ask, _REQUESTS)
+
+
+def _corpus_counts(requests: DataFrame) -> DataFrame:
+    """For each block, as ``asker``, order ``n`` and ``shard``: the ``counts`` of the keys that it sent there.
+
+    Each is the corpus count plus one, or 0 if no other block sent the key. Shards own ranges of keys. One row of each
+    also has the ``total`` of its counts and ``n_distinct``, its seen keys.
+    """
 
     def answer(requests: pa.Table) -> pa.Table:
         keys = [unpack_rising(packed) for packed in requests["keys"].to_pylist()]
         _, entry = np.unique(np.concatenate(keys), return_inverse=True)
         sent = np.concatenate([unpack(packed) for packed in requests["counts"].to_pylist()])
         totals = np.bincount(entry, sent).astype(np.int64)
-        replies = np.split(totals[entry], np.cumsum([len(part) for part in keys])[:-1])
+        marked = np.where(np.bincount(entry) > 1, totals + 1, 0)
+        replies = np.split(marked[entry], np.cumsum([len(part) for part in keys])[:-1])
         is_first = np.arange(len(keys)) == 0
         return pa.table(
             {
@@ -142,15 +172,21 @@ def _corpus_counts(blocks: DataFrame, orders: Sequence[int], n_shards: int) -> D
             }
         )
 
-    address = "asker bigint, n bigint, shard bigint"
-    requests = blocks.mapInArrow(ask, f"{address}, keys binary, counts binary")
     by_shard = spread(requests, "n", "shard").groupBy("n", "shard")
-    return by_shard.applyInArrow(answer, f"{address}, counts binary, total bigint, n_distinct bigint")
+    return by_shard.applyInArrow(answer, f"{_ADDRESS}, counts binary, total bigint, n_distinct bigint")
+
 
+def _match_answers(answers: pa.Table, levels: list[NGrams]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The corpus counts of the n-grams of each order, and which of the highest order are shared with another block.
 
-def _match_answers(answers: pa.Table, n: int, level: NGrams) -> np.ndarray:
-    """The count of each n-gram. Answers carry no keys: shard after shard, they follow the order of those sent."""
-    replies = answers.filter(answers["n"].to_numpy() == n).sort_by("shard")["counts"].to_pylist()
-    counts = np.empty(len(level.hashes), np.int64)
-    counts[_sending_order(level)] = np.concatenate([np.empty(0, np.uint64), *map(unpack, replies)])
-    return counts
+    Answers carry no keys: shard after shard, they follow the order of those sent.
+    """
+    totals, shared = [], None
+    for n, level in enumerate(levels, 1):
+        replies = answers.filter(answers["n"].to_numpy() == n).sort_by("shard")["counts"].to_pylist()
+        sent = _sending_order(level, shared if n > 2 else None)
+        marked = np.zeros(len(level.hashes), np.int64)
+        marked[sent] = np.concatenate([np.empty(0, np.uint64), *map(unpack, replies)])
+        shared = marked > 0
+        totals.append(np.where(shared, marked - 1, level.training_counts))
+    return totals, shared

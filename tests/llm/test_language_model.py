@@ -12,6 +12,7 @@ from skyledger.llm.language_model import score_documents
 from skyledger.llm.packed_numbers import pack, pack_rising, unpack, unpack_rising
 from tests.llm.corpus import documents, plain_words
 from tests.support.tables import assert_same_rows
+from tests.support.tasks import shuffled_bytes
 
 MARK = " "
 
@@ -59,6 +60,15 @@ def test_bigrams_whose_hashes_begin_alike_keep_their_own_counts(spark):
     assert_same_rows(score_documents(documents(spark, rows), F.lit(False)), plain_scores(rows, lambda _: False, 3))
 
 
+def test_trigrams_of_one_block_alone_are_not_shuffled(spark):
+    draw = random.Random(8)
+    # Made-up words in random order, so that hardly any pair of them occurs twice.
+    rows = [(i, " ".join(f"w{draw.randrange(3000)}" for _ in range(25_000))) for i in range(4)]
+    bigrams, trigrams = (score_documents(documents(spark, rows), F.lit(False), n, block_bytes=1000) for n in (2, 3))
+    assert shuffled_bytes(trigrams) < 1.2 * shuffled_bytes(bigrams)
+    assert_same_rows(trigrams, plain_scores(rows, lambda _: False, 3))
+
+
 def test_held_out_text_scores_above_its_own_words_shuffled(spark):
     draw = random.Random(7)
 
