@@ -9,7 +9,7 @@ from skyledger.functions.clock import HOUR, day_of, days_from, floor_time, secon
 from skyledger.functions.sql import interval, over
 from skyledger.functions.weather import in_range, usable
 from skyledger.operators.series import SENSOR, STATION, find_runs, with_neighbours
-from skyledger.runtime import checkpoint
+from skyledger.runtime import checkpoint, tasks_for
 
 
 def reading_gaps(measurements: DataFrame, longer_than: timedelta = 2 * HOUR) -> DataFrame:
@@ -19,7 +19,8 @@ def reading_gaps(measurements: DataFrame, longer_than: timedelta = 2 * HOUR) ->
     its counts of faulty ones. A gap's count is a difference of running totals, so its length costs nothing.
     """
     slot = [*SENSOR, "slot"]
-    slotted = measurements.withColumn("slot", floor_time("observed_at", longer_than))
+    tasks = tasks_for(measurements.sparkSession, measurements.count())
+    slotted = measurements.withColumn("slot", floor_time("observed_at", longer_than)).repartition(tasks, *slot)
     ends = F.expr("min(observed_at) AS first_at"), F.expr("max(observed_at) AS last_at")
     slots = (
         slotted.where(in_range())
@@ -36,7 +37,8 @@ def reading_gaps(measurements: DataFrame, longer_than: timedelta = 2 * HOUR) ->
     in_order = over(*SENSOR, order="slot")
     closing = "IF(last_at IS NULL, NULL, struct(last_at, so_far - after_last AS faulty))"
     return (
-        slots.selectExpr("*", f"sum(faulty) {in_order} AS so_far")
+        slots.repartition(tasks, *SENSOR)
+        .selectExpr("*", f"sum(faulty) {in_order} AS so_far")
         .selectExpr("*", f"lag({closing}) IGNORE NULLS {in_order} AS before")
         .where(f"first_at - before.last_at > {interval(longer_than)}")
         .select(
