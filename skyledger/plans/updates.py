@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import tables
-from skyledger.runtime import checkpoint, run_together
+from skyledger.runtime import compact_checkpoint, run_together, tasks_for
 from skyledger.sources.table import TableSpec
 from skyledger.sources.warehouse import Warehouse
 
@@ -38,6 +38,7 @@ def net_effect(updates: DataFrame) -> DataFrame:
     order = F.struct(*UPDATE_ORDER)
     return (
         updates.where(COMPLETE)
+        .repartition(tasks_for(updates.sparkSession, updates.count()), *READING_KEY)
         .distinct()
         .groupBy(*READING_KEY)
         .agg(
@@ -49,10 +50,13 @@ def net_effect(updates: DataFrame) -> DataFrame:
 
 
 def apply_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
-    """Upsert a batch of updates into the measurement table, and return their net effect."""
+    """Upsert a batch of updates into the measurement table, and return their net effect.
+
+    A reading keeps in ``updates_applied`` how many updates it got from the last batch that reached it.
+    """
 
     def apply() -> DataFrame:
-        effect = checkpoint(net_effect(updates))
+        effect = compact_checkpoint(net_effect(updates))
         warehouse[tables.WEATHER_MEASUREMENTS].upsert(effect)
         return effect
 

@@ -9,7 +9,7 @@ from skyledger.operators import dimensions, facts
 from skyledger.plans.merges import FactBatch, merge_dimensions, merge_facts
 from skyledger.plans.metrics import count_by_event_time
 from skyledger.plans.restore import restore
-from skyledger.plans.updates import READING_KEY, apply_updates
+from skyledger.plans.updates import apply_updates
 from skyledger.runtime import checkpoint, run_together, scratch
 from skyledger.sources.database import Database
 from skyledger.sources.snapshot import read_documents, read_table
@@ -138,17 +138,11 @@ def upsert_measurement_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = restore(Warehouse.fresh(spark), data_dir, "measurements")
     table = warehouse[tables.WEATHER_MEASUREMENTS]
     highest_id = table.highest_id()
-    effect = apply_updates(warehouse, read_table(spark, data_dir, "measurement_updates"))
-    touched = table.days_of(effect)
-    return (
-        table.read(touched)
-        .join(effect.select(*READING_KEY, "updates_applied"), READING_KEY, "left")
-        .unionByName(table.read(set(table.days()) - touched), allowMissingColumns=True)
-        .selectExpr(
-            *table.spec.content_columns,
-            f"measurement_id <= {highest_id} AS was_stored",
-            "coalesce(updates_applied, 0) AS updates_applied",
-        )
+    apply_updates(warehouse, read_table(spark, data_dir, "measurement_updates"))
+    return table.read().selectExpr(
+        *table.spec.content_columns,
+        f"measurement_id <= {highest_id} AS was_stored",
+        "coalesce(updates_applied, 0) AS updates_applied",
     )
 
 
