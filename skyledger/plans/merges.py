@@ -12,7 +12,7 @@ from skyledger.operators import facts
 from skyledger.operators.dimensions import LATEST_PLACES
 from skyledger.operators.facts import ALL_TARGETS, NETWORK_DAY, Target
 from skyledger.operators.merge import union_all
-from skyledger.runtime import Stage, run_together, scratch
+from skyledger.runtime import Stage, rows_per_task, run_together, scratch, tasks_for
 from skyledger.sources.table import TableSpec
 from skyledger.sources.warehouse import Warehouse
 
@@ -59,7 +59,12 @@ class FactBatch:
         """Upsert the fact tables and the rejects table."""
 
         def upsert(spec: TableSpec) -> None:
-            warehouse[spec].upsert(facts.fact_rows(self.accepted(spec), spec))
+            accepted = self.accepted(spec)
+            count = union_all(rows for target, rows in self.entries.items() if target.table == spec).count()
+            # Staged entries compress so well that a task of their scan would have far too many to sort.
+            if count > rows_per_task(warehouse.spark):
+                accepted = accepted.repartition(tasks_for(warehouse.spark, count), *spec.key)
+            warehouse[spec].upsert(facts.fact_rows(accepted, spec))
 
         run_together(
             warehouse.spark,

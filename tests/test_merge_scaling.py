@@ -2,9 +2,11 @@
 
 import pyarrow.parquet as pq
 
+from skyledger import tables
+from skyledger.queries.facts import merge_weather_measurements
 from skyledger.streaming.batches import replay
 from skyledger.streaming.readings import CURRENT_MEASUREMENTS, upsert_measurements
-from tests.support.tables import assert_same_rows, data_files
+from tests.support.tables import assert_same_rows, data_files, rows_of
 from tests.support.tasks import regular_readings, rows_per_task
 
 
@@ -25,3 +27,21 @@ def test_a_stream_spreads_a_heavy_day_among_light_ones_over_many_tasks(spark, wa
         replay(warehouse, updates, "received_at", upsert_measurements)
     assert largest_file(warehouse[CURRENT_MEASUREMENTS]) <= 1000
     assert_same_rows(warehouse[CURRENT_MEASUREMENTS].content(), readings)
+
+
+def test_stored_rows_count_towards_the_tasks_of_a_merge_and_keep_their_ids(spark, warehouse):
+    table, readings = warehouse[tables.WEATHER_MEASUREMENTS], regular_readings(spark, 1010, 24)
+    stored = readings.where("measurement_id < 24000")
+    table.append(stored)
+    with rows_per_task(spark, 1000):
+        table.upsert(readings.where("measurement_id >= 23900").drop("measurement_id"))
+    assert largest_file(table) <= 1200
+    assert_same_rows(table.content(), readings.drop("measurement_id"))
+    assert_same_rows(table.read().where("measurement_id < 24000").select(*stored.columns), stored)
+    assert table.read().select("measurement_id").distinct().count() == readings.count()
+
+
+def test_documents_merge_alike_however_small_the_tasks(spark, snapshot):
+    expected = rows_of(merge_weather_measurements(spark, snapshot))
+    with rows_per_task(spark, sum(row[-2] != "kept" for row in expected) // 2):
+        assert_same_rows(merge_weather_measurements(spark, snapshot), expected)
