@@ -39,24 +39,23 @@ def position_label() -> Column:
 
 @dataclass(frozen=True)
 class Field:
-    """A value at ``path`` below the current node. ``convert`` reads it from the ``carrier`` type, or gives null."""
+    """A value at ``path`` below the node. ``convert`` reads it from its spelling and variant, or gives null."""
 
     path: str
-    carrier: str
-    convert: Callable[[str], str]
+    convert: Callable[[str, str], str]
     required: bool
 
 
 def text(path: str, required: bool = True) -> Field:
-    return Field(path, "variant", js.as_text, required)
+    return Field(path, js.as_text, required)
 
 
 def number(path: str) -> Field:
-    return Field(path, "string", js.as_number, True)
+    return Field(path, lambda spelling, _: js.as_number(spelling), True)
 
 
 def time(path: str, required: bool = True) -> Field:
-    return Field(path, "string", js.as_time, required)
+    return Field(path, lambda spelling, _: js.as_time(spelling), required)
 
 
 @dataclass(frozen=True)
@@ -105,11 +104,11 @@ class Walk:
 
     def read(self, **fields: Field) -> "Walk":
         """Read fields of the current node into columns. A fault is inherited by every entry further down."""
-        found = [
-            f"{js.get('node', f'{self.root}.{field.path}' if field.path else self.root, field.carrier)} AS found_{name}"
-            for name, field in fields.items()
+        paths = {name: f"{self.root}.{field.path}" if field.path else self.root for name, field in fields.items()}
+        found = [f"{js.get('node', path, 'string')} AS found_{name}" for name, path in paths.items()]
+        values = [
+            f"{field.convert(f'found_{name}', js.get('node', paths[name]))} AS {name}" for name, field in fields.items()
         ]
-        values = [f"{field.convert(f'found_{name}')} AS {name}" for name, field in fields.items()]
         faults = [
             f"""CASE WHEN {name} IS NOT NULL THEN NULL
                 WHEN try_cast(found_{name} AS STRING) IS NOT NULL THEN '{name} is unreadable'

@@ -10,7 +10,7 @@ from skyledger import tables
 from skyledger.feeds import PSI_PARAMETERS, REGIONS, STATION_FEEDS
 from skyledger.functions.sql import over
 from skyledger.operators.entries import DOCUMENT, POSITION, Field, Walk, number, position_label, text, time
-from skyledger.operators.merge import resolve_repeats, union_all
+from skyledger.operators.merge import LATEST, resolve_repeats, union_all
 from skyledger.runtime import checkpoint
 from skyledger.sources.table import TableSpec
 
@@ -212,6 +212,11 @@ def fact_rows(entries: DataFrame, spec: TableSpec) -> DataFrame:
     return resolve_repeats(entries, spec.key, _SOURCE, updated, spec.kept, POSITION)
 
 
+def sourced_entries(entries: DataFrame, spec: TableSpec) -> DataFrame:
+    """Entries without faults in the columns of a fact table, each with its document as source and its position."""
+    return entries.selectExpr(*spec.content_columns, f"struct({', '.join(_SOURCE)}) AS {LATEST}", *POSITION)
+
+
 def accepted_facts(documents: DataFrame, target: Target) -> DataFrame:
     """A target's rows straight from documents, leaving out each network's days on which it has a faulty entry."""
     entries = checkpoint(target.flatten(documents))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from skyledger import tables
 from skyledger.operators import facts
 from skyledger.operators.dimensions import LATEST_PLACES
+from skyledger.operators.entries import POSITION
 from skyledger.operators.facts import ALL_TARGETS, NETWORK_DAY, Target
 from skyledger.operators.merge import union_all
-from skyledger.runtime import Stage, rows_per_task, run_together, scratch, tasks_for
+from skyledger.runtime import Stage, broadcast_if_few, run_together, scratch
 from skyledger.sources.table import TableSpec
 from skyledger.sources.warehouse import Warehouse
 
@@ -21,12 +22,13 @@ from skyledger.sources.warehouse import Warehouse
 class FactBatch:
     """Flattened documents: each target's ``entries``, and the faulty ones among them as ``rejects``.
 
-    A fault keeps out of the tables all entries that agree with it in the ``fault_scope`` columns.
+    A fault keeps out of the tables all entries that agree with it in the ``fault_scope`` columns. Their distinct
+    values are ``barred``.
     """
 
     entries: dict[Target, DataFrame]
     rejects: DataFrame
-    fault_scope: list[str]
+    barred: DataFrame
 
     @classmethod
     def of(
@@ -44,7 +46,9 @@ class FactBatch:
             return stage(facts.with_repeats_faulty(entries, target.table) if strict else entries)
 
         flattened = dict(zip(targets, run_together(documents.sparkSession, *(partial(flatten, t) for t in targets))))
-        return cls(flattened, stage(facts.bad_entries(facts.entry_verdicts(flattened))), fault_scope)
+        rejects = stage(facts.bad_entries(facts.entry_verdicts(flattened)))
+        barred = stage(rejects.select(*fault_scope).distinct())
+        return cls(flattened, rejects, broadcast_if_few(barred, barred.count()))
 
     def accepted(self, *specs: TableSpec) -> DataFrame:
         """The entries for these fact tables that no fault keeps out, labelled with their ``target``."""
@@ -53,18 +57,13 @@ class FactBatch:
             for target, rows in self.entries.items()
             if target.table in specs
         )
-        return union_all(labelled).join(self.rejects, self.fault_scope, "left_anti")
+        return union_all(labelled).join(self.barred, self.barred.columns, "left_anti")
 
     def write(self, warehouse: Warehouse) -> None:
         """Upsert the fact tables and the rejects table."""
 
         def upsert(spec: TableSpec) -> None:
-            accepted = self.accepted(spec)
-            count = union_all(rows for target, rows in self.entries.items() if target.table == spec).count()
-            # Staged entries compress so well that a task of their scan would have far too many to sort.
-            if count > rows_per_task(warehouse.spark):
-                accepted = accepted.repartition(tasks_for(warehouse.spark, count), *spec.key)
-            warehouse[spec].upsert(facts.fact_rows(accepted, spec))
+            warehouse[spec].upsert_entries(facts.sourced_entries(self.accepted(spec), spec), POSITION)
 
         run_together(
             warehouse.spark,
