@@ -68,17 +68,21 @@ def load(
 def store_files(warehouse: Warehouse, files: DataFrame) -> None:
     """Upsert valid files, one per feed-day, into the raw table and then into its ledger.
 
-    In that order, a stop in between only makes the next load repeat the work.
+    In that order, a stop in between only makes the next load store them again. It passes them without a ``payload``,
+    which means that the raw table has it, and only the time of loading is renewed.
     """
     loaded_at = local_now()
     now = moment(loaded_at)
     identity = ["network_id", "data_date", "data_type", F.col("folder").alias("parameter")]
-    documents = files.select(*identity, F.col("payload").alias("validated_data"), now.alias("ingestion_timestamp"))
-    run_together(
-        warehouse.spark,
-        lambda: warehouse[tables.RAW_DOCUMENTS].upsert(documents),
-        lambda: _date_completed_days(warehouse, files, loaded_at),
-    )
+    stamped = [*identity, now.alias("ingestion_timestamp"), F.col("file_hash").alias("source_hash")]
+
+    def store_documents() -> None:
+        raw, held = warehouse[tables.RAW_DOCUMENTS], files.where("payload IS NULL")
+        raw.upsert(files.where("payload IS NOT NULL").select(*stamped, F.col("payload").alias("validated_data")))
+        if not held.isEmpty():
+            raw.upsert(held.select(*stamped))
+
+    run_together(warehouse.spark, store_documents, lambda: _date_completed_days(warehouse, files, loaded_at))
     warehouse[tables.LOAD_LEDGER].upsert(
         files.select(*identity, file_path().alias("file_path"), "file_hash", "modified_at", now.alias("load_timestamp"))
     )
@@ -119,17 +123,20 @@ def _gather_files(
 ) -> DataFrame:
     """The files to consider, chosen by name before any is opened. A ``landed`` file replaces its archived namesake.
 
-    Each has what the ledger knows of its feed-day. That is looked up by name too, so no content is moved for it.
+    Each has what the ledger and the raw table know of its feed-day. That is looked up by name too, so no content is
+    moved for it.
     """
     chosen = F.col("file_name").endswith(".json") & (file_date().isNull() | days.holds(file_date()))
     if folders:
         chosen &= F.col("folder").isin(folders)
     ledger = warehouse[tables.LOAD_LEDGER].read(days).withColumnRenamed("parameter", "folder")
     loaded = ledger.selectExpr(*RAW_KEY, "file_hash AS ledger_hash", "modified_at IS NOT NULL AS loaded_here")
+    raw = warehouse[tables.RAW_DOCUMENTS].read(days).withColumnRenamed("parameter", "folder")
+    stored = raw.where("source_hash IS NOT NULL").select(*RAW_KEY, "source_hash")
 
     def with_ledger(names: DataFrame, landed: bool) -> DataFrame:
         dated = names.withColumns({"data_date": file_date(), "landed": F.lit(landed)})
-        return dated.join(loaded, RAW_KEY, "left").drop("data_date")
+        return dated.join(loaded, RAW_KEY, "left").join(stored, RAW_KEY, "left").drop("data_date")
 
     def archived(names: DataFrame) -> DataFrame:
         return spread_scan(archive.where(chosen), *FILE_KEY).join(with_ledger(names, False), FILE_KEY, "left")
@@ -146,13 +153,14 @@ def _gather_files(
 def _inspect(files: DataFrame) -> DataFrame:
     """Hash and validate the files, and rewrite those that the ledger does not know.
 
-    A file that this job has loaded before is not parsed again. Imported ledger rows, which have no time of
-    modification, do not vouch for a file in that way.
+    A file that this job has stored before is not parsed again, even if it stopped short of the ledger. Imported ledger
+    rows, which have no time of modification, do not vouch for a file in that way.
     """
     compared = (
         describe_files(files)
         .selectExpr("*", "file_hash <=> ledger_hash AS in_ledger")
-        .selectExpr("* EXCEPT (ledger_hash, loaded_here)", "in_ledger AND loaded_here AS vouched")
+        .selectExpr("*", "in_ledger AND loaded_here OR file_hash = source_hash AS vouched")
+        .drop("ledger_hash", "loaded_here", "source_hash")
         .withColumn("content", F.expr("IF(vouched, NULL, content)"))
     )
     validated = validate_documents(compared, "folder", "content", DEFAULT_FEEDS, raw_spelling, "NOT in_ledger")
